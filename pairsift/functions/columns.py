@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def constant(value: list, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Computes `value` once for `body`, whose array functions would compute it for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

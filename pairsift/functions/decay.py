@@ -2,13 +2,13 @@
 
 A pair's score is ``ln(sum(decay ** pos) / norm_len)`` over its positions among the matches of
 its features. Positions run into the thousands, where ``decay ** pos`` is zero as a double, so
-the sum is taken in log space.
+the sum is taken relative to its largest term.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import ColumnOrName, as_column
+from pairsift.functions.columns import ColumnOrName, as_column, let
 
 DEFAULT_DECAY = 0.5
 
@@ -34,21 +34,28 @@ def decay_exponent(pos: ColumnOrName, length: ColumnOrName, decay: float = DEFAU
 
 def to_natural_log(exponents: ColumnOrName, decay: ColumnOrName | float = DEFAULT_DECAY) -> Column:
     """Turns an array of powers of `decay` into the same values as powers of e."""
-    return F.transform(exponents, lambda exponent: exponent * F.log(as_column(decay)))
+    return let(F.log(as_column(decay)), lambda rate: F.transform(exponents, lambda x: x * rate))
 
 
 def log_sum_exp(values: ColumnOrName) -> Column:
     """``ln(sum(exp(x)))`` of an array, without underflow or overflow. Null if it is empty."""
 
-    def around(peak: Column) -> Column:
-        return peak + F.log(F.aggregate(values, F.lit(0.0), lambda s, x: s + F.exp(x - peak)))
+    def around_peak(terms: Column) -> Column:
+        def total(peak: Column) -> Column:
+            return peak + F.log(F.aggregate(terms, F.lit(0.0), lambda s, x: s + F.exp(x - peak)))
 
-    # The one-element array binds the maximum, which would otherwise be found anew for each term.
-    return F.transform(F.array(F.array_max(values)), around)[0]
+        return let(F.array_max(terms), total)
 
+    return let(as_column(values), around_peak)
 
-def decay_score(
-    positions: ColumnOrName, length: ColumnOrName, decay: ColumnOrName | float = DEFAULT_DECAY
+
+def summed_score(
+    pos: ColumnOrName,
+    best_pos: ColumnOrName,
+    length: ColumnOrName,
+    decay: ColumnOrName | float = DEFAULT_DECAY,
 ) -> Column:
-    """The score of a pair with the given array of positions and normalised length."""
-    return F.round(log_sum_exp(to_natural_log(positions, decay)) - F.log(length), SCORE_DECIMALS)
+    """A pair's score as an aggregate over its matches, which all carry its lowest position."""
+    rate = F.log(as_column(decay))
+    relative = F.sum(F.exp((as_column(pos) - as_column(best_pos)) * rate))
+    return F.round(F.log(relative) + F.min(best_pos) * rate - F.log(F.min(length)), SCORE_DECIMALS)

@@ -37,8 +37,10 @@ def space_tokens(text: ColumnOrName) -> Column:
 
 
 def piece_count(text: ColumnOrName) -> Column:
-    """The length of :func:`space_tokens`."""
-    return F.size(space_tokens(text))
+    """The length of :func:`space_tokens`, found by counting spaces instead of cutting."""
+    trimmed = F.octet_length(F.rtrim(text))
+    n_spaces = trimmed - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(trimmed > 0, n_spaces + 1).when(as_column(text) == "", 1).otherwise(0)
 
 
 def seed_tokens(text: ColumnOrName) -> Column:

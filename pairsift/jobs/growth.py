@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.operators.candidates import Candidates, explode_features
-from pairsift.operators.scoring import (
-    collect_positions,
-    rank_in_feature,
-    score_positions,
-    top_scores,
-)
+from pairsift.operators.scoring import rank_in_feature, score_pairs, top_scores
 from pairsift.operators.selection import Setting, best_pairs
 from pairsift.plans.joins import lookup
 from pairsift.plans.staging import Staged, stage
@@ -50,5 +45,5 @@ def _next_pairs(candidates: Candidates, taken: Staged, setting: Setting) -> Stag
         ["feature_id"],
         "left",
     ).withColumn("pos", F.expr("pos + coalesce(count, 0)"))
-    scores = stage(score_positions(collect_positions(ranked, key), setting.decay))
+    scores = stage(score_pairs(ranked, key, setting.decay))
     return top_scores(scores, setting.budget, key)

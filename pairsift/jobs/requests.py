@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairsift.filesystem import Location
+from pairsift.functions.decay import DEFAULT_DECAY
 from pairsift.operators.candidates import find_candidates
 from pairsift.operators.corpus import swap_sides
 from pairsift.operators.features import seed_features
 from pairsift.operators.matching import FeatureSet
 from pairsift.operators.scoring import (
     fetch_pairs,
-    lower_cap,
-    pair_positions,
-    score_positions,
+    rank_in_feature,
+    sum_contributions,
     top_scores,
+    with_best_position,
 )
 from pairsift.plans.joins import lookup, union_all
 from pairsift.plans.staging import Staged, literal_table, stage
@@ -115,8 +116,9 @@ class RequestRunner:
 
         features = seed_features(lookup(seed, caps, ["test_set"]))
         candidates = find_candidates(corpus, FeatureSet.of(features, by=["test_set", "cap"]))
-        positions = lookup(pair_positions(candidates, "cap"), sizes, ["test_set"])
-        scores = stage(score_positions(lower_cap(positions, "num_selected")))
+        ranked = with_best_position(rank_in_feature(candidates, "cap"), candidates.pair)
+        kept = lookup(ranked, sizes, ["test_set"]).where("pos < num_selected")
+        scores = stage(sum_contributions(kept, [*candidates.pair, "num_selected"], DEFAULT_DECAY))
         pairs = fetch_pairs(top_scores(scores, "num_selected", by=run), corpus)
         served = lookup(pairs, wanted, run)
         return served.select("request_id", "status", "pair_id", "src", "trg", "score", "rank")

@@ -29,13 +29,18 @@ class Candidates:
     def rows(self) -> DataFrame:
         return self.table.rows
 
+    @property
+    def pair(self) -> list[str]:
+        """The columns that identify a row."""
+        return [*self.key, *self.by]
+
     def subset(self, rows: DataFrame) -> "Candidates":
         """The same candidates, cut down to some of their rows."""
         return replace(self, table=self.table.subset(rows))
 
     def among(self, chosen: Staged) -> DataFrame:
         """The rows of chosen pairs, with the further columns of `chosen`."""
-        return self.rows.join(chosen.join_side(), [*self.key, *self.by])
+        return self.rows.join(chosen.join_side(), self.pair)
 
 
 def find_candidates(
@@ -48,9 +53,9 @@ def find_candidates(
     runs = (*by, *features.by)
     found = occurrences(attach_size(tokenise(corpus, key)), features, key, keep=[*by, "size"])
     table = stage(
-        features_per_pair(found, [*key, *runs]),
+        # Sorting one row per pair here makes the later sort of one row per match much faster.
+        features_per_pair(found, [*key, *runs]).sortWithinPartitions("norm_len", *key),
         max_norm_len=F.max("norm_len"),
-        max_features=F.max("n_features"),
         max_weight=F.expr("max(n_features / norm_len)"),
         n_runs=F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
     )

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.functions.decay import DEFAULT_DECAY, SCORE_DECIMALS, decay_exponent, decay_score
+from pairsift.functions.decay import (
+    DEFAULT_DECAY,
+    SCORE_DECIMALS,
+    decay_exponent,
+    log_sum_exp,
+    to_natural_log,
+)
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.features import FEATURE, distinct_features
 from pairsift.operators.scoring import (
     best_first,
-    collect_positions,
     rank_in_feature,
-    score_positions,
+    score_pairs,
+    sum_contributions,
+    with_best_position,
 )
 from pairsift.plans.joins import lookup
 from pairsift.plans.staging import Staged, stage
@@ -26,15 +33,22 @@ def top_per_feature(candidates: Candidates, cap: int, decay: float = DEFAULT_DEC
 def explain_scores(candidates: Candidates, cap: int, decay: float = DEFAULT_DECAY) -> DataFrame:
     """Every kept pair's ``score``, its ``positions`` and the phrase that gave the lowest one."""
     ranked = candidates.features.describe(rank_in_feature(candidates, cap))
-    best = F.array_min(F.collect_list(F.struct("pos", "src_phrase")))
-    return (
-        ranked.groupBy(*candidates.key, *candidates.by, "norm_len")
-        .agg(
-            F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions"),
-            best["src_phrase"].alias("best_phrase"),
-        )
-        .withColumn("score", decay_score("positions", "norm_len", decay))
+    explained = sum_contributions(
+        with_best_position(ranked, candidates.pair),
+        [*candidates.pair, "norm_len"],
+        decay,
+        F.expr("sort_array(collect_list(int(pos))) AS positions"),
+        F.expr("min(if(pos = best_pos, src_phrase, NULL)) AS best_phrase"),
     )
+    return explained.select(*candidates.pair, "norm_len", "positions", "best_phrase", "score")
+
+
+def collect_exponents(candidates: Candidates, cap: int, decay: float = DEFAULT_DECAY) -> DataFrame:
+    """Every kept pair's contributions as ``exponents`` of the decay, and their sum as ``score``."""
+    exponents = F.sort_array(F.collect_list(decay_exponent("pos", "norm_len", decay)))
+    score = F.round(log_sum_exp(to_natural_log("exponents", decay)), SCORE_DECIMALS)
+    pairs = rank_in_feature(candidates, cap).groupBy(*candidates.pair)
+    return pairs.agg(exponents.alias("exponents")).withColumn("score", score)
 
 
 def top_per_seed_line(
@@ -48,14 +62,14 @@ def top_per_seed_line(
     """
     kept = stage(top_per_feature(candidates, n).drop("exponent"))
     contributions = lookup(distinct_features(line_features, ["line_no"]), kept, FEATURE)
-    scores = score_positions(collect_positions(contributions, ["line_no", *candidates.key]), decay)
+    scores = score_pairs(contributions, ["line_no", *candidates.key], decay)
     place = F.row_number().over(Window.partitionBy("line_no").orderBy(*best_first(candidates.key)))
     return scores.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
 def with_bilingual_count(chosen: Staged, candidates: Candidates) -> Staged:
     """Adds ``n_bilingual``, the number of a pair's features that ask for a target phrase."""
-    pair = [*candidates.key, *candidates.by]
+    pair = candidates.pair
     bilingual = candidates.features.table.where("trg_phrase <> ''").select("feature_id")
     counts = (
         lookup(explode_features(candidates.rows), bilingual, ["feature_id"])

@@ -13,8 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pairsift.functions.decay import DEFAULT_DECAY, SCORE_DECIMALS, check_decay, decay_score
+from pairsift.functions.decay import DEFAULT_DECAY, SCORE_DECIMALS, check_decay
 from pairsift.operators.candidates import Candidates, explode_features
+from pairsift.operators.scoring import score_pairs
 from pairsift.plans.joins import lookup
 from pairsift.plans.ranking import rank_rows, running_total
 from pairsift.plans.staging import Staged, literal_table, stage
@@ -114,9 +115,9 @@ def _current_scores(kinds: Staged, picks: _Picks) -> Staged:
         .withColumn("next_pair", F.get("pairs", "count"))
         .where("next_pair IS NOT NULL")
         .drop("pairs", "count")
+        .repartition("kind_id")
     )
-    return stage(
-        with_count(explode_features(remaining), "feature_id", picks.supplied)
-        .groupBy("kind_id", "next_pair", "n_entries", "size")
-        .agg(decay_score(F.collect_list("count"), "size", picks.decay).alias("score"))
-    )
+    # Here the number of earlier picks is the position, and the plain size is the length.
+    matches = with_count(explode_features(remaining), "feature_id", picks.supplied)
+    ranked = matches.withColumnsRenamed({"count": "pos", "size": "norm_len"})
+    return stage(score_pairs(ranked, ["kind_id", "next_pair", "n_entries"], picks.decay))

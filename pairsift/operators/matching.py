@@ -16,7 +16,7 @@ from pairsift.functions.phrases import is_badly_spaced, padded
 from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.features import FEATURE, as_features, distinct_features
-from pairsift.operators.ngrams import explode_ngrams, token_starts
+from pairsift.operators.ngrams import token_starts
 from pairsift.plans.joins import lookup
 from pairsift.plans.staging import Staged, evaluate_once, spread, stage
 
@@ -187,42 +187,49 @@ def _match_from_both_sides(texts: DataFrame, features: Staged, key: Sequence[str
 
 
 def _join_source_phrases(texts: DataFrame, features: Staged) -> DataFrame:
-    """Joins features to every n-gram of ``src_tokens`` that equals their source phrase."""
-    longest = max(features.facts["lengths"], default=1)
-    if longest <= _SHORT_PHRASE:
-        runs = explode_ngrams(texts, F.col("src_tokens"), longest)
-    else:
-        runs = _ngrams_of_any_length(texts, features)
+    """Joins features to every run of ``src_tokens`` that spells their source phrase."""
+    runs = _runs_to_try(texts, features)
+    phrase = "concat_ws(' ', slice(_tokens, start + 1, _length))"
     kept = [column for column in texts.columns if column not in ("src_tokens", "trg_tokens")]
-    phrases = runs.select(*kept, "start", F.col("ngram").alias("src_phrase"))
-    return lookup(phrases, features, ["src_phrase"])
+    if not features.is_small:
+        phrases = runs.select(*kept, "start", F.expr(f"{phrase} AS src_phrase"))
+        return lookup(phrases, features, ["src_phrase"])
+
+    # Probing by a hash of the tokens halves the work: a run is spelt out only to confirm a hit.
+    # IS TRUE keeps that comparison from becoming a join key.
+    short = (f"WHEN {n} THEN {_hash_of('start', n)}" for n in range(1, _SHORT_PHRASE + 1))
+    run_hash = f"CASE _length {' '.join(short)} ELSE xxhash64(slice(_tokens, start + 1, _length)) END"
+    same = f"{run_hash} = xxhash64(split(src_phrase, ' ')) AND ({phrase} = src_phrase) IS TRUE"
+    found = runs.join(features.join_side(), F.expr(same))
+    return found.select(*kept, "start", *features.rows.columns)
 
 
-def _ngrams_of_any_length(texts: DataFrame, features: Staged) -> DataFrame:
-    """All short n-grams, and the long ones that open like a feature of the same length.
+def _runs_to_try(texts: DataFrame, features: Staged) -> DataFrame:
+    """The ``start`` and ``_length`` of all short runs, and of long ones that open like a feature.
 
     Openings are hashed into a fixed number of buckets, so the table of lengths per bucket has a
-    bounded size however many features there are. A collision only costs a needless n-gram.
+    bounded size however many features there are. A collision only costs a needless try.
     """
     lengths = sorted(features.facts["lengths"])
-    short = constant([n for n in lengths if n <= _SHORT_PHRASE], "array<int>")
-    n_buckets = max(1, _MAX_OPENINGS // len(lengths))
-
-    def opening(first: str) -> Column:
-        words = ", ".join(f"get(_tokens, {first} + {i})" for i in range(_SHORT_PHRASE + 1))
-        return F.expr(f"pmod(xxhash64({words}), {n_buckets}) AS _opening")
-
-    openings = (
-        features.rows.selectExpr("split(src_phrase, ' ') AS _tokens")
-        .where(f"size(_tokens) > {_SHORT_PHRASE}")
-        .groupBy(opening("0"))
-        .agg(F.concat(short, F.collect_set(F.size("_tokens"))).alias("_lengths"))
-    )
-    return (
-        token_starts(texts, F.col("src_tokens"))
-        .select("*", opening("start"))
-        .join(F.broadcast(openings), "_opening", "left")
-        .withColumn("n", F.explode(F.coalesce("_lengths", short)))
-        .where("start + n <= size(_tokens)")
-        .withColumn("ngram", F.expr("concat_ws(' ', slice(_tokens, start + 1, n))"))
-    )
+    to_try = constant([n for n in lengths if n <= _SHORT_PHRASE], "array<int>")
+    starts = token_starts(texts, F.col("src_tokens"))
+    if lengths and lengths[-1] > _SHORT_PHRASE:
+        n_buckets = max(1, _MAX_OPENINGS // len(lengths))
+
+        def opening(first: str) -> Column:
+            return F.expr(f"pmod({_hash_of(first, _SHORT_PHRASE + 1)}, {n_buckets}) AS _opening")
+
+        openings = (
+            features.rows.selectExpr("split(src_phrase, ' ') AS _tokens")
+            .where(f"size(_tokens) > {_SHORT_PHRASE}")
+            .groupBy(opening("0"))
+            .agg(F.concat(to_try, F.collect_set(F.size("_tokens"))).alias("_lengths"))
+        )
+        starts = starts.select("*", opening("start")).join(F.broadcast(openings), "_opening", "left")
+        to_try = F.coalesce("_lengths", to_try)
+    return starts.withColumn("_length", F.explode(to_try)).where("start + _length <= size(_tokens)")
+
+
+def _hash_of(first: str, n: int) -> str:
+    """SQL for the hash of `n` tokens, which equals the hash of an array of them."""
+    return f"xxhash64({', '.join(f'get(_tokens, {first} + {i})' for i in range(n))})"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.tokens import seed_tokens
-from pairsift.plans.staging import evaluate_once
+from pairsift.plans.staging import evaluate_once, spread
 
 DEFAULT_MAX_ORDER = 3
 
@@ -36,4 +36,4 @@ def explode_ngrams(rows: DataFrame, tokens: Column, max_order: int) -> DataFrame
 
 def ngrams(seed: DataFrame, max_order: int = DEFAULT_MAX_ORDER) -> DataFrame:
     """All n-grams of each seed line's ``text``, repeats included. None crosses a line."""
-    return explode_ngrams(seed, seed_tokens("text"), max_order).drop("text")
+    return explode_ngrams(spread(seed), seed_tokens("text"), max_order).drop("text")

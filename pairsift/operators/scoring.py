@@ -6,14 +6,14 @@ the number of better pairs that already supply the feature, so no loop over pick
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.functions.decay import DEFAULT_DECAY, decay_score
+from pairsift.functions.decay import DEFAULT_DECAY, summed_score
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.corpus import PAIR_KEY
 from pairsift.plans.ranking import rank_rows
-from pairsift.plans.staging import Staged, evaluate_once
+from pairsift.plans.staging import Staged, spread
 
 
 def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> DataFrame:
@@ -21,41 +21,44 @@ def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> Dat
 
     :param cap: how many matches each feature keeps: a number, or one of the run's columns.
     """
+    # A feature's id already implies the columns that divide the features into runs.
+    implied = set(candidates.features.by) - {cap}
     return rank_rows(
         candidates.table,
         ["norm_len", *candidates.key],
-        by=["feature_id", *candidates.by],
+        by=["feature_id", *(column for column in candidates.by if column not in implied)],
         limit=cap,
         name="pos",
         expand=explode_features,
     )
 
 
-def collect_positions(ranked: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
-    """One row per pair with its ``positions``, sorted so that sums over them are repeatable."""
-    positions = F.expr("sort_array(collect_list(pos)) AS positions")
-    return ranked.groupBy(*key, "norm_len").agg(positions)
+def with_best_position(ranked: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """Brings each pair's matches together and adds the lowest of their positions, ``best_pos``.
 
-
-def pair_positions(candidates: Candidates, cap: int | str | None = None) -> DataFrame:
-    """The ``positions`` of every pair that at least one feature keeps."""
-    return collect_positions(rank_in_feature(candidates, cap), [*candidates.key, *candidates.by])
+    They come out in order of position, so sums over them are the same in every run.
+    """
+    window = Window.partitionBy(*pair).orderBy("pos")
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranked.withColumn("best_pos", F.min("pos").over(so_far))
 
 
-def lower_cap(positions: DataFrame, cap: str) -> DataFrame:
-    """The positions that the smaller cap in column `cap` would have given."""
-    limit = F.col(cap)
-    kept = F.filter("positions", lambda pos: pos < limit)
-    return positions.where(F.col("positions")[0] < limit).withColumn("positions", kept)
+def sum_contributions(
+    matches: DataFrame, pair: Sequence[str], decay: float | str, *others: Column
+) -> DataFrame:
+    """Each pair's ``score``, and any other aggregates, from rows of :func:`with_best_position`."""
+    score = summed_score("pos", "best_pos", "norm_len", decay).alias("score")
+    return matches.groupBy(*pair).agg(score, *others)
 
 
-def score_positions(positions: DataFrame, decay: float | str = DEFAULT_DECAY) -> DataFrame:
-    """Replaces ``positions`` and ``norm_len`` by the ``score`` that they give."""
-    score = decay_score("positions", "norm_len", decay)
-    return evaluate_once(positions, score=score).drop("positions", "norm_len")
+def score_pairs(
+    ranked: DataFrame, pair: Sequence[str] = PAIR_KEY, decay: float = DEFAULT_DECAY
+) -> DataFrame:
+    """The ``score`` of each pair, from its matches' ``pos`` and its ``norm_len``."""
+    return sum_contributions(with_best_position(ranked, pair), pair, decay)
 
 
-def best_first(key: Sequence[str] = PAIR_KEY) -> list:
+def best_first(key: Sequence[str] = PAIR_KEY) -> list[Column | str]:
     """The order of a selection: falling score, then rising key."""
     return [-F.col("score"), *key]
 
@@ -69,5 +72,5 @@ def top_scores(
 
 
 def fetch_pairs(chosen: Staged, corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
-    """Adds the texts of the chosen pairs. They are kept out of all shuffles before this step."""
-    return corpus.select(*key, "src", "trg").join(chosen.join_side(), list(key))
+    """Adds the texts of the chosen pairs, which take no part in ranking and scoring."""
+    return spread(corpus.select(*key, "src", "trg"), *key).join(chosen.join_side(), list(key))

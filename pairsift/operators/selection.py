@@ -12,13 +12,14 @@ from pairsift.functions.decay import DEFAULT_DECAY, check_decay
 from pairsift.operators.candidates import Candidates, find_candidates
 from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.matching import FeatureSet
-from pairsift.operators.relevance import RELEVANCE_MEASURES, positions_by_relevance
+from pairsift.operators.relevance import RELEVANCE_MEASURES, rank_with_relevance_ties
 from pairsift.operators.scoring import (
     fetch_pairs,
-    lower_cap,
-    pair_positions,
-    score_positions,
+    rank_in_feature,
+    score_pairs,
+    sum_contributions,
     top_scores,
+    with_best_position,
 )
 from pairsift.plans.joins import lookup
 from pairsift.plans.staging import Staged, stage
@@ -26,6 +27,8 @@ from pairsift.plans.staging import Staged, stage
 # The relative precision of a double. A smaller share of a sum cannot show in it.
 EXACT = 2.0**-53
 
+TIE_BREAKS = ("id", *RELEVANCE_MEASURES)
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -70,14 +73,14 @@ def select(
     :param by: columns of `features` whose values each get a selection of their own.
     """
     setting = Setting(n, decay, cap)
-    if tie_break != "id" and tie_break not in RELEVANCE_MEASURES:
-        raise ValueError(f"unknown tie_break {tie_break!r}")
+    if tie_break not in TIE_BREAKS:
+        raise ValueError(f"tie_break must be one of {TIE_BREAKS}, not {tie_break!r}")
     feature_set = FeatureSet.of(features, by)
     if tie_break == "id":
         chosen = best_pairs(find_candidates(corpus, feature_set, key), setting)
     else:
-        kept = positions_by_relevance(corpus, feature_set, tie_break, setting.kept_matches, key)
-        chosen = top_scores(stage(score_positions(kept, decay)), n, key, by)
+        kept = rank_with_relevance_ties(corpus, feature_set, tie_break, setting.kept_matches, key)
+        chosen = top_scores(stage(score_pairs(kept, [*key, *by], decay)), n, key, by)
     return fetch_pairs(chosen, corpus, key).select(*by, "rank", *key, "src", "trg", "score")
 
 
@@ -117,7 +120,7 @@ def select_per_group(
     quota = F.expr(f"(count(1) + {one_in - 1}) DIV {one_in} AS quota")
     with_quota = lookup(corpus, stage(corpus.groupBy(group).agg(quota)), [group], null_safe=True)
     candidates = find_candidates(with_quota, FeatureSet.of(features), key, by=["quota", group])
-    scores = stage(score_positions(pair_positions(candidates, "quota"), decay))
+    scores = stage(score_pairs(rank_in_feature(candidates, "quota"), candidates.pair, decay))
     return top_scores(scores, "quota", key, candidates.by).rows.drop("quota")
 
 
@@ -138,8 +141,9 @@ def _leading_scores(
     margin = math.log((candidates.table.facts["max_weight"] or 1) / tolerance)
     depth = max(_first_depth(candidates, setting, margin) for setting in settings)
     while True:
-        positions = pair_positions(candidates, depth).select("*", each_setting)
-        scores = score_positions(lower_cap(positions, "cap"), "decay")
+        ranked = with_best_position(rank_in_feature(candidates, depth), candidates.pair)
+        kept = ranked.select("*", each_setting).where("pos < cap")
+        scores = sum_contributions(kept, [*candidates.pair, "budget", "decay", "cap"], "decay")
         settled = stage(scores.where(f"cap <= {depth} OR score >= {margin} + {depth} * ln(decay)"))
         if depth == full_depth or _fills_every_budget(settled, candidates.by, depth):
             return settled

@@ -19,8 +19,9 @@ from pairsift.plans.joins import lookup
 from pairsift.plans.limits import rows_per_task
 from pairsift.plans.staging import Staged, evaluate_once, stage
 
-_MIN_SLICES = 64
-_MAX_SLICES = 8192
+# There are 2 ** levels slices: from 64 to 8,192.
+_MIN_LEVELS = 6
+_MAX_LEVELS = 13
 _SAMPLED_ROWS_PER_SLICE = 16
 
 
@@ -71,7 +72,7 @@ class _Accumulation:
         self, table: Staged, expand: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         expand = expand or (lambda rows: rows)
-        if self.by and table.n_rows <= rows_per_task(table.rows.sparkSession):
+        if table.n_rows <= rows_per_task(table.rows.sparkSession):
             return self._within(expand(table.rows), self.by)
 
         rows = expand(_with_slices(table, self.order))
@@ -94,6 +95,9 @@ class _Accumulation:
 
     def _within(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
         """Accumulates inside parts that are known to fit a task."""
+        if not parts:
+            whole = evaluate_once(rows, _slice=F.lit(0))
+            return self._within(whole, ["_slice"]).drop("_slice")
         window = Window.partitionBy(*parts).orderBy(*self.order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         total = F.sum(self.weight) if self.weight else F.row_number()
@@ -156,18 +160,21 @@ def _with_slices(table: Staged, order: Sequence[ColumnOrName]) -> DataFrame:
     by group and band shrink well before they are shuffled.
     """
     wanted = 4 * table.n_rows // rows_per_task(table.rows.sparkSession)
-    sample_size = min(max(wanted, _MIN_SLICES), _MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
+    n_levels = min(max(wanted.bit_length(), _MIN_LEVELS), _MAX_LEVELS)
+    sample_size = 2**n_levels * _SAMPLED_ROWS_PER_SLICE
     sort_key = F.struct(*(as_column(key).alias(f"key{i}") for i, key in enumerate(order)))
     keys = table.rows.select(sort_key)
-    sample = keys.sample(sample_size / max(table.n_rows, sample_size), seed=0).collect()
-    cuts = [row[0].asDict() for row in sorted(sample)[::_SAMPLED_ROWS_PER_SLICE][1:]]
-    cut_keys = constant(cuts, ArrayType(keys.schema[0].dataType))
-
-    def halve(passed: Column, step: Column) -> Column:
-        ahead = passed + step
-        return F.when(F.try_element_at(cut_keys, ahead) <= sort_key, ahead).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    cuts_passed = F.aggregate(constant(steps, "array<int>"), F.lit(0), halve)
-    sliced = evaluate_once(table.rows, _slice=cuts_passed)
-    return evaluate_once(sliced, _band=F.expr("int(ceil(log2(_slice + 1)))"))
+    sampled = keys.sample(sample_size / max(table.n_rows, sample_size), seed=0).collect()
+    sample = [row[0].asDict() for row in sorted(sampled)] or [None]
+
+    # A binary search, spelt out level by level so that Spark compiles it: each level halves
+    # every slice at the middle of its part of the sample.
+    rows = evaluate_once(table.rows, _key=sort_key, _level0=F.lit(0))
+    for level in range(n_levels):
+        parts = 2 ** (level + 1)
+        middles = [sample[len(sample) * odd // parts] for odd in range(1, parts, 2)]
+        middle = F.get(constant(middles, ArrayType(keys.schema[0].dataType)), f"_level{level}")
+        half = F.expr(f"2 * _level{level}") + (middle <= F.expr("_key")).cast("int")
+        rows = evaluate_once(rows, **{f"_level{level + 1}": half})
+    rows = evaluate_once(rows, _band=F.expr(f"length(bin(_level{n_levels} + 1))"))
+    return rows.select(*table.rows.columns, F.expr(f"_level{n_levels} AS _slice"), "_band")

@@ -14,6 +14,7 @@ from pairsift.plans.scratch import scratch_path
 
 # Inputs with less than this much data for each core are dealt out before heavy work.
 _SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
+_MIN_BYTES_PER_TASK = 32 * 1024
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,9 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     if not 0 < len(files) <= 2 * cores:
         return rows
     n_bytes = sum(Location.of_uri(spark, file).n_bytes() for file in files)
-    return rows.repartition(cores, *key) if n_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
+    n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+    is_worthwhile = n_tasks > 1 and n_bytes < cores * _SPREAD_BYTES_PER_CORE
+    return rows.repartition(n_tasks, *key) if is_worthwhile else rows
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

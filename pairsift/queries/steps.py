@@ -1,11 +1,10 @@
 """The intermediate tables of preparation and selection, for inspecting one step at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pairsift.functions import decay, tokens
+from pairsift.functions import tokens
 from pairsift.jobs.preparation import store_pairs
-from pairsift.operators import alignment, corpus, features, scoring
+from pairsift.operators import alignment, corpus, explanation, features, scoring
 from pairsift.operators.features import FEATURE
 from pairsift.operators.ngrams import ngrams
 from pairsift.plans.staging import stage
@@ -83,13 +82,10 @@ def rank_in_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_exponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's contributions as powers of the decay, and the score that they add up to."""
-    positions = scoring.pair_positions(seed_candidates(spark, data_dir), TRAINING_PAIRS)
-    exponents = F.transform("positions", lambda pos: decay.decay_exponent(pos, "norm_len"))
-    score = F.round(decay.log_sum_exp(decay.to_natural_log("exponents")), decay.SCORE_DECIMALS)
-    return positions.select("pair_id", exponents.alias("exponents")).withColumn("score", score)
+    return explanation.collect_exponents(seed_candidates(spark, data_dir), TRAINING_PAIRS)
 
 
 def rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every scored pair, also beyond the size of the training set."""
-    positions = scoring.pair_positions(seed_candidates(spark, data_dir), TRAINING_PAIRS)
-    return scoring.top_scores(stage(scoring.score_positions(positions)), n=None).rows
+    ranked = scoring.rank_in_feature(seed_candidates(spark, data_dir), TRAINING_PAIRS)
+    return scoring.top_scores(stage(scoring.score_pairs(ranked)), n=None).rows

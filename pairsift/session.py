@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same steps many times over. Their compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -3,7 +3,6 @@
 A *file* may also be a folder, whose parts follow each other in the order of their names.
 """
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -102,12 +101,17 @@ def write_lines(
     Each value of `by` gets a subfolder. Up to `lines_per_file` lines make a single file; more
     are written in parallel, as parts whose names are in the same order.
     """
-    cores = table.rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(table.n_rows / lines_per_file), cores if by else 1)
+    last = table.n_rows - 1
+    if by and last >= lines_per_file:
+        last = table.rows.agg(F.max("rank")).first()[0]
+    # Parts are named after their task, so later lines must go to tasks with higher numbers.
+    lanes = table.rows.sparkSession.sparkContext.defaultParallelism if by else 1
+    task = F.expr(f"rank DIV {lines_per_file} * {lanes}") + F.pmod(F.hash(F.lit(0), *by), lanes)
     ordered = (
-        table.rows.repartitionByRange(n_tasks, *by, F.expr(f"rank DIV {lines_per_file}"))
+        table.rows.select(*by, "rank", line.alias("value"))
+        .repartitionById((max(last, 0) // lines_per_file + 1) * lanes, task.cast("int"))
         .sortWithinPartitions(*by, "rank")
-        .select(*by, line.alias("value"))
+        .drop("rank")
     )
     writer = replacing(ordered, path, whole).option("maxRecordsPerFile", lines_per_file)
     writer.partitionBy(*by).text(path)

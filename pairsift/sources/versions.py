@@ -59,11 +59,6 @@ class VersionedTables:
         """The folder of the version being written."""
         return self.root / _folder_name(self.version + 1)
 
-    @property
-    def current(self) -> Location:
-        """The folder of the last committed version."""
-        return self.root / _folder_name(self.version)
-
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"{self.root.path} holds no finished table {name!r}")
@@ -123,6 +118,8 @@ class VersionedTables:
         return self.draft / name / f"_from-{origin}"
 
     def _write(self, table: _Table, rows: DataFrame, name: str) -> str:
+        if (self.draft / _MANIFEST).exists():
+            raise FileExistsError(f"{self.draft.path} was committed by another job")
         part = f"{_folder_name(self.version + 1)}/{name}"
         fields = StructType.fromJson(table.schema)
         conforming = rows.selectExpr(

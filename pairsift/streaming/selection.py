@@ -7,10 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pairsift.operators.candidates import Candidates, find_candidates
 from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.matching import FeatureSet
-from pairsift.operators.scoring import fetch_pairs, rank_in_feature, score_positions, top_scores
+from pairsift.operators.scoring import (
+    fetch_pairs,
+    rank_in_feature,
+    sum_contributions,
+    top_scores,
+    with_best_position,
+)
 from pairsift.operators.selection import Setting
 from pairsift.operators.updates import latest_updates
-from pairsift.plans.staging import stage
+from pairsift.plans.staging import Staged, stage
 from pairsift.sources.versions import VersionedTables
 from pairsift.streaming.sinks import commit_batches, stream_tables
 
@@ -19,6 +25,7 @@ _CONTENDERS = "contenders"
 _TEXTS = "texts"
 _SELECTION = "selection"
 _CANDIDATES = "candidates"
+_CONTENDER_COLUMNS = [*PAIR_KEY, "norm_len", "feature_ids"]
 _CANDIDATE_COLUMNS = [*PAIR_KEY, "size", "n_features", "norm_len"]
 
 
@@ -37,21 +44,11 @@ def track_selection(
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
         arrived = stage(batch.select(*PAIR_KEY, "src", "trg")).rows
-        pool = find_candidates(arrived, wanted).table.select(*PAIR_KEY, "norm_len", "feature_ids")
+        pool = find_candidates(arrived, wanted).table.select(*_CONTENDER_COLUMNS)
         if _CONTENDERS in tables:
             pool = stage(pool.rows.unionByName(tables.read(_CONTENDERS)))
-        kept = stage(
-            score_positions(
-                rank_in_feature(Candidates(pool, wanted, PAIR_KEY, by=()), setting.kept_matches)
-                .groupBy(*PAIR_KEY, "norm_len")
-                .agg(
-                    F.struct("norm_len", F.collect_list("feature_id").alias("feature_ids")).alias("entry"),
-                    F.sort_array(F.collect_list("pos")).alias("positions"),
-                ),
-                setting.decay,
-            )
-        )
-        tables.replace(_CONTENDERS, kept.rows.select(*PAIR_KEY, "entry.*"))
+        kept = _scored_contenders(Candidates(pool, wanted, PAIR_KEY, by=()), setting)
+        tables.replace(_CONTENDERS, kept.rows.select(*_CONTENDER_COLUMNS))
         tables.merge(_TEXTS, fetch_pairs(kept.select(*PAIR_KEY), arrived))
         chosen = top_scores(kept.select(*PAIR_KEY, "score"), setting.budget)
         tables.replace(_SELECTION, fetch_pairs(chosen, tables.read(_TEXTS)))
@@ -97,6 +94,13 @@ def read_tracked_candidates(spark: SparkSession, out: str) -> DataFrame:
     return stream_tables(spark, out).read(_CANDIDATES).where("n_features IS NOT NULL")
 
 
+def _scored_contenders(pool: Candidates, setting: Setting) -> Staged:
+    """The pairs that some feature keeps, with their ``score`` and only those ``feature_ids``."""
+    ranked = with_best_position(rank_in_feature(pool, setting.kept_matches), PAIR_KEY)
+    keepers = F.collect_list("feature_id").alias("feature_ids")
+    return stage(sum_contributions(ranked, [*PAIR_KEY, "norm_len"], setting.decay, keepers))
+
+
 def _stored_features(features: DataFrame, setting: Setting, out: str) -> FeatureSet:
     """Numbers the features once, because the stored contenders name them by those numbers."""
     tables = stream_tables(features.sparkSession, out)
