@@ -1,4 +1,4 @@
-"""Comparing query results with their statement in SQL."""
+"""Looking at results and comparing them with what is expected."""
 
 import math
 import os
@@ -16,6 +16,16 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def parts_in(folder: Path) -> list[list[str]]:
+    """The lines of each part of a text output, in the order of the parts' names."""
+    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(folder.glob("part-*"))]
+
+
+def listing(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, and when it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
