@@ -6,6 +6,7 @@ Any arguments may be kept in a file, one per line, and given as @FILE.
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +37,11 @@ from pairsift.sources.tables import write_table
 _QUERY_MODULES = (corpora, features, scores, selections, evaluation, updates, streams, estimates, steps)
 
 
-def named_queries() -> dict[str, Callable]:
+def named_queries(modules: Sequence[ModuleType] = _QUERY_MODULES) -> dict[str, Callable]:
     """The ready-made queries by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
