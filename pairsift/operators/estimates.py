@@ -10,7 +10,7 @@ from pairsift.operators.candidates import Candidates
 from pairsift.operators.corpus import PAIR_KEY, SIDES, side_texts
 from pairsift.operators.features import FEATURE
 from pairsift.operators.matching import feature_hits
-from pairsift.operators.ngrams import DEFAULT_MAX_ORDER, explode_ngrams
+from pairsift.operators.ngrams import DEFAULT_MAX_ORDER, explode_distinct_ngrams, explode_ngrams
 from pairsift.plans.staging import literal_table, spread
 
 # 2 ** 15 registers give a standard error of 0.6%.
@@ -38,10 +38,7 @@ def distinct_ngram_estimates(corpus: DataFrame, max_order: int = DEFAULT_MAX_ORD
 
 
 def frequent_ngrams(
-    corpus: DataFrame,
-    min_share: float,
-    max_order: int = DEFAULT_MAX_ORDER,
-    key: Sequence[str] = PAIR_KEY,
+    corpus: DataFrame, min_share: float, max_order: int = DEFAULT_MAX_ORDER
 ) -> DataFrame:
     """The n-grams that at least `min_share` of the source texts hold, with their ``n_pairs``.
 
@@ -49,13 +46,16 @@ def frequent_ngrams(
     second counts just the n-grams of heavy counters, so the long tail is never shuffled.
     """
     min_pairs = min_share * corpus.count()
-    ngrams = explode_ngrams(spread(corpus, *key), whitespace_tokens("src"), max_order)
-    hashed = ngrams.withColumn("counter", F.pmod(F.hash("ngram"), F.lit(_N_COUNTERS)))
-    heavy = hashed.groupBy("counter").count().where(F.col("count") >= min_pairs)
+    texts = spread(corpus.select("src"))
+    counter = F.pmod(F.hash("ngram"), F.lit(_N_COUNTERS)).alias("counter")
+    sketch = explode_ngrams(texts, whitespace_tokens("src"), max_order).groupBy(counter).count()
+    heavy = sketch.where(F.col("count") >= min_pairs).select("counter")
     return (
-        hashed.join(F.broadcast(heavy.select("counter")), "counter")
+        explode_distinct_ngrams(texts, whitespace_tokens("src"), max_order)
+        .select("ngram", "n", counter)
+        .join(F.broadcast(heavy), "counter")
         .groupBy("ngram", "n")
-        .agg(F.count_distinct(*key).alias("n_pairs"))
+        .agg(F.count("*").alias("n_pairs"))
         .where(F.col("n_pairs") >= min_pairs)
     )
 

@@ -17,7 +17,7 @@ from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.features import FEATURE, as_features, distinct_features
 from pairsift.operators.ngrams import token_starts
-from pairsift.plans.joins import lookup
+from pairsift.plans.joins import lookup, union_all
 from pairsift.plans.staging import Staged, evaluate_once, spread, stage
 
 # N-grams up to this length are tried at every token; longer ones only where they may begin.
@@ -86,7 +86,7 @@ def occurrences(
     found = _match_target_by_target(texts, listed, key).select(*columns)
     if crowded is None:
         return found
-    return found.unionByName(_match_from_both_sides(texts, crowded, key).select(*columns))
+    return union_all([found, _match_from_both_sides(texts, crowded, key).select(*columns)])
 
 
 def hit_details(

@@ -34,6 +34,21 @@ def explode_ngrams(rows: DataFrame, tokens: Column, max_order: int) -> DataFrame
     )
 
 
+def explode_distinct_ngrams(rows: DataFrame, tokens: Column, max_order: int) -> DataFrame:
+    """Repeats each row for each different ``ngram`` of its tokens, which takes no shuffle."""
+    runs = [
+        f"array_distinct(transform(slice(_tokens, {n}, size(_tokens)), "
+        f"(last, i) -> concat_ws(' ', slice(_tokens, i + 1, {n}))))"
+        for n in range(2, max_order + 1)
+    ]
+    by_order = F.array(F.array_distinct("_tokens"), *map(F.expr, runs))
+    return (
+        evaluate_once(evaluate_once(rows, _tokens=tokens), _by_order=by_order)
+        .selectExpr("*", "posexplode_outer(_by_order) AS (_shorter, _ngrams)")
+        .select(*rows.columns, F.expr("_shorter + 1 AS n"), F.explode("_ngrams").alias("ngram"))
+    )
+
+
 def ngrams(seed: DataFrame, max_order: int = DEFAULT_MAX_ORDER) -> DataFrame:
     """All n-grams of each seed line's ``text``, repeats included. None crosses a line."""
     return explode_ngrams(spread(seed), seed_tokens("text"), max_order).drop("text")

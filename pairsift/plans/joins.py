@@ -17,7 +17,13 @@ _SAMPLED_ROWS_PER_TASK = 20
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+    """The rows of all tables, matched by column name. The largest should come first.
+
+    Spark 4.1 may plan a union of equally partitioned tables as if it kept their partitioning,
+    and then run it as if it did not. A ``coalesce`` that merges nothing hides the partitioning.
+    """
+    first, *others = tables
+    return reduce(DataFrame.unionByName, (rows.coalesce(2**31 - 1) for rows in others), first)
 
 
 def null_safe_join(
@@ -37,9 +43,10 @@ def lookup(
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled: the rows of
     each hot key are salted, and the table's rows for that key are repeated for every salt.
+    A stream cannot be sampled for hot keys, and is not salted.
     """
     join = null_safe_join if null_safe else DataFrame.join
-    if table.is_small:
+    if table.is_small or rows.isStreaming:
         return join(rows, table.join_side(), list(keys), how)
 
     hot_keys = _hot_keys(rows, keys)

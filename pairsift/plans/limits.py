@@ -11,7 +11,7 @@ ROWS_PER_TASK = "spark.pairsift.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size at which a table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 1024 * 1024)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(256 * 1024 * 1024)))
 
 
 def rows_per_task(spark: SparkSession) -> int:

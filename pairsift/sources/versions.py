@@ -142,7 +142,7 @@ class VersionedTables:
         latest = changes.groupBy(*table.key).agg(F.max("_part").alias("_part"))
         unchanged = null_safe_join(oldest, latest, table.key, "left_anti")
         changed = null_safe_join(changes, latest, [*table.key, "_part"], "left_semi")
-        return unchanged.unionByName(changed.drop("_part"))
+        return union_all([unchanged, changed.drop("_part")])
 
     def _compact(self, table: _Table, name: str) -> None:
         """Joins the newer parts into one. The oldest is rewritten only once they outweigh it."""
