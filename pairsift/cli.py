@@ -34,10 +34,10 @@ from pairsift.queries import (
 from pairsift.session import get_session
 from pairsift.sources.tables import write_table
 
-_QUERY_MODULES = (corpora, features, scores, selections, evaluation, updates, streams, estimates, steps)
+_MODULES = (corpora, features, scores, selections, evaluation, updates, streams, estimates, steps)
 
 
-def named_queries(modules: Sequence[ModuleType] = _QUERY_MODULES) -> dict[str, Callable]:
+def named_queries(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The ready-made queries by name."""
     return {
         name: function

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.operators.candidates import Candidates, explode_features
-from pairsift.operators.scoring import rank_in_feature, score_pairs, top_scores
 from pairsift.operators.selection import Setting, best_pairs
-from pairsift.plans.joins import lookup
-from pairsift.plans.staging import Staged, stage
+from pairsift.plans.staging import Staged
 from pairsift.sources.versions import VersionedTables
 
 _SELECTION = "selection"
@@ -27,9 +25,11 @@ def grow_selection(candidates: Candidates, setting: Setting, n_steps: int, out:
         if step == 0:
             chosen = best_pairs(candidates, setting)
         else:
-            taken = store.read(_SELECTION).select(*key)
-            chosen = _next_pairs(candidates, candidates.table.subset(taken, step * setting.budget), setting)
-        store.merge(_SELECTION, chosen.rows.select(F.lit(step + 1).alias("round_no"), *key, "score"))
+            keys = store.read(_SELECTION).select(*key)
+            taken = candidates.table.derived(keys, at_most=step * setting.budget)
+            chosen = _next_pairs(candidates, taken, setting)
+        step_no = F.lit(step + 1).alias("round_no")
+        store.merge(_SELECTION, chosen.rows.select(step_no, *key, "score"))
         store.commit(setting=repr(setting), steps=step + 1)
     return store.read(_SELECTION).where(F.col("round_no") <= n_steps)
 
@@ -38,12 +38,5 @@ def _next_pairs(candidates: Candidates, taken: Staged, setting: Setting) -> Stag
     """The best remaining pairs, when every taken pair stands first in its features' lists."""
     key = list(candidates.key)
     supplied = explode_features(candidates.among(taken)).groupBy("feature_id").count()
-    remaining = candidates.subset(candidates.rows.join(taken.join_side(), key, "left_anti"))
-    ranked = lookup(
-        rank_in_feature(remaining, setting.kept_matches),
-        candidates.features.table.subset(supplied),
-        ["feature_id"],
-        "left",
-    ).withColumn("pos", F.expr("pos + coalesce(count, 0)"))
-    scores = stage(score_pairs(ranked, key, setting.decay))
-    return top_scores(scores, setting.budget, key)
+    remaining = candidates.restricted_to(candidates.rows.join(taken.join_side(), key, "left_anti"))
+    return best_pairs(remaining, setting, supplied=candidates.features.table.derived(supplied))

@@ -111,8 +111,8 @@ class RequestRunner:
             corpus, seed = swap_sides(corpus), seed.withColumn("text", F.col("ref_text"))
         wanted = self._request_table(requests)
         run = ["test_set", "num_selected"]
-        sizes = wanted.subset(wanted.rows.select(*run).distinct())
-        caps = wanted.subset(wanted.rows.groupBy("test_set").agg(F.max(run[1]).alias("cap")))
+        sizes = wanted.derived(wanted.rows.select(*run).distinct())
+        caps = wanted.derived(wanted.rows.groupBy("test_set").agg(F.max(run[1]).alias("cap")))
 
         features = seed_features(lookup(seed, caps, ["test_set"]))
         candidates = find_candidates(corpus, FeatureSet.of(features, by=["test_set", "cap"]))

@@ -56,7 +56,8 @@ def _newer_than(winners: Staged, stored: Staged, key: list[str]) -> Staged:
     age = F.struct("changed_at", "last_update_id")
     known = stored.select(*key, age.alias("stored_age"))
     is_news = F.col("stored_age").isNull() | (age > F.col("stored_age"))
-    return stage(winners.rows.join(known.join_side(), key, "left").where(is_news).drop("stored_age"))
+    compared = winners.rows.join(known.join_side(), key, "left")
+    return stage(compared.where(is_news).drop("stored_age"))
 
 
 def _move_word_counts(store: CorpusStore, added: DataFrame, removed: DataFrame) -> None:

@@ -34,9 +34,9 @@ class Candidates:
         """The columns that identify a row."""
         return [*self.key, *self.by]
 
-    def subset(self, rows: DataFrame) -> "Candidates":
+    def restricted_to(self, rows: DataFrame) -> "Candidates":
         """The same candidates, cut down to some of their rows."""
-        return replace(self, table=self.table.subset(rows))
+        return replace(self, table=self.table.derived(rows))
 
     def among(self, chosen: Staged) -> DataFrame:
         """The rows of chosen pairs, with the further columns of `chosen`."""

@@ -129,7 +129,7 @@ def translation_coverage(
     """
     wanted = FeatureSet.of(token_ngrams(test_lines, "ref_text", order).where(F.col("n") == order))
     runs = chosen.rows.groupBy(*key).agg(F.collect_list(F.struct(*by)).alias("runs"))
-    targets = tokenise(swap_sides(fetch_pairs(chosen.subset(runs), corpus, key)), key)
+    targets = tokenise(swap_sides(fetch_pairs(chosen.derived(runs), corpus, key)), key)
     share = F.count_distinct("feature_id") / max(wanted.table.n_rows, 1)
     return (
         occurrences(targets, wanted, key, keep=["runs"])

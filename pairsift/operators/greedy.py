@@ -75,7 +75,7 @@ def select_greedily(
         scores = _current_scores(kinds, picks)
         order = [-F.col("score"), *(f"next_pair.{column}" for column in candidates.key)]
         leading = running_total(scores, "n_entries", order, limit=room).select("kind_id")
-        leaders = kinds.rows.join(scores.subset(leading, room).join_side(), "kind_id").collect()
+        leaders = kinds.rows.join(scores.derived(leading, room).join_side(), "kind_id").collect()
         picks.take_from(leaders, len(leaders) == scores.n_rows, n_picks)
     pair_type = kinds.rows.schema["pairs"].dataType.elementType.simpleString()
     fields = f"pick_no: int, pair: {pair_type}, score: double"

@@ -17,7 +17,7 @@ from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.features import as_features
 from pairsift.operators.matching import FeatureSet
 from pairsift.plans.joins import lookup, union_all
-from pairsift.plans.staging import Staged, stage
+from pairsift.plans.staging import Staged, evaluate_once, spread, stage
 
 # The first pass tries every length up to 8, which settles most lines.
 _FIRST_LENGTHS = "filter(sequence(1, 8), n -> n <= at_most)"
@@ -32,8 +32,9 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
 
     A line that shares no token with the corpus has no phrase and no start.
     """
-    lines = seed.select("line_no", whitespace_tokens("text").alias("tokens")).selectExpr(
-        "*",
+    lines = evaluate_once(spread(seed, "line_no"), tokens=whitespace_tokens("text")).selectExpr(
+        "line_no",
+        "tokens",
         "0 AS n_tokens",
         "size(tokens) AS at_most",
         "transform(tokens, (token, i) -> i) AS starts",
@@ -63,8 +64,8 @@ def _phrases(lines: DataFrame) -> DataFrame:
     """The phrases of each line that have one of its ``lengths`` and one of its ``starts``."""
     phrase = F.expr("concat_ws(' ', slice(tokens, start + 1, n)) AS src_phrase")
     return (
-        lines.withColumn("n", F.explode("lengths"))
-        .withColumn("start", F.explode("starts"))
+        lines.withColumn("n", F.explode_outer("lengths"))
+        .withColumn("start", F.explode_outer("starts"))
         .where("start + n <= size(tokens)")
         .select("line_no", "n", "start", phrase)
     )
@@ -77,7 +78,10 @@ def _narrow(lines: DataFrame, probes: DataFrame, holders: Candidates) -> Staged:
     longest = (
         lookup(probes, held, ["src_phrase"])
         .groupBy("line_no", "n")
-        .agg(F.expr("sort_array(collect_list(start)) AS starts"), F.expr("min_by(count, start) AS hits"))
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.min_by("count", "start").alias("hits"),
+        )
         .groupBy("line_no")
         .agg(F.expr("max_by(struct(n, starts, hits), n) AS found"))
     )
@@ -101,6 +105,6 @@ def _pairs_in_the_running(corpus: DataFrame, holders: Candidates, lines: DataFra
     wanted = holders.features.rows.join(phrases.distinct(), "src_phrase").select("feature_id")
     matches = explode_features(holders.rows)
     key = list(holders.key)
-    pairs = lookup(matches, holders.features.table.subset(wanted), ["feature_id"]).select(*key)
-    kept = corpus.join(holders.table.subset(pairs.distinct()).join_side(), key)
+    pairs = lookup(matches, holders.features.table.derived(wanted), ["feature_id"]).select(*key)
+    kept = corpus.join(holders.table.derived(pairs.distinct()).join_side(), key)
     return stage(kept.select(*key, "src", F.lit("").alias("trg"))).rows

@@ -153,7 +153,7 @@ def _split_crowded(features: Staged) -> tuple[Staged, Staged | None]:
     marked = lookup(features.rows, crowded_sources, ["src_phrase"], "left")
     is_crowded = F.col("count").isNotNull() & (F.col("trg_phrase") != "")
     listed, crowded = (marked.where(part).drop("count") for part in (~is_crowded, is_crowded))
-    return features.subset(listed), features.subset(crowded)
+    return features.derived(listed), features.derived(crowded)
 
 
 def _match_target_by_target(texts: DataFrame, features: Staged, key: Sequence[str]) -> DataFrame:
@@ -197,8 +197,8 @@ def _join_source_phrases(texts: DataFrame, features: Staged) -> DataFrame:
 
     # Probing by a hash of the tokens halves the work: a run is spelt out only to confirm a hit.
     # IS TRUE keeps that comparison from becoming a join key.
-    short = (f"WHEN {n} THEN {_hash_of('start', n)}" for n in range(1, _SHORT_PHRASE + 1))
-    run_hash = f"CASE _length {' '.join(short)} ELSE xxhash64(slice(_tokens, start + 1, _length)) END"
+    short = " ".join(f"WHEN {n} THEN {_hash_of('start', n)}" for n in range(1, _SHORT_PHRASE + 1))
+    run_hash = f"CASE _length {short} ELSE xxhash64(slice(_tokens, start + 1, _length)) END"
     same = f"{run_hash} = xxhash64(split(src_phrase, ' ')) AND ({phrase} = src_phrase) IS TRUE"
     found = runs.join(features.join_side(), F.expr(same))
     return found.select(*kept, "start", *features.rows.columns)
@@ -225,7 +225,8 @@ def _runs_to_try(texts: DataFrame, features: Staged) -> DataFrame:
             .groupBy(opening("0"))
             .agg(F.concat(to_try, F.collect_set(F.size("_tokens"))).alias("_lengths"))
         )
-        starts = starts.select("*", opening("start")).join(F.broadcast(openings), "_opening", "left")
+        starts = starts.select("*", opening("start"))
+        starts = starts.join(F.broadcast(openings), "_opening", "left")
         to_try = F.coalesce("_lengths", to_try)
     return starts.withColumn("_length", F.explode(to_try)).where("start + _length <= size(_tokens)")
 

@@ -22,29 +22,36 @@ def term_postings(corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame
     Each text's tokens are sorted within its row and cut where the term changes, so the largest
     table of a corpus is built without a shuffle.
     """
-    placed = F.transform(
-        whitespace_tokens("text"), lambda term, i: F.struct(term.alias("term"), i.alias("place"))
-    )
-    texts = evaluate_once(side_texts(spread(corpus, *key), key), _sorted=F.sort_array(placed))
-    changes = """filter(sequence(0, size(_sorted)),
-                        i -> NOT get(_sorted, i).term <=> get(_sorted, i - 1).term)"""
+    texts = evaluate_once(side_texts(spread(corpus, *key), key), _tokens=whitespace_tokens("text"))
+    placed = F.arrays_zip("_tokens", F.expr("sequence(0, size(_tokens) - 1)"))
+    by_term = F.sort_array(placed).cast("array<struct<term: string, place: int>>")
+    texts = evaluate_once(texts.where("size(_tokens) > 0"), _sorted=by_term)
+    texts = evaluate_once(texts, _terms=F.col("_sorted.term"), _places=F.col("_sorted.place"))
+    cuts = "filter(sequence(0, size(_terms)), i -> NOT get(_terms, i) <=> get(_terms, i - 1))"
     return (
-        evaluate_once(texts, _places=F.col("_sorted.place"), _cuts=F.expr(changes))
+        evaluate_once(texts, _cuts=F.expr(cuts))
         .selectExpr("*", "posexplode_outer(_cuts) AS (_run, _first)")
-        .where("_first < size(_sorted)")
+        .where("_first < size(_terms)")
         .select(
             "side",
-            F.expr("_sorted[_first].term AS term"),
+            F.expr("_terms[_first] AS term"),
             *key,
             F.expr("slice(_places, _first + 1, _cuts[_run + 1] - _first) AS positions"),
         )
     )
 
 
-def term_dictionary(postings: DataFrame) -> DataFrame:
-    """Each term of each side with the number of pairs that hold it and of its occurrences."""
-    return postings.groupBy("side", "term").agg(
-        F.count("*").alias("n_pairs"), F.sum(F.size("positions")).alias("freq")
+def term_dictionary(corpus: DataFrame) -> DataFrame:
+    """Each ``term`` of each ``side``, with the number of pairs that hold it and its ``freq``."""
+    # A text's distinct tokens are listed after its tokens, so one pass gives both counts.
+    return (
+        evaluate_once(side_texts(spread(corpus)), _tokens=whitespace_tokens("text"))
+        .selectExpr("*", "posexplode(concat(_tokens, array_distinct(_tokens))) AS (_place, term)")
+        .groupBy("side", "term")
+        .agg(
+            F.expr("count_if(_place >= size(_tokens)) AS n_pairs"),
+            F.expr("count_if(_place < size(_tokens)) AS freq"),
+        )
     )
 
 

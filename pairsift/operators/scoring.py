@@ -68,7 +68,7 @@ def top_scores(
 ) -> Staged:
     """The `n` best pairs of each run, or all of them, with their ``rank`` from 0."""
     ranked = rank_rows(scores, best_first(key), by=by, limit=n)
-    return scores.subset(ranked, at_most=None if by else n)
+    return scores.derived(ranked, at_most=None if by else n)
 
 
 def fetch_pairs(chosen: Staged, corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:

@@ -84,12 +84,19 @@ def select(
     return fetch_pairs(chosen, corpus, key).select(*by, "rank", *key, "src", "trg", "score")
 
 
-def best_pairs(candidates: Candidates, setting: Setting, tolerance: float = EXACT) -> Staged:
+def best_pairs(
+    candidates: Candidates,
+    setting: Setting,
+    tolerance: float = EXACT,
+    supplied: Staged | None = None,
+) -> Staged:
     """The key, ``score`` and ``rank`` of each run's selected pairs.
 
     :param tolerance: by how much a score may fall short of its true value. More is cheaper.
+    :param supplied: per ``feature_id``, the ``count`` of pairs selected earlier that have it.
+        They stand before all candidates in that feature's list.
     """
-    scores = _leading_scores(candidates, [setting], tolerance)
+    scores = _leading_scores(candidates, [setting], tolerance, supplied)
     scores = scores.select(*candidates.by, *candidates.key, "score")
     return top_scores(scores, setting.budget, candidates.key, candidates.by)
 
@@ -125,45 +132,60 @@ def select_per_group(
 
 
 def _leading_scores(
-    candidates: Candidates, settings: Sequence[Setting], tolerance: float
+    candidates: Candidates,
+    settings: Sequence[Setting],
+    tolerance: float,
+    supplied: Staged | None = None,
 ) -> Staged:
     """The scores of at least those pairs that each setting selects.
 
     Contributions fall so fast that the leading scores rarely depend on more than the first
     hundred matches of each feature. Positions are therefore first found only to a *depth*. Deeper
     ones could add at most ``max_weight * decay ** depth`` to any pair's sum, so every sum that
-    dwarfs this bound is settled. If a run has too few settled pairs to fill its budget, the
+    dwarfs this bound is *settled*. If a run has too few settled pairs to fill its budget, the
     depth grows, up to the cap.
     """
-    records = [{"budget": s.budget, "decay": s.decay, "cap": s.kept_matches} for s in settings]
-    each_setting = F.inline(constant(records, "array<struct<budget:long,decay:double,cap:long>>"))
     full_depth = max(setting.kept_matches for setting in settings)
     margin = math.log((candidates.table.facts["max_weight"] or 1) / tolerance)
     depth = max(_first_depth(candidates, setting, margin) for setting in settings)
     while True:
-        ranked = with_best_position(rank_in_feature(candidates, depth), candidates.pair)
-        kept = ranked.select("*", each_setting).where("pos < cap")
-        scores = sum_contributions(kept, [*candidates.pair, "budget", "decay", "cap"], "decay")
-        settled = stage(scores.where(f"cap <= {depth} OR score >= {margin} + {depth} * ln(decay)"))
-        if depth == full_depth or _fills_every_budget(settled, candidates.by, depth):
-            return settled
+        scores = _scores_to_depth(candidates, settings, depth, supplied)
+        is_settled = f"cap <= {depth} OR score >= {margin} + {depth} * ln(decay)"
+        unfilled = (
+            scores.rows.where(f"cap > {depth}")
+            .groupBy(*candidates.by, "budget", "decay")
+            .agg(F.expr(f"count_if({is_settled}) AS n_settled"))
+            .where("n_settled < budget")
+        )
+        if depth == full_depth or unfilled.isEmpty():
+            return scores.where(is_settled)
         depth = min(8 * depth, full_depth)
 
 
 def _first_depth(candidates: Candidates, setting: Setting, margin: float) -> int:
-    """A depth that settles every pair near the head of some feature's list.
+    """A guess at a sufficient depth: the positions that fill the budget, and room to settle them.
 
-    Each run has a pair at position 0, so no run can drop out of the settled scores unnoticed.
+    A selection of a large share of the candidates goes straight to its cap.
     """
     table = candidates.table
     wanted = setting.budget * table.facts["n_runs"]
     if 4 * wanted >= table.n_rows:
         return setting.kept_matches
     head = 1 + 32 * wanted / candidates.features.table.n_rows
-    tail = max(0.0, margin + math.log(table.facts["max_norm_len"])) / -math.log(setting.decay)
-    return min(math.ceil(head + tail), setting.kept_matches)
+    room = max(0.0, margin + math.log(table.facts["max_norm_len"])) / -math.log(setting.decay)
+    return min(math.ceil(head + room), setting.kept_matches)
 
 
-def _fills_every_budget(settled: Staged, by: Sequence[str], depth: int) -> bool:
-    runs = settled.rows.where(f"cap > {depth}").groupBy(*by, "budget", "decay").count()
-    return runs.where(F.col("count") < F.col("budget")).isEmpty()
+def _scores_to_depth(
+    candidates: Candidates, settings: Sequence[Setting], depth: int, supplied: Staged | None
+) -> Staged:
+    """Each pair's score under each setting, from the first `depth` matches of each feature."""
+    records = [{"budget": s.budget, "decay": s.decay, "cap": s.kept_matches} for s in settings]
+    each_setting = F.inline(constant(records, "array<struct<budget:long,decay:double,cap:long>>"))
+    ranked = rank_in_feature(candidates, depth).selectExpr("*", "pos AS own_pos")
+    if supplied:
+        ranked = lookup(ranked, supplied, ["feature_id"], "left")
+        ranked = ranked.withColumn("pos", F.expr("own_pos + coalesce(count, 0)"))
+    matches = with_best_position(ranked, candidates.pair).select("*", each_setting)
+    runs = [*candidates.pair, "budget", "decay", "cap"]
+    return stage(sum_contributions(matches.where("own_pos < cap"), runs, "decay"))

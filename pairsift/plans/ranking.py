@@ -96,6 +96,7 @@ class _Accumulation:
     def _within(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
         """Accumulates inside parts that are known to fit a task."""
         if not parts:
+            # The table was measured to fit one task, so it is a single slice.
             whole = evaluate_once(rows, _slice=F.lit(0))
             return self._within(whole, ["_slice"]).drop("_slice")
         window = Window.partitionBy(*parts).orderBy(*self.order)

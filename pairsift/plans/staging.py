@@ -36,17 +36,17 @@ class Staged:
         """The rows, marked for a broadcast join if they are small and for a merge join if not."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
-    def subset(self, rows: DataFrame, at_most: int | None = None) -> "Staged":
-        """Passes the bounds on to some of these rows or columns."""
+    def derived(self, rows: DataFrame, at_most: int | None = None) -> "Staged":
+        """Passes the bounds on to a table that cannot be larger, such as a part or a summary."""
         n_rows = self.n_rows if at_most is None else min(self.n_rows, at_most)
         n_bytes = min(self.n_bytes, n_rows * self.widest_row)
         return replace(self, rows=rows, n_rows=n_rows, n_bytes=n_bytes)
 
     def select(self, *columns: Column | str) -> "Staged":
-        return self.subset(self.rows.select(*columns))
+        return self.derived(self.rows.select(*columns))
 
     def where(self, condition: Column | str) -> "Staged":
-        return self.subset(self.rows.where(condition))
+        return self.derived(self.rows.where(condition))
 
 
 def stage(rows: DataFrame, **facts: Column) -> Staged:

@@ -66,7 +66,8 @@ def features(phrases: str, run: str = "0") -> str:
 
 
 def sides(corpus: str = "sentence_pairs") -> str:
-    return f"(SELECT pair_id, unnest(['src', 'trg']) AS side, unnest([src, trg]) AS text FROM {corpus})"
+    return f"""(
+        SELECT pair_id, unnest(['src', 'trg']) AS side, unnest([src, trg]) AS text FROM {corpus})"""
 
 
 SIZE = f"(len({pieces('src')}) + len({pieces('trg')}))::INT"
@@ -106,7 +107,8 @@ def ranked(found: str, cap: int | str, ties: str = "id") -> str:
 def scored(kept: str, decay: str = "0.5") -> str:
     return f"""(
         SELECT run, id, size,
-               round(ln(sum(pow(base, pos - lowest))) + lowest * ln(base) - ln(norm_len), 9) AS score
+               round(ln(sum(pow(base, pos - lowest))) + lowest * ln(base) - ln(norm_len), 9)
+                   AS score
         FROM (SELECT *, {decay}::DOUBLE AS base, min(pos) OVER (PARTITION BY run, id) AS lowest
               FROM {kept})
         GROUP BY run, id, size, norm_len, lowest, base)"""

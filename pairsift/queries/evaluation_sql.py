@@ -17,7 +17,8 @@ from pairsift.queries.common_sql import (
 )
 from pairsift.queries.features_sql import PHRASE_SOURCES
 
-_CORPUS_NGRAMS = f"(SELECT DISTINCT pair_id AS id, side, ngram FROM {ngrams(sides(), tokens('text'))})"
+_CORPUS_NGRAMS = f"""(
+    SELECT DISTINCT pair_id AS id, side, ngram FROM {ngrams(sides(), tokens("text"))})"""
 _TEST_SIDES = """(
     SELECT line_no, test_set, unnest(['src', 'trg']) AS side, unnest([text, ref_text]) AS text
     FROM testset_lines)"""
@@ -108,7 +109,8 @@ SMALLEST_COVERING_BUDGET = f"""
         FROM found LEFT JOIN {selected("found", "run.n")} USING (run, id) GROUP BY ALL),
     tries AS (
         SELECT test_set, budget, count(is_covered) AS n_reachable,
-               count(*) FILTER (is_covered) AS n_covered, 10 * n_covered >= 9 * n_reachable AS enough
+               count(*) FILTER (is_covered) AS n_covered,
+               10 * n_covered >= 9 * n_reachable AS enough
         FROM (FROM {_TEST_SETS}, {_BUDGETS}) LEFT JOIN covered USING (test_set, budget)
         GROUP BY test_set, budget)
     FROM tries QUALIFY budget <= min(budget) FILTER (enough) OVER (PARTITION BY test_set)"""

@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs run the same steps many times over. Their compiled code should stay at hand.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams remember every key that they have seen, which need not fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -81,7 +81,8 @@ def replacing(rows: DataFrame, path: str, whole: bool = True) -> DataFrameWriter
 
     :param whole: if false, only the partitions that are written again are replaced.
     """
-    foreign = [n for n in Location(rows.sparkSession, path).names() if not _WRITTEN_BY_SPARK.match(n)]
+    names = Location(rows.sparkSession, path).names()
+    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]!r}")
     mode = "static" if whole else "dynamic"

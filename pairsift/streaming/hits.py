@@ -78,7 +78,9 @@ def read_daily_hits(spark: SparkSession, out: str) -> DataFrame:
     return stream_tables(spark, out).read(_DAILY_HITS)
 
 
-def _with_stored_rows(seen: Staged, tables: VersionedTables, name: str, key: list[str]) -> DataFrame:
+def _with_stored_rows(
+    seen: Staged, tables: VersionedTables, name: str, key: list[str]
+) -> DataFrame:
     """A batch's counts together with the stored rows that they add to."""
     if name not in tables:
         return seen.rows

@@ -10,31 +10,48 @@ from pyspark.sql.streaming import StreamingQuery
 from pairsift.operators.alignment import both_sides, corpus_languages, with_line_language
 from pairsift.operators.corpus import with_size
 from pairsift.operators.statistics import explode_words
-from pairsift.streaming.sinks import start, stream_tables, upsert_batches
+from pairsift.plans.staging import stage
+from pairsift.sources.versions import VersionedTables
+from pairsift.streaming.sinks import commit_batches, stream_tables
 
 _LINE = ["corpus_id", "line_no"]
-_PAIR_SCHEMA = (
-    "corpus_id long, line_no long, src string, trg string, size int, complete_at timestamp"
-)
+_PAIRS = "pairs"
+_WAITING = "waiting"
 _WORD_COUNTS = "word_counts"
 
 
 def align_line_streams(
     sources: DataFrame, targets: DataFrame, out: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Appends a pair to ``<out>/pairs`` as soon as both of its lines have arrived."""
-    source, target = (
-        lines.dropDuplicates(_LINE).selectExpr(*_LINE, f"text AS {side}", f"sent_at AS {side}_at")
-        for lines, side in ((sources, "src"), (targets, "trg"))
-    )
-    pairs = with_size(source.join(target, _LINE)).select(
-        *_LINE, "src", "trg", "size", F.greatest("src_at", "trg_at").alias("complete_at")
-    )
-    return start(pairs.writeStream.format("parquet").option("path", f"{out}/pairs"), out, interval)
+    """Adds a pair to the stored corpus as soon as both of its lines have arrived.
+
+    A join of the two streams would have to keep every text in its state for good, because a twin
+    may come at any time. Here the state holds only the keys that were seen, and a text waits in a
+    table just until it is paired.
+    """
+
+    def handle(batch: DataFrame, tables: VersionedTables) -> None:
+        halves = batch.selectExpr(
+            *_LINE,
+            "if(side = 'src', text, NULL) AS src",
+            "if(side = 'trg', text, NULL) AS trg",
+            "sent_at",
+        )
+        if _WAITING in tables:
+            halves = halves.unionByName(tables.read(_WAITING))
+        merged = (F.max(column).alias(column) for column in ("src", "trg", "sent_at"))
+        lines = stage(halves.groupBy(*_LINE).agg(*merged)).rows
+        is_complete = F.col("src").isNotNull() & F.col("trg").isNotNull()
+        pairs = with_size(lines.where(is_complete)).withColumnRenamed("sent_at", "complete_at")
+        tables.merge(_PAIRS, pairs.select(*_LINE, "src", "trg", "size", "complete_at"))
+        tables.replace(_WAITING, lines.where(~is_complete))
+
+    return commit_batches(_new_lines(sources, targets), handle, out, interval)
 
 
 def read_aligned_lines(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(_PAIR_SCHEMA).parquet(f"{out}/pairs")
+    """The finished pairs, with their ``size`` and the time of their later line."""
+    return stream_tables(spark, out).read(_PAIRS)
 
 
 def count_streamed_words(
@@ -45,14 +62,23 @@ def count_streamed_words(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keeps each language's words with their ``freq`` and the time they were ``first_seen``."""
-    lines = with_line_language(both_sides(sources, targets), corpus_languages(catalogue))
+    lines = with_line_language(_new_lines(sources, targets), corpus_languages(catalogue))
+    key = ["lang", "word"]
     counts = (
-        explode_words(lines.dropDuplicates([*_LINE, "side"]))
-        .groupBy("lang", "word")
+        explode_words(lines)
+        .groupBy(*key)
         .agg(F.count("*").alias("freq"), F.min("sent_at").alias("first_seen"))
     )
-    return upsert_batches(counts, _WORD_COUNTS, ["lang", "word"], out, interval)
+
+    def handle(changed: DataFrame, tables: VersionedTables) -> None:
+        tables.merge(_WORD_COUNTS, changed, key)
+
+    return commit_batches(counts, handle, out, interval)
 
 
 def read_streamed_words(spark: SparkSession, out: str) -> DataFrame:
     return stream_tables(spark, out).read(_WORD_COUNTS)
+
+
+def _new_lines(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    return both_sides(sources, targets).dropDuplicates([*_LINE, "side"])

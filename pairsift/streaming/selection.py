@@ -57,8 +57,9 @@ def track_selection(
 
 
 def read_tracked_selection(spark: SparkSession, out: str) -> DataFrame:
-    """The last published selection, with ``score`` and ``rank``."""
-    return stream_tables(spark, out).read(_SELECTION)
+    """The selection that the last finished batch published."""
+    selection = stream_tables(spark, out).read(_SELECTION)
+    return selection.select("rank", *PAIR_KEY, "src", "trg", "score")
 
 
 def track_candidates(

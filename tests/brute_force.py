@@ -122,7 +122,10 @@ def one_byte_norm(length: int) -> np.float32:
 def tf_idf(corpus: dict) -> Callable:
     """The search score of a pair for a feature, in single precision."""
     single = np.float32
-    holding = [Counter(w for texts in corpus.values() for w in set(tokens(texts[s]))) for s in (0, 1)]
+    holding = [
+        Counter(word for texts in corpus.values() for word in set(tokens(texts[side])))
+        for side in (0, 1)
+    ]
 
     def idf(side: int, phrase: str) -> np.float32:
         counts = (holding[side][word] for word in phrase.split(" "))

@@ -118,7 +118,7 @@ TABLES = {
     "pair_updates": _with_repeats([_update(i) for i in _random.sample(range(1000), 70)]),
     "corpus_files": [
         (1, "v1.2/web.qaa", "v1.2/web.qab"),
-        (2, "turned round.qab", "turned round.qaa"),
+        (2, "other way.qab", "other way.qaa"),
         (3, "qaa.txt", "qab.txt"),
         (4, "LOUD.QAA", "LOUD.QAB"),
         (5, "no lines.qaa", "no lines.qab"),
@@ -160,7 +160,9 @@ TABLES = {
         (11, "news", "QAA", "qab", 5),
         (12, None, "qaa", "qab", None),
     ],
-    "documents": [(i, _maybe("\n".join(_text(_SOURCE_WORDS) for _ in range(3)))) for i in range(120)],
+    "documents": [
+        (i, _maybe("\n".join(_text(_SOURCE_WORDS) for _ in range(3)))) for i in range(120)
+    ],
     "benchmark": [(1, "a b\nc d ."), (2, "e ||| x a a"), (3, None)],
     # Made-up chat turns, several of them sharing a turn number.
     "conversations": [

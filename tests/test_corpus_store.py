@@ -139,7 +139,8 @@ def test_a_stopped_update_leaves_the_old_corpus(spark, stored, out):
     with stopping_at(VersionedTables, "commit"), pytest.raises(Stop):
         update(spark, out, UPDATES)
     assert texts_in(CorpusStore(spark, out)) == CORPUS
-    assert texts_in(update(spark, out, UPDATES[:9])) == brute_force.apply_updates(CORPUS, UPDATES[:9])
+    fewer = UPDATES[:9]
+    assert texts_in(update(spark, out, fewer)) == brute_force.apply_updates(CORPUS, fewer)
 
 
 def test_compaction_keeps_the_latest_row_of_each_key(spark, out, monkeypatch):

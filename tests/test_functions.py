@@ -64,8 +64,8 @@ def test_text_functions_follow_their_definitions(spark, values):
 def test_ngrams_keep_repeats_and_stay_within_a_line(spark, max_order):
     seed = ["a", "a a a", "a b c d", "a  b", "", " x\ty "]
     found = ngrams(lines_frame(spark, seed), max_order).orderBy("line_no", "n", "start").collect()
-    lines = (line.strip().split(" ") for line in seed)
-    assert [row.ngram for row in found] == [g for w in lines for g in brute_force.ngrams(w, max_order)]
+    expected = [brute_force.ngrams(line.strip().split(" "), max_order) for line in seed]
+    assert [row.ngram for row in found] == sum(expected, [])
 
 
 def test_an_order_below_one_is_refused(spark):

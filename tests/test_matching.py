@@ -75,7 +75,8 @@ def test_a_phrase_is_found_at_the_end_of_a_very_long_text(spark):
 def test_longest_match_has_no_length_limit(spark):
     words = [f"w{i}" for i in range(400)]
     held = " ".join(words[37:330])
-    corpus = corpus_frame(spark, {1: (held, ""), 2: (f"x {held}", ""), 3: (" ".join(words[300:]), "")})
+    sources = [held, f"x {held}", " ".join(words[300:])]
+    corpus = corpus_frame(spark, {i: (src, "") for i, src in enumerate(sources)})
     seed = lines_frame(spark, [" ".join(words), "w40 w38", "none", ""])
     assert_same_rows(
         longest_matches(corpus, seed).collect(),

@@ -17,9 +17,10 @@ from tests.samples import frame
 _random = random.Random(1)
 
 # Half of the rows are in one group, and half of them tie on the first sort key.
+QUOTAS = {"hot": 27, None: 18, "b": 9, "rare": 36}
 ROWS = [
-    (i, group, len(group or "xx") * 9, _random.choice([1.5, _random.random()]), _random.randint(1, 9))
-    for i, group in enumerate(_random.choices(["hot", None, "b", "rare"], [20, 10, 9, 1], k=600))
+    (i, team, QUOTAS[team], _random.choice([1.5, _random.random()]), _random.randint(1, 9))
+    for i, team in enumerate(_random.choices(list(QUOTAS), [20, 10, 9, 1], k=600))
 ]
 SCHEMA = "id long, team string, quota long, value double, weight int"
 IN_ORDER = sorted(ROWS, key=lambda row: (-row[3], row[0]))

@@ -100,7 +100,7 @@ def test_hit_estimates_of_a_large_corpus_are_within_a_fifth(spark):
     )
     exact = {"all": 1_000_000, "absent": 0, **{f"w{i}": 5000 for i in range(200)}}
     features = line_features(lines_frame(spark, [f"{word} ||| x" for word in exact]))
-    found = {row.src_phrase: row.est_hits for row in feature_hit_estimates(corpus, features).collect()}
+    found = dict(feature_hit_estimates(corpus, features).drop("trg_phrase").collect())
     assert found != exact
     assert found == pytest.approx(exact, rel=0.2)
 
@@ -108,7 +108,8 @@ def test_hit_estimates_of_a_large_corpus_are_within_a_fifth(spark):
 def test_approximate_selection_is_close_to_the_exact_one(spark, data_dir):
     n = common_sql.TWENTIETH
     scores = common_sql.scored(common_sql.ranked(common_sql.matches(), n))
-    exact = tuples(run_sql(f"SELECT id, score, {n} FROM {scores} ORDER BY score DESC, id", data_dir))
+    sql = f"SELECT id, score, {n} FROM {scores} ORDER BY score DESC, id"
+    exact = tuples(run_sql(sql, data_dir))
     best = {pair_id for pair_id, _, _ in exact[: exact[0][2]]}
     true_score = {pair_id: score for pair_id, score, _ in exact}
     found = dict(estimates.approx_selection(spark, data_dir).collect())

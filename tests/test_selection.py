@@ -58,8 +58,8 @@ def test_ngram_selection_worked_by_hand(spark):
 
 
 def test_mixed_selection_worked_by_hand(spark):
-    lines = ["red ||| rojo", "red|||rojo", "red ||| roja", "red", "dog ||| gato", "dog |||", ". ||| ."]
-    lines.append("the red fox ||| el zorro rojo ||| 0.7")
+    lines = ["red ||| rojo", "red|||rojo", "red ||| roja", "red", "dog ||| gato", "dog |||"]
+    lines += ["the red fox ||| el zorro rojo ||| 0.7", ". ||| ."]
     sums = [3 / 2, 3 / 4, 17 / 48, 9 / 32, 1 / 8, 1 / 12]
     assert run(spark, FOXES, lines, 100) == ([0, 5, 6, 1, 3, 2], sums)
 
@@ -76,7 +76,9 @@ def test_scores_stay_accurate_where_the_sum_underflows(spark):
     assert_same_rows(best_pairs(copies, Setting(1200)).rows.collect(), expected)
 
 
-@pytest.mark.parametrize(("corpus", "lines", "n"), [({}, ["red"], 5), (FOXES, [], 5), (FOXES, ["red"], 0)])
+@pytest.mark.parametrize(
+    ("corpus", "lines", "n"), [({}, ["red"], 5), (FOXES, [], 5), (FOXES, ["red"], 0)]
+)
 def test_nothing_to_select_gives_no_rows(spark, corpus, lines, n):
     assert run(spark, corpus, lines, n) == ([], [])
 

@@ -62,7 +62,7 @@ def test_each_batch_publishes_the_exact_selection_from_bounded_state(spark, awkw
         arrived.update({pair_id: (src, trg) for pair_id, _, src, trg, _ in rows})
         pairs = stream_table(spark, str(tmp_path), "sentence_pairs")
         track_selection(pairs, features, Setting(4), out).awaitTermination()
-        published = read_tracked_selection(spark, out).select("rank", "pair_id", "src", "trg", "score")
+        published = read_tracked_selection(spark, out)
         assert_same_rows(published.collect(), brute_force.select(arrived, wanted, 4))
     n_kept = len(brute_force.scores(arrived, wanted, cap=4))
     assert stream_tables(spark, out).read("contenders").count() == n_kept < len(arrived) / 2
