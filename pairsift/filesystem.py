@@ -41,6 +41,8 @@ class Location:
 
     def stamps(self) -> list[tuple[str, int, int]]:
         """Name, size and modification time of the file, or of each file in the folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         return sorted(
             (entry.getPath().getName(), entry.getLen(), entry.getModificationTime())
             for entry in self._system.listStatus(self._path)

@@ -7,6 +7,7 @@ from pairsift.operators.corpus import language_texts, with_languages, with_size
 from pairsift.operators.postings import term_postings
 from pairsift.operators.statistics import explode_words
 from pairsift.operators.updates import latest_updates
+from pairsift.plans.joins import pick_rows
 from pairsift.plans.staging import Staged, stage
 from pairsift.sources.corpus_store import PAIRS, POSTINGS, WORD_COUNTS, CorpusStore
 
@@ -24,7 +25,7 @@ def update_corpus(path: str, updates: DataFrame) -> CorpusStore:
     stored = store.tables.read(PAIRS)
     key = store.key
     winners = stage(_as_stored_rows(latest_updates(updates, key), store))
-    touched = stage(stored.join(winners.select(*key).join_side(), key, "left_semi"))
+    touched = stage(pick_rows(stored, winners.select(*key), key))
     changes = _newer_than(winners, touched, key)
     if not changes.n_rows:
         return store
@@ -37,7 +38,7 @@ def update_corpus(path: str, updates: DataFrame) -> CorpusStore:
         postings = changes.rows.select(*key).join(term_postings(added, key), key, "left")
         store.tables.merge(POSTINGS, postings, key)
     if WORD_COUNTS in store.tables:
-        removed = touched.rows.where("NOT deleted").join(changes.join_side(), key, "left_semi")
+        removed = pick_rows(touched.rows.where("NOT deleted"), changes.select(*key), key)
         _move_word_counts(store, added, removed)
     store.tables.commit()
     return store

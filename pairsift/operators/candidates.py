@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import norm_len
 from pairsift.operators.corpus import PAIR_KEY, pair_size
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
+from pairsift.plans.joins import pick_rows
 from pairsift.plans.staging import Staged, evaluate_once, stage
 
 
@@ -40,7 +41,7 @@ class Candidates:
 
     def among(self, chosen: Staged) -> DataFrame:
         """The rows of chosen pairs, with the further columns of `chosen`."""
-        return self.rows.join(chosen.join_side(), self.pair)
+        return pick_rows(self.rows, chosen, self.pair)
 
 
 def find_candidates(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import DEFAULT_DECAY, SCORE_DECIMALS, check_decay
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.scoring import score_pairs
-from pairsift.plans.joins import lookup
+from pairsift.plans.joins import lookup, pick_rows
 from pairsift.plans.ranking import rank_rows, running_total
 from pairsift.plans.staging import Staged, literal_table, stage
 
@@ -71,11 +71,11 @@ def select_greedily(
     kinds = _kinds(candidates, n_picks)
     room = max(short_list_entries, kinds.facts["most_entries"] or 0)
     picks = _Picks(decay)
-    while len(picks.records) < min(n_picks, candidates.table.n_rows):
+    while len(picks.records) < min(n_picks, kinds.facts["n_pairs"] or 0):
         scores = _current_scores(kinds, picks)
         order = [-F.col("score"), *(f"next_pair.{column}" for column in candidates.key)]
         leading = running_total(scores, "n_entries", order, limit=room).select("kind_id")
-        leaders = kinds.rows.join(scores.derived(leading, room).join_side(), "kind_id").collect()
+        leaders = pick_rows(kinds.rows, scores.derived(leading, room), ["kind_id"]).collect()
         picks.take_from(leaders, len(leaders) == scores.n_rows, n_picks)
     pair_type = kinds.rows.schema["pairs"].dataType.elementType.simpleString()
     fields = f"pick_no: int, pair: {pair_type}, score: double"
@@ -99,7 +99,7 @@ def _kinds(candidates: Candidates, n_picks: int) -> Staged:
         .withColumn("n_entries", F.size("feature_ids") + F.size("pairs"))
         .withColumn("kind_id", F.monotonically_increasing_id())
     )
-    return stage(kinds, most_entries=F.max("n_entries"))
+    return stage(kinds, most_entries=F.max("n_entries"), n_pairs=F.sum(F.size("pairs")))
 
 
 def _current_scores(kinds: Staged, picks: _Picks) -> Staged:

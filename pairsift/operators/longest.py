@@ -16,7 +16,7 @@ from pairsift.operators.candidates import Candidates, explode_features, find_can
 from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.features import as_features
 from pairsift.operators.matching import FeatureSet
-from pairsift.plans.joins import lookup, union_all
+from pairsift.plans.joins import lookup, pick_rows, union_all
 from pairsift.plans.staging import Staged, evaluate_once, spread, stage
 
 # The first pass tries every length up to 8, which settles most lines.
@@ -106,5 +106,5 @@ def _pairs_in_the_running(corpus: DataFrame, holders: Candidates, lines: DataFra
     matches = explode_features(holders.rows)
     key = list(holders.key)
     pairs = lookup(matches, holders.features.table.derived(wanted), ["feature_id"]).select(*key)
-    kept = corpus.join(holders.table.derived(pairs.distinct()).join_side(), key)
+    kept = pick_rows(corpus, stage(pairs.distinct()), key)
     return stage(kept.select(*key, "src", F.lit("").alias("trg"))).rows

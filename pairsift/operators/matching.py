@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant
-from pairsift.functions.phrases import is_badly_spaced, padded
+from pairsift.functions.phrases import padded
 from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.features import FEATURE, as_features, distinct_features
@@ -49,17 +49,16 @@ class FeatureSet:
     @classmethod
     def of_numbered(cls, numbered: DataFrame, by: Sequence[str] = ()) -> "FeatureSet":
         """The set of features that are distinct and have their ids already."""
-        unmatchable = is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")
         table = stage(
-            numbered.withColumn("matchable", ~unmatchable),
-            lengths=F.expr("collect_set(if(matchable, size(split(src_phrase, ' ')), NULL))"),
+            numbered,
+            lengths=F.expr("collect_set(size(split(src_phrase, ' ')))"),
             n_bilingual=F.expr("count_if(trg_phrase <> '')"),
         )
         return cls(table, tuple(by))
 
     @property
     def rows(self) -> DataFrame:
-        return self.table.rows.drop("matchable")
+        return self.table.rows
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Adds the two phrases to rows that have a ``feature_id``."""
@@ -82,7 +81,7 @@ def occurrences(
     """
     columns = [*key, *keep, "start", "feature_id", *features.by, *FEATURE]
     texts = texts.select(*key, *keep, "src_tokens", "trg_tokens")
-    listed, crowded = _split_crowded(features.table.where("matchable"))
+    listed, crowded = _split_crowded(features.table)
     found = _match_target_by_target(texts, listed, key).select(*columns)
     if crowded is None:
         return found

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsift.functions.phrases import is_badly_spaced
 from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES, side_texts
 from pairsift.operators.features import FEATURE
@@ -64,7 +65,8 @@ def search_postings(
     phrase that has it. Instead the postings of all wanted words are read once and put back in
     order within each pair, where they are matched like any text.
     """
-    feature_set = FeatureSet.of(features)
+    unmatchable = is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")
+    feature_set = FeatureSet.of(features.where(~unmatchable))
     phrases = side_texts(feature_set.rows.selectExpr("src_phrase AS src", "trg_phrase AS trg"))
     words = phrases.select("side", F.explode(whitespace_tokens("text")).alias("term")).distinct()
     if not feature_set.table.facts["n_bilingual"]:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import DEFAULT_DECAY, summed_score
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.corpus import PAIR_KEY
+from pairsift.plans.joins import pick_rows
 from pairsift.plans.ranking import rank_rows
-from pairsift.plans.staging import Staged, spread
+from pairsift.plans.staging import Staged, spread, stage
 
 
 def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> DataFrame:
@@ -68,9 +69,10 @@ def top_scores(
 ) -> Staged:
     """The `n` best pairs of each run, or all of them, with their ``rank`` from 0."""
     ranked = rank_rows(scores, best_first(key), by=by, limit=n)
-    return scores.derived(ranked, at_most=None if by else n)
+    chosen = scores.derived(ranked, at_most=None if by else n)
+    return chosen if chosen.is_small else stage(ranked)
 
 
 def fetch_pairs(chosen: Staged, corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
     """Adds the texts of the chosen pairs, which take no part in ranking and scoring."""
-    return spread(corpus.select(*key, "src", "trg"), *key).join(chosen.join_side(), list(key))
+    return pick_rows(spread(corpus.select(*key, "src", "trg"), *key), chosen, key)

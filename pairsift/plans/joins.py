@@ -1,20 +1,23 @@
-"""Joins whose large side may have hot keys."""
+"""Joins of a large table with a staged one, planned by the staged one's measured size."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from pairsift.plans.limits import rows_per_task
-from pairsift.plans.staging import Staged, stage
+from pairsift.plans.staging import Staged, evaluate_once, stage
 
 # Any key outside the hottest 100,000 holds less than a 100,000th of the rows.
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 10_000
 _SAMPLED_ROWS_PER_TASK = 20
 
+# The most 64-bit words in a broadcast bitmap of keys.
+_MAX_BITMAP_WORDS = 2**22
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. The largest should come first.
@@ -36,10 +39,20 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
+def pick_rows(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
+    """An inner join for `rows` without hot keys, of which `table` wants only some.
+
+    If the table is too large to broadcast, most unwanted rows are still kept out of the shuffle.
+    """
+    if not table.is_small:
+        rows = _drop_sure_misses(rows, table, keys)
+    return rows.join(table.join_side(), list(keys))
+
+
 def lookup(
     rows: DataFrame, table: Staged, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Joins `table` to `rows`, of which any share may have the same key.
+    """An inner or left join of `table` to `rows`, of which any share may have the same key.
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled: the rows of
     each hot key are salted, and the table's rows for that key are repeated for every salt.
@@ -49,11 +62,14 @@ def lookup(
     if table.is_small or rows.isStreaming:
         return join(rows, table.join_side(), list(keys), how)
 
-    hot_keys = _hot_keys(rows, keys)
+    key_hash = _key_hash(rows, keys)
+    hot_keys = _hot_keys(rows, key_hash)
+    if how == "inner":
+        rows = _drop_sure_misses(rows, table, keys)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return (
-            side.withColumn("_key_hash", F.xxhash64(*keys))
+            side.withColumn("_key_hash", key_hash)
             .join(F.broadcast(hot_keys), "_key_hash", "left")
             .select(*side.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
         )
@@ -62,18 +78,23 @@ def lookup(
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salt = F.pmod(F.hash(*scalars), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
+    salted = evaluate_once(with_salt_count(rows), _salt=salt).drop("_salts")
     repeated = with_salt_count(table.rows).withColumn("_salt", every_salt).drop("_salts")
     return join(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types they have in `rows`, so that both sides agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """Hashes of the keys that would overfill a task, and the number of tasks each needs."""
     per_task = rows_per_task(rows.sparkSession)
     sampled_per_task = min(per_task, _SAMPLED_ROWS_PER_TASK)
     tasks = F.least(F.ceil(F.count("*") / sampled_per_task), F.lit(_MAX_SALTS))
     return stage(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
+        rows.select(key_hash.alias("_key_hash"))
         .sample(sampled_per_task / per_task, seed=0)
         .groupBy("_key_hash")
         .agg(tasks.cast("int").alias("_salts"))
@@ -81,3 +102,25 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)
     ).rows
+
+
+def _drop_sure_misses(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
+    """Filters by a bitmap of bounded size that has one bit set for each key of the table."""
+    if table.n_rows > 64 * _MAX_BITMAP_WORDS:
+        return rows
+    key_hash = _key_hash(rows, keys)
+    n_words = min(table.n_rows + 1, _MAX_BITMAP_WORDS)
+    word = F.expr(f"pmod(shiftright(_key_hash, 6), {n_words}) AS _word")
+    bit = "shiftleft(1L, int(_key_hash & 63))"
+    bitmap = (
+        table.rows.select(key_hash.alias("_key_hash"))
+        .groupBy(word)
+        .agg(F.expr(f"bit_or({bit}) AS _bits"))
+    )
+    return (
+        evaluate_once(rows, _key_hash=key_hash)
+        .select("*", word)
+        .join(F.broadcast(bitmap), "_word")
+        .where(f"_bits & {bit} <> 0")
+        .select(*rows.columns)
+    )

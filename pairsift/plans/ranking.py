@@ -33,6 +33,7 @@ def rank_rows(
     limit: int | str | None = None,
     name: str = "rank",
     expand: Callable[[DataFrame], DataFrame] | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Numbers the rows of each group from 0.
 
@@ -41,8 +42,9 @@ def rank_rows(
     :param limit: how many rows each group keeps: a number, or the name of a column in `by`.
     :param expand: turns a row of `table` into rows of several groups, at most one in each.
         The longer table is then never stored.
+    :param largest_group: a bound on the rows of one group, if a better one than `table`'s is known.
     """
-    numbered = _Accumulation(order, by, limit, weight=None).run(table, expand)
+    numbered = _Accumulation(order, by, limit, weight=None).run(table, expand, largest_group)
     return numbered.withColumn(name, F.expr("_total - 1L")).drop("_total")
 
 
@@ -69,10 +71,13 @@ class _Accumulation:
     weight: str | None
 
     def run(
-        self, table: Staged, expand: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        table: Staged,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+        largest_group: int | None = None,
     ) -> DataFrame:
         expand = expand or (lambda rows: rows)
-        if table.n_rows <= rows_per_task(table.rows.sparkSession):
+        if (largest_group or table.n_rows) <= rows_per_task(table.rows.sparkSession):
             return self._within(expand(table.rows), self.by)
 
         rows = expand(_with_slices(table, self.order))

@@ -29,5 +29,8 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The default page size suits tasks of gigabytes, and every sort has to clear a page.
+        "spark.buffer.pageSize": "4m",
     }
     return get_session(settings=settings)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from pairsift.filesystem import Location
 from pairsift.plans.joins import null_safe_join, union_all
+from pairsift.plans.staging import stage
 from pairsift.sources.text import literal_path
 
 _MANIFEST = "_manifest.json"
@@ -139,7 +140,7 @@ class VersionedTables:
         if not newer or not table.key:
             return union_all([oldest, *newer])
         changes = union_all([rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(newer)])
-        latest = changes.groupBy(*table.key).agg(F.max("_part").alias("_part"))
+        latest = stage(changes.groupBy(*table.key).agg(F.max("_part").alias("_part"))).join_side()
         unchanged = null_safe_join(oldest, latest, table.key, "left_anti")
         changed = null_safe_join(changes, latest, [*table.key, "_part"], "left_semi")
         return union_all([unchanged, changed.drop("_part")])

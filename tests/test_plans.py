@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.plans.joins import lookup
+from pairsift.plans.joins import lookup, pick_rows
 from pairsift.plans.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from pairsift.plans.ranking import rank_rows, running_total
 from pairsift.plans.scratch import scratch_path, scratch_scope, shared_folder
@@ -99,6 +99,14 @@ def test_a_hot_key_is_joined_by_many_tasks_when_nothing_can_be_broadcast(spark,
     assert largest_task(joined) < 30_000 / 5
 
 
+@pytest.mark.usefixtures("either_plan")
+@pytest.mark.parametrize("join", [lookup, pick_rows])
+def test_keys_of_different_widths_still_meet(spark, join):
+    rows = spark.range(300).selectExpr("if(id < 100, 7, id) AS key")
+    table = stage(spark.range(0, 300, 7).selectExpr("int(id) AS key"))
+    assert join(rows, table, ["key"]).count() == 100 + len(range(105, 300, 7))
+
+
 def test_staging_measures_text_and_not_just_rows(spark, configure):
     configure(BROADCAST_BYTES, 50_000)
     assert stage(spark.range(10).withColumn("text", F.lit("a"))).is_small

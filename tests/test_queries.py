@@ -41,6 +41,18 @@ def test_query_equals_its_sql_on_the_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "leaders"),
+    [
+        ("select_documents", {64: 5.189098, 52: 4.449545, 188: 4.087848}),
+        ("select_conversation_pairs", {0: 1.322621, 7: 0.936741, 8: 0.885038}),
+    ],
+)
+def test_the_known_leaders_of_the_smallest_sample_tables(spark, name, leaders):
+    best = QUERIES[name](spark, data_folder("sf0.001")).orderBy("score", ascending=False).take(3)
+    assert {row[0]: row.score for row in best} == pytest.approx(leaders, abs=1e-6)
+
+
 def test_greedy_selection_equals_brute_force(spark, awkward_dir):
     expected = brute_force.select_greedily(CORPUS, brute_force.seed_features(SEED), 100)
     assert_same_rows(selections.select_greedy_decay(spark, awkward_dir).collect(), expected)
