@@ -132,8 +132,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_update, "corpus", "updates")
 
+    queries = named_queries()
     query = command(_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in queries.items()
+    )
+    query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("out")
     return parser

@@ -39,6 +39,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def subfolders(self) -> list[str]:
+        entries = self._system.listStatus(self._path)
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def stamps(self) -> list[tuple[str, int, int]]:
         """Name, size and modification time of the file, or of each file in the folder."""
         if not self.exists():

@@ -79,10 +79,10 @@ def feature_hit_estimates(
 ) -> DataFrame:
     """Each feature's ``est_hits``, scaled up from a uniform sample of the pairs.
 
-    The sample goes by a hash of the key, so it is the same in every run. A corpus no larger than
-    the sample is counted exactly.
+    A corpus no larger than the sample is counted exactly. A feature without hits always gets 0.
     """
-    one_in = max(1, corpus.count() // sampled_pairs)
-    sample = corpus.where(F.pmod(F.xxhash64(*key), F.lit(one_in)) == 0)
-    estimate = (F.col("n_hits") * one_in).alias("est_hits")
-    return feature_hits(sample, features, key).select(*FEATURE, estimate)
+    share = sampled_pairs / max(corpus.count(), sampled_pairs)
+    if share < 1:
+        corpus = stage(corpus.select(*key, *SIDES).sample(share, seed=0)).rows
+    estimate = F.round(F.col("n_hits") / share).cast("long").alias("est_hits")
+    return feature_hits(corpus, features, key).select(*FEATURE, estimate)

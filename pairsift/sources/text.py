@@ -15,6 +15,11 @@ from pairsift.plans.staging import Staged, literal_table, stage
 
 LINES_PER_FILE = 1_000_000
 
+# Beyond this many tasks, the names of parts no longer sort like their numbers.
+_MAX_WRITE_TASKS = 100_000
+
+_HIDDEN = ("_", ".")
+
 # Part files, markers, checksums and partition folders: all that Spark puts in an output folder.
 _WRITTEN_BY_SPARK = re.compile(r"part-|_SUCCESS$|_temporary$|\..*\.crc$|\.spark-staging-|\w+=")
 
@@ -26,7 +31,7 @@ def literal_path(path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of each line, for uses in which the order does not matter."""
-    return spark.read.text(literal_path(path)).withColumnRenamed("value", "text")
+    return spark.read.text(literal_path(_readable(spark, path))).toDF("text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +48,7 @@ def read_line_files(spark: SparkSession, files: Sequence[dict], fields: str) ->
     :param files: for each file its ``path`` and any labels to put on its lines.
     :param fields: the names and types of those entries, as in ``"path: string, side: string"``.
     """
-    files = [{**file, "path": Location(spark, file["path"]).qualified()} for file in files]
+    files = [{**file, "path": _readable(spark, file["path"])} for file in files]
     listed = literal_table(spark, files, fields)
     scan = spark.read.text(sorted({literal_path(file["path"]) for file in files}))
     # Staging fixes the blocks, which Spark might cut differently in a second scan.
@@ -69,6 +74,19 @@ def read_line_files(spark: SparkSession, files: Sequence[dict], fields: str) ->
     return placed.select(*labels, F.expr("_place + _shift AS line_index"), "text")
 
 
+def _readable(spark: SparkSession, path: str) -> str:
+    """The full path of a file or a flat folder. Spark would pass over anything else in silence."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    qualified = location.qualified()
+    if qualified.rpartition("/")[2].startswith(_HIDDEN):
+        raise ValueError(f"Spark takes {path} for a hidden file")
+    if any(not name.startswith(_HIDDEN) for name in location.subfolders()):
+        raise ValueError(f"{path} has subfolders, whose lines would have no place in it")
+    return qualified
+
+
 def _file_and_folder(uri: str) -> Column:
     """The two paths under which a file that Spark has read may have been listed."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -105,12 +123,16 @@ def write_lines(
     last = table.n_rows - 1
     if by and last >= lines_per_file:
         last = table.rows.agg(F.max("rank")).first()[0]
+    n_parts = max(last, 0) // lines_per_file + 1
+    if n_parts > _MAX_WRITE_TASKS:
+        raise ValueError(f"{last + 1} lines need more than {lines_per_file} lines per file")
+    cores = table.rows.sparkSession.sparkContext.defaultParallelism
+    lanes = min(cores, _MAX_WRITE_TASKS // n_parts) if by else 1
     # Parts are named after their task, so later lines must go to tasks with higher numbers.
-    lanes = table.rows.sparkSession.sparkContext.defaultParallelism if by else 1
     task = F.expr(f"rank DIV {lines_per_file} * {lanes}") + F.pmod(F.hash(F.lit(0), *by), lanes)
     ordered = (
         table.rows.select(*by, "rank", line.alias("value"))
-        .repartitionById((max(last, 0) // lines_per_file + 1) * lanes, task.cast("int"))
+        .repartitionById(n_parts * lanes, task.cast("int"))
         .sortWithinPartitions(*by, "rank")
         .drop("rank")
     )

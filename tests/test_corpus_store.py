@@ -135,6 +135,23 @@ def test_updates_in_any_batches_equal_a_store_made_from_scratch(spark, stored, o
     assert listing(out) == before
 
 
+def test_a_corpus_prepared_from_files_takes_updates_by_line(spark, files, out):
+    prepare_corpus(spark, *files, out)
+    now = UPDATES[0][-1]
+    rows = [(0, 0, 1, now, True, None, None), (0, 2, 2, now, False, "new b", "z")]
+    schema = (
+        "corpus_id long, line_index long, update_id long, changed_at timestamp, deleted boolean, "
+        "src string, trg string"
+    )
+    store = update_corpus(str(out), frame(spark, rows, schema))
+    assert sorted(store.read_corpus().select("line_index", "src").collect()) == [
+        (1, ""),
+        (2, "new b"),
+    ]
+    english = store.read_word_counts().where("lang = 'en'").select("word", "freq")
+    assert dict(english.collect()) == {"": 1, "new": 1, "b": 1, "d": 1, "e": 1}
+
+
 def test_a_stopped_update_leaves_the_old_corpus(spark, stored, out):
     with stopping_at(VersionedTables, "commit"), pytest.raises(Stop):
         update(spark, out, UPDATES)

@@ -40,6 +40,16 @@ def test_the_parts_of_a_folder_follow_each_other_by_name(spark, tmp_path):
     assert [(index, text[-1]) for index, text in lines] == [(i, str(i)) for i in range(4)]
 
 
+def test_paths_that_would_read_as_empty_are_refused(spark, tmp_path):
+    (tmp_path / "nested").mkdir()
+    (tmp_path / "nested" / "_c.en").write_text("a\n")
+    for path, problem in ((tmp_path, "subfolders"), (tmp_path / "nested" / "_c.en", "hidden")):
+        with pytest.raises(ValueError, match=problem):
+            read_lines(spark, str(path))
+    with pytest.raises(FileNotFoundError):
+        read_features(spark, str(tmp_path / "absent"))
+
+
 def test_files_that_split_at_different_lines_still_align(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 100_000)
     (tmp_path / "c.en").write_text("".join(f"{i}\n" for i in range(200_000)))
