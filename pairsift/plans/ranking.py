@@ -1,28 +1,23 @@
 """Exact ranks and running totals that never send a large group to one task.
 
-A window function sorts each group in a single task. Here the sort order is first cut into
-*slices* of about equal size, at values drawn from a sample. The window then runs inside each
-slice, and the exact total of the slices before it is added. The sample decides only how evenly
-the work is shared.
+A window function sorts each group in a single task, so it is used as it is only on a table that
+was measured to fit one. A larger table's sort order is cut into slices. The window then runs
+inside each slice, and the exact total of the slices before it is added.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from pairsift.functions.columns import ColumnOrName, as_column, constant
 from pairsift.plans.joins import lookup
 from pairsift.plans.limits import rows_per_task
+from pairsift.plans.slicing import with_slices
 from pairsift.plans.staging import Staged, evaluate_once, stage
 
-# There are 2 ** levels slices: from 64 to 8,192.
-_MIN_LEVELS = 6
-_MAX_LEVELS = 13
-_SAMPLED_ROWS_PER_SLICE = 16
+_NO_LIMIT = 2**63 - 1
 
 
 def rank_rows(
@@ -32,7 +27,7 @@ def rank_rows(
     by: Sequence[str] = (),
     limit: int | str | None = None,
     name: str = "rank",
-    expand: Callable[[DataFrame], DataFrame] | None = None,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     largest_group: int | None = None,
 ) -> DataFrame:
     """Numbers the rows of each group from 0.
@@ -44,8 +39,12 @@ def rank_rows(
         The longer table is then never stored.
     :param largest_group: a bound on the rows of one group, if a better one than `table`'s is known.
     """
-    numbered = _Accumulation(order, by, limit, weight=None).run(table, expand, largest_group)
-    return numbered.withColumn(name, F.expr("_total - 1L")).drop("_total")
+    counter = _Accumulator(order, by, limit, weight=None)
+    if (largest_group or table.n_rows) <= rows_per_task(table.rows.sparkSession):
+        counted = counter.whole(expand(table.rows))
+    else:
+        counted = counter.sliced(expand(with_slices(table, order)))
+    return counted.withColumn(name, F.expr("_total - 1L")).drop("_total")
 
 
 def running_total(
@@ -58,67 +57,64 @@ def running_total(
     name: str = "running_total",
 ) -> DataFrame:
     """Sums a positive column up to and including each row, as long as that is within `limit`."""
-    return _Accumulation(order, by, limit, weight).run(table).withColumnRenamed("_total", name)
+    adder = _Accumulator(order, by, limit, weight)
+    if table.n_rows <= rows_per_task(table.rows.sparkSession):
+        summed = adder.whole(table.rows)
+    else:
+        summed = adder.sliced(with_slices(table, order))
+    return summed.withColumnRenamed("_total", name)
 
 
-@dataclass(frozen=True)
-class _Accumulation:
-    """Adds ``_total``, the running sum of `weight`, or the running count if there is none."""
+class _Accumulator:
+    """Adds ``_total``, the running sum of `weight` or else the running count, up to the limit."""
 
-    order: Sequence[ColumnOrName]
-    by: Sequence[str]
-    limit: int | str | None
-    weight: str | None
-
-    def run(
+    def __init__(
         self,
-        table: Staged,
-        expand: Callable[[DataFrame], DataFrame] | None = None,
-        largest_group: int | None = None,
-    ) -> DataFrame:
-        expand = expand or (lambda rows: rows)
-        if (largest_group or table.n_rows) <= rows_per_task(table.rows.sparkSession):
-            return self._within(expand(table.rows), self.by)
-
-        rows = expand(_with_slices(table, self.order))
+        order: Sequence[ColumnOrName],
+        by: Sequence[str],
+        limit: int | str | None,
+        weight: str | None,
+    ):
+        self.order = order
+        self.by = by
+        self.limit = as_column(_NO_LIMIT if limit is None else limit)
+        self.sum = F.sum(weight) if weight else F.count("*")
+        self.running_sum = F.sum(weight) if weight else F.row_number()
+
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """For groups that each fit a task. A table without groups is a single slice."""
+        if self.by:
+            return self._within(rows, self.by)
+        return self._within(evaluate_once(rows, _slice=F.lit(0)), ["_slice"]).drop("_slice")
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """For groups of any size, whose rows have a ``_slice`` and a ``_band``."""
         rows = self._offsets_in_groups(rows) if self.by else self._offsets_in_table(rows)
-        rows = self._within(self._keep(rows, "_offset <"), [*self.by, "_slice"])
-        rows = rows.withColumn("_total", F.expr("_offset + _total"))
-        return self._keep(rows, "_total <=").drop("_slice", "_band", "_offset")
-
-    def _keep(self, rows: DataFrame, comparison: str) -> DataFrame:
-        return rows if self.limit is None else rows.where(self._against_limit(comparison))
-
-    def _against_limit(self, comparison: str) -> str:
-        if self.limit is None:
-            return "true"
-        limit = f"`{self.limit}`" if isinstance(self.limit, str) else self.limit
-        return f"{comparison} {limit}"
-
-    def _sum(self) -> Column:
-        return F.sum(self.weight) if self.weight else F.count("*")
+        return (
+            self._within(rows.where(F.col("_offset") < self.limit), [*self.by, "_slice"])
+            .withColumn("_total", F.expr("_offset + _total"))
+            .where(F.col("_total") <= self.limit)
+            .drop("_slice", "_band", "_offset")
+        )
 
     def _within(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        """Accumulates inside parts that are known to fit a task."""
-        if not parts:
-            # The table was measured to fit one task, so it is a single slice.
-            whole = evaluate_once(rows, _slice=F.lit(0))
-            return self._within(whole, ["_slice"]).drop("_slice")
         window = Window.partitionBy(*parts).orderBy(*self.order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        total = F.sum(self.weight) if self.weight else F.row_number()
-        return self._keep(rows.withColumn("_total", total.over(so_far)), "_total <=")
+        totalled = rows.withColumn("_total", self.running_sum.over(so_far))
+        return totalled.where(F.col("_total") <= self.limit)
 
     def _offsets_in_table(self, rows: DataFrame) -> DataFrame:
-        sums = dict(rows.groupBy("_slice").agg(self._sum()).collect())
+        """Adds ``_offset``, the total of all earlier slices, from one collected sum per slice."""
+        sums = dict(rows.groupBy("_slice").agg(self.sum).collect())
         in_order = (sums.get(index, 0) for index in range(max(sums, default=0)))
         offsets = constant(list(accumulate(in_order, initial=0)), "array<long>")
         return rows.withColumn("_offset", F.get(offsets, "_slice"))
 
     def _offsets_in_groups(self, rows: DataFrame) -> DataFrame:
-        """Drops rows that are sure to lie past the limit, and splits groups that stay large.
+        """Drops the bands that lie past the limit, and adds ``_offset`` in groups that stay large.
 
-        Both passes only count, so a dropped row is never shuffled.
+        All other groups go back to being one slice, numbered -1. The passes here only count, so
+        a dropped row is never sorted.
         """
         groups = self._large_groups(rows)
         rows = (
@@ -134,16 +130,19 @@ class _Accumulation:
         return rows.withColumn("_offset", F.coalesce("_offset", F.lit(0)))
 
     def _large_groups(self, rows: DataFrame) -> Staged:
-        """The groups that overrun the limit or a task, with the last band that each needs."""
-        needed = self._against_limit("_offset <")
+        """The groups that overrun the limit or a task, with the last band that each needs.
+
+        There are so few bands that counts by group and band shrink well before their shuffle.
+        """
         per_task = rows_per_task(rows.sparkSession)
         groups = (
             self._offsets(rows, "_band")
+            .withColumn("_is_needed", F.col("_offset") < self.limit)
             .groupBy(*self.by)
             .agg(
-                F.expr(f"max(if({needed}, _band, -1)) AS _last_band"),
-                F.expr(f"sum(if({needed}, _rows, 0)) > {per_task} AS _is_hot"),
-                F.expr(f"NOT every({needed}) AS _is_cut"),
+                F.expr("max(if(_is_needed, _band, -1)) AS _last_band"),
+                F.expr(f"sum(if(_is_needed, _rows, 0)) > {per_task} AS _is_hot"),
+                F.expr("NOT every(_is_needed) AS _is_cut"),
             )
             .where("_is_hot OR _is_cut")
             .drop("_is_cut")
@@ -152,35 +151,6 @@ class _Accumulation:
 
     def _offsets(self, rows: DataFrame, part: str) -> DataFrame:
         """For each part of each group, its row count and the total of the parts before it."""
-        sums = rows.groupBy(*self.by, part).agg(
-            F.count("*").alias("_rows"), self._sum().alias("_sum")
-        )
+        sums = rows.groupBy(*self.by, part).agg(F.count("*").alias("_rows"), self.sum.alias("_sum"))
         so_far = F.sum("_sum").over(Window.partitionBy(*self.by).orderBy(part))
         return sums.withColumn("_offset", so_far - F.col("_sum")).drop("_sum")
-
-
-def _with_slices(table: Staged, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Adds ``_slice`` and ``_band``, which never fall along `order`.
-
-    Each band holds twice as many slices as the one before. There are so few bands that counts
-    by group and band shrink well before they are shuffled.
-    """
-    wanted = 4 * table.n_rows // rows_per_task(table.rows.sparkSession)
-    n_levels = min(max(wanted.bit_length(), _MIN_LEVELS), _MAX_LEVELS)
-    sample_size = 2**n_levels * _SAMPLED_ROWS_PER_SLICE
-    sort_key = F.struct(*(as_column(key).alias(f"key{i}") for i, key in enumerate(order)))
-    keys = table.rows.select(sort_key)
-    sampled = keys.sample(sample_size / max(table.n_rows, sample_size), seed=0).collect()
-    sample = [row[0].asDict() for row in sorted(sampled)] or [None]
-
-    # A binary search, spelt out level by level so that Spark compiles it: each level halves
-    # every slice at the middle of its part of the sample.
-    rows = evaluate_once(table.rows, _key=sort_key, _level0=F.lit(0))
-    for level in range(n_levels):
-        parts = 2 ** (level + 1)
-        middles = [sample[len(sample) * odd // parts] for odd in range(1, parts, 2)]
-        middle = F.get(constant(middles, ArrayType(keys.schema[0].dataType)), f"_level{level}")
-        half = F.expr(f"2 * _level{level}") + (middle <= F.expr("_key")).cast("int")
-        rows = evaluate_once(rows, **{f"_level{level + 1}": half})
-    rows = evaluate_once(rows, _band=F.expr(f"length(bin(_level{n_levels} + 1))"))
-    return rows.select(*table.rows.columns, F.expr(f"_level{n_levels} AS _slice"), "_band")

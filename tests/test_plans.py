@@ -72,6 +72,15 @@ def test_running_totals_stop_at_the_limit(spark, by):
     assert_same_rows(summed.collect(), expected)
 
 
+def test_ranks_hold_with_the_most_slices_and_with_an_empty_sample(spark, configure):
+    configure(ROWS_PER_TASK, 100)
+    table = stage(spark.range(300_000).selectExpr("id", "id % 3 AS team"))
+    assert rank_rows(table, ["id"], by=["team"]).where("rank = id DIV 3").count() == 300_000
+    configure(ROWS_PER_TASK, 100_000)
+    few = table.where("id IN (5, 9)").select("id")
+    assert sorted(rank_rows(few, ["id"]).collect()) == [(5, 0), (9, 1)]
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_a_group_of_ties_is_ranked_by_many_tasks(spark):
     table = stage(spark.range(30_000).selectExpr("id", "'hot' AS team", "1.5D AS value"))
