@@ -18,8 +18,9 @@ def grow_selection(candidates: Candidates, setting: Setting, n_steps: int, out:
     setting goes on from there, after a stop or to add more steps.
     """
     store = VersionedTables(candidates.rows.sparkSession, out)
-    if store.notes.get("setting", repr(setting)) != repr(setting):
-        raise ValueError(f"{out} was started with {store.notes['setting']}")
+    origin = f"{setting} and {candidates.table.n_rows} candidates"
+    if store.notes.get("origin", origin) != origin:
+        raise ValueError(f"{out} was started with {store.notes['origin']}")
     key = candidates.key
     for step in range(store.notes.get("steps", 0), n_steps):
         if step == 0:
@@ -30,7 +31,7 @@ def grow_selection(candidates: Candidates, setting: Setting, n_steps: int, out:
             chosen = _next_pairs(candidates, taken, setting)
         step_no = F.lit(step + 1).alias("round_no")
         store.merge(_SELECTION, chosen.rows.select(step_no, *key, "score"))
-        store.commit(setting=repr(setting), steps=step + 1)
+        store.commit(origin=origin, steps=step + 1)
     return store.read(_SELECTION).where(F.col("round_no") <= n_steps)
 
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.decay import norm_len
 from pairsift.operators.corpus import PAIR_KEY, pair_size
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.plans.joins import pick_rows
-from pairsift.plans.staging import Staged, evaluate_once, stage
+from pairsift.plans.staging import Staged, evaluate_once, measure, stage
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,27 @@ def find_candidates(
     """
     runs = (*by, *features.by)
     found = occurrences(attach_size(tokenise(corpus, key)), features, key, keep=[*by, "size"])
-    table = stage(
-        # Sorting one row per pair here makes the later sort of one row per match much faster.
-        features_per_pair(found, [*key, *runs]).sortWithinPartitions("norm_len", *key),
-        max_norm_len=F.max("norm_len"),
-        max_weight=F.expr("max(n_features / norm_len)"),
-        n_runs=F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
-    )
-    return Candidates(table, features, tuple(key), runs)
+    # Sorting one row per pair here makes the later sort of one row per match much faster.
+    rows = features_per_pair(found, [*key, *runs]).sortWithinPartitions("norm_len", *key)
+    return Candidates(stage(rows, **_facts(runs)), features, tuple(key), runs)
+
+
+def stored_candidates(
+    rows: DataFrame, features: FeatureSet, key: Sequence[str] = PAIR_KEY
+) -> Candidates:
+    """The candidates whose rows an earlier match against the same features has stored."""
+    columns = [*key, *features.by, "size", "feature_ids", "n_features", "norm_len"]
+    table = measure(rows.select(*columns), **_facts(features.by))
+    return Candidates(table, features, tuple(key), features.by)
+
+
+def _facts(runs: Sequence[str]) -> dict[str, Column]:
+    """What a selection needs to know about its candidates to plan how deep to rank them."""
+    return {
+        "max_norm_len": F.max("norm_len"),
+        "max_weight": F.expr("max(n_features / norm_len)"),
+        "n_runs": F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
+    }
 
 
 def attach_size(corpus: DataFrame) -> DataFrame:

@@ -57,23 +57,14 @@ def stage(rows: DataFrame, **facts: Column) -> Staged:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    width = _row_bytes(rows.schema)
     observation = Observation()
-    rows.observe(
-        observation,
-        F.expr("count(1) AS n_rows"),
-        F.expr(f"coalesce(sum({width}), 0) AS n_bytes"),
-        F.expr(f"coalesce(max({width}), 0) AS widest_row"),
-        *(fact.alias(name) for name, fact in facts.items()),
-    ).write.parquet(path)
-    seen = observation.get
-    return Staged(
-        rows=spark.read.schema(rows.schema).parquet(path),
-        n_rows=seen["n_rows"],
-        n_bytes=seen["n_bytes"],
-        widest_row=seen["widest_row"],
-        facts={name: seen[name] for name in facts},
-    )
+    rows.observe(observation, *_measures(rows.schema, facts)).write.parquet(path)
+    return _measured(spark.read.schema(rows.schema).parquet(path), **observation.get)
+
+
+def measure(rows: DataFrame, **facts: Column) -> Staged:
+    """Like :func:`stage` for rows that are stored already, and need only be measured."""
+    return _measured(rows, **rows.agg(*_measures(rows.schema, facts)).first().asDict())
 
 
 def literal_table(spark: SparkSession, records: list[dict], fields: str) -> Staged:
@@ -88,6 +79,20 @@ def literal_table(spark: SparkSession, records: list[dict], fields: str) -> Stag
     return Staged(rows, len(records), sum(widths), max(widths, default=0), facts={})
 
 
+def _measures(schema: StructType, facts: dict[str, Column]) -> list[Column]:
+    width = _row_bytes(schema)
+    return [
+        F.expr("count(1) AS n_rows"),
+        F.expr(f"coalesce(sum({width}), 0) AS n_bytes"),
+        F.expr(f"coalesce(max({width}), 0) AS widest_row"),
+        *(fact.alias(name) for name, fact in facts.items()),
+    ]
+
+
+def _measured(rows: DataFrame, n_rows: int, n_bytes: int, widest_row: int, **facts: Any) -> Staged:
+    return Staged(rows, n_rows, n_bytes, widest_row, facts)
+
+
 def _row_bytes(schema: StructType) -> str:
     """SQL for the memory that a row of scalars and numeric arrays takes in a join's hash table."""
     terms = [f"{32 + 16 * len(schema)}L"]

@@ -1,32 +1,26 @@
-"""A selection and its candidates, kept current while the corpus grows or changes."""
+"""A selection and its candidates, kept current while the corpus grows or changes.
+
+The features of a stream's first start are stored with it, and hold for every restart.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairsift.operators.candidates import Candidates, find_candidates
-from pairsift.operators.corpus import PAIR_KEY
+from pairsift.operators.candidates import find_candidates, stored_candidates
+from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.matching import FeatureSet
-from pairsift.operators.scoring import (
-    fetch_pairs,
-    rank_in_feature,
-    sum_contributions,
-    top_scores,
-    with_best_position,
-)
-from pairsift.operators.selection import Setting
+from pairsift.operators.scoring import fetch_pairs, rank_in_feature
+from pairsift.operators.selection import Setting, best_pairs
 from pairsift.operators.updates import latest_updates
-from pairsift.plans.staging import Staged, stage
+from pairsift.plans.joins import pick_rows, union_all
+from pairsift.plans.staging import stage
 from pairsift.sources.versions import VersionedTables
 from pairsift.streaming.sinks import commit_batches, stream_tables
 
 _FEATURES = "features"
 _CONTENDERS = "contenders"
-_TEXTS = "texts"
 _SELECTION = "selection"
 _CANDIDATES = "candidates"
-_CONTENDER_COLUMNS = [*PAIR_KEY, "norm_len", "feature_ids"]
-_CANDIDATE_COLUMNS = [*PAIR_KEY, "size", "n_features", "norm_len"]
 
 
 def track_selection(
@@ -34,24 +28,22 @@ def track_selection(
 ) -> StreamingQuery:
     """Publishes, after each batch, the exact selection from all pairs that have arrived.
 
-    New pairs can only push a match further down its feature's list, so a match beyond the cap
-    never counts again. Only the *contenders*, which some feature still keeps, are carried from
-    batch to batch. Their number is bounded by features times cap, however large the corpus gets.
-
-    The features and the cap of the first start are stored, and hold for every restart.
+    A pair is matched once, and joins the stored *contenders*. New pairs can only push a match
+    further down its feature's list, so a pair that is beyond the cap in all of its lists never
+    counts again. Such pairs are weeded out whenever the contenders have doubled, which leaves at
+    most features times cap of them however large the corpus gets.
     """
-    wanted = _stored_features(features, setting, out)
+    stored = stream_tables(pairs.sparkSession, out)
+    if setting.kept_matches > stored.notes.get("cap", setting.kept_matches):
+        raise ValueError(f"{out} has kept only {stored.notes['cap']} matches of each feature")
+    wanted = _stored_features(features, stored)
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
-        arrived = stage(batch.select(*PAIR_KEY, "src", "trg")).rows
-        pool = find_candidates(arrived, wanted).table.select(*_CONTENDER_COLUMNS)
-        if _CONTENDERS in tables:
-            pool = stage(pool.rows.unionByName(tables.read(_CONTENDERS)))
-        kept = _scored_contenders(Candidates(pool, wanted, PAIR_KEY, by=()), setting)
-        tables.replace(_CONTENDERS, kept.rows.select(*_CONTENDER_COLUMNS))
-        tables.merge(_TEXTS, fetch_pairs(kept.select(*PAIR_KEY), arrived))
-        chosen = top_scores(kept.select(*PAIR_KEY, "score"), setting.budget)
-        tables.replace(_SELECTION, fetch_pairs(chosen, tables.read(_TEXTS)))
+        arrived = stage(batch.select(*PAIR_KEY, *SIDES)).rows
+        _add_contenders(tables, arrived, wanted, setting.kept_matches)
+        contenders = tables.read(_CONTENDERS)
+        chosen = best_pairs(stored_candidates(contenders, wanted), setting)
+        tables.replace(_SELECTION, fetch_pairs(chosen, contenders))
 
     return commit_batches(pairs, handle, out, interval)
 
@@ -59,7 +51,7 @@ def track_selection(
 def read_tracked_selection(spark: SparkSession, out: str) -> DataFrame:
     """The selection that the last finished batch published."""
     selection = stream_tables(spark, out).read(_SELECTION)
-    return selection.select("rank", *PAIR_KEY, "src", "trg", "score")
+    return selection.select("rank", *PAIR_KEY, *SIDES, "score")
 
 
 def track_candidates(
@@ -74,12 +66,12 @@ def track_candidates(
     The state of the stream holds each updated pair's winning update. Only the pairs that a batch
     touches are matched again.
     """
-    wanted = FeatureSet.of(features)
-    tables = stream_tables(corpus.sparkSession, out)
-    if _CANDIDATES not in tables:
-        initial = find_candidates(corpus, wanted).rows.select(*_CANDIDATE_COLUMNS)
-        tables.replace(_CANDIDATES, initial, PAIR_KEY)
-        tables.commit()
+    stored = stream_tables(corpus.sparkSession, out)
+    wanted = _stored_features(features, stored)
+    if _CANDIDATES not in stored:
+        initial = find_candidates(corpus, wanted).rows.drop("feature_ids")
+        stored.replace(_CANDIDATES, initial, PAIR_KEY)
+        stored.commit()
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
         winners = stage(batch).rows
@@ -92,26 +84,33 @@ def track_candidates(
 
 
 def read_tracked_candidates(spark: SparkSession, out: str) -> DataFrame:
+    """Each current candidate's ``size``, ``n_features`` and ``norm_len``."""
     return stream_tables(spark, out).read(_CANDIDATES).where("n_features IS NOT NULL")
 
 
-def _scored_contenders(pool: Candidates, setting: Setting) -> Staged:
-    """The pairs that some feature keeps, with their ``score`` and only those ``feature_ids``."""
-    ranked = with_best_position(rank_in_feature(pool, setting.kept_matches), PAIR_KEY)
-    keepers = F.collect_list("feature_id").alias("feature_ids")
-    return stage(sum_contributions(ranked, [*PAIR_KEY, "norm_len"], setting.decay, keepers))
+def _stored_features(features: DataFrame, tables: VersionedTables) -> FeatureSet:
+    """Numbers the features only once, because stored rows name them by those numbers."""
+    if _FEATURES in tables:
+        return FeatureSet.of_numbered(tables.read(_FEATURES))
+    wanted = FeatureSet.of(features)
+    tables.replace(_FEATURES, wanted.rows)
+    tables.commit()
+    return wanted
 
 
-def _stored_features(features: DataFrame, setting: Setting, out: str) -> FeatureSet:
-    """Numbers the features once, because the stored contenders name them by those numbers."""
-    tables = stream_tables(features.sparkSession, out)
-    if _FEATURES in tables:
-        if setting.kept_matches > tables.notes["cap"]:
-            raise ValueError(f"{out} has kept only {tables.notes['cap']} matches of each feature")
-        wanted = FeatureSet.of_numbered(tables.read(_FEATURES))
+def _add_contenders(
+    tables: VersionedTables, arrived: DataFrame, wanted: FeatureSet, cap: int
+) -> None:
+    matching = find_candidates(arrived, wanted).table
+    newcomers = fetch_pairs(matching, arrived)
+    n_stored = tables.notes.get("n_contenders", 0) + matching.n_rows
+    weed_above = tables.notes.get("weed_above", 2 * n_stored)
+    if n_stored <= weed_above:
+        tables.merge(_CONTENDERS, newcomers)
     else:
-        wanted = FeatureSet.of(features)
-        tables.replace(_FEATURES, wanted.rows)
-    if setting.kept_matches != tables.notes.get("cap"):
-        tables.commit(cap=setting.kept_matches)
-    return wanted
+        everyone = union_all([tables.read(_CONTENDERS), stage(newcomers).rows])
+        ranked = rank_in_feature(stored_candidates(everyone, wanted), cap)
+        kept = stage(ranked.select(*PAIR_KEY).distinct())
+        tables.replace(_CONTENDERS, pick_rows(everyone, kept, PAIR_KEY))
+        n_stored, weed_above = kept.n_rows, 2 * kept.n_rows
+    tables.notes.update(n_contenders=n_stored, weed_above=weed_above, cap=cap)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pairsift.plans.scratch import scratch_scope
 from pairsift.sources.versions import VersionedTables
@@ -16,11 +16,6 @@ def stream_tables(spark: SparkSession, out: str) -> VersionedTables:
     return VersionedTables(spark, f"{out}/tables")
 
 
-def start(writer: DataStreamWriter, out: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
-
-
 def commit_batches(
     changes: DataFrame, handle: BatchHandler, out: str, interval: str | None
 ) -> StreamingQuery:
@@ -44,4 +39,11 @@ def commit_batches(
             handle(batch, tables)
             tables.commit(batch_no=batch_no)
 
-    return start(changes.writeStream.outputMode("update").foreachBatch(commit), out, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(commit)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )

@@ -8,6 +8,7 @@ from pairsift.queries import streams, streams_sql
 from pairsift.queries.common import file_features
 from pairsift.sources.tables import stream_table
 from pairsift.sources.versions import VersionedTables
+from pairsift.streaming.hits import read_daily_hits, track_daily_hits
 from pairsift.streaming.selection import read_tracked_selection, track_selection
 from pairsift.streaming.sinks import stream_tables
 from tests import brute_force
@@ -68,3 +69,22 @@ def test_each_batch_publishes_the_exact_selection_from_bounded_state(spark, awkw
     assert stream_tables(spark, out).read("contenders").count() == n_kept < len(arrived) / 2
     with pytest.raises(ValueError, match="kept only 4"):
         track_selection(pairs, features, Setting(5), out)
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    out, rows = str(tmp_path / "out"), TABLES["sentence_pairs"]
+    add_file(tmp_path, "sentence_pairs", rows[:50])
+    add_file(tmp_path / "later", "sentence_pairs", rows[50:])
+    pairs = stream_table(spark, str(tmp_path), "sentence_pairs")
+    features = file_features(spark, awkward_dir, "ngram_lines")
+    query = track_daily_hits(pairs, features, out, interval="1 second")
+    try:
+        query.processAllAvailable()
+        (arrival,) = (tmp_path / "later").rglob("part-*")
+        arrival.rename(tmp_path / "sentence_pairs.parquet" / "later.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert stream_tables(spark, out).notes["batch_no"] == 1
+    daily = read_daily_hits(spark, out)
+    assert_matches_sql(daily, streams_sql.STREAM_DAILY_FEATURE_HITS, awkward_dir)
