@@ -11,7 +11,7 @@ from pairsift.operators.corpus import PAIR_KEY, SIDES, side_texts
 from pairsift.operators.features import FEATURE
 from pairsift.operators.matching import feature_hits
 from pairsift.operators.ngrams import DEFAULT_MAX_ORDER, explode_distinct_ngrams, explode_ngrams
-from pairsift.plans.staging import literal_table, spread
+from pairsift.plans.staging import literal_table, spread, stage
 
 # 2 ** 15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
