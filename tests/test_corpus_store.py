@@ -10,9 +10,11 @@ from pairsift import (
     store_pairs,
     update_corpus,
 )
+from pairsift.cli import main
 from pairsift.jobs.preparation import stored_totals
 from pairsift.operators.postings import term_postings
 from pairsift.sources import versions
+from pairsift.sources.parallel_files import file_pairs
 from pairsift.sources.tables import SCHEMAS
 from pairsift.sources.versions import VersionedTables
 from tests import brute_force
@@ -69,6 +71,23 @@ def test_pairs_end_with_the_shorter_file_but_counts_cover_both(spark, files, out
         store.read_direction("en", "fr")
 
 
+def test_a_catalogue_is_pooled_whichever_way_each_corpus_is_stored(spark, files, out):
+    english, spanish = map(str, files)
+    rows = [(1, english, spanish), (2, spanish, english)]
+    store = prepare_corpora(spark, file_pairs(frame(spark, rows, SCHEMAS["corpus_files"])), out)
+    first_lines = store.read_direction("en", "es").where("line_index = 0")
+    assert_same_rows(
+        first_lines.select("corpus_id", "src", "trg", "swapped").collect(),
+        [(1, "a b a", "x", False), (2, "a b a", "x", True)],
+    )
+    assert dict(store.read_stats().select("corpus_id", "num_lines").collect()) == {1: 5, 2: 3}
+
+
+def test_a_missing_file_is_named(spark, files, out):
+    with pytest.raises(FileNotFoundError, match="absent.es"):
+        prepare_corpus(spark, files[0], files[0].with_name("absent.es"), out, resume=True)
+
+
 def test_strict_mode_refuses_files_of_unequal_length(spark, files, out):
     with pytest.raises(ValueError, match="5 source lines but 3"):
         prepare_corpus(spark, *files, out, strict=True)
@@ -152,6 +171,11 @@ def test_a_corpus_prepared_from_files_takes_updates_by_line(spark, files, out):
     assert dict(english.collect()) == {"": 1, "new": 1, "b": 1, "d": 1, "e": 1}
 
 
+def test_updates_from_the_command_line(spark, stored, out, awkward_dir):
+    main(["update", str(out), f"{awkward_dir}/pair_updates.parquet"])
+    assert texts_in(CorpusStore(spark, out)) == brute_force.apply_updates(CORPUS, UPDATES)
+
+
 def test_a_stopped_update_leaves_the_old_corpus(spark, stored, out):
     with stopping_at(VersionedTables, "commit"), pytest.raises(Stop):
         update(spark, out, UPDATES)

@@ -142,6 +142,7 @@ def test_scratch_goes_where_the_cluster_says(spark):
     assert scratch_path(spark, "anything").startswith(shared_folder(spark))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_only_a_local_session_falls_back_to_a_local_folder():
+    assert Path(shared_folder(session_like("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_like("yarn", {}))
