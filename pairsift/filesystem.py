@@ -60,9 +60,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -82,9 +85,10 @@ class OwnFolder(Location):
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
+
+    def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Removes the folder now instead of when the application ends."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)

@@ -17,6 +17,11 @@ def as_column(value: ColumnOrName | float) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that keeps dots and other marks from being interpreted."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: list, data_type: DataType | str) -> Column:
     """A nested constant as one literal, so that a long list does not make a large plan."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

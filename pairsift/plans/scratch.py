@@ -30,6 +30,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts as long as the application, whatever the enclosing scope."""
+    return f"{_application_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Frees everything staged inside the block when it ends, as a long-running stream must."""
@@ -50,4 +55,6 @@ def _application_folder(spark: SparkSession) -> OwnFolder:
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_folder(spark)}/pairsift-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/pairsift-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder

@@ -5,10 +5,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from pairsift.filesystem import Location
-from pairsift.functions.columns import constant
+from pairsift.filesystem import Location, OwnFolder
+from pairsift.functions.columns import constant, quoted
 from pairsift.plans.limits import broadcast_bytes
 from pairsift.plans.scratch import scratch_path
 
@@ -26,6 +26,7 @@ class Staged:
     n_bytes: int
     widest_row: int
     facts: dict[str, Any]
+    folder: OwnFolder | None = None
 
     @property
     def is_small(self) -> bool:
@@ -48,6 +49,11 @@ class Staged:
     def where(self, condition: Column | str) -> "Staged":
         return self.derived(self.rows.where(condition))
 
+    def free(self) -> None:
+        """Removes what :func:`stage` wrote. Nothing may read the rows afterwards."""
+        if self.folder:
+            self.folder.remove()
+
 
 def stage(rows: DataFrame, **facts: Column) -> Staged:
     """Writes rows to the shared scratch folder, measuring them in the same pass.
@@ -56,10 +62,12 @@ def stage(rows: DataFrame, **facts: Column) -> Staged:
     `facts` are further aggregates to take on the way.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    folder = OwnFolder(spark, scratch_path(spark, "stage"))
+    path = f"{folder.path}/rows"
     observation = Observation()
     rows.observe(observation, *_measures(rows.schema, facts)).write.parquet(path)
-    return _measured(spark.read.schema(rows.schema).parquet(path), **observation.get)
+    table = _measured(spark.read.schema(rows.schema).parquet(path), **observation.get)
+    return replace(table, folder=folder)
 
 
 def measure(rows: DataFrame, **facts: Column) -> Staged:
@@ -94,14 +102,29 @@ def _measured(rows: DataFrame, n_rows: int, n_bytes: int, widest_row: int, **fac
 
 
 def _row_bytes(schema: StructType) -> str:
-    """SQL for the memory that a row of scalars and numeric arrays takes in a join's hash table."""
-    terms = [f"{32 + 16 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"9L * coalesce(array_size(`{field.name}`), 0)")
-    return " + ".join(terms)
+    """SQL for the memory that a row takes in a join's hash table."""
+    contents = (_content_bytes(quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([f"{32 + 16 * len(schema)}L", *filter(None, contents)])
+
+
+def _content_bytes(value: str, kind: DataType, depth: int = 0) -> str | None:
+    """SQL for the bytes that a value takes outside its own slot; None for fixed-width types."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_content_bytes(f"{value}.{quoted(f.name)}", f.dataType, depth) for f in kind)
+        return " + ".join([f"{8 + 16 * len(kind)}L", *filter(None, fields)])
+    if isinstance(kind, MapType):
+        keys = _content_bytes(f"map_keys({value})", ArrayType(kind.keyType), depth)
+        values = _content_bytes(f"map_values({value})", ArrayType(kind.valueType), depth)
+        return f"{keys} + {values}"
+    if not isinstance(kind, ArrayType):
+        return None
+    total, item = f"_total{depth}", f"_item{depth}"
+    inner = _content_bytes(item, kind.elementType, depth + 1)
+    if inner is None:
+        return f"9L * coalesce(array_size({value}), 0)"
+    return f"coalesce(aggregate({value}, 0L, ({total}, {item}) -> {total} + 16 + {inner}), 0)"
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
