@@ -71,19 +71,22 @@ class ChanceModel:
     Among n harmless tokens, ``n * exp(log_rate - decay * s)`` segments are expected to reach s.
     """
 
-    decay: float = 1.0
-    log_rate: float = 0.0
+    decay: float
+    log_rate: float
 
     @staticmethod
     def fit(peaks: np.ndarray, lengths: np.ndarray) -> "ChanceModel":
-        """The Gumbel law under which the best scores of harmless sequences are likeliest."""
-        peaks, lengths = peaks[lengths > 0], lengths[lengths > 0]
-        if len(np.unique(peaks)) < 2:
-            return ChanceModel()
+        """The Gumbel law under which the best scores of harmless sequences are likeliest.
+
+        A best score of zero says only that no segment rose above it. One imagined sequence with a
+        score of one keeps the fit defined where none did.
+        """
+        peaks, lengths = np.append(peaks, 1), np.maximum(np.append(lengths, 1), 1)
+        risen = peaks[peaks > 0]
         decays = np.geomspace(0.05, 50, 300)
         log_totals = [np.logaddexp.reduce(np.log(lengths) - decay * peaks) for decay in decays]
-        log_rates = np.log(len(peaks)) - np.array(log_totals)
-        best = np.argmax(np.log(decays) + log_rates - decays * peaks.mean())
+        log_rates = np.log(len(risen)) - np.array(log_totals)
+        best = np.argmax(np.log(decays) + log_rates - decays * risen.mean())
         return ChanceModel(float(decays[best]), float(log_rates[best]))
 
     def threshold(self, length: int, p_value: float) -> float:

@@ -6,6 +6,7 @@ harmless text of that length. A short toxic passage is thus not diluted by a lon
 long document does not become suspect by its length alone.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -22,8 +23,9 @@ from pairsift.llm.segments import ChanceModel, Segment, best_scores, maximal_seg
 from pairsift.llm.workers import add_per_text, rows_of, ship_package, stage_and_release
 
 _TOKEN = re.compile(r"\w+")
-_STEM_LETTERS = 4
-_STEM_MARK = "-"
+# The terms of a token are its stems of these lengths, and the whole token with a closing mark.
+_STEM_LENGTHS = (7, 6, 5, 4)
+_CLOSE = "$"
 _MIN_DOCUMENTS = 2
 
 _FIELDS = "score double, passages array<struct<start: int, end: int, score: double, p_value: double>>"
@@ -41,22 +43,28 @@ class ToxicitySettings:
 
     max_labelled: int = 50_000
     max_terms: int = 250_000
-    prior_strength: float = 20.0
-    token_cost: float = 0.25
-    significance: float = 0.01
+    prior_strength: float = 3.0
+    token_cost: float = 1.4
+    significance: float = 0.05
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Token weights. An unknown word weighs what its stem does, and an unknown stem `default`."""
+    """Token weights. An unknown word weighs what its longest known stem does, or `default`."""
 
     words: dict[str, float]
     stems: dict[str, float]
     default: float
 
     def weigh(self, text: str) -> np.ndarray:
-        word, stem, default = self.words.get, self.stems.get, self.default
-        return np.array([word(t) or stem(t[:_STEM_LETTERS], default) for t in _tokens(text)], float)
+        known = self.words.get
+        return np.array([known(token) or self._guess(token) for token in _tokens(text)], float)
+
+    def _guess(self, token: str) -> float:
+        for length in _STEM_LENGTHS:
+            if token[:length] in self.stems:
+                return self.stems[token[:length]]
+        return self.default
 
 
 @dataclass(frozen=True)
@@ -134,6 +142,12 @@ def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(_fold_case(text))
 
 
+def _terms(text: str) -> set[str]:
+    words = set(_tokens(text))
+    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
+    return stems.union([word + _CLOSE for word in words])
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -148,14 +162,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
 
 
 def _term_counts(examples: DataFrame, max_terms: int) -> pd.DataFrame:
-    """In how many ``harmless`` and ``toxic`` examples each word and each marked stem occurs."""
+    """In how many ``harmless`` and ``toxic`` examples each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             everywhere, in_toxic = Counter(), Counter()
             for text, is_toxic in rows_of([batch]):
-                terms = set(_tokens(text))
-                terms.update([word[:_STEM_LETTERS] + _STEM_MARK for word in terms])
+                terms = _terms(text)
                 everywhere.update(terms)
                 in_toxic.update(terms if is_toxic else ())
             columns = {
@@ -178,7 +191,7 @@ def _term_counts(examples: DataFrame, max_terms: int) -> pd.DataFrame:
 
 
 def _lexicon(counts: pd.DataFrame, settings: ToxicitySettings, leave_out: str = "") -> Lexicon:
-    """Log-odds under two priors: a stem leans towards the overall share, a word towards its stem's.
+    """Log-odds under nested priors: each term leans towards the other terms of its shorter stem.
 
     With `leave_out`, they are what a text of that class would meet had it not been an example.
     """
@@ -187,18 +200,20 @@ def _lexicon(counts: pd.DataFrame, settings: ToxicitySettings, leave_out: str =
         counts = counts.assign(**{leave_out: counts[leave_out] - 1})
         counts = counts[(counts[leave_out] >= 0) & (counts.sum(axis=1) >= _MIN_DOCUMENTS)]
 
-    def toxic_share(terms: pd.DataFrame, prior: np.ndarray | float) -> pd.Series:
+    def share(harmless: int, toxic: int, prior: float) -> float:
         strength = settings.prior_strength
-        return (terms["toxic"] + strength * prior) / (terms.sum(axis=1) + strength)
-
-    def weights(shares: pd.Series) -> dict[str, float]:
-        return (_logit(shares) - _logit(overall) - settings.token_cost).to_dict()
+        return (toxic + strength * prior) / (harmless + toxic + strength)
 
-    is_stem = counts.index.str.endswith(_STEM_MARK)
-    stems = toxic_share(counts[is_stem], overall).rename(lambda term: term[:-1])
-    words = counts[~is_stem]
-    priors = stems.reindex(words.index.str[:_STEM_LETTERS], fill_value=overall).to_numpy()
-    return Lexicon(weights(toxic_share(words, priors)), weights(stems), -settings.token_cost)
+    lexicon, seen = Lexicon({}, {}, -settings.token_cost), {}
+    baseline = _logit(overall) + settings.token_cost
+    for term, harmless, toxic in counts.sort_index().itertuples(name=None):
+        prior = overall
+        if stem := seen.get(term[:-1][: _STEM_LENGTHS[0]]):
+            prior = share(stem[0] - harmless, stem[1] - toxic, stem[2])
+        seen[term] = harmless, toxic, prior
+        weights = lexicon.words if term.endswith(_CLOSE) else lexicon.stems
+        weights[term.removesuffix(_CLOSE)] = _logit(share(harmless, toxic, prior)) - baseline
+    return lexicon
 
 
 def _calibrate(examples: DataFrame, counts: pd.DataFrame, settings: ToxicitySettings) -> Calibration:
@@ -238,11 +253,11 @@ def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, fl
         predicted = _logistic(inputs @ line)
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
         line += 0.5 * np.linalg.solve(curvature, inputs.T @ (targets - predicted))
-    return tuple(line.tolist()) if line[1] > 0 else (float(_logit(targets.mean())), 0.0)
+    return tuple(line.tolist()) if line[1] > 0 else (_logit(targets.mean()), 0.0)
 
 
-def _logit(share: np.ndarray | pd.Series | float) -> np.ndarray | pd.Series | float:
-    return np.log(share / (1 - share))
+def _logit(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
