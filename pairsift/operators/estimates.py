@@ -9,7 +9,7 @@ from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.candidates import Candidates
 from pairsift.operators.corpus import PAIR_KEY, SIDES, side_texts
 from pairsift.operators.features import FEATURE
-from pairsift.operators.matching import feature_hits
+from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.ngrams import DEFAULT_MAX_ORDER, explode_distinct_ngrams, explode_ngrams
 from pairsift.plans.staging import literal_table, spread, stage
 
@@ -19,9 +19,8 @@ _SKETCH_BITS = 15
 # Counters of the frequency sketch. This also bounds the table of heavy counters.
 _N_COUNTERS = 2**16
 
-# With this many pairs, an error beyond both 20% of a feature's hits and 0.1% of the corpus lies
-# seven standard deviations out.
-_SAMPLED_PAIRS = 250_000
+# 2 ** 12 registers give a standard error of 1.6%, and count up to a few hundred exactly.
+_HIT_SKETCH_BITS = 12
 
 
 def distinct_ngram_estimates(corpus: DataFrame, max_order: int = DEFAULT_MAX_ORDER) -> DataFrame:
@@ -72,17 +71,18 @@ def norm_len_quantiles(candidates: Candidates, percents: Sequence[int]) -> DataF
 
 
 def feature_hit_estimates(
-    corpus: DataFrame,
-    features: DataFrame,
-    sampled_pairs: int = _SAMPLED_PAIRS,
-    key: Sequence[str] = PAIR_KEY,
+    corpus: DataFrame, features: DataFrame, key: Sequence[str] = PAIR_KEY
 ) -> DataFrame:
-    """Each feature's ``est_hits``, scaled up from a uniform sample of the pairs.
+    """Each feature's ``est_hits``, from a sketch of all the pairs in which it occurs.
 
-    A corpus no larger than the sample is counted exactly. A feature without hits always gets 0.
+    Tasks exchange one sketch for each feature instead of its hits. A feature without hits gets 0.
     """
-    share = sampled_pairs / max(corpus.count(), sampled_pairs)
-    if share < 1:
-        corpus = stage(corpus.select(*key, *SIDES).sample(share, seed=0)).rows
-    estimate = F.round(F.col("n_hits") / share).cast("long").alias("est_hits")
-    return feature_hits(corpus, features, key).select(*FEATURE, estimate)
+    feature_set = FeatureSet.of(features)
+    sketch = F.hll_sketch_agg(F.xxhash64(*key), _HIT_SKETCH_BITS)
+    counts = (
+        occurrences(tokenise(corpus, key), feature_set, key)
+        .groupBy("feature_id")
+        .agg(F.hll_sketch_estimate(sketch).alias("est_hits"))
+    )
+    counted = feature_set.rows.join(counts, "feature_id", "left")
+    return counted.select(*FEATURE, F.coalesce("est_hits", F.lit(0)).alias("est_hits"))

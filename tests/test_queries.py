@@ -106,11 +106,19 @@ def test_hit_estimates_of_a_small_corpus_are_exact(spark, awkward_dir):
     assert_same_rows(estimates.approx_feature_hits(spark, awkward_dir).collect(), exact)
 
 
+def test_hit_estimates_of_the_sample_tables_are_within_a_fifth_and_keep_zeros(spark, sample_dir):
+    exact = tuples(run_sql(hit_counts(common_sql.PHRASE_TABLE), sample_dir))
+    found = {row[:2]: row.est_hits for row in estimates.approx_feature_hits(spark, sample_dir).collect()}
+    assert found == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.2, abs=0)
+    assert 0 in found.values()
+
+
 def test_hit_estimates_of_a_large_corpus_are_within_a_fifth(spark):
     corpus = spark.range(1_000_000).selectExpr(
-        "id AS pair_id", "concat('all w', id % 200) AS src", "'x' AS trg"
+        "id AS pair_id", "concat('all w', id % 200, ' u', id) AS src", "'x' AS trg"
     )
     exact = {"all": 1_000_000, "absent": 0, **{f"w{i}": 5000 for i in range(200)}}
+    exact |= {f"u{i}": 1 for i in range(0, 1_000_000, 50_000)}
     features = line_features(lines_frame(spark, [f"{word} ||| x" for word in exact]))
     found = dict(feature_hit_estimates(corpus, features).drop("trg_phrase").collect())
     assert found != exact
