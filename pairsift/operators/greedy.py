@@ -18,6 +18,7 @@ from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.scoring import score_pairs
 from pairsift.plans.joins import lookup, pick_rows
 from pairsift.plans.ranking import rank_rows, running_total
+from pairsift.plans.scratch import scratch_scope
 from pairsift.plans.staging import Staged, literal_table, stage
 
 
@@ -72,10 +73,11 @@ def select_greedily(
     room = max(short_list_entries, kinds.facts["most_entries"] or 0)
     picks = _Picks(decay)
     while len(picks.records) < min(n_picks, kinds.facts["n_pairs"] or 0):
-        scores = _current_scores(kinds, picks)
-        order = [-F.col("score"), *(f"next_pair.{column}" for column in candidates.key)]
-        leading = running_total(scores, "n_entries", order, limit=room).select("kind_id")
-        leaders = pick_rows(kinds.rows, scores.derived(leading, room), ["kind_id"]).collect()
+        with scratch_scope(kinds.rows.sparkSession):
+            scores = _current_scores(kinds, picks)
+            order = [-F.col("score"), *(f"next_pair.{column}" for column in candidates.key)]
+            leading = running_total(scores, "n_entries", order, limit=room).select("kind_id")
+            leaders = pick_rows(kinds.rows, scores.derived(leading, room), ["kind_id"]).collect()
         picks.take_from(leaders, len(leaders) == scores.n_rows, n_picks)
     pair_type = kinds.rows.schema["pairs"].dataType.elementType.simpleString()
     fields = f"pick_no: int, pair: {pair_type}, score: double"

@@ -7,6 +7,7 @@ and the next pass reads only the pairs that can still matter.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.features import as_features
 from pairsift.operators.matching import FeatureSet
 from pairsift.plans.joins import lookup, pick_rows, union_all
-from pairsift.plans.staging import Staged, evaluate_once, spread, stage
+from pairsift.plans.staging import evaluate_once, spread, stage, stage_outcome
 
 # The first pass tries every length up to 8, which settles most lines.
 _FIRST_LENGTHS = "filter(sequence(1, 8), n -> n <= at_most)"
@@ -32,6 +33,7 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
 
     A line that shares no token with the corpus has no phrase and no start.
     """
+    spark = corpus.sparkSession
     lines = evaluate_once(spread(seed, "line_no"), tokens=whitespace_tokens("text")).selectExpr(
         "line_no",
         "tokens",
@@ -40,17 +42,21 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
         "transform(tokens, (token, i) -> i) AS starts",
         "0L AS n_hits",
     )
-    lengths, settled = _FIRST_LENGTHS, []
+    lengths, settled, searched = _FIRST_LENGTHS, [], None
     while True:
         lines = lines.withColumn("lengths", F.expr(lengths))
         probes = _phrases(lines)
         holders = find_candidates(corpus, FeatureSet.of(as_features(probes, "src_phrase")), key)
-        narrowed = _narrow(lines, probes, holders)
+        n_open = F.expr("count_if(at_most > n_tokens)")
+        narrowed = stage_outcome(spark, partial(_narrow, lines, probes, holders), n_open=n_open)
         settled.append(narrowed.rows.where("at_most <= n_tokens"))
         if not narrowed.facts["n_open"]:
             break
         lines, lengths = narrowed.rows.where("at_most > n_tokens"), _LATER_LENGTHS
-        corpus = _pairs_in_the_running(corpus, holders, lines)
+        remaining = stage_outcome(spark, partial(_pairs_in_the_running, corpus, holders, lines))
+        for table in filter(None, (holders.table, holders.features.table, searched)):
+            table.free()
+        corpus, searched = remaining.rows, remaining
     return union_all(settled).selectExpr(
         "line_no",
         "n_tokens",
@@ -71,7 +77,7 @@ def _phrases(lines: DataFrame) -> DataFrame:
     )
 
 
-def _narrow(lines: DataFrame, probes: DataFrame, holders: Candidates) -> Staged:
+def _narrow(lines: DataFrame, probes: DataFrame, holders: Candidates) -> DataFrame:
     """Moves each bracket up to the longest length found, and down to below the next one tried."""
     counts = explode_features(holders.rows).groupBy("feature_id").count()
     held = stage(holders.features.describe(counts).select("src_phrase", "count"))
@@ -95,8 +101,7 @@ def _narrow(lines: DataFrame, probes: DataFrame, holders: Candidates) -> Staged:
     # A phrase that is k tokens longer contains k + 1 held phrases of the present length.
     at_most = """least(at_most, array_min(filter(lengths, n -> n > n_tokens)) - 1,
                        n_tokens + size(starts) - 1)"""
-    lowered = raised.withColumn("at_most", F.expr(at_most)).drop("found", "lengths")
-    return stage(lowered, n_open=F.expr("count_if(at_most > n_tokens)"))
+    return raised.withColumn("at_most", F.expr(at_most)).drop("found", "lengths")
 
 
 def _pairs_in_the_running(corpus: DataFrame, holders: Candidates, lines: DataFrame) -> DataFrame:
@@ -107,4 +112,4 @@ def _pairs_in_the_running(corpus: DataFrame, holders: Candidates, lines: DataFra
     key = list(holders.key)
     pairs = lookup(matches, holders.features.table.derived(wanted), ["feature_id"]).select(*key)
     kept = pick_rows(corpus, stage(pairs.distinct()), key)
-    return stage(kept.select(*key, "src", F.lit("").alias("trg"))).rows
+    return kept.select(*key, "src", F.lit("").alias("trg"))

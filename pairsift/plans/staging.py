@@ -1,5 +1,6 @@
 """Intermediate tables that are written once, measured and read many times."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from pairsift.filesystem import Location, OwnFolder
 from pairsift.functions.columns import constant, quoted
 from pairsift.plans.limits import broadcast_bytes
-from pairsift.plans.scratch import scratch_path
+from pairsift.plans.scratch import scratch_path, scratch_scope
 
 # Inputs with less than this much data for each core are dealt out before heavy work.
 _SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
@@ -61,8 +62,22 @@ def stage(rows: DataFrame, **facts: Column) -> Staged:
     The written table outlives any executor, cuts the lineage and fixes generated ids.
     `facts` are further aggregates to take on the way.
     """
+    return _write(rows, _new_folder(rows.sparkSession), facts)
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], **facts: Column) -> Staged:
+    """Stages the rows that `build` returns, and frees the tables that it staged on the way."""
+    folder = _new_folder(spark)
+    with scratch_scope(spark):
+        return _write(build(), folder, facts)
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, scratch_path(spark, "stage"))
+
+
+def _write(rows: DataFrame, folder: OwnFolder, facts: dict[str, Column]) -> Staged:
     spark = rows.sparkSession
-    folder = OwnFolder(spark, scratch_path(spark, "stage"))
     path = f"{folder.path}/rows"
     observation = Observation()
     rows.observe(observation, *_measures(rows.schema, facts)).write.parquet(path)
@@ -75,6 +90,13 @@ def measure(rows: DataFrame, **facts: Column) -> Staged:
     return _measured(rows, **rows.agg(*_measures(rows.schema, facts)).first().asDict())
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A checksum of all rows that does not depend on their order, to recognise an input again."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
+
 def literal_table(spark: SparkSession, records: list[dict], fields: str) -> Staged:
     """A table of values that are already in memory, such as settings or a list of files.
 

@@ -7,12 +7,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from pairsift.sources.tables import SCHEMAS
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -26,6 +30,19 @@ def listing(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def rows_written(folder: Path, before: dict[Path, int]) -> int:
+    """The number of rows in the Parquet files that are new since a :func:`listing` was taken."""
+    new = (path for path, _ in listing(folder).items() - before.items())
+    return sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the readers deliver for a plan of one scan and its filters."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:

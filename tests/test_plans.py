@@ -10,7 +10,7 @@ from pairsift.plans.joins import lookup, pick_rows
 from pairsift.plans.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from pairsift.plans.ranking import rank_rows, running_total
 from pairsift.plans.scratch import scratch_path, scratch_scope, shared_folder
-from pairsift.plans.staging import stage
+from pairsift.plans.staging import stage, stage_outcome
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 
@@ -146,3 +146,25 @@ def test_only_a_local_session_falls_back_to_a_local_folder():
     assert Path(shared_folder(session_like("local[2]", {}))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session_like("yarn", {}))
+
+
+@pytest.mark.parametrize(
+    "value", ["map_from_arrays(words, words)", "struct(array(words))", "array(struct(1, words))"]
+)
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, configure, value):
+    configure(BROADCAST_BYTES, 500_000)
+    words = "transform(sequence(1, 10000), i -> repeat(string(i), 20)) AS words"
+    assert not stage(spark.range(1).selectExpr(words).selectExpr(f"{value} AS `a.b`")).is_small
+
+
+def test_an_outcome_outlives_the_tables_it_was_made_from_until_it_is_freed(spark):
+    steps = []
+
+    def build():
+        steps.append(stage(spark.range(5)))
+        return steps[0].rows.where("id > 1")
+
+    outcome = stage_outcome(spark, build)
+    assert outcome.rows.count() == 3 and not steps[0].folder.exists()
+    outcome.free()
+    assert not outcome.folder.exists()
