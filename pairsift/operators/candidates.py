@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import norm_len
 from pairsift.operators.corpus import PAIR_KEY, pair_size
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
+from pairsift.operators.postings import posting_hits
 from pairsift.plans.joins import pick_rows
 from pairsift.plans.staging import Staged, evaluate_once, measure, stage
 
@@ -19,12 +20,14 @@ class Candidates:
 
     `table` has a row per pair and run: the columns `key` and `by`, ``size``, ``feature_ids``,
     ``n_features`` and ``norm_len``. Each value of `by` is an independent selection run.
+    If further columns, `ties`, order a feature's equally good matches, each match has its own row.
     """
 
     table: Staged
     features: FeatureSet
     key: tuple[str, ...]
     by: tuple[str, ...]
+    ties: tuple[str, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
@@ -35,6 +38,11 @@ class Candidates:
         """The columns that identify a row."""
         return [*self.key, *self.by]
 
+    @property
+    def n_pairs(self) -> int:
+        """A bound on the number of pairs, each counted once for every run that it is in."""
+        return round(self.table.facts["n_pairs"] or 0)
+
     def restricted_to(self, rows: DataFrame) -> "Candidates":
         """The same candidates, cut down to some of their rows."""
         return replace(self, table=self.table.derived(rows))
@@ -51,11 +59,38 @@ def find_candidates(
 
     :param by: columns that divide the corpus into parts which are selected from separately.
     """
-    runs = (*by, *features.by)
     found = occurrences(attach_size(tokenise(corpus, key)), features, key, keep=[*by, "size"])
-    # Sorting one row per pair here makes the later sort of one row per match much faster.
-    rows = features_per_pair(found, [*key, *runs]).sortWithinPartitions("norm_len", *key)
-    return Candidates(stage(rows, **_facts(runs)), features, tuple(key), runs)
+    return stage_candidates(features_per_pair(found, [*key, *by, *features.by]), features, key, by)
+
+
+def candidates_from_postings(
+    corpus: DataFrame,
+    postings: DataFrame,
+    features: FeatureSet,
+    key: Sequence[str] = PAIR_KEY,
+    by: Sequence[str] = (),
+) -> Candidates:
+    """As :func:`find_candidates`, but takes only the pairs' stored ``size`` from the corpus."""
+    pair = [*by, *key]
+    hits = posting_hits(postings, features, pair).select(*pair, "feature_id", *features.by)
+    found = stage(hits.groupBy(*pair, *features.by).agg(F.expr("collect_list(feature_id) feature_ids")))
+    sized = pick_rows(attach_size(corpus).select(*pair, "size"), found, pair)
+    n_features = F.size("feature_ids").cast("long")
+    rows = sized.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})
+    return stage_candidates(rows, features, key, by)
+
+
+def stage_candidates(
+    rows: DataFrame,
+    features: FeatureSet,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    ties: Sequence[str] = (),
+) -> Candidates:
+    """Sorting one row per pair here makes the later sort of one row per match much faster."""
+    runs = (*by, *features.by)
+    table = stage(rows.sortWithinPartitions("norm_len", *ties, *key), **_facts(runs))
+    return Candidates(table, features, tuple(key), runs, tuple(ties))
 
 
 def stored_candidates(
@@ -72,6 +107,7 @@ def _facts(runs: Sequence[str]) -> dict[str, Column]:
     return {
         "max_norm_len": F.max("norm_len"),
         "max_weight": F.expr("max(n_features / norm_len)"),
+        "n_pairs": F.expr("sum(size(feature_ids) / n_features)"),
         "n_runs": F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
     }
 

@@ -120,8 +120,12 @@ def feature_hits(
 ) -> DataFrame:
     """Each distinct feature with ``n_hits``, its number of matching pairs, which may be 0."""
     feature_set = FeatureSet.of(features)
-    counts = hit_details(tokenise(corpus, key), feature_set, key).groupBy("feature_id").count()
-    counted = feature_set.rows.join(counts, "feature_id", "left")
+    return count_hits(hit_details(tokenise(corpus, key), feature_set, key), feature_set)
+
+
+def count_hits(hits: DataFrame, features: FeatureSet) -> DataFrame:
+    """Each feature with ``n_hits``, the number of `hits` that have its ``feature_id``."""
+    counted = features.rows.join(hits.groupBy("feature_id").count(), "feature_id", "left")
     return counted.select(*FEATURE, F.coalesce("count", F.lit(0)).alias("n_hits"))
 
 

@@ -1,6 +1,7 @@
 """Postings: where each term occurs on each side of each pair, and searches over them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,16 @@ from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES, side_texts
 from pairsift.operators.features import FEATURE
 from pairsift.operators.matching import FeatureSet, hit_details
-from pairsift.plans.joins import lookup
-from pairsift.plans.staging import evaluate_once, spread, stage
+from pairsift.plans.joins import lookup, pick_rows, union_all
+from pairsift.plans.staging import Staged, evaluate_once, spread, stage
 
 # Stands for a token that no feature uses. Being white space, it is part of no matchable phrase.
 _OTHER_TOKEN = "\n"
 
+_WORD = ("side", "term")
+_MAX_LISTED_TERMS = 2000
+_MAX_TERM_RANGES = 64
+
 
 def term_postings(corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
     """One row per ``side``, ``term`` and pair, with the term's ascending token ``positions``.
@@ -56,30 +61,100 @@ def term_dictionary(corpus: DataFrame) -> DataFrame:
     )
 
 
+def by_term(postings: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
+    """Orders postings for storing, so that a search can skip the files and pages of other terms.
+
+    The key is part of the order, which divides a common term's postings among many tasks.
+    """
+    order = ["side", "term", *key]
+    return postings.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def search_postings(
     postings: DataFrame, features: DataFrame, key: Sequence[str] = PAIR_KEY
 ) -> DataFrame:
-    """Finds features without the corpus text: ``first_start`` and ``n_occurrences`` per hit.
+    """Finds features without the corpus text: ``first_start`` and ``n_occurrences`` per hit."""
+    feature_set = FeatureSet.of(features)
+    hits = feature_set.describe(posting_hits(postings, feature_set, key))
+    return hits.select(*FEATURE, *key, "first_start", "n_occurrences")
+
+
+def posting_hits(
+    postings: DataFrame, features: FeatureSet, key: Sequence[str] = PAIR_KEY
+) -> DataFrame:
+    """The rows of :func:`pairsift.operators.matching.hit_details`, from postings.
+
+    Only the postings of the features' words are read. They answer single words as they are.
+    """
+    matchable = features.table.where(~(is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")))
+    words = stage(_words_of(matchable.rows).groupBy(*_WORD).agg(F.max("in_phrase").alias("in_phrase")))
+    postings = _skip_other_terms(postings, words)
+    columns = [*key, "feature_id", *features.by]
+
+    single = matchable.where(~_is_phrase()).select("*", F.col("src_phrase").alias("term"))
+    hits = lookup(postings.where("side = 'src'"), single, ["term"]).selectExpr(
+        *columns, "positions[0] AS first_start", "size(positions) AS n_occurrences"
+    )
+    words = words.where("in_phrase").select(*_WORD)
+    phrases = replace(features, table=matchable.where(_is_phrase()))
+    if words.rows.isEmpty():
+        return hits
+    return union_all([hits, _phrase_hits(lookup(postings, words, _WORD), words, phrases, key)])
+
+
+def _is_phrase() -> Column:
+    return F.expr("trg_phrase <> '' OR contains(src_phrase, ' ')")
+
+
+def _words_of(features: DataFrame) -> DataFrame:
+    """The ``side`` and ``term`` of each word of each ``feature_id``."""
+    sides = {"src": F.col("src_phrase"), "trg": F.col("trg_phrase"), "in_phrase": _is_phrase()}
+    texts = side_texts(features.withColumns(sides), ["feature_id", "in_phrase"])
+    return texts.withColumn("term", F.explode(whitespace_tokens("text"))).drop("text")
+
+
+def _skip_other_terms(postings: DataFrame, words: Staged) -> DataFrame:
+    """Gives the scan a list of the wanted terms, and a few ranges that hold them.
+
+    Parquet skips row groups by the list and pages by the ranges. Very many terms are spread over
+    nearly all pages, and are left to a join.
+    """
+    if words.n_rows > _MAX_LISTED_TERMS:
+        return postings
+    terms = sorted({term.encode() for (term,) in words.rows.select("term").collect()})
+    listed = [f"string(X'{term.hex()}')" for term in terms] or ["NULL"]
+    step = -(-len(listed) // _MAX_TERM_RANGES)
+    runs = (listed[start : start + step] for start in range(0, len(listed), step))
+    ranges = " OR ".join(f"term >= {run[0]} AND term <= {run[-1]}" for run in runs)
+    return postings.where(f"term IN ({', '.join(listed)}) AND ({ranges})")
+
+
+def _phrase_hits(
+    postings: DataFrame, words: Staged, phrases: FeatureSet, key: Sequence[str]
+) -> DataFrame:
+    """Matches phrases in the pairs that hold the rarest word of any of them.
 
     Joining phrases to postings word by word would repeat a common word's postings for every
-    phrase that has it. Instead the postings of all wanted words are read once and put back in
-    order within each pair, where they are matched like any text.
+    phrase that has it. Instead these pairs' postings are put back in order, and matched like a text.
     """
-    unmatchable = is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")
-    feature_set = FeatureSet.of(features.where(~unmatchable))
-    phrases = side_texts(feature_set.rows.selectExpr("src_phrase AS src", "trg_phrase AS trg"))
-    words = phrases.select("side", F.explode(whitespace_tokens("text")).alias("term")).distinct()
-    if not feature_set.table.facts["n_bilingual"]:
-        postings = postings.where("side = 'src'")
+    n_pairs = postings.groupBy(*_WORD).count()
+    rarest = (
+        lookup(_words_of(phrases.rows), stage(n_pairs), _WORD, "left")
+        .groupBy("feature_id")
+        .agg(F.min(F.struct("count", *_WORD)).alias("rarest"))
+        .select("rarest.side", "rarest.term")
+        .distinct()
+    )
+    holders = stage(lookup(postings, words.derived(rarest), _WORD).select(*key).distinct())
     placed = (
-        lookup(spread(postings, *key), stage(words), ["side", "term"])
+        pick_rows(postings, holders, key)
+        .repartition(*key)
         .withColumn("place", F.explode("positions"))
         .groupBy(*key)
         .agg(*(_placed_terms(side).alias(side) for side in SIDES))
     )
     texts = placed.select(*key, *(_fill_gaps(F.col(s)).alias(f"{s}_tokens") for s in SIDES))
-    hits = feature_set.describe(hit_details(texts, feature_set, key))
-    return hits.select(*FEATURE, *key, "first_start", "n_occurrences")
+    return hit_details(texts, phrases, key)
 
 
 def _placed_terms(side: str) -> Column:

@@ -16,6 +16,9 @@ from pairsift.plans.joins import pick_rows
 from pairsift.plans.ranking import rank_rows
 from pairsift.plans.staging import Staged, spread, stage
 
+# Up to this many leaders are found with a heap in each task, all of which one task then merges.
+_MAX_HEAP_ROWS = 1000
+
 
 def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> DataFrame:
     """One row per match with ``pos``, its place from 0 among the matches of its feature.
@@ -26,11 +29,12 @@ def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> Dat
     implied = set(candidates.features.by) - {cap}
     return rank_rows(
         candidates.table,
-        ["norm_len", *candidates.key],
+        ["norm_len", *candidates.ties, *candidates.key],
         by=["feature_id", *(column for column in candidates.by if column not in implied)],
         limit=cap,
         name="pos",
         expand=explode_features,
+        largest_group=candidates.n_pairs,
     )
 
 
@@ -68,6 +72,8 @@ def top_scores(
     scores: Staged, n: int | str | None, key: Sequence[str] = PAIR_KEY, by: Sequence[str] = ()
 ) -> Staged:
     """The `n` best pairs of each run, or all of them, with their ``rank`` from 0."""
+    if not by and isinstance(n, int) and n <= min(_MAX_HEAP_ROWS, scores.n_rows):
+        scores = scores.derived(scores.rows.orderBy(*best_first(key)).limit(n), at_most=n)
     ranked = rank_rows(scores, best_first(key), by=by, limit=n)
     chosen = scores.derived(ranked, at_most=None if by else n)
     return chosen if chosen.is_small else stage(ranked)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant
 from pairsift.functions.decay import DEFAULT_DECAY, check_decay
-from pairsift.operators.candidates import Candidates, find_candidates
+from pairsift.operators.candidates import Candidates, candidates_from_postings, find_candidates
 from pairsift.operators.corpus import PAIR_KEY
 from pairsift.operators.matching import FeatureSet
-from pairsift.operators.relevance import RELEVANCE_MEASURES, rank_with_relevance_ties
+from pairsift.operators.relevance import RELEVANCE_MEASURES, candidates_with_relevance
 from pairsift.operators.scoring import (
     fetch_pairs,
     rank_in_feature,
@@ -61,6 +61,8 @@ def select(
     tie_break: str = "id",
     key: Sequence[str] = PAIR_KEY,
     by: Sequence[str] = (),
+    within: Sequence[str] = (),
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` pairs that best cover the features: ``rank``, `key`, ``src``, ``trg``, ``score``.
 
@@ -71,16 +73,23 @@ def select(
     :param tie_break: what orders a feature's equally good matches: ``id``, the phrase's density
         in the sentence (``relevance``) or its classic search score (``tf_idf``).
     :param by: columns of `features` whose values each get a selection of their own.
+    :param within: columns of `key` whose values each count as a corpus of their own.
+    :param postings: the corpus's token positions, to search instead of its texts.
     """
     setting = Setting(n, decay, cap)
     if tie_break not in TIE_BREAKS:
         raise ValueError(f"tie_break must be one of {TIE_BREAKS}, not {tie_break!r}")
+    if tie_break != "id" and (within or postings is not None):
+        raise ValueError("ties by relevance need the texts of one whole corpus")
     feature_set = FeatureSet.of(features, by)
-    if tie_break == "id":
-        chosen = best_pairs(find_candidates(corpus, feature_set, key), setting)
+    own_key = [column for column in key if column not in within]
+    if tie_break != "id":
+        candidates = candidates_with_relevance(corpus, feature_set, tie_break, key)
+    elif postings is not None:
+        candidates = candidates_from_postings(corpus, postings, feature_set, own_key, within)
     else:
-        kept = rank_with_relevance_ties(corpus, feature_set, tie_break, setting.kept_matches, key)
-        chosen = top_scores(stage(score_pairs(kept, [*key, *by], decay)), n, key, by)
+        candidates = find_candidates(corpus, feature_set, own_key, within)
+    chosen = best_pairs(candidates, setting)
     return fetch_pairs(chosen, corpus, key).select(*by, "rank", *key, "src", "trg", "score")
 
 
@@ -146,8 +155,8 @@ def _leading_scores(
     depth grows, up to the cap.
     """
     full_depth = max(setting.kept_matches for setting in settings)
-    margin = math.log((candidates.table.facts["max_weight"] or 1) / tolerance)
-    depth = max(_first_depth(candidates, setting, margin) for setting in settings)
+    margin = _margin(candidates.table.facts["max_weight"], tolerance)
+    depth = max(_first_depth(candidates, setting, tolerance) for setting in settings)
     while True:
         scores = _scores_to_depth(candidates, settings, depth, supplied)
         is_settled = f"cap <= {depth} OR score >= {margin} + {depth} * ln(decay)"
@@ -159,18 +168,30 @@ def _leading_scores(
         )
         if depth == full_depth or unfilled.isEmpty():
             return scores.where(is_settled)
+        scores.free()
         depth = min(8 * depth, full_depth)
 
 
-def _first_depth(candidates: Candidates, setting: Setting, margin: float) -> int:
+def settling_depth(score: float, max_weight: float, decay: float) -> int:
+    """The depth beyond which no match can show in a sum with at least this `score`."""
+    return max(math.ceil((_margin(max_weight, EXACT) - score) / -math.log(decay)), 1)
+
+
+def _margin(max_weight: float | None, tolerance: float) -> float:
+    return math.log((max_weight or 1) / tolerance)
+
+
+def _first_depth(candidates: Candidates, setting: Setting, tolerance: float) -> int:
     """A guess at a sufficient depth: the positions that fill the budget, and room to settle them.
 
-    A selection of a large share of the candidates goes straight to its cap.
+    An exact selection of a large share of the candidates goes straight to its cap, which cannot
+    change its result.
     """
     table = candidates.table
     wanted = setting.budget * table.facts["n_runs"]
-    if 4 * wanted >= table.n_rows:
+    if not table.n_rows or (tolerance <= EXACT and 4 * wanted >= candidates.n_pairs):
         return setting.kept_matches
+    margin = _margin(table.facts["max_weight"], tolerance)
     head = 1 + 32 * wanted / candidates.features.table.n_rows
     room = max(0.0, margin + math.log(table.facts["max_norm_len"])) / -math.log(setting.decay)
     return min(math.ceil(head + room), setting.kept_matches)
