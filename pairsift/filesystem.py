@@ -29,6 +29,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def n_bytes(self) -> int:
         """The size of the file, or of everything in the folder."""
         return self._system.getContentSummary(self._path).getLength()
@@ -59,6 +62,17 @@ class Location:
         finally:
             stream.close()
 
+    def opening(self, n_bytes: int) -> bytes:
+        """The first bytes of the file, unpacked if its name shows it to be compressed."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._system.getConf()).getCodec(self._path)
+        stream = self._system.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
@@ -73,8 +87,11 @@ class Location:
         """Makes a new file that readers see either whole or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         draft.write_text(text)
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.path} was written by another job")
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"{target.path} was written by another job")
 
 
 class OwnFolder(Location):

@@ -7,7 +7,7 @@ from pairsift.operators.corpus import language_texts, with_languages, with_size
 from pairsift.operators.postings import term_postings
 from pairsift.operators.statistics import explode_words
 from pairsift.operators.updates import latest_updates
-from pairsift.plans.joins import pick_rows
+from pairsift.plans.joins import pick_rows, union_all
 from pairsift.plans.staging import Staged, stage
 from pairsift.sources.corpus_store import PAIRS, POSTINGS, WORD_COUNTS, CorpusStore
 
@@ -15,7 +15,7 @@ from pairsift.sources.corpus_store import PAIRS, POSTINGS, WORD_COUNTS, CorpusSt
 def update_corpus(path: str, updates: DataFrame) -> CorpusStore:
     """Merges new, corrected and withdrawn pairs into a store, with their postings and word counts.
 
-    Only the changed pairs are tokenised and written. An update counts only if it is newer than
+    Only the changed pairs are tokenised and stored. An update counts only if it is newer than
     the last one its pair has had, so updates may be repeated or come in any order, and a run
     without news changes nothing. All tables change at once, or none does.
 
@@ -62,18 +62,12 @@ def _newer_than(winners: Staged, stored: Staged, key: list[str]) -> Staged:
 
 
 def _move_word_counts(store: CorpusStore, added: DataFrame, removed: DataFrame) -> None:
+    """Rewrites the vocabulary, which is small beside the corpus, without the words that are gone."""
     counts = store.read_word_counts()
     word = [column for column in counts.columns if column != "freq"]
     gained, lost = (
-        explode_words(language_texts(pairs)).select(*word, F.lit(sign).alias("change"))
+        explode_words(language_texts(pairs)).select(*word, F.lit(sign).alias("freq"))
         for pairs, sign in ((added, 1), (removed, -1))
     )
-    moved = (
-        gained.unionByName(lost)
-        .groupBy(*word)
-        .agg(F.sum("change").alias("change"))
-        .where("change <> 0")
-        .join(counts, word, "left")
-        .select(*word, F.expr("coalesce(freq, 0) + change AS freq"))
-    )
-    store.tables.merge(WORD_COUNTS, moved, word)
+    merged = union_all([counts, gained, lost]).groupBy(*word).agg(F.sum("freq").alias("freq"))
+    store.write_word_counts(merged.where("freq > 0"))

@@ -1,27 +1,35 @@
 """UTF-8 text files in which the order of lines matters.
 
 A *file* may also be a folder, whose parts follow each other in the order of their names.
+U+FEFF is read like any other character, also where it opens a file.
 """
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import chain, compress
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsift.filesystem import Location
+from pairsift.functions.columns import constant
 from pairsift.plans.joins import lookup
 from pairsift.plans.staging import Staged, literal_table, stage
 
-LINES_PER_FILE = 1_000_000
+_MARK = "\N{BYTE ORDER MARK}"
+
+# How many files are looked at side by side, since a remote store is slow to answer.
+_INSPECTORS = 16
 
 # Beyond this many tasks, the names of parts no longer sort like their numbers.
 _MAX_WRITE_TASKS = 100_000
 
 _HIDDEN = ("_", ".")
 
-# Part files, markers, checksums and partition folders: all that Spark puts in an output folder.
-_WRITTEN_BY_SPARK = re.compile(r"part-|_SUCCESS$|_temporary$|\..*\.crc$|\.spark-staging-|\w+=")
+# Part files, markers, receipts, checksums and partition folders: all that an output folder holds.
+_PART_OF_OUTPUT = re.compile(r"part-|_SUCCESS$|_temporary$|_for-|\..*\.crc$|\.spark-staging-|\w+=")
 
 
 def literal_path(path: str) -> str:
@@ -31,7 +39,10 @@ def literal_path(path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of each line, for uses in which the order does not matter."""
-    return spark.read.text(literal_path(_readable(spark, path))).toDF("text")
+    qualified, marked = _inspect(spark, [path])
+    if marked:
+        return read_lines(spark, path).select("text")
+    return spark.read.text(literal_path(qualified[0])).toDF("text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,15 +53,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_line_files(spark: SparkSession, files: Sequence[dict], fields: str) -> DataFrame:
     """Reads many files at once, as :func:`read_lines` reads one.
 
-    Each reader numbers the lines of its own block. A table with one row per block then says how
-    many lines come before it, so no line is shuffled.
-
     :param files: for each file its ``path`` and any labels to put on its lines.
     :param fields: the names and types of those entries, as in ``"path: string, side: string"``.
     """
-    files = [{**file, "path": _readable(spark, file["path"])} for file in files]
+    return scan_line_files(spark, files, fields)[0]
+
+
+def scan_line_files(
+    spark: SparkSession, files: Sequence[dict], fields: str
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of :func:`read_line_files`, and the labels and ``n_lines`` of each block of them.
+
+    Each reader numbers the lines of its own block. The table of blocks then says how many lines
+    come before it, so no line is shuffled.
+    """
+    paths, marked = _inspect(spark, [file["path"] for file in files])
+    files = [{**file, "path": path} for file, path in zip(files, paths, strict=True)]
     listed = literal_table(spark, files, fields)
-    scan = spark.read.text(sorted({literal_path(file["path"]) for file in files}))
+    scan = spark.read.text(sorted(set(map(literal_path, paths))))
     # Staging fixes the blocks, which Spark might cut differently in a second scan.
     lines = stage(
         scan.selectExpr(
@@ -62,16 +82,40 @@ def read_line_files(spark: SparkSession, files: Sequence[dict], fields: str) ->
     ).rows
     blocks = (
         lines.groupBy("_file", "_block")
-        .agg(F.count("*").alias("_lines"), F.min("_place").alias("_first"))
+        .agg(F.count("*").alias("n_lines"), F.min("_place").alias("_first"))
         .withColumn("path", F.explode(_file_and_folder("_file")))
         .join(listed.join_side(), "path")
     )
     in_file_order = Window.partitionBy(*listed.rows.columns).orderBy("_file", "_block")
-    shift = F.sum("_lines").over(in_file_order) - F.col("_lines") - F.col("_first")
+    shift = F.sum("n_lines").over(in_file_order) - F.col("n_lines") - F.col("_first")
+    is_marked = F.array_contains(constant(marked, "array<string>"), _file_and_folder("_file")[0])
+    marked_place = F.when(is_marked & (F.col("_block") == 0), F.col("_first"))
     labels = [column for column in listed.rows.columns if column != "path"]
-    shifts = stage(blocks.select("_file", "_block", *labels, shift.alias("_shift")))
+    shifts = stage(blocks.withColumns({"_shift": shift, "_marked": marked_place}).drop("path"))
+    text = F.expr(f"if(_place = _marked, concat('{_MARK}', text), text) AS text")
     placed = lookup(lines, shifts, ["_file", "_block"])
-    return placed.select(*labels, F.expr("_place + _shift AS line_index"), "text")
+    return (
+        placed.select(*labels, F.expr("_place + _shift AS line_index"), text),
+        shifts.rows.select(*labels, "n_lines"),
+    )
+
+
+def _inspect(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The full paths, and those of their parts that open with U+FEFF, which Spark's reader drops."""
+
+    def parts_of(path: str) -> list[str]:
+        location = Location(spark, path)
+        if not location.is_folder():
+            return [path]
+        return [f"{path}/{name}" for name in location.names() if not name.startswith(_HIDDEN)]
+
+    def is_marked(part: str) -> bool:
+        return Location(spark, part).opening(len(_MARK.encode())) == _MARK.encode()
+
+    with ThreadPoolExecutor(_INSPECTORS) as pool:
+        qualified = list(pool.map(partial(_readable, spark), paths))
+        parts = list(chain.from_iterable(pool.map(parts_of, set(qualified))))
+        return qualified, list(compress(parts, pool.map(is_marked, parts)))
 
 
 def _readable(spark: SparkSession, path: str) -> str:
@@ -100,7 +144,7 @@ def replacing(rows: DataFrame, path: str, whole: bool = True) -> DataFrameWriter
     :param whole: if false, only the partitions that are written again are replaced.
     """
     names = Location(rows.sparkSession, path).names()
-    foreign = [name for name in names if not _WRITTEN_BY_SPARK.match(name)]
+    foreign = [name for name in names if not _PART_OF_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]!r}")
     mode = "static" if whole else "dynamic"
@@ -112,14 +156,18 @@ def write_lines(
     line: Column,
     path: str,
     by: Sequence[str] = (),
-    lines_per_file: int = LINES_PER_FILE,
+    lines_per_file: int | None = None,
     whole: bool = True,
 ) -> None:
     """Writes one line per row in the order of ``rank``, which counts from 0.
 
-    Each value of `by` gets a subfolder. Up to `lines_per_file` lines make a single file; more
-    are written in parallel, as parts whose names are in the same order.
+    Each value of `by` gets a subfolder with a single file. Given `lines_per_file`, longer files
+    are written in parallel instead, as parts whose names are in the same order.
     """
+    if lines_per_file is None:
+        lines_per_file = max(table.n_rows, 1)
+    elif lines_per_file < 1:
+        raise ValueError("lines_per_file must be positive")
     last = table.n_rows - 1
     if by and last >= lines_per_file:
         last = table.rows.agg(F.max("rank")).first()[0]

@@ -1,21 +1,20 @@
 """Parquet tables that change together or not at all."""
 
 import json
-import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsift.filesystem import Location
 from pairsift.plans.joins import null_safe_join, union_all
-from pairsift.plans.staging import stage
-from pairsift.sources.text import literal_path
-
-_MANIFEST = "_manifest.json"
+from pairsift.plans.limits import broadcast_bytes
+from pairsift.plans.staging import Staged, measure
+from pairsift.sources.text import literal_path, replacing
 
 # A table with more parts than this has some of them merged.
 MAX_PARTS = 8
@@ -23,59 +22,63 @@ MAX_PARTS = 8
 
 @dataclass
 class _Table:
+    """`parts` are folders, oldest first. `key_bytes` has the size of the keys of all later ones."""
+
     schema: dict
     key: list[str]
     partition_by: list[str]
-    parts: list[str]
+    parts: list[str] = field(default_factory=list)
+    key_bytes: list[int] = field(default_factory=list)
 
 
 class VersionedTables:
     """Tables under one folder, written by one job at a time.
 
-    Writes go to the next folder of ``v000000``, ``v000001``, ... and become visible to others
-    when :meth:`commit` puts a manifest there. A job that stops earlier leaves the last version
-    readable, and the next job writes over its remains. Committed files are never changed.
+    Writes go to numbered folders that the current version does not use, and become visible to
+    others when :meth:`commit` names them in a manifest. A job that stops earlier leaves the last
+    version readable. Folders are used again once they are free, so old versions do not pile up: a
+    version stays readable until the second one after it is begun.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
-        self.notes: dict[str, Any] = {}
-        self.version = -1
-        self._tables: dict[str, _Table] = {}
-        numbers = [int(name[1:]) for name in self.root.names() if re.fullmatch(r"v\d{6,}", name)]
-        for number in sorted(numbers, reverse=True):
-            manifest = self.root / _folder_name(number) / _MANIFEST
-            if manifest.exists():
-                content = json.loads(manifest.read_text())
-                self.version, self.notes = number, content["notes"]
-                self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
-                break
+        manifest = self._latest_manifest()
+        self.version: int = manifest["version"]
+        self.notes: dict[str, Any] = manifest["notes"]
+        self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+        self._reserved = self._parts_in_use()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    @property
-    def draft(self) -> Location:
-        """The folder of the version being written."""
-        return self.root / _folder_name(self.version + 1)
-
     def read(self, name: str) -> DataFrame:
-        if name not in self:
-            raise FileNotFoundError(f"{self.root.path} holds no finished table {name!r}")
-        table = self._tables[name]
-        return self._combine(table, table.parts)
+        return self._combine(self._table(name), first=0)
+
+    def read_keys(self, name: str, keys: Staged) -> DataFrame:
+        """The rows of a table with a key that have one of `keys`. No other row is shuffled."""
+        table = self._table(name)
+        parts = [
+            null_safe_join(self._read_part(table, part), keys.join_side(), table.key, "semi")
+            for part in table.parts
+        ]
+        return _without_superseded(parts, table.key, [keys.n_bytes] * len(parts))
 
     def start_over(self) -> None:
         """Makes the next version independent of all earlier ones."""
         self._tables, self.notes = {}, {}
 
+    def next_part(self, name: str) -> str:
+        """The folder, below the root, that the next write to a table goes to."""
+        folders = (f"{name}/{number}" for number in count())
+        return next(folder for folder in folders if folder not in self._reserved)
+
     def replace(
         self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> None:
         """Writes a whole table."""
-        table = _Table(rows.schema.jsonValue(), list(key), list(partition_by), parts=[])
-        table.parts.append(self._write(table, rows, name))
+        table = _Table(rows.schema.jsonValue(), list(key), list(partition_by))
+        self._add_part(table, rows, name)
         self._tables[name] = table
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
@@ -87,70 +90,106 @@ class VersionedTables:
             self.replace(name, rows, key)
             return
         table = self._tables[name]
-        table.parts.append(self._write(table, rows, name))
+        self._add_part(table, rows, name)
         if len(table.parts) > MAX_PARTS:
-            self._compact(table, f"{name}-compacted")
+            self._compact(table, name)
 
     def set_aside(self, name: str, origin: str) -> None:
         """Notes that a table of the unfinished version is complete, and what it was made from."""
-        self._receipt(name, origin).publish_text(json.dumps(asdict(self._tables[name])))
+        table = self._tables[name]
+        self._receipt(table.parts[0], origin).publish_text(json.dumps(asdict(table)))
 
     def take_over(self, name: str, origin: str) -> bool:
         """Reuses a table that a stopped job had made from the same `origin`, if there is one."""
-        receipt = self._receipt(name, origin)
+        receipt = self._receipt(self.next_part(name), origin)
         if receipt.exists():
             self._tables[name] = _Table(**json.loads(receipt.read_text()))
+            self._reserved.update(self._tables[name].parts)
         return name in self
 
     def commit(self, **notes: Any) -> None:
         """Publishes everything written since the last commit, together with `notes`."""
+        self._require_latest()
         self.notes.update(notes)
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        (self.draft / _MANIFEST).publish_text(json.dumps({"notes": self.notes, "tables": tables}))
+        content = {"version": self.version + 1, "notes": self.notes, "tables": tables}
+        self._manifest(self.version + 1).write_text(json.dumps(content))
         self.version += 1
+        self._reserved = self._parts_in_use()
 
     def obsolete(self) -> list[str]:
-        """The folders that the current version no longer needs. Deleting them is up to the user."""
-        needed = {part.split("/")[0] for table in self._tables.values() for part in table.parts}
-        earlier = set(map(_folder_name, range(self.version))) & set(self.root.names())
-        return [f"{self.root.path}/{name}" for name in sorted(earlier - needed)]
-
-    def _receipt(self, name: str, origin: str) -> Location:
-        return self.draft / name / f"_from-{origin}"
-
-    def _write(self, table: _Table, rows: DataFrame, name: str) -> str:
-        if (self.draft / _MANIFEST).exists():
-            raise FileExistsError(f"{self.draft.path} was committed by another job")
-        part = f"{_folder_name(self.version + 1)}/{name}"
+        """The folders that the current version does not need, and that later writes will reuse."""
+        parts = {f"{name}/{part}" for name in self._tables for part in (self.root / name).names()}
+        return [f"{self.root.path}/{part}" for part in sorted(parts - self._reserved)]
+
+    def _manifest(self, version: int) -> Location:
+        """Two files take turns, so that one is whole while the other is being written."""
+        return self.root / f"_manifest-{version % 2}.json"
+
+    def _latest_manifest(self) -> dict:
+        found = [{"version": -1, "notes": {}, "tables": {}}]
+        for file in filter(Location.exists, map(self._manifest, range(2))):
+            with suppress(json.JSONDecodeError):
+                found.append(json.loads(file.read_text()))
+        return max(found, key=lambda manifest: manifest["version"])
+
+    def _require_latest(self) -> None:
+        if self._latest_manifest()["version"] != self.version:
+            raise FileExistsError(f"{self.root.path} has been changed by another job")
+
+    def _parts_in_use(self) -> set[str]:
+        return {part for table in self._tables.values() for part in table.parts}
+
+    def _receipt(self, part: str, origin: str) -> Location:
+        return self.root / part / f"_for-{self.version + 1}-from-{origin}"
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise FileNotFoundError(f"{self.root.path} holds no finished table {name!r}")
+        return self._tables[name]
+
+    def _add_part(self, table: _Table, rows: DataFrame, name: str) -> None:
+        self._require_latest()
+        part = self.next_part(name)
         fields = StructType.fromJson(table.schema)
         conforming = rows.selectExpr(
             *(f"cast(`{f.name}` AS {f.dataType.simpleString()})" for f in fields)
         )
-        writer = conforming.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*table.partition_by).parquet(f"{self.root.path}/{part}")
-        return part
-
-    def _combine(self, table: _Table, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        columns = StructType.fromJson(table.schema).names
-        oldest, *newer = (
-            reader.parquet(literal_path(f"{self.root.path}/{part}")).select(*columns)
-            for part in parts
-        )
-        if not newer or not table.key:
-            return union_all([oldest, *newer])
-        changes = union_all([rows.withColumn("_part", F.lit(i)) for i, rows in enumerate(newer)])
-        latest = stage(changes.groupBy(*table.key).agg(F.max("_part").alias("_part"))).join_side()
-        unchanged = null_safe_join(oldest, latest, table.key, "left_anti")
-        changed = null_safe_join(changes, latest, [*table.key, "_part"], "left_semi")
-        return union_all([unchanged, changed.drop("_part")])
+        path = f"{self.root.path}/{part}"
+        replacing(conforming, path).partitionBy(*table.partition_by).parquet(path)
+        self._reserved.add(part)
+        if table.key and table.parts:
+            table.key_bytes.append(measure(self._read_part(table, part).select(*table.key)).n_bytes)
+        table.parts.append(part)
+
+    def _read_part(self, table: _Table, part: str) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        path = literal_path(f"{self.root.path}/{part}")
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def _combine(self, table: _Table, first: int) -> DataFrame:
+        parts = [self._read_part(table, part) for part in table.parts[first:]]
+        if not table.key:
+            return union_all(parts)
+        return _without_superseded(parts, table.key, table.key_bytes[first:])
 
     def _compact(self, table: _Table, name: str) -> None:
-        """Joins the newer parts into one. The oldest is rewritten only once they outweigh it."""
-        oldest, *newer = ((self.root / part).n_bytes() for part in table.parts)
-        first = 0 if sum(newer) > oldest else 1
-        table.parts[first:] = [self._write(table, self._combine(table, table.parts[first:]), name)]
-
-
-def _folder_name(version: int) -> str:
-    return f"v{version:06d}"
+        """Joins the newest parts. An older one is rewritten only once they outweigh it."""
+        sizes = [(self.root / part).n_bytes() for part in table.parts]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._combine(table, first)
+        del table.parts[first:], table.key_bytes[max(first - 1, 0) :]
+        self._add_part(table, rows, name)
+
+
+def _without_superseded(parts: list[DataFrame], key: list[str], key_bytes: list[int]) -> DataFrame:
+    """The rows whose key is in no later part. `key_bytes` bounds the keys of each but the first."""
+    current = []
+    for index, rows in enumerate(parts[:-1]):
+        later = union_all([newer.select(*key) for newer in parts[index + 1 :]])
+        is_small = sum(key_bytes[index:]) <= broadcast_bytes(rows.sparkSession)
+        later = later.hint("broadcast" if is_small else "merge")
+        current.append(null_safe_join(rows, later, key, "anti"))
+    return union_all([*current, parts[-1]])

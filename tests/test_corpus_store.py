@@ -11,14 +11,15 @@ from pairsift import (
     update_corpus,
 )
 from pairsift.cli import main
-from pairsift.jobs.preparation import stored_totals
+from pairsift.jobs.preparation import Preparation, stored_totals
 from pairsift.operators.postings import term_postings
+from pairsift.plans.staging import stage
 from pairsift.sources import versions
 from pairsift.sources.parallel_files import file_pairs
 from pairsift.sources.tables import SCHEMAS
 from pairsift.sources.versions import VersionedTables
 from tests import brute_force
-from tests.comparing import assert_same_rows, listing, parts_in
+from tests.comparing import assert_same_rows, listing
 from tests.faults import Stop, stopping_at
 from tests.samples import CORPUS, TABLES, corpus_frame, frame
 
@@ -64,7 +65,7 @@ def test_pairs_end_with_the_shorter_file_but_counts_cover_both(spark, files, out
     english = store.read_word_counts().where("lang = 'en'").select("word", "freq")
     assert dict(english.collect()) == {"a": 2, "b": 2, "": 2, "c": 1, "d": 1, "e": 1}
     assert store.read_postings().where("term = 'a'").collect() == [("src", "a", 0, 0, [0, 2])]
-    assert parts_in(out / "v000000" / "line_counts" / "corpus_id=0") == [["NUM_LINES=5"]]
+    assert (out / "line_counts" / "corpus_id=0" / "NUM_LINES").read_text() == "NUM_LINES=5\n"
     turned = store.read_direction("es", "en").where("line_index = 0").select("src", "trg")
     assert turned.collect() == [("x", "a b a")]
     with pytest.raises(ValueError, match="no 'en'-'fr' pairs"):
@@ -108,7 +109,7 @@ def test_a_stopped_preparation_is_invisible_and_resumes_where_it_stopped(spark,
     with pytest.raises(FileNotFoundError):
         CorpusStore(spark, out).read_corpus()
     finished_early = listing(out)
-    remains = out / "v000000" / "word_counts" / "lang=en"
+    remains = out / "word_counts" / "0" / "lang=en"
     remains.mkdir(parents=True)
     (remains / "part-0.parquet").write_text("made up to look half written")
 
@@ -130,7 +131,25 @@ def test_nothing_is_kept_from_a_run_over_other_files(spark, files, out):
     files[1].write_text("the third\n")
     store = prepare_corpus(spark, *files, out, resume=True)
     assert store.read_corpus().select("trg").collect() == [("the third",)]
-    assert store.tables.obsolete() == [str(out / "v000000")]
+    assert store.tables.obsolete() == sorted(str(out / name / "0") for name in Preparation.OUTPUTS)
+
+
+def test_reruns_keep_one_line_count_and_do_not_pile_up(spark, files, out):
+    n_files = []
+    for n_lines in (9, 8, 7, 6, 5):
+        files[0].write_text("word\n" * n_lines)
+        prepare_corpus(spark, *files, out)
+        counts = {path: path.read_text() for path in out.rglob("NUM_LINES")}
+        assert counts == {out / "line_counts/corpus_id=0/NUM_LINES": f"NUM_LINES={n_lines}\n"}
+        n_files.append(len(listing(out)))
+    assert n_files[4] <= n_files[1]
+
+
+def test_words_that_fall_to_zero_leave_the_stored_counts(spark, stored, out):
+    now = UPDATES[0][-1]
+    update(spark, out, [(i, i, True, None, None, None, now) for i in CORPUS if i != -5])
+    counts = CorpusStore(spark, out).tables.read("word_counts").where("lang = 'es'")
+    assert counts.collect() == [("es", "x", 1)]
 
 
 def test_updates_in_any_batches_equal_a_store_made_from_scratch(spark, stored, out, monkeypatch):
@@ -195,6 +214,18 @@ def test_compaction_keeps_the_latest_row_of_each_key(spark, out, monkeypatch):
         expected.update(rows)
     assert_same_rows(VersionedTables(spark, out).read("table").collect(), expected.items())
     assert tables.obsolete()
+    assert len(list((out / "table").iterdir())) <= 5
+    wanted = stage(frame(spark, [(None,), (1,), (99,)], "key long"))
+    assert_same_rows(tables.read_keys("table", wanted).collect(), [(None, 6), (1, 4)])
+
+
+def test_a_half_written_manifest_leaves_the_version_before_it(spark, out):
+    tables = VersionedTables(spark, out)
+    for n_rows in (1, 2):
+        tables.replace("table", spark.range(n_rows))
+        tables.commit()
+    (tables.root / "_manifest-1.json").write_text('{"version": 1, "no')
+    assert VersionedTables(spark, out).read("table").count() == 1
 
 
 def test_a_writer_that_was_overtaken_leaves_the_committed_files_alone(spark, out):

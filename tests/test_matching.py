@@ -1,13 +1,14 @@
 import pytest
 
-from pairsift.operators import matching
-from pairsift.operators.features import line_features
+from pairsift import store_pairs
+from pairsift.operators import matching, postings
+from pairsift.operators.features import FEATURE, line_features
 from pairsift.operators.longest import longest_matches
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.postings import search_postings, term_postings
 from pairsift.operators.relevance import rank_by_relevance
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_scanned
 from tests.samples import CORPUS, NGRAM_LINES, PHRASE_LINES, corpus_frame, lines_frame
 
 LINES = NGRAM_LINES + PHRASE_LINES
@@ -52,9 +53,33 @@ def test_postings_give_the_same_hits_as_the_texts(corpus, features):
 
 
 def test_an_unwanted_word_between_two_postings_still_parts_them(spark):
-    postings = term_postings(corpus_frame(spark, {1: ("a other b", ""), 2: ("other a b", "")}))
+    stored = term_postings(corpus_frame(spark, {1: ("a other b", ""), 2: ("other a b", "")}))
     features = line_features(lines_frame(spark, ["a b", "a  b", "a \n b"]))
-    assert search_postings(postings, features).collect() == [("a b", "", 2, 1, 1)]
+    assert search_postings(stored, features).collect() == [("a b", "", 2, 1, 1)]
+
+
+def test_a_small_feature_file_skips_most_stored_postings(spark, tmp_path, monkeypatch):
+    words = "concat_ws(' ', 'the', concat('w', id % 20000), concat('w', id % 19997))"
+    corpus = spark.range(300_000).selectExpr("id AS pair_id", f"{words} AS src", "src AS trg")
+    store = store_pairs(corpus, str(tmp_path), ("en", "es"), derive=["postings"])
+    scans, skip_other_terms = [], postings._skip_other_terms
+
+    def recording(*arguments):
+        scans.append(skip_other_terms(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(postings, "_skip_other_terms", recording)
+    features = line_features(lines_frame(spark, ["w17", "w9000 w9003 ||| w9003"]))
+    found = search_postings(store.read_postings(), features).select(*FEATURE, "pair_id")
+    assert_same_rows(found.collect(), matching.match_phrase_pairs(corpus, features).collect())
+    assert 0 < rows_scanned(scans[0]) < store.read_postings().count() / 10
+
+
+def test_a_search_index_cuts_overlong_tokens_for_matching_too(spark):
+    corpus = corpus_frame(spark, {1: ("q" * 255 + "a", "x"), 2: ("a", "x")})
+    features = line_features(lines_frame(spark, ["a", "q" * 255 + "a"]))
+    ranked = rank_by_relevance(corpus, features, "tf_idf").select("src_phrase", "pair_id", "hit_rank")
+    assert_same_rows(ranked.collect(), [("a", 2, 1), ("a", 1, 2)])
 
 
 def test_search_scores_are_exact_in_single_precision(corpus, features):

@@ -4,7 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift import read_features, read_parallel_corpus, write_selection
+from pairsift import (
+    extract_ngrams,
+    prepare_corpus,
+    read_features,
+    read_parallel_corpus,
+    write_selection,
+)
 from pairsift.operators.features import distinct_features, line_features
 from pairsift.plans.staging import stage
 from pairsift.sources.feature_files import write_features
@@ -40,6 +46,23 @@ def test_the_parts_of_a_folder_follow_each_other_by_name(spark, tmp_path):
     assert [(index, text[-1]) for index, text in lines] == [(i, str(i)) for i in range(4)]
 
 
+def test_a_byte_order_mark_stays_wherever_the_parts_are_cut(spark, tmp_path):
+    line, out = "\N{BYTE ORDER MARK}a b", str(tmp_path / "out")
+    selection = ranked(spark, 5).withColumns({"src": F.lit(line), "trg": F.lit(line)})
+    write_selection(selection, out, lines_per_file=2)
+    assert [row.src for row in read_selection(spark, out).collect()] == [line] * 5
+
+    paths = write_sides(stage(selection), out, ("en", "es"), lines_per_file=2)
+    assert parts_in(Path(paths[0])) == [[line] * 2, [line] * 2, [line]]
+    (Path(paths[0]) / "part-9.txt.gz").write_bytes(gzip.compress(line.encode()))
+    (Path(paths[1]) / "part-9.txt").write_text("unmarked")
+    stored = prepare_corpus(spark, *paths, tmp_path / "store").read_corpus().orderBy("line_index")
+    assert stored.select("src", "trg").collect() == [(line, line)] * 5 + [(line, "unmarked")]
+    assert read_features(spark, paths[0]).collect() == [(line, "")] * 6
+    assert extract_ngrams(spark, paths[0], out).where(F.col("ngram") == line).count() == 6
+    assert read_features(spark, f"{out}/ngrams").where("src_phrase LIKE 'a%'").isEmpty()
+
+
 def test_paths_that_would_read_as_empty_are_refused(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / "_c.en").write_text("a\n")
@@ -77,6 +100,11 @@ def test_a_training_file_has_three_fields_whatever_the_texts_hold(spark, tmp_pat
     ]
 
 
+def test_a_training_file_is_one_file_however_long(spark, tmp_path):
+    write_selection(ranked(spark, 1_000_001), str(tmp_path))
+    assert list(map(len, parts_in(tmp_path / "training"))) == [1_000_001]
+
+
 def test_large_selections_are_written_as_parts_in_rank_order(spark, tmp_path):
     runs = ranked(spark, 250).withColumn("test_set", F.explode(F.lit(["a", "b", "c"])))
     write_selection(runs, str(tmp_path), by=["test_set"], lines_per_file=100)
