@@ -7,6 +7,7 @@ from pairsift.jobs.selection import (
     select_by_feature_file,
     select_by_seed_file,
 )
+from pairsift.jobs.tracing import trace_training_file
 from pairsift.jobs.updates import update_corpus
 from pairsift.operators.features import line_features, seed_features
 from pairsift.operators.selection import select
@@ -30,6 +31,7 @@ __all__ = [
     "select_by_feature_file",
     "select_by_seed_file",
     "store_pairs",
+    "trace_training_file",
     "update_corpus",
     "write_selection",
 ]

@@ -17,6 +17,7 @@ from pairsift.jobs.selection import (
     select_by_feature_file,
     select_by_seed_file,
 )
+from pairsift.jobs.tracing import trace_training_file
 from pairsift.jobs.tuning import Tuning
 from pairsift.jobs.updates import update_corpus
 from pairsift.operators.selection import TIE_BREAKS
@@ -32,6 +33,7 @@ from pairsift.queries import (
     updates,
 )
 from pairsift.session import get_session
+from pairsift.sources.corpus_store import CorpusStore
 from pairsift.sources.tables import write_table
 
 _MODULES = (corpora, features, scores, selections, evaluation, updates, streams, estimates, steps)
@@ -78,7 +80,14 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the best pairs of a stored corpus to OUT/training"""
     tuning = Tuning.load(spark, args.tuned) if args.tuned else Tuning(args.max_order, args.decay)
     settings = SelectionSettings(
-        args.corpus, args.lang_from, args.lang_to, args.pairs, tuning.decay, args.tie_break
+        args.corpus,
+        args.lang_from,
+        args.lang_to,
+        args.pairs,
+        decay=tuning.decay,
+        tie_break=args.tie_break,
+        use_postings=args.postings,
+        lines_per_file=args.lines_per_file,
     )
     if args.features:
         select_by_feature_file(spark, settings, args.features, args.out)
@@ -91,6 +100,13 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     update_corpus(args.corpus, spark.read.parquet(args.updates))
 
 
+def _trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """find the stored pair of each line of a training file, and write OUT/traced.parquet"""
+    store = CorpusStore(spark, args.corpus)
+    corpus = store.read_direction(args.lang_from, args.lang_to)
+    write_table(trace_training_file(args.training_file, corpus, store.key), args.out, "traced")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query on a folder of tables and write OUT/result.parquet"""
     query = named_queries()[args.name]
@@ -129,9 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     select.add_argument("--decay", type=float, default=Tuning.decay)
     select.add_argument("--tuned", help="a tuning run's folder, to take order and decay from")
     select.add_argument("--tie-break", choices=TIE_BREAKS, default="id")
+    select.add_argument("--postings", action="store_true", help="search the stored token positions")
+    select.add_argument("--lines-per-file", type=int, help="write parts of this size in parallel")
 
     command(_update, "corpus", "updates")
 
+    trace = command(_trace, "training_file", "out")
+    for name in ("--corpus", "--lang-from", "--lang-to"):
+        trace.add_argument(name, required=True)
+
     queries = named_queries()
     query = command(_query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.operators.candidates import Candidates, explode_features
+from pairsift.operators.features import FEATURE
 from pairsift.operators.selection import Setting, best_pairs
-from pairsift.plans.staging import Staged
+from pairsift.plans.scratch import scratch_scope
+from pairsift.plans.staging import Staged, fingerprint
 from pairsift.sources.versions import VersionedTables
 
 _SELECTION = "selection"
@@ -15,22 +17,24 @@ def grow_selection(candidates: Candidates, setting: Setting, n_steps: int, out:
     """Selects `n_steps` times from the pairs that are left: ``round_no``, key and ``score``.
 
     Each step is stored under `out` when it ends. A later call with the same candidates and
-    setting goes on from there, after a stop or to add more steps.
+    setting goes on from there, after a stop or to add more steps. With others, it is refused.
     """
-    store = VersionedTables(candidates.rows.sparkSession, out)
-    origin = f"{setting} and {candidates.table.n_rows} candidates"
+    spark, key = candidates.rows.sparkSession, candidates.key
+    store = VersionedTables(spark, out)
+    matches = candidates.features.describe(explode_features(candidates.rows))
+    origin = f"{setting} and matches {fingerprint(matches.select(*key, 'size', *FEATURE))}"
     if store.notes.get("origin", origin) != origin:
-        raise ValueError(f"{out} was started with {store.notes['origin']}")
-    key = candidates.key
+        raise ValueError(f"{out} was started with {store.notes['origin']}, not {origin}")
     for step in range(store.notes.get("steps", 0), n_steps):
-        if step == 0:
-            chosen = best_pairs(candidates, setting)
-        else:
-            keys = store.read(_SELECTION).select(*key)
-            taken = candidates.table.derived(keys, at_most=step * setting.budget)
-            chosen = _next_pairs(candidates, taken, setting)
-        step_no = F.lit(step + 1).alias("round_no")
-        store.merge(_SELECTION, chosen.rows.select(step_no, *key, "score"))
+        with scratch_scope(spark):
+            if step == 0:
+                chosen = best_pairs(candidates, setting)
+            else:
+                keys = store.read(_SELECTION).select(*key)
+                taken = candidates.table.derived(keys, at_most=step * setting.budget)
+                chosen = _next_pairs(candidates, taken, setting)
+            step_no = F.lit(step + 1).alias("round_no")
+            store.merge(_SELECTION, chosen.rows.select(step_no, *key, "score"))
         store.commit(origin=origin, steps=step + 1)
     return store.read(_SELECTION).where(F.col("round_no") <= n_steps)
 

@@ -23,11 +23,15 @@ from pairsift.operators.scoring import (
     with_best_position,
 )
 from pairsift.plans.joins import lookup, union_all
-from pairsift.plans.staging import Staged, literal_table, stage
-from pairsift.sources.text import write_lines
+from pairsift.plans.scratch import scratch_scope
+from pairsift.plans.staging import Staged, fingerprint, literal_table, stage
+from pairsift.sources.text import replacing, write_lines
 from pairsift.sources.training_files import format_selection, training_path
 from pairsift.sources.versions import VersionedTables
 
+_SETTINGS = ("test_set", "lang_from", "lang_to", "num_selected", "status")
+_SERVED = "served"
+_SERVED_FIELDS = "request_id: long, origin: string"
 _RESULTS = "results"
 _RESULT_FIELDS = (
     "request_id: long, status: string, pair_id: long, src: string, trg: string, score: double, "
@@ -66,25 +70,35 @@ class RequestRunner:
     languages: tuple[str, str]
 
     def run(self, requests: DataFrame, out: str, batch_size: int = 1000) -> DataFrame:
-        """Serves the requests that `out` has no result for yet, and returns all results.
+        """Serves the requests that `out` has no result for yet, and returns the results of all.
 
         A valid request gets the file ``<out>/training/request_id=<id>``. In the results, a request
         that is refused or selects nothing has one row without a pair. The requests of a batch
         share their passes over the corpus and are recorded together, so a stop costs one batch.
+        A request is served again if its settings, the corpus or the test lines have changed.
         """
-        ledger = VersionedTables(requests.sparkSession, f"{out}/ledger")
+        spark = requests.sparkSession
+        ledger = VersionedTables(spark, f"{out}/ledger")
+        inputs = (
+            fingerprint(self.corpus.select("pair_id", "src", "trg")),
+            fingerprint(self.test_lines.select("test_set", "text", "ref_text")),
+        )
+        origin = F.concat_ws(" ", F.to_json(F.struct(*_SETTINGS)), *map(F.lit, inputs))
         checked = check_requests(requests, self.test_lines, self.languages)
+        checked = checked.withColumn("origin", origin)
         while True:
             pending = checked
-            if _RESULTS in ledger:
-                served = ledger.read(_RESULTS).select("request_id").distinct()
-                pending = checked.join(served, "request_id", "left_anti")
+            if _SERVED in ledger:
+                pending = checked.join(ledger.read(_SERVED), ["request_id", "origin"], "left_anti")
             batch = pending.orderBy("request_id").limit(batch_size).collect()
-            if batch or _RESULTS not in ledger:
-                ledger.merge(_RESULTS, self._serve(batch, out).drop("rank"))
+            if batch or _SERVED not in ledger:
+                with scratch_scope(spark):
+                    ledger.merge(_RESULTS, self._serve(batch, out).drop("rank"), ["request_id"])
+                served = literal_table(spark, [r.asDict() for r in batch], _SERVED_FIELDS)
+                ledger.merge(_SERVED, served.rows, ["request_id"])
                 ledger.commit()
             if len(batch) < batch_size:
-                return ledger.read(_RESULTS)
+                return ledger.read(_RESULTS).join(requests, "request_id", "left_semi")
 
     def _serve(self, batch: Sequence[Row], out: str) -> DataFrame:
         spark = self.corpus.sparkSession
@@ -98,8 +112,11 @@ class RequestRunner:
         filled = set(selected.facts["filled"])
         empty = [request for request in batch if request.request_id not in filled]
         for request in empty:
-            if request.status == "ok":
-                folder = Location(spark, training_path(out)) / f"request_id={request.request_id}"
+            folder = Location(spark, training_path(out)) / f"request_id={request.request_id}"
+            # The file of a request that used to select pairs is replaced by an empty one.
+            if folder.exists():
+                replacing(selected.rows.select("src").limit(0), folder.path).text(folder.path)
+            elif request.status == "ok":
                 (folder / "part-00000.txt").write_text("")
         notices = [{"request_id": r.request_id, "status": r.status} for r in empty]
         return selected.rows.unionByName(literal_table(spark, notices, _RESULT_FIELDS).rows)

@@ -1,9 +1,12 @@
 import pytest
 
+from pairsift import seed_features, trace_training_file
 from pairsift.cli import main
 from pairsift.jobs.growth import grow_selection
 from pairsift.jobs.requests import RequestRunner
 from pairsift.jobs.tuning import Tuning, tune
+from pairsift.operators.candidates import find_candidates
+from pairsift.operators.matching import FeatureSet
 from pairsift.operators.selection import Setting
 from pairsift.queries import selections_sql
 from pairsift.queries.common import LANGUAGES, seed_candidates, seed_lines, sentence_pairs
@@ -12,7 +15,7 @@ from pairsift.sources.versions import VersionedTables
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, listing, parts_in
 from tests.faults import Stop, stopping_at
-from tests.samples import corpus_frame, frame
+from tests.samples import corpus_frame, frame, lines_frame
 
 
 def test_from_text_files_to_a_training_file_on_the_command_line(spark, tmp_path, capsys):
@@ -44,6 +47,16 @@ def test_from_text_files_to_a_training_file_on_the_command_line(spark, tmp_path,
     main([*select, "--lang-from=es", "--lang-to=en", *seed])
     assert_selected([pair[::-1] for pair in pairs], ["un coche", "nada"], max_order=1, decay=0.25)
 
+    main([*select, "--lang-from=es", "--lang-to=en", "--postings", *seed])
+    assert_selected([pair[::-1] for pair in pairs], ["un coche", "nada"], max_order=1, decay=0.25)
+
+    main([*select, "--lang-from=es", "--lang-to=en", "--lines-per-file=1", *seed])
+    assert list(map(len, parts_in(tmp_path / "training"))) == [1, 1]
+    store = [f"--corpus={tmp_path}/corpus", "--lang-from=es", "--lang-to=en"]
+    main(["trace", f"{tmp_path}/training", str(tmp_path), *store])
+    traced = spark.read.parquet(f"{tmp_path}/traced.parquet")
+    assert {row.line_index for row in traced.collect()} == {1, 2}
+
     with pytest.raises(SystemExit):
         main([*select, "--lang-from=es", "--lang-to=fr", *seed])
     assert "no 'es'-'fr' pairs" in capsys.readouterr().err
@@ -74,14 +87,62 @@ def test_requests_are_finished_after_a_stop_without_doubling_anything(spark, awk
 def test_a_growing_selection_goes_on_from_its_last_stored_step(spark, awkward_dir, tmp_path):
     with stopping_at(VersionedTables, "commit", call=3), pytest.raises(Stop):
         grow_selection(seed_candidates(spark, awkward_dir), Setting(2), 5, str(tmp_path))
-    stored = listing(tmp_path / "v000001")
+    stored = listing(tmp_path / "selection" / "1")
+    assert stored
 
     candidates = seed_candidates(spark, awkward_dir)
     with pytest.raises(ValueError, match="was started with"):
         grow_selection(candidates, Setting(3), 5, str(tmp_path))
     grown = grow_selection(candidates, Setting(2), 5, str(tmp_path))
     assert_matches_sql(grown, selections_sql.SELECT_IN_ROUNDS, awkward_dir)
-    assert listing(tmp_path / "v000001") == stored
+    assert listing(tmp_path / "selection" / "1") == stored
+
+
+def test_a_growing_selection_refuses_another_seed_or_corpus_of_the_same_size(spark, tmp_path):
+    def grow(corpus, seed):
+        features = FeatureSet.of(seed_features(lines_frame(spark, [seed])))
+        candidates = find_candidates(corpus_frame(spark, corpus), features)
+        return grow_selection(candidates, Setting(1), 1, str(tmp_path)).first().pair_id
+
+    corpus = {1: ("a", "x"), 2: ("b", "x")}
+    assert grow(corpus, "a") == grow(corpus, "a") == 1
+    for other in ((corpus, "b"), ({1: ("b", "x"), 2: ("a", "x")}, "a")):
+        with pytest.raises(ValueError, match="was started with"):
+            grow(*other)
+
+
+def test_a_request_is_served_again_when_it_or_its_inputs_change(spark, tmp_path):
+    def serve(n, seed="a", first="a"):
+        corpus = corpus_frame(spark, {1: (first, "x"), 2: ("b", "y y")})
+        lines = frame(spark, [(0, "set", seed, None)], SCHEMAS["testset_lines"])
+        requests = frame(spark, [(7, "set", *LANGUAGES, n)], SCHEMAS["selection_requests"])
+        (row,) = RequestRunner(corpus, lines, LANGUAGES).run(requests, str(tmp_path)).collect()
+        written = sum(parts_in(tmp_path / "training" / "request_id=7"), [])
+        return row.status, row.pair_id, [line.split("\t")[1] for line in written]
+
+    assert serve(-1) == ("bad_size", None, [])
+    assert serve(1) == ("ok", 1, ["x"])
+    assert serve(1, seed="b") == ("ok", 2, ["y y"])
+    assert serve(1, seed="b", first="b") == ("ok", 1, ["x"])
+    assert serve(0) == ("ok", None, [])
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_lines_with_equal_texts_are_traced_to_different_pairs(spark, tmp_path):
+    lines = ["a\tx\t-1.5", "a\tx\t2", "a\tx\t1E-3", "b\tc \t\t0.5", "gone\ty\tbad", "no tab"]
+    (tmp_path / "training").write_text("\n".join(lines))
+    corpus = {9: ("a", "x"), 4: ("a", "x"), 5: ("b\tc\n", None), 6: ("A", "x")}
+    assert_same_rows(
+        trace_training_file(str(tmp_path / "training"), corpus_frame(spark, corpus)).collect(),
+        [
+            ("a\tx", 1, 2.0, 4),
+            ("a\tx", 2, 0.001, 9),
+            ("a\tx", 3, -1.5, None),
+            ("b\tc \t", 1, 0.5, 5),
+            ("gone\ty", 1, None, None),
+            ("no tab", 1, None, None),
+        ],
+    )
 
 
 def test_tuning_stores_what_the_training_lines_favour(spark, tmp_path):
