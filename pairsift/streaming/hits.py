@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pairsift.functions.columns import utc_date
 from pairsift.operators.features import FEATURE, distinct_features, seed_features
-from pairsift.operators.matching import FeatureSet, feature_hits, hit_details, tokenise
-from pairsift.plans.joins import null_safe_join
+from pairsift.operators.matching import FeatureSet, count_hits, hit_details, tokenise
+from pairsift.operators.postings import by_term, posting_hits, term_postings
 from pairsift.plans.staging import Staged, evaluate_once, stage
 from pairsift.sources.versions import VersionedTables
 from pairsift.streaming.sinks import commit_batches, stream_tables
 
 _SEED_FEATURES = "seed_features"
+_POSTINGS = "postings"
 _HITS = "hits"
 _DAILY_HITS = "daily_hits"
 
@@ -22,9 +23,14 @@ def track_seed_features(
 ) -> StreamingQuery:
     """Keeps the features of each arriving test set, and how well a fixed corpus supports them.
 
-    The corpus is searched only for features that no earlier batch had.
+    The corpus's postings are stored at the first start, and hold for every restart. A batch reads
+    only those of the features that no earlier batch had.
     """
     key = ["test_set", *FEATURE]
+    stored = stream_tables(corpus.sparkSession, out)
+    if _POSTINGS not in stored:
+        stored.replace(_POSTINGS, by_term(term_postings(corpus)), partition_by=["side"])
+        stored.commit()
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
         seen = stage(
@@ -37,11 +43,13 @@ def track_seed_features(
             F.sum("n_lines").alias("n_lines"), F.min("first_line_no").alias("first_line_no")
         )
         tables.merge(_SEED_FEATURES, merged, key)
-        unsearched = distinct_features(seen.rows)
+        features = seen.derived(distinct_features(seen.rows))
         if _HITS in tables:
-            unsearched = unsearched.join(tables.read(_HITS), list(FEATURE), "left_anti")
-        if _HITS not in tables or not unsearched.isEmpty():
-            tables.merge(_HITS, feature_hits(corpus, unsearched))
+            searched = tables.read(_HITS).join(features.join_side(), list(FEATURE), "left_semi")
+            features = features.derived(features.rows.join(searched, list(FEATURE), "left_anti"))
+        new = FeatureSet.of(features.rows)
+        if _HITS not in tables or new.table.n_rows:
+            tables.merge(_HITS, count_hits(posting_hits(tables.read(_POSTINGS), new), new))
 
     return commit_batches(test_lines, handle, out, interval)
 
@@ -84,5 +92,4 @@ def _with_stored_rows(
     """A batch's counts together with the stored rows that they add to."""
     if name not in tables:
         return seen.rows
-    stored = null_safe_join(tables.read(name), seen.select(*key).join_side(), key, "left_semi")
-    return seen.rows.unionByName(stored)
+    return seen.rows.unionByName(tables.read_keys(name, seen.select(*key)))

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsift.operators.alignment import both_sides, corpus_languages, with_line_language
-from pairsift.operators.corpus import with_size
+from pairsift.operators.corpus import SIDES, with_size
 from pairsift.operators.statistics import explode_words
-from pairsift.plans.staging import stage
+from pairsift.plans.joins import pick_rows, union_all
+from pairsift.plans.staging import Staged, stage
 from pairsift.sources.versions import VersionedTables
 from pairsift.streaming.sinks import commit_batches, stream_tables
 
 _LINE = ["corpus_id", "line_no"]
 _PAIRS = "pairs"
 _WAITING = "waiting"
+_RELEASED = "released"
 _WORD_COUNTS = "word_counts"
 
 
@@ -27,24 +29,29 @@ def align_line_streams(
 
     A join of the two streams would have to keep every text in its state for good, because a twin
     may come at any time. Here the state holds only the keys that were seen, and a text waits in a
-    table just until it is paired.
+    table until it is paired. A batch looks up its own twins there and appends its lonely lines. The
+    table is rewritten only when most of its lines have been paired.
     """
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
-        halves = batch.selectExpr(
-            *_LINE,
-            "if(side = 'src', text, NULL) AS src",
-            "if(side = 'trg', text, NULL) AS trg",
-            "sent_at",
-        )
+        sides = (f"if(side = '{side}', text, NULL) AS {side}" for side in SIDES)
+        extent = {"first": F.min("line_no"), "last": F.max("line_no")}
+        arrived = stage(batch.selectExpr(*_LINE, *sides, "sent_at"), **extent)
+        halves = arrived.rows.withColumn("has_waited", F.lit(False))
         if _WAITING in tables:
-            halves = halves.unionByName(tables.read(_WAITING))
-        merged = (F.max(column).alias(column) for column in ("src", "trg", "sent_at"))
-        lines = stage(halves.groupBy(*_LINE).agg(*merged)).rows
+            twins = _twins(tables.read(_WAITING), arrived)
+            halves = union_all([halves, twins.withColumn("has_waited", F.lit(True))])
+        merged = (F.max(column).alias(column) for column in (*SIDES, "sent_at", "has_waited"))
         is_complete = F.col("src").isNotNull() & F.col("trg").isNotNull()
-        pairs = with_size(lines.where(is_complete)).withColumnRenamed("sent_at", "complete_at")
-        tables.merge(_PAIRS, pairs.select(*_LINE, "src", "trg", "size", "complete_at"))
-        tables.replace(_WAITING, lines.where(~is_complete))
+        counts = {"n_lonely": F.count_if(~is_complete), "n_released": F.count_if("has_waited")}
+        lines = stage(halves.groupBy(*_LINE).agg(*merged), **counts)
+
+        pairs = with_size(lines.rows.where(is_complete)).withColumnRenamed("sent_at", "complete_at")
+        tables.merge(_PAIRS, pairs.select(*_LINE, *SIDES, "size", "complete_at"))
+        tables.merge(_WAITING, lines.rows.where(~is_complete).drop("has_waited"))
+        tables.notes["n_waiting"] = tables.notes.get("n_waiting", 0) + lines.facts["n_lonely"]
+        if lines.facts["n_released"]:
+            _release(tables, lines.rows.where("has_waited").select(*_LINE), lines.facts["n_released"])
 
     return commit_batches(_new_lines(sources, targets), handle, out, interval)
 
@@ -82,3 +89,20 @@ def read_streamed_words(spark: SparkSession, out: str) -> DataFrame:
 
 def _new_lines(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return both_sides(sources, targets).dropDuplicates([*_LINE, "side"])
+
+
+def _twins(waiting: DataFrame, arrived: Staged) -> DataFrame:
+    """The waiting lines at the places of a batch. Files of other line numbers are not read."""
+    nearby = waiting.where(F.col("line_no").between(arrived.facts["first"], arrived.facts["last"]))
+    return pick_rows(nearby, arrived.derived(arrived.rows.select(*_LINE).distinct()), _LINE)
+
+
+def _release(tables: VersionedTables, paired: DataFrame, n_paired: int) -> None:
+    """Notes waiting lines that have been paired, and clears them out once they are the majority."""
+    tables.merge(_RELEASED, paired)
+    n_waiting, n_released = tables.notes["n_waiting"], tables.notes.get("n_released", 0) + n_paired
+    if 2 * n_released > n_waiting:
+        tables.replace(_WAITING, tables.read(_WAITING).join(tables.read(_RELEASED), _LINE, "anti"))
+        tables.replace(_RELEASED, paired.limit(0))
+        n_waiting, n_released = n_waiting - n_released, 0
+    tables.notes.update(n_waiting=n_waiting, n_released=n_released)

@@ -3,35 +3,43 @@
 The features of a stream's first start are stored with it, and hold for every restart.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsift.operators.candidates import find_candidates, stored_candidates
 from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.matching import FeatureSet
 from pairsift.operators.scoring import fetch_pairs, rank_in_feature
-from pairsift.operators.selection import Setting, best_pairs
+from pairsift.operators.selection import Setting, best_pairs, settling_depth
 from pairsift.operators.updates import latest_updates
 from pairsift.plans.joins import pick_rows, union_all
-from pairsift.plans.staging import stage
+from pairsift.plans.staging import Staged, stage
 from pairsift.sources.versions import VersionedTables
 from pairsift.streaming.sinks import commit_batches, stream_tables
 
 _FEATURES = "features"
 _CONTENDERS = "contenders"
+_LEADERS = "leaders"
 _SELECTION = "selection"
 _CANDIDATES = "candidates"
 
+# Leaders are kept this many times as deep as needed, since later pairs can lower the last score.
+_SPARE_DEPTH = 2
+
 
 def track_selection(
     pairs: DataFrame, features: DataFrame, setting: Setting, out: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publishes, after each batch, the exact selection from all pairs that have arrived.
 
-    A pair is matched once, and joins the stored *contenders*. New pairs can only push a match
-    further down its feature's list, so a pair that is beyond the cap in all of its lists never
-    counts again. Such pairs are weeded out whenever the contenders have doubled, which leaves at
-    most features times cap of them however large the corpus gets.
+    A pair is matched once. New pairs can only push a match further down its feature's list, so a
+    pair that is beyond some depth in all of its lists stays there. Two tables build on that: the
+    *contenders* hold the lists up to the cap, and the *leaders* only as deep as the last selection
+    needed, which shrinks as the corpus grows. A batch is ranked together with the leaders. The
+    contenders are read only if the error bound does not prove that outcome exact.
     """
     stored = stream_tables(pairs.sparkSession, out)
     if setting.kept_matches > stored.notes.get("cap", setting.kept_matches):
@@ -40,10 +48,12 @@ def track_selection(
 
     def handle(batch: DataFrame, tables: VersionedTables) -> None:
         arrived = stage(batch.select(*PAIR_KEY, *SIDES)).rows
-        _add_contenders(tables, arrived, wanted, setting.kept_matches)
-        contenders = tables.read(_CONTENDERS)
-        chosen = best_pairs(stored_candidates(contenders, wanted), setting)
-        tables.replace(_SELECTION, fetch_pairs(chosen, contenders))
+        matching = find_candidates(arrived, wanted).table
+        newcomers = stage(fetch_pairs(matching, arrived))
+        weights = (tables.notes.get("max_weight", 0), matching.facts["max_weight"] or 0)
+        tables.notes.update(cap=setting.kept_matches, max_weight=max(weights))
+        _extend_lists(tables, _CONTENDERS, newcomers, wanted, setting.kept_matches)
+        tables.replace(_SELECTION, _reselect(tables, newcomers, wanted, setting))
 
     return commit_batches(pairs, handle, out, interval)
 
@@ -98,19 +108,52 @@ def _stored_features(features: DataFrame, tables: VersionedTables) -> FeatureSet
     return wanted
 
 
-def _add_contenders(
-    tables: VersionedTables, arrived: DataFrame, wanted: FeatureSet, cap: int
+def _reselect(
+    tables: VersionedTables, newcomers: Staged, wanted: FeatureSet, setting: Setting
+) -> DataFrame:
+    """Selects from the leaders if they suffice. Otherwise they are picked anew from the contenders."""
+    cap = setting.kept_matches
+
+    def select_from(name: str, depth: int) -> tuple[DataFrame, int]:
+        """The selection from lists of this depth, and the depth that would prove it exact."""
+        rows = tables.read(name)
+        best = best_pairs(stored_candidates(rows, wanted), replace(setting, cap=depth))
+        chosen, needed = stage(best.rows, lowest=F.min("score")), cap
+        if chosen.n_rows == setting.budget > 0:
+            needed = settling_depth(chosen.facts["lowest"], tables.notes["max_weight"], setting.decay)
+        return fetch_pairs(chosen, rows), needed
+
+    depth = tables.notes.pop("leader_depth", cap)
+    if depth < cap:
+        _extend_lists(tables, _LEADERS, newcomers, wanted, depth)
+        selection, needed = select_from(_LEADERS, depth)
+        if needed <= depth:
+            tables.notes["leader_depth"] = min(depth, _SPARE_DEPTH * needed)
+            return selection
+    selection, needed = select_from(_CONTENDERS, cap)
+    if _SPARE_DEPTH * needed < cap:
+        tables.notes["leader_depth"] = _SPARE_DEPTH * needed
+        _cut_lists(tables, _LEADERS, tables.read(_CONTENDERS), wanted, _SPARE_DEPTH * needed)
+    return selection
+
+
+def _extend_lists(
+    tables: VersionedTables, name: str, newcomers: Staged, wanted: FeatureSet, depth: int
 ) -> None:
-    matching = find_candidates(arrived, wanted).table
-    newcomers = fetch_pairs(matching, arrived)
-    n_stored = tables.notes.get("n_contenders", 0) + matching.n_rows
-    weed_above = tables.notes.get("weed_above", 2 * n_stored)
-    if n_stored <= weed_above:
-        tables.merge(_CONTENDERS, newcomers)
+    """Appends to a table of candidates, and weeds it whenever it has doubled."""
+    n_rows, weed_above = tables.notes.get(name, (0, 2 * newcomers.n_rows))
+    if n_rows + newcomers.n_rows <= weed_above:
+        tables.merge(name, newcomers.rows)
+        tables.notes[name] = n_rows + newcomers.n_rows, weed_above
     else:
-        everyone = union_all([tables.read(_CONTENDERS), stage(newcomers).rows])
-        ranked = rank_in_feature(stored_candidates(everyone, wanted), cap)
-        kept = stage(ranked.select(*PAIR_KEY).distinct())
-        tables.replace(_CONTENDERS, pick_rows(everyone, kept, PAIR_KEY))
-        n_stored, weed_above = kept.n_rows, 2 * kept.n_rows
-    tables.notes.update(n_contenders=n_stored, weed_above=weed_above, cap=cap)
+        _cut_lists(tables, name, union_all([tables.read(name), newcomers.rows]), wanted, depth)
+
+
+def _cut_lists(
+    tables: VersionedTables, name: str, rows: DataFrame, wanted: FeatureSet, depth: int
+) -> None:
+    """Stores those of `rows` that are among the first `depth` matches of some feature."""
+    ranked = rank_in_feature(stored_candidates(rows, wanted), depth)
+    kept = stage(ranked.select(*PAIR_KEY).distinct())
+    tables.replace(name, pick_rows(rows, kept, PAIR_KEY))
+    tables.notes[name] = kept.n_rows, 2 * kept.n_rows

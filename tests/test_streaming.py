@@ -2,19 +2,27 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from pairsift.operators.selection import Setting
+from pairsift.operators.features import line_features
+from pairsift.operators.selection import Setting, best_pairs
 from pairsift.queries import streams, streams_sql
 from pairsift.queries.common import file_features
 from pairsift.sources.tables import stream_table
 from pairsift.sources.versions import VersionedTables
-from pairsift.streaming.hits import read_daily_hits, track_daily_hits
+from pairsift.streaming import selection
+from pairsift.streaming.hits import (
+    read_daily_hits,
+    read_seed_features,
+    track_daily_hits,
+    track_seed_features,
+)
 from pairsift.streaming.selection import read_tracked_selection, track_selection
 from pairsift.streaming.sinks import stream_tables
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, listing, rows_written
 from tests.faults import stopping_at
-from tests.samples import NGRAM_LINES, TABLES, add_file
+from tests.samples import NGRAM_LINES, TABLES, add_file, corpus_frame, lines_frame
 
 STREAMED_TABLES = {
     "stream_align_lines": ["source_lines", "target_lines"],
@@ -42,14 +50,11 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, name):
     deliver(2)
     run()
     deliver(0)
-    if name == "stream_align_lines":
-        run()
-    else:
-        # The batch is lost once before its tables are committed, and once right after.
-        for after in (False, True):
-            with stopping_at(VersionedTables, "commit", after=after):
-                with pytest.raises(StreamingQueryException, match="Stop"):
-                    run()
+    # The batch is lost once before its tables are committed, and once right after.
+    for after in (False, True):
+        with stopping_at(VersionedTables, "commit", after=after):
+            with pytest.raises(StreamingQueryException, match="Stop"):
+                run()
     deliver(1)
     assert_matches_sql(run(), getattr(streams_sql, name.upper()), str(data_dir))
 
@@ -71,6 +76,64 @@ def test_each_batch_publishes_the_exact_selection_from_bounded_state(spark, awkw
         track_selection(pairs, features, Setting(5), out)
 
 
+def test_small_batches_are_ranked_with_the_leaders_alone(spark, tmp_path, monkeypatch):
+    out, arrived, n_ranked = str(tmp_path / "out"), {}, []
+    features = line_features(lines_frame(spark, ["a", "b"]))
+
+    def recording(candidates, setting):
+        n_ranked.append(candidates.n_pairs)
+        return best_pairs(candidates, setting)
+
+    def deliver(pairs, budget):
+        arrived.update(pairs)
+        add_file(tmp_path, "sentence_pairs", [(i, None, *texts, None) for i, texts in pairs.items()])
+        stream = stream_table(spark, str(tmp_path), "sentence_pairs")
+        track_selection(stream, features, Setting(budget, cap=5000), out).awaitTermination()
+        expected = brute_force.select(arrived, {("a", ""), ("b", "")}, budget, cap=5000)
+        assert_same_rows(read_tracked_selection(spark, out).collect(), expected)
+
+    monkeypatch.setattr(selection, "best_pairs", recording)
+    deliver({i: ("ab"[i % 2], "x " * (2 + i % 9)) for i in range(2000)}, budget=5)
+    before = listing(tmp_path / "out" / "tables")
+    for late in range(3):
+        deliver({-1 - late: ("a b", "x " * late + "y")}, budget=5)
+    assert n_ranked[0] == 2000 and max(n_ranked[1:]) < 250
+    assert rows_written(tmp_path / "out" / "tables", before) < 25
+
+    # A budget that the leaders cannot settle sends the stream back to the contenders.
+    deliver({-9: ("a", "x")}, budget=200)
+    assert n_ranked[-1] == 2004
+
+
+def test_a_small_batch_of_lines_does_not_rewrite_those_that_wait(spark, tmp_path):
+    out, sent = tmp_path / "out", TABLES["source_lines"][0][-1]
+
+    def deliver(table, numbers):
+        add_file(tmp_path, table, [(1, number, f"line {number}", sent) for number in numbers])
+        before = listing(out / "tables")
+        pairs = streams.stream_align_lines(spark, str(tmp_path), str(out))
+        return pairs.where("src = trg").count(), rows_written(out / "tables", before)
+
+    add_file(tmp_path, "target_lines", [])
+    assert deliver("source_lines", range(1000)) == (0, 1000)
+    assert deliver("target_lines", [5, 2000]) == (1, 3)
+    assert deliver("target_lines", range(100, 700))[0] == 601
+    assert stream_tables(spark, str(out)).read("waiting").count() == 400
+    assert deliver("source_lines", [2000, 5]) == (602, 2)
+
+
+def test_a_seed_stream_searches_its_postings_and_not_the_texts(spark, tmp_path):
+    out = str(tmp_path / "out")
+    corpus = corpus_frame(spark, {1: ("a b c", "x"), 2: ("b c", "y")})
+    for line in ((0, "set", "a", None), (1, "set", "b c", None)):
+        add_file(tmp_path, "testset_lines", [line])
+        lines = stream_table(spark, str(tmp_path), "testset_lines")
+        track_seed_features(lines, corpus, out).awaitTermination()
+        corpus = corpus.withColumn("src", F.raise_error("the texts were read again"))
+    hits = read_seed_features(spark, out).select("src_phrase", "n_hits")
+    assert dict(hits.collect()) == {"a": 1, "b": 2, "c": 2, "b c": 2}
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, tmp_path):
     out, rows = str(tmp_path / "out"), TABLES["sentence_pairs"]
     add_file(tmp_path, "sentence_pairs", rows[:50])
