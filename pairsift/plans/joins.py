@@ -14,6 +14,7 @@ from pairsift.plans.staging import Staged, evaluate_once, stage
 _MAX_HOT_KEYS = 100_000
 _MAX_SALTS = 10_000
 _SAMPLED_ROWS_PER_TASK = 20
+_STREAM_SALTS = 32
 
 # The most 64-bit words in a broadcast bitmap of keys.
 _MAX_BITMAP_WORDS = 2**22
@@ -56,18 +57,20 @@ def lookup(
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled: the rows of
     each hot key are salted, and the table's rows for that key are repeated for every salt.
-    A stream cannot be sampled for hot keys, and is not salted.
+    A stream cannot be sampled for hot keys, so all its keys are salted alike.
     """
     join = null_safe_join if null_safe else DataFrame.join
-    if table.is_small or rows.isStreaming:
+    if table.is_small:
         return join(rows, table.join_side(), list(keys), how)
 
     key_hash = _key_hash(rows, keys)
-    hot_keys = _hot_keys(rows, key_hash)
+    hot_keys = None if rows.isStreaming else _hot_keys(rows, key_hash)
     if how == "inner":
         rows = _drop_sure_misses(rows, table, keys)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
+        if hot_keys is None:
+            return side.withColumn("_salts", F.lit(_STREAM_SALTS))
         return (
             side.withColumn("_key_hash", key_hash)
             .join(F.broadcast(hot_keys), "_key_hash", "left")

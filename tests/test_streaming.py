@@ -86,7 +86,7 @@ def test_small_batches_are_ranked_with_the_leaders_alone(spark, tmp_path, monkey
 
     def deliver(pairs, budget):
         arrived.update(pairs)
-        add_file(tmp_path, "sentence_pairs", [(i, None, *texts, None) for i, texts in pairs.items()])
+        add_file(tmp_path, "sentence_pairs", [(i, None, *pairs[i], None) for i in pairs])
         stream = stream_table(spark, str(tmp_path), "sentence_pairs")
         track_selection(stream, features, Setting(budget, cap=5000), out).awaitTermination()
         expected = brute_force.select(arrived, {("a", ""), ("b", "")}, budget, cap=5000)
@@ -134,6 +134,12 @@ def test_a_seed_stream_searches_its_postings_and_not_the_texts(spark, tmp_path):
     assert dict(hits.collect()) == {"a": 1, "b": 2, "c": 2, "b c": 2}
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_streamed_word_counts_do_not_need_a_broadcast_catalogue(spark, awkward_dir):
+    counts = streams.stream_word_counts(spark, awkward_dir)
+    assert_matches_sql(counts, streams_sql.STREAM_WORD_COUNTS, awkward_dir)
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_dir, tmp_path):
     out, rows = str(tmp_path / "out"), TABLES["sentence_pairs"]
     add_file(tmp_path, "sentence_pairs", rows[:50])
