@@ -62,7 +62,7 @@ def _newer_than(winners: Staged, stored: Staged, key: list[str]) -> Staged:
 
 
 def _move_word_counts(store: CorpusStore, added: DataFrame, removed: DataFrame) -> None:
-    """Rewrites the vocabulary, which is small beside the corpus, without the words that are gone."""
+    """Rewrites the vocabulary, which is small beside the corpus, without words that are gone."""
     counts = store.read_word_counts()
     word = [column for column in counts.columns if column != "freq"]
     gained, lost = (

@@ -73,7 +73,8 @@ def candidates_from_postings(
     """As :func:`find_candidates`, but takes only the pairs' stored ``size`` from the corpus."""
     pair = [*by, *key]
     hits = posting_hits(postings, features, pair).select(*pair, "feature_id", *features.by)
-    found = stage(hits.groupBy(*pair, *features.by).agg(F.expr("collect_list(feature_id) feature_ids")))
+    feature_ids = F.collect_list("feature_id").alias("feature_ids")
+    found = stage(hits.groupBy(*pair, *features.by).agg(feature_ids))
     sized = pick_rows(attach_size(corpus).select(*pair, "size"), found, pair)
     n_features = F.size("feature_ids").cast("long")
     rows = sized.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})

@@ -86,8 +86,11 @@ def posting_hits(
 
     Only the postings of the features' words are read. They answer single words as they are.
     """
-    matchable = features.table.where(~(is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")))
-    words = stage(_words_of(matchable.rows).groupBy(*_WORD).agg(F.max("in_phrase").alias("in_phrase")))
+    is_unmatchable = is_badly_spaced("src_phrase") | is_badly_spaced("trg_phrase")
+    matchable = features.table.where(~is_unmatchable)
+    in_phrase = F.bool_or("in_phrase").alias("in_phrase")
+    words = _words_of(matchable.rows).groupBy(*_WORD).agg(in_phrase)
+    words = stage(words, any_phrase=F.bool_or("in_phrase"))
     postings = _skip_other_terms(postings, words)
     columns = [*key, "feature_id", *features.by]
 
@@ -95,10 +98,10 @@ def posting_hits(
     hits = lookup(postings.where("side = 'src'"), single, ["term"]).selectExpr(
         *columns, "positions[0] AS first_start", "size(positions) AS n_occurrences"
     )
+    if not words.facts["any_phrase"]:
+        return hits
     words = words.where("in_phrase").select(*_WORD)
     phrases = replace(features, table=matchable.where(_is_phrase()))
-    if words.rows.isEmpty():
-        return hits
     return union_all([hits, _phrase_hits(lookup(postings, words, _WORD), words, phrases, key)])
 
 
@@ -135,7 +138,7 @@ def _phrase_hits(
     """Matches phrases in the pairs that hold the rarest word of any of them.
 
     Joining phrases to postings word by word would repeat a common word's postings for every
-    phrase that has it. Instead these pairs' postings are put back in order, and matched like a text.
+    phrase that has it. Instead these pairs' postings are put back in order and matched as text.
     """
     n_pairs = postings.groupBy(*_WORD).count()
     rarest = (

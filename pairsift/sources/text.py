@@ -101,7 +101,7 @@ def scan_line_files(
 
 
 def _inspect(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The full paths, and those of their parts that open with U+FEFF, which Spark's reader drops."""
+    """The full paths, and those of their parts that open with U+FEFF, which Spark drops."""
 
     def parts_of(path: str) -> list[str]:
         location = Location(spark, path)

@@ -50,8 +50,8 @@ def align_line_streams(
         tables.merge(_PAIRS, pairs.select(*_LINE, *SIDES, "size", "complete_at"))
         tables.merge(_WAITING, lines.rows.where(~is_complete).drop("has_waited"))
         tables.notes["n_waiting"] = tables.notes.get("n_waiting", 0) + lines.facts["n_lonely"]
-        if lines.facts["n_released"]:
-            _release(tables, lines.rows.where("has_waited").select(*_LINE), lines.facts["n_released"])
+        if n_released := lines.facts["n_released"]:
+            _release(tables, lines.rows.where("has_waited").select(*_LINE), n_released)
 
     return commit_batches(_new_lines(sources, targets), handle, out, interval)
 

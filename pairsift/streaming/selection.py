@@ -111,8 +111,8 @@ def _stored_features(features: DataFrame, tables: VersionedTables) -> FeatureSet
 def _reselect(
     tables: VersionedTables, newcomers: Staged, wanted: FeatureSet, setting: Setting
 ) -> DataFrame:
-    """Selects from the leaders if they suffice. Otherwise they are picked anew from the contenders."""
-    cap = setting.kept_matches
+    """Selects from the leaders if they suffice, or else picks them anew from the contenders."""
+    cap, max_weight = setting.kept_matches, tables.notes["max_weight"]
 
     def select_from(name: str, depth: int) -> tuple[DataFrame, int]:
         """The selection from lists of this depth, and the depth that would prove it exact."""
@@ -120,7 +120,7 @@ def _reselect(
         best = best_pairs(stored_candidates(rows, wanted), replace(setting, cap=depth))
         chosen, needed = stage(best.rows, lowest=F.min("score")), cap
         if chosen.n_rows == setting.budget > 0:
-            needed = settling_depth(chosen.facts["lowest"], tables.notes["max_weight"], setting.decay)
+            needed = settling_depth(chosen.facts["lowest"], max_weight, setting.decay)
         return fetch_pairs(chosen, rows), needed
 
     depth = tables.notes.pop("leader_depth", cap)

@@ -11,8 +11,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from pairsift.sources.tables import SCHEMAS
-
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -45,10 +43,9 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in SCHEMAS:
-            table = Path(data_dir) / f"{name}.parquet"
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -78,7 +78,7 @@ def test_a_small_feature_file_skips_most_stored_postings(spark, tmp_path, monkey
 def test_a_search_index_cuts_overlong_tokens_for_matching_too(spark):
     corpus = corpus_frame(spark, {1: ("q" * 255 + "a", "x"), 2: ("a", "x")})
     features = line_features(lines_frame(spark, ["a", "q" * 255 + "a"]))
-    ranked = rank_by_relevance(corpus, features, "tf_idf").select("src_phrase", "pair_id", "hit_rank")
+    ranked = rank_by_relevance(corpus, features, "tf_idf").drop("trg_phrase", "relevance")
     assert_same_rows(ranked.collect(), [("a", 2, 1), ("a", 1, 2)])
 
 

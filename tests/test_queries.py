@@ -108,7 +108,8 @@ def test_hit_estimates_of_a_small_corpus_are_exact(spark, awkward_dir):
 
 def test_hit_estimates_of_the_sample_tables_are_within_a_fifth_and_keep_zeros(spark, sample_dir):
     exact = tuples(run_sql(hit_counts(common_sql.PHRASE_TABLE), sample_dir))
-    found = {row[:2]: row.est_hits for row in estimates.approx_feature_hits(spark, sample_dir).collect()}
+    rows = estimates.approx_feature_hits(spark, sample_dir).collect()
+    found = {row[:2]: row.est_hits for row in rows}
     assert found == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.2, abs=0)
     assert 0 in found.values()
 
