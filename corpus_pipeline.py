@@ -3,18 +3,24 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. `sf_dir`
 is the folder of the tables ``documents`` and ``labels``. All stages but the last return the columns
 that they were given. Odd rows are treated as the docstring of each stage's operator says.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUT`` to write ``OUT/sequences.parquet``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.llm import queries
-from pairsift.llm.packing import pack_pieces
+from pairsift.llm.packing import assemble_sequences, pack_pieces
 from pairsift.llm.quality import judge_quality
 from pairsift.llm.simhash import drop_near_duplicates
 from pairsift.llm.substring_dedup import remove_repeated_passages
 from pairsift.llm.toxicity import score_toxicity
 from pairsift.llm.workers import stage_and_release
+from pairsift.session import get_session
+from pairsift.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Keeps each whole ``row`` out of the way of the columns that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into sequences.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out")
+    args = parser.parse_args()
+    write_table(assemble_sequences(run(get_session(), args.data_dir)), args.out, "sequences")
+
+
+if __name__ == "__main__":
+    main()
