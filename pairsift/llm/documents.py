@@ -47,9 +47,13 @@ class KeyedDocuments:
         return self.rows.select(_doc(self.rows), self._variant(), bytes_of(self.rows))
 
     def left_join(self, findings: DataFrame) -> DataFrame:
-        """Every row, with the row of `findings` that has its key."""
+        """Every row, with the row of `findings` that has its key.
+
+        Findings grow with the corpus, and are many times larger than the files by which Spark would
+        judge a broadcast. They are therefore merged at every size.
+        """
         is_own = (_doc(self.rows) == findings["doc"]) & (self._variant() == findings["variant"])
-        return self.rows.join(findings, is_own, "left")
+        return self.rows.join(findings.hint("merge"), is_own, "left")
 
     def _variant(self) -> Column:
         variant = F.xxhash64(bytes_of(self.rows)) if self.has_rival_texts else F.lit(0)

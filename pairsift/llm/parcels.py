@@ -14,16 +14,17 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from pairsift.llm.workers import rows_of, ship_package
 from pairsift.plans.limits import rows_per_task
 
 FAN_OUT = "spark.pairsift.parcelFanOut"
 
-_FIELDS = "shard long, kind string, content binary"
-_ARROW_TYPE = pa.struct([("shard", pa.int64()), ("kind", pa.string()), ("content", pa.binary())])
+_FIELDS = "shard int, kind string, content binary"
+_ARROW_TYPE = pa.struct([("shard", pa.int32()), ("kind", pa.string()), ("content", pa.binary())])
 _BYTES_PER_ROW = 24
+_TASKS_PER_PARTITION = 4
 
 
 class Parcel(NamedTuple):
@@ -111,7 +112,24 @@ class Route:
             records = unpack(of_kind(arrived, self.kind), self.dtype)
             return [p for p in arrived if p.kind != self.kind] + function(records, shard)
 
-        return map_shards(parcels, on_shard)
+        return self.map_shards(parcels, on_shard)
+
+    def map_shards(
+        self, parcels: DataFrame, function: Callable[[int, list[Parcel]], list[Parcel]]
+    ) -> DataFrame:
+        """The parcels that `function` makes of each shard's number and parcels."""
+
+        def on_shard(table: pa.Table) -> pa.Table:
+            arrived = parcels_in(table)
+            return pa.Table.from_batches([_as_batch(function(arrived[0].shard, arrived))])
+
+        return self.by_shard(parcels).applyInArrow(on_shard, _FIELDS)
+
+    def by_shard(self, parcels: DataFrame) -> GroupedData:
+        """Deals the shards to tasks in turn. Hashing their numbers would give some tasks several."""
+        n_partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(self.fan_out**self.n_steps, _TASKS_PER_PARTITION * n_partitions)
+        return parcels.repartitionById(n_tasks, "shard").groupBy("shard")
 
 
 def of_kind(parcels: Iterable[Parcel], kind: str) -> list[Parcel]:
@@ -134,17 +152,5 @@ def map_texts(
     return texts.mapInArrow(on_partition, _FIELDS)
 
 
-def map_shards(
-    parcels: DataFrame, function: Callable[[int, list[Parcel]], list[Parcel]]
-) -> DataFrame:
-    """The parcels that `function` makes of each shard's number and parcels."""
-
-    def on_shard(table: pa.Table) -> pa.Table:
-        arrived = parcels_in(table)
-        return pa.Table.from_batches([_as_batch(function(arrived[0].shard, arrived))])
-
-    return parcels.groupBy("shard").applyInArrow(on_shard, _FIELDS)
-
-
 def _as_batch(parcels: Sequence[Parcel]) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(parcels, _ARROW_TYPE))

@@ -78,7 +78,7 @@ def gather_ranges(route: Route, parcels: DataFrame, lengthen_by: int = 0) -> Sta
         keys = {name: ranges[name][firsts] for name in ("doc", "variant")}
         return pa.table({**keys, "ranges": lists})
 
-    rows = route.deliver(parcels).groupBy("shard").applyInArrow(on_shard, _BY_DOCUMENT)
+    rows = route.by_shard(route.deliver(parcels)).applyInArrow(on_shard, _BY_DOCUMENT)
     n_records = "aggregate(ranges, 0L, (n, r) -> n + if(r.sure, 1, r.end - r.start))"
     return stage_and_release(rows, n_records=F.expr(f"coalesce(sum({n_records}), 0)"))
 
@@ -117,7 +117,8 @@ def repeated_spans(
     def compare_in_shard(records: np.ndarray, shard: int) -> list[Parcel]:
         return ranges.send(_split_off_repeats(records, within_documents)[1], shard)
 
-    parcels = map_texts(docs.texts().join(hits.rows, ["doc", "variant"]), compare_in_partition)
+    texts = docs.texts().join(hits.rows.hint("merge"), ["doc", "variant"])
+    parcels = map_texts(texts, compare_in_partition)
     parcels = windows.reduce(windows.deliver(parcels), compare_in_shard)
     covered = gather_ranges(ranges, parcels, lengthen_by=width - 1)
     spans = F.expr("transform(ranges, r -> struct(r.start AS start, r.end AS end)) AS spans")

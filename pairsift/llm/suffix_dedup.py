@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.llm.documents import KeyedDocuments, bytes_of
-from pairsift.llm.parcels import Parcel, Route, map_shards, map_texts, of_kind, pack, unpack
+from pairsift.llm.parcels import Parcel, Route, map_texts, of_kind, pack, unpack
 from pairsift.llm.repeats import gather_ranges, merge_ranges, range_route, ranges_at, repeated_spans
 from pairsift.llm.windows import (
     PLACE,
@@ -121,7 +121,7 @@ class SuffixIndex:
             return [Parcel(shard, _LEVEL, pack(array)), *found]
 
         batch = suffixes.deliver(map_texts(texts, sort_in_partition))
-        scanned = map_shards(union_all([batch, *self._stored(_LEVEL)]), scan_shard)
+        scanned = suffixes.map_shards(union_all([batch, *self._stored(_LEVEL)]), scan_shard)
         self.levels.append(Level(1, stage_and_release(scanned)))
 
     def matches(self) -> Staged:
@@ -143,7 +143,8 @@ class SuffixIndex:
                 merging.append(level)
         if len(merging) < 2:
             return
-        merged = map_shards(union_all([level.table.rows for level in merging]), _merge_shard)
+        parcels = union_all([level.table.rows for level in merging])
+        merged = self._suffixes.map_shards(parcels, _merge_shard)
         n_batches = sum(level.n_batches for level in merging)
         self.levels[-len(merging) :] = [Level(n_batches, stage_and_release(merged))]
         for level in merging:
