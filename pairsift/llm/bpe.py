@@ -6,31 +6,38 @@ is shuffled, so neither frequent words nor a growing vocabulary weigh on any one
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import constant, let
-from pairsift.llm.bpe_words import WordSplitter
+from pairsift.functions.columns import ColumnOrName, constant
+from pairsift.llm.bpe_words import WordSplitter, byte_values, merge_by_heap
 from pairsift.llm.documents import text_of
 from pairsift.llm.memo import concatenate_lists, packed_ids
 from pairsift.llm.workers import ship_package, slices
 
 _SPLIT_FIELDS = (
-    "doc_ids array<long>, texts array<array<int>>, n_known int, new_words array<binary>"
+    "doc_ids array<long>, texts array<array<int>>, n_known int, new_words array<array<int>>"
 )
 _FIELDS = "doc_id long, ids array<int>, packed_ids binary"
 
-_SLICE_BYTES = 4 * 2**20
-_MEMO_BYTES = 24 * 2**20
+# The more text a task sees, the fewer of its words are new. Smaller input splits are joined.
+_TEXT_BYTES_PER_TASK = 128 * 2**20
+_SLICE_BYTES = 6 * 2**20
+_MEMO_BYTES = 64 * 2**20
 
-# Spark searches a map entry by entry, so the ranks are dealt into small maps by their xxhash64.
-_N_MAPS = 2**15
-_SPARK_HASH_SEED = 42
-_NO_RANK = 2**30
+# Spark searches a map entry by entry, so the merges are dealt into a prime number of small maps.
+_N_MAPS = 32_749
+
+# A part of a word is a long of three fields: the rank of its merge with the part before it, its
+# position and its id. The least part is thus the next to merge, the leftmost on ties.
+_FIELD_BITS = 20
+_FIELD_MASK = 2**_FIELD_BITS - 1
+_NO_TOKEN = _FIELD_MASK
+_UNMERGEABLE = _NO_TOKEN << 2 * _FIELD_BITS
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -43,12 +50,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for every byte")
+    if max(ranks.values()) >= _NO_TOKEN:
+        raise ValueError(f"ranks must lie below {_NO_TOKEN}")
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(ranks)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(n_bytes // _TEXT_BYTES_PER_TASK, context.defaultParallelism))
     split = texts.mapInArrow(lambda batches: _split(batches, shared.value), _SPLIT_FIELDS)
-    merged = let(rank_maps(ranks), lambda maps: F.transform("new_words", lambda w: merge(w, maps)))
-    return split.withColumn("new_words", merged).mapInArrow(_assemble, _FIELDS)
+    merged = split.withColumn("new_words", merge_words("new_words", ranks))
+    return merged.mapInArrow(_assemble, _FIELDS)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -60,63 +72,84 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.array_join(F.transform(ids, lambda rank: F.get(pieces, rank)), "").cast("binary")
 
 
-def rank_maps(ranks: dict[bytes, int]) -> Column:
-    """The vocabulary as a literal for :func:`merge`."""
-    entries = [[] for _ in range(_N_MAPS)]
+def merge_words(words: ColumnOrName, ranks: dict[bytes, int]) -> Column:
+    """The ids of each word of an array, where a word is a non-empty array of its bytes' values."""
+    byte_ids = constant([ranks[bytes([byte])] for byte in range(256)], "array<long>")
+    # A word that is a token stays whole, also if no series of merges leads to it.
+    unreachable = [token for token in ranks if len(merge_by_heap(token, ranks)) > 1]
+    whole_words = F.map_from_arrays(
+        constant(list(map(list, unreachable)), "array<array<int>>"),
+        constant([[ranks[token]] for token in unreachable], "array<array<int>>"),
+    )
+
+    def merge(word: Column, merges: Column) -> Column:
+        ids = F.transform(word, lambda byte: byte_ids[byte])
+        return F.coalesce(whole_words[word], _bind(ids, lambda ids: _fold(ids, merges)))
+
+    return _bind(_rank_maps(ranks), lambda merges: F.transform(words, lambda w: merge(w, merges)))
+
+
+def _rank_maps(ranks: dict[bytes, int]) -> Column:
+    """A literal of the rank of every two tokens that make a token, keyed by their packed ids."""
+    maps = [{} for _ in range(_N_MAPS)]
     for token, rank in ranks.items():
-        number = xxhash.xxh64_intdigest(token, _SPARK_HASH_SEED) % _N_MAPS
-        entries[number].append({"k": _base64(token), "v": rank})
-    literal = constant(entries, "array<array<struct<k: binary, v: long>>>")
-    return F.transform(literal, lambda some: F.map_from_entries(some))
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                key = ranks[token[:cut]] << _FIELD_BITS | ranks[token[cut:]]
+                maps[key % _N_MAPS][key] = rank
+    return constant(maps, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
-def merge(word: Column, maps: Column) -> Column:
-    """The ids of a non-empty binary `word`.
+def _fold(ids: Column, merges: Column) -> Column:
+    """Applies the lowest-ranked merge as often as there are gaps between the ids."""
 
-    The fold's state is the list of cuts between the word's parts. A cut is a long: the rank of the
-    token that removing it would make, then its position. The least cut is thus the next to go.
-    """
+    def rank_field(left: Column, right: Column) -> Column:
+        rank = _bind(_join(_raise(left), right), lambda key: merges[key % _N_MAPS][key])
+        return F.coalesce(_raise(rank, fields=2), F.lit(_UNMERGEABLE))
 
-    def rank_between(start: Column, end: Column) -> Column:
-        piece = F.substring(word, start + 1, end - start)
-        return maps[F.xxhash64(piece).bitwiseAND(_N_MAPS - 1)][piece]
+    def merge_at(parts: Column, least: Column, place: Column, token: Column) -> Column:
+        before, after = F.element_at(parts, place - 2), parts[place]
+        position = least.bitwiseAND(_FIELD_MASK << _FIELD_BITS)
+        merged = _join(rank_field(_id_of(before), token), position, token)
+        following = _join(rank_field(token, _id_of(after)), after.bitwiseAND(~_UNMERGEABLE))
+        rest = F.slice(parts, place + 2, _FIELD_MASK)
+        return F.concat(F.slice(parts, 1, place - 2), F.array(merged, following), rest)
 
-    def position(cut: Column) -> Column:
-        return cut.bitwiseAND(2**31 - 1).cast("int")
+    def merge_once(parts: Column, _: Column) -> Column:
+        def at_least(least: Column) -> Column:
+            place, token = F.array_position(parts, least), F.shiftright(least, 2 * _FIELD_BITS)
+            shorter = _bind(place.cast("int"), lambda place: merge_at(parts, least, place, token))
+            return F.when(least < _UNMERGEABLE, shorter).otherwise(parts)
 
-    def cut_at(place: Column, rank: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), 32) + place
+        return _bind(F.array_min(parts), at_least)
 
-    def ranked_anew(cuts: Column, i: Column) -> Column:
-        rank = rank_between(position(F.get(cuts, i - 1)), position(F.get(cuts, i + 1)))
-        return cut_at(position(cuts[i]), rank)
+    def single(own: Column, index: Column) -> Column:
+        return _join(rank_field(F.get(ids, index - 1), own), _raise(index.cast("long")), own)
 
-    def without(cuts: Column, gone: Column) -> Column:
-        def mend(rest: Column) -> Column:
-            return F.transform(
-                rest,
-                lambda cut, i: F.when(i.between(gone - 1, gone), ranked_anew(rest, i)).otherwise(cut),
-            )
+    def ids_of(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda p: _id_of(p).cast("int"))
 
-        return let(F.array_remove(cuts, cuts[gone]), mend)
+    # With a part that merges with nothing at either end, every real part has two neighbours.
+    end = F.array(F.lit(_UNMERGEABLE | _NO_TOKEN))
+    parts = F.concat(end, F.transform(ids, single), end)
+    return F.aggregate(F.slice(ids, 2, _FIELD_MASK), parts, merge_once, ids_of)
 
-    def merge_once(cuts: Column, _: Column) -> Column:
-        least = F.array_position(cuts, F.array_min(cuts)).cast("int") - 1
-        can_merge = F.array_min(cuts) < _NO_RANK << 32
-        return F.when(can_merge, let(least, lambda gone: without(cuts, gone))).otherwise(cuts)
 
-    def ids_between(cuts: Column) -> Column:
-        ends = F.slice(cuts, 2, F.size(cuts))
-        return F.transform(ends, lambda end, i: rank_between(position(cuts[i]), position(end)))
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Computes `value` once for `body`. A fold over nothing does that without allocating."""
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
 
-    size = F.length(word)
-    places = F.sequence(F.lit(0), size)
-    cuts = F.transform(
-        places, lambda i: cut_at(i, F.when((i > 0) & (i < size), rank_between(i - 1, i + 1)))
-    )
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 1), cuts, merge_once, ids_between)
-    whole = rank_between(F.lit(0), size)
-    return F.when(whole.isNull(), folded).otherwise(F.array(whole)).cast("array<int>")
+
+def _raise(value: Column, fields: int = 1) -> Column:
+    return F.shiftleft(value, fields * _FIELD_BITS)
+
+
+def _join(*fields: Column) -> Column:
+    return reduce(lambda joined, field: joined.bitwiseOR(field), fields)
+
+
+def _id_of(part: Column) -> Column:
+    return part.bitwiseAND(_FIELD_MASK)
 
 
 def _base64(token: bytes) -> str:
@@ -136,7 +169,7 @@ def _split(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterat
                 "doc_ids": _one_list(batch["doc_id"][part]),
                 "texts": _one_list(texts),
                 "n_known": pa.array([n_known], pa.int32()),
-                "new_words": _one_list(splitter.words[n_known:].cast(pa.binary())),
+                "new_words": _one_list(byte_values(splitter.words[n_known:])),
             }
             yield pa.record_batch(columns)
 

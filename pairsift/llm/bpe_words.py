@@ -45,31 +45,39 @@ class WordSplitter:
                 words += _WORD.findall(chunk)
             else:
                 for word in _WORD.findall(chunk):
-                    is_long = len(word) > _MAX_FOLDED_CHARS
+                    is_long = len(word) > _MAX_FOLDED_CHARS and word.encode() not in self._ranks
                     words += merge_by_heap(word.encode(), self._ranks) if is_long else [word]
             bounds.append(len(words))
         numbers, _ = self._numbers.add(pa.array(words, pa.binary()).view(pa.string()))
         return pa.ListArray.from_arrays(bounds, numbers)
 
 
+def byte_values(strings: pa.StringArray) -> pa.ListArray:
+    """Each string as a list of numbers from 0 to 255."""
+    bounds, codes = _bounds_and_bytes(strings)
+    return pa.ListArray.from_arrays(bounds, codes.astype(np.int32))
+
+
+def _bounds_and_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
 def _chunks_of(texts: pa.StringArray) -> pa.ListArray:
     """Cuts texts before the last character of runs of white space, where a word always ends."""
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    codes = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    bounds, codes = _bounds_and_bytes(texts)
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[:-2] = _IS_ASCII_SPACE[codes[:-1]] & ~_MAY_BE_SPACE[codes[1:]]
-    is_cut[bounds - bounds[0] - 1] = False
-    is_cut[bounds - bounds[0]] = True
-    cuts = (np.flatnonzero(is_cut) + bounds[0]).astype(np.int32)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(codes))
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks)
 
 
 def merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The tokens of a word of any length. Each then passes the fold as a word of its own."""
-    if word in ranks:
-        return [word]
+    """The tokens that merges make of a word of any length. Each is its own result if merged anew."""
     before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
     heap: list[tuple[int, int, int, int]] = []
 
