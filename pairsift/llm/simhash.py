@@ -9,7 +9,6 @@ them, where an equi-join finds them. Their fingerprints are then compared bit by
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice, repeat
-from operator import add
 
 import numpy as np
 import xxhash
@@ -64,9 +63,12 @@ class CountGrid:
         return reduce(_add_unsigned, (plane.bitwiseAND(lowest_bits) for plane in planes))
 
     def distance(self, first: str, second: str) -> Column:
-        """The Manhattan distance between the points in two columns."""
-        gaps = (f"abs({self._at(first, s)} - {self._at(second, s)})" for s in self._shifts)
-        return reduce(add, map(F.expr, gaps))
+        """The Manhattan distance between the points in two columns.
+
+        Spelt out term by term, the sum would make a join's code too long for the JVM to compile.
+        """
+        gap = f"abs({self._at(first, 'shift')} - {self._at(second, 'shift')})"
+        return F.expr(f"aggregate(array{tuple(self._shifts)}, 0L, (total, shift) -> total + {gap})")
 
     def cells_around(self, points: DataFrame, radius: int) -> DataFrame:
         """Repeats each row for every ``cell`` that its ``point`` reaches in `radius` ``steps``."""
