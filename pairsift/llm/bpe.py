@@ -67,7 +67,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes of the tokens, end to end. Null and unknown ids add nothing; null gives null."""
     tokens = {rank: token for token, rank in ranks.items()}
     listed = [_base64(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)]
-    # Casts between bytes and strings copy and check nothing, and only strings can be joined at once.
+    # Only strings can be joined at once. Casts between them and bytes copy and check nothing.
     pieces = constant(listed, "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda rank: F.get(pieces, rank)), "").cast("binary")
 

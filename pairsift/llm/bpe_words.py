@@ -77,7 +77,7 @@ def _chunks_of(texts: pa.StringArray) -> pa.ListArray:
 
 
 def merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
-    """The tokens that merges make of a word of any length. Each is its own result if merged anew."""
+    """The tokens that merges make of a word of any length. Merged anew, each gives itself."""
     before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
     heap: list[tuple[int, int, int, int]] = []
 

@@ -42,15 +42,15 @@ def format_conversations(
 ) -> DataFrame:
     """Renders rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Gives ``formatted``, the ``turn_spans`` in it, the ``loss_spans`` over the texts of `loss_roles`,
-    and whether the template ``rewrites_history``. A conversation of up to `turns_per_part` turns is
-    one row that ``is_whole``. A longer one is shared among tasks, and comes as rows to be joined in
-    order of ``part``. Parts are rendered with two more turns on either side, so they add up to the
-    whole unless the template looks further than that.
+    Gives ``formatted``, the ``turn_spans`` in it, the ``loss_spans`` over the texts of
+    `loss_roles`, and whether the template ``rewrites_history``. A conversation of up to
+    `turns_per_part` turns is one row that ``is_whole``. A longer one is shared among tasks, and
+    comes as rows to be joined in order of ``part``. Parts are rendered with two more turns on
+    either side, so they add up to the whole unless the template looks further than that.
 
     Null roles and texts are empty, and texts may have any length. Null turn numbers come last. Ties
-    go by role, then by the text's opening and its hash, and each repeated row is a turn. Rows without
-    an id form one conversation. An empty table gives no rows.
+    go by role, then by the text's opening and its hash, and each repeated row is a turn. Rows
+    without an id form one conversation. An empty table gives no rows.
     """
     if turns_per_part < _CONTEXT_TURNS:
         raise ValueError(f"a part needs at least {_CONTEXT_TURNS} turns")
@@ -82,19 +82,19 @@ def format_conversations(
 
 
 def digest_chatml(parts: DataFrame) -> DataFrame:
-    """Reads ChatML back, and gives counts and SHA-256 digests of each conversation's turns and loss.
+    """Reads ChatML back, and counts and digests each conversation's turns and masked text.
 
-    A digest cannot be merged from those of parts, so the parts of a long conversation stream through
-    one hash in order, without being held in memory together.
+    A SHA-256 digest cannot be merged from those of parts, so the parts of a long conversation
+    stream through one hash in order, without being held in memory together.
     """
     columns = ("conv_id", "formatted", "loss_spans", "rewrites_history")
     divided = parts.where("NOT is_whole").repartition("conv_id")
-    in_order = (parts.where("is_whole"), divided.sortWithinPartitions("conv_id", "part"))
-    return union_all([_map_rows(rows.select(*columns), _digest, _DIGEST_FIELDS) for rows in in_order])
+    kinds = (parts.where("is_whole"), divided.sortWithinPartitions("conv_id", "part"))
+    return union_all([_map_rows(rows.select(*columns), _digest, _DIGEST_FIELDS) for rows in kinds])
 
 
 def _divide(rows: DataFrame, size: int) -> DataFrame:
-    """Repeats each turn for every ``part`` that needs it. ``side`` is 0 in its own, else -1 or 1."""
+    """Repeats each turn for every ``part`` that needs it, with ``side`` 0 in its own."""
     first = f"greatest(place - {_CONTEXT_TURNS}, 0) DIV {size}"
     last = f"least(place + {_CONTEXT_TURNS}, n_turns - 1) DIV {size}"
     return (
@@ -104,7 +104,9 @@ def _divide(rows: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _render(parts: Iterable[tuple], template: Template, loss_roles: Sequence[str]) -> Iterator[tuple]:
+def _render(
+    parts: Iterable[tuple], template: Template, loss_roles: Sequence[str]
+) -> Iterator[tuple]:
     for conv_id, part, sides, roles, texts in parts:
         formatted, spans, rewrites_history = locate_turns(template, list(map(Turn, roles, texts)))
         own = [span for span, side in zip(spans, sides, strict=True) if side == 0]
@@ -118,7 +120,7 @@ def _digest(parts: Iterable[tuple]) -> Iterator[tuple]:
     for conv_id, own_parts in groupby(parts, key=itemgetter(0)):
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = n_chars = 0
-        is_rewritten = False
+        rewritten = False
         for _, formatted, loss_spans, rewrites_history in own_parts:
             for role, text in parse_chatml(formatted):
                 turns.update(f"{role}\n{text}\n".encode())
@@ -128,8 +130,8 @@ def _digest(parts: Iterable[tuple]) -> Iterator[tuple]:
                 loss.update(text.encode())
                 loss_chars += len(text)
             n_chars += len(formatted)
-            is_rewritten |= rewrites_history
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars, is_rewritten
+            rewritten |= rewrites_history
+        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars, rewritten
 
 
 def _map_rows(

@@ -53,7 +53,7 @@ def _locate_in_final_output(template: Template, turns: Sequence[Turn]) -> Render
 def _text_span(
     template: Template, turns: Sequence[Turn], index: int, formatted: str, earliest: int
 ) -> tuple[int, int]:
-    """Renders a turn with two other texts. What these outputs share at either end is not its text."""
+    """Renders a turn with two other texts. What the outputs share at either end is markup."""
     first, second = (
         template([*turns[:index], turns[index]._replace(text=probe), *turns[index + 1 :]])
         for probe in "ab"

@@ -37,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _splittable(aggregated: DataFrame) -> DataFrame:
-    """Hides an aggregate's partitioning: Spark splits a skewed join only if it shuffles both sides."""
+    """Hides the partitioning, since Spark splits a skewed join only if it shuffles both sides."""
     return aggregated.coalesce(2**31 - 1)
 
 

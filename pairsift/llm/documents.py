@@ -34,10 +34,10 @@ class KeyedDocuments:
     @staticmethod
     def of(docs: DataFrame) -> "KeyedDocuments":
         """Measures the documents in one pass that shuffles no text."""
-        text = bytes_of(docs)
-        texts = docs.select(_doc(docs), F.length(text).alias("size"), F.xxhash64(text).alias("mark"))
+        texts = docs.select(_doc(docs), bytes_of(docs))
         ids = texts.groupBy("doc").agg(
-            F.expr("sum(size) AS size"), F.expr("min(mark) < max(mark) AS has_rivals")
+            F.expr("sum(length(text)) AS size"),
+            F.expr("min(xxhash64(text)) < max(xxhash64(text)) AS has_rivals"),
         )
         n_bytes, has_rival_texts = ids.agg(F.sum("size"), F.bool_or("has_rivals")).first()
         return KeyedDocuments(docs, n_bytes or 0, bool(has_rival_texts))

@@ -82,6 +82,6 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return sequences.agg(parts.alias("parts")).select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )

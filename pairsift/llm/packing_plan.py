@@ -69,7 +69,8 @@ def linear_grouping(
     n_large = max(first_small - first_large, 0)
     edges = np.unique([first_large + n_large * group // n_groups for group in range(n_groups + 1)])
     next_ranks, ends = edges[:-1].tolist(), edges[1:].tolist()
-    for groups, copies in best_configurations(packer.length_at(edges[:-1]), np.diff(edges), capacity):
+    rounded_sizes = packer.length_at(edges[:-1])
+    for groups, copies in best_configurations(rounded_sizes, np.diff(edges), capacity):
         copies = min(copies, *((ends[g] - next_ranks[g]) // groups.count(g) for g in groups))
         slots = []
         for group in groups:
@@ -156,7 +157,7 @@ class _Packer:
         self.n_sequences = 0
         self.placements: list[Placement] = []
         self._lengths = np.array(sorted(counts, reverse=True), np.int64)
-        self._ends = np.cumsum([counts[length] for length in self._lengths.tolist()], dtype=np.int64)
+        self._ends = np.cumsum([counts[length] for length in self._lengths], dtype=np.int64)
         self._runs: list[_Run] = []
 
     def length_at(self, ranks: np.ndarray | int) -> np.ndarray:

@@ -91,10 +91,10 @@ class Route:
         order = np.argsort(stops.astype(np.min_scalar_type(stops.max(initial=0))), kind="stable")
         stops, records = stops[order], records.take(order)
         starts = np.flatnonzero(np.diff(stops, prepend=-1))
-        compressor = zstandard.ZstdCompressor(level=1)
+        parts, compressor = np.split(records, starts)[1:], zstandard.ZstdCompressor(level=1)
         return [
             Parcel(stop, self.kind, pack(part, compressor))
-            for stop, part in zip(stops[starts].tolist(), np.split(records, starts)[1:], strict=True)
+            for stop, part in zip(stops[starts].tolist(), parts, strict=True)
         ]
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ class Route:
         return self.by_shard(parcels).applyInArrow(on_shard, _FIELDS)
 
     def by_shard(self, parcels: DataFrame) -> GroupedData:
-        """Deals the shards to tasks in turn. Hashing their numbers would give some tasks several."""
+        """Deals the shards to tasks in turn, which is more even than hashing their numbers."""
         n_partitions = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(self.fan_out**self.n_steps, _TASKS_PER_PARTITION * n_partitions)
         return parcels.repartitionById(n_tasks, "shard").groupBy("shard")
@@ -143,13 +143,16 @@ def parcels_in(table: pa.Table) -> list[Parcel]:
 def map_texts(
     texts: DataFrame, function: Callable[[Iterator[tuple], int], Iterator[list[Parcel]]]
 ) -> DataFrame:
-    """The parcels that `function` makes of each partition's rows and its number."""
+    """The parcels that `function` makes of each partition's rows and its number.
+
+    The rows come in the order of their keys, so that a retried task sends the very same parcels.
+    """
     ship_package(texts.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_as_batch, function(rows_of(batches), TaskContext.get().partitionId()))
 
-    return texts.mapInArrow(on_partition, _FIELDS)
+    return texts.sortWithinPartitions("doc", "variant").mapInArrow(on_partition, _FIELDS)
 
 
 def _as_batch(parcels: Sequence[Parcel]) -> pa.RecordBatch:

@@ -127,7 +127,8 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = 200
     fields = "rejecting array<int>, costs array<long>"
     trials = add_per_text(sample, try_rules, [text_of(sample).cast("binary")], fields)
     costs = F.array(*(F.sum(F.col("costs")[number]) for number in range(len(rules))))
-    totals = trials.groupBy("rejecting").agg(F.count("*").alias("n"), costs.alias("costs")).collect()
+    by_outcome = trials.groupBy("rejecting")
+    totals = by_outcome.agg(F.count("*").alias("n"), costs.alias("costs")).collect()
     return RuleProfile(
         [sum(row.costs[number] for row in totals) for number in range(len(rules))],
         {frozenset(row.rejecting): row.n for row in totals},

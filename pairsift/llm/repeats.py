@@ -140,7 +140,9 @@ def _unsure_stretches(
             return
 
 
-def _split_off_repeats(windows: np.ndarray, within_documents: bool) -> tuple[np.ndarray, np.ndarray]:
+def _split_off_repeats(
+    windows: np.ndarray, within_documents: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows that none of the others precedes, and sure ranges for the rest."""
     order = np.lexsort([windows[name] for name in ("start", "variant", "doc", "low", "high")])
     ordered = windows.take(order)

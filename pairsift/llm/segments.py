@@ -13,7 +13,7 @@ class Segment(NamedTuple):
 
 
 def best_scores(weights: np.ndarray) -> np.ndarray:
-    """For each boundary, from before the first weight on, the best score of a segment ending there."""
+    """The best score of a segment that ends at each boundary, from before the first weight on."""
     totals = np.zeros(len(weights) + 1)
     np.cumsum(weights, out=totals[1:])
     return totals - np.minimum.accumulate(totals)
@@ -29,9 +29,10 @@ def maximal_segments(weights: np.ndarray, min_score: float) -> list[Segment]:
     floors = np.flatnonzero(heights <= 0)
     ends = np.append(floors[1:] - 1, len(weights))
     is_promising = np.maximum.reduceat(heights, floors) >= min_score
+    stretches = np.column_stack([floors, ends])[is_promising].tolist()
     return [
         Segment(start + found.start, start + found.end, found.score)
-        for start, end in zip(floors[is_promising].tolist(), ends[is_promising].tolist(), strict=True)
+        for start, end in stretches
         for found in _scan(weights[start:end].tolist())
         if found.score >= min_score
     ]

@@ -1,9 +1,9 @@
 """Near-duplicate detection by SimHash, with a range join on per-segment bit counts.
 
 A fingerprint is cut into segments, and their counts of set bits are the coordinates of a point.
-Flipping a bit moves one coordinate by one, so the Manhattan distance of two points never exceeds the
-Hamming distance of their fingerprints. Points within that distance share a grid cell halfway between
-them, where an equi-join finds them. Their fingerprints are then compared bit by bit.
+Flipping a bit moves one coordinate by one, so the Manhattan distance of two points never exceeds
+the Hamming distance of their fingerprints. Points within that distance share a grid cell halfway
+between them, where an equi-join finds them. Their fingerprints are then compared bit by bit.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pairsift.llm.components import connected_components
 from pairsift.llm.documents import bytes_of
 from pairsift.llm.workers import add_per_text
-from pairsift.plans.joins import lookup, null_safe_join
+from pairsift.plans.joins import lookup
 from pairsift.plans.staging import stage
 
 _SEED = 42
@@ -177,15 +177,15 @@ def _groups_of_several(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rooted.select("fingerprint", "root"), groups, ["root"])
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Exactly one row of each group of :func:`group_near_duplicates`, with its smallest id."""
-    members = group_near_duplicates(docs, shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
-    winners = members.groupBy("root").agg(first).select("first.doc_id", "first.text_hash")
-    rows = docs.select(
-        docs["doc_id"].cast("long").alias("doc_id"),
-        F.xxhash64(bytes_of(docs)).alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
-    keys = ["doc_id", "text_hash"]
-    return null_safe_join(rows.dropDuplicates(keys), winners, keys, "semi").select("row.*")
+    # With keys that are never null, dropping repeated rows and the join share one shuffle.
+    identity = [F.expr("doc_id IS NULL AS lacks_id"), F.expr("coalesce(bigint(doc_id), 0) AS id")]
+    keys = ["lacks_id", "id", "text_hash"]
+    members = group_near_duplicates(docs, shingle_words, max_distance).select("*", *identity)
+    winners = members.groupBy("root").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+    text_hash = F.xxhash64(bytes_of(docs)).alias("text_hash")
+    rows = docs.select(*identity, text_hash, F.struct("*").alias("row")).dropDuplicates(keys)
+    return rows.join(winners, keys, "semi").select("row.*")

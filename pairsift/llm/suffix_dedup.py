@@ -8,8 +8,8 @@ A suffix array with an entry for every byte would be several times larger than i
 the suffixes at minimisers: each window of the match length nominates the suffix, starting inside
 it, whose *head* of 32 bytes hashes lowest. Equal windows nominate equal heads, so no match is lost.
 An entry also has a digest of its *context*, the text under all the windows that nominated it.
-Neighbours with equal heads and contexts are a long match. If only the heads agree, the match may end
-nearby, and their windows are compared one by one to find out where.
+Neighbours with equal heads and contexts are a long match. If only the heads agree, the match may
+end nearby, and their windows are compared one by one to find out where.
 """
 
 from collections.abc import Iterator

@@ -49,9 +49,9 @@ def count_section_tokens(
     those tokens of a section that overlap another as well. No text is shuffled.
 
     Sections come back in order of their starts, cut to the text and to what earlier ones leave
-    free. A null start or end means that of the text, and a null section or list means none. Null and
-    empty texts have no tokens. Every row is counted alone and whole, whatever its id or length. An
-    empty table gives no rows.
+    free. A null start or end means that of the text, and a null section or list means none. Null
+    and empty texts have no tokens. Every row is counted alone and whole, whatever its id or length.
+    An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_SpanEncoder(ranks))
 
@@ -70,7 +70,8 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
     for name, value in zip(fields, values, strict=True):
         sections.append(_section(name, start, start + F.length(value)))
         start = start + F.length(value) + len(separator)
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*sections)})
+    text = F.concat_ws(separator, *values)
+    return rows.withColumns({"text": text, "sections": F.array(*sections)})
 
 
 def outline(docs: DataFrame) -> DataFrame:
@@ -99,8 +100,9 @@ class _SpanEncoder:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        pattern = rf"\s++$|{SPLIT_PATTERN}"
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "own", pat_str=rf"\s++$|{SPLIT_PATTERN}", mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _token_bytes(self) -> np.ndarray:

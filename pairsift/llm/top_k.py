@@ -163,13 +163,13 @@ class _Tiles:
         def every(n_blocks: int) -> Column:
             return F.expr(f"explode(sequence(0L, {n_blocks - 1}L))")
 
-        rows, columns = self._n_query_blocks, self._n_candidate_blocks
-        left = searches.select("*", own("query_id", rows).alias("i"), every(columns).alias("j"))
-        right = self._candidates.select("*", every(rows).alias("i"), own("vec_id", columns).alias("j"))
+        n_i, n_j = self._n_query_blocks, self._n_candidate_blocks
+        left = searches.select("*", own("query_id", n_i).alias("i"), every(n_j).alias("j"))
+        right = self._candidates.select("*", every(n_i).alias("i"), own("vec_id", n_j).alias("j"))
         # A tile is little data but much work, so Spark must not merge partitions by their size.
         n_partitions = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(4 * rows * columns, n_partitions)
-        left, right = (side.repartition(n_tasks, "i", "j").groupBy("i", "j") for side in (left, right))
+        n_tasks, tile = min(4 * n_i * n_j, n_partitions), ("i", "j")
+        left, right = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (left, right))
         return left.cogroup(right).applyInArrow(on_tile, ", ".join(f"{n} long" for n in names))
 
 

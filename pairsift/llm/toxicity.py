@@ -28,7 +28,9 @@ _STEM_LENGTHS = (7, 6, 5, 4)
 _CLOSE = "$"
 _MIN_DOCUMENTS = 2
 
-_FIELDS = "score double, passages array<struct<start: int, end: int, score: double, p_value: double>>"
+_FIELDS = (
+    "score double, passages array<struct<start: int, end: int, score: double, p_value: double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class Calibration:
     slope: float = 0.0
 
     def examine(self, weights: np.ndarray) -> tuple[float, list[Segment]]:
-        """The summed surprise of the significant segments, or else the best one's; and the former."""
+        """The joint surprise of the significant segments, or else the best one's, and these."""
         length, peak = len(weights), best_scores(weights).max()
         threshold = self.chance.threshold(length, self.significance)
         segments = maximal_segments(weights, threshold) if peak >= threshold else []
@@ -216,7 +218,9 @@ def _lexicon(counts: pd.DataFrame, settings: ToxicitySettings, leave_out: str =
     return lexicon
 
 
-def _calibrate(examples: DataFrame, counts: pd.DataFrame, settings: ToxicitySettings) -> Calibration:
+def _calibrate(
+    examples: DataFrame, counts: pd.DataFrame, settings: ToxicitySettings
+) -> Calibration:
     """Fits the chance model and the probability curve, judging each example by the other ones."""
     lexicons = [_lexicon(counts, settings, leave_out=label) for label in ("harmless", "toxic")]
     shared = examples.sparkSession.sparkContext.broadcast(lexicons)
@@ -225,7 +229,8 @@ def _calibrate(examples: DataFrame, counts: pd.DataFrame, settings: ToxicitySett
         def on_example(text: str, is_toxic: bool) -> tuple:
             return function(shared.value[is_toxic].weigh(text))
 
-        return add_per_text(rows, on_example, [rows.text, rows.toxic], fields).drop("text").toArrow()
+        measured = add_per_text(rows, on_example, [rows.text, rows.toxic], fields)
+        return measured.drop("text").toArrow()
 
     harmless = measure(
         examples.where("NOT toxic"),

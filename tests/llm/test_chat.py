@@ -13,7 +13,8 @@ from pairsift.llm.chat_template import END, START, Turn, parse_chatml, render_ch
 
 FIELDS = "conv_id long, turn long, role string, text string"
 
-hostile = st.lists(st.sampled_from([START, END, "<", "|", "\\", "\n", "a", "b", "%0A"])).map("".join)
+FRAGMENTS = [START, END, "<", "|", "\\", "\n", "a", "b", "%0A"]
+hostile = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @given(st.lists(st.builds(Turn, hostile, hostile), max_size=5))
@@ -22,7 +23,7 @@ def test_no_text_can_forge_a_turn(turns):
     assert parse_chatml(formatted) == turns
     assert formatted.count(START) == formatted.count(END) == len(turns)
     assert [formatted[s.start : s.end] for s in spans] == [render_chatml([turn]) for turn in turns]
-    assert [unescape(formatted[s.text_start : s.text_end]) for s in spans] == [t.text for t in turns]
+    assert [(s.role, unescape(formatted[s.text_start : s.text_end])) for s in spans] == turns
     assert not rewrites_history
 
 

@@ -33,8 +33,8 @@ def count_sequences(places: list[tuple[int, int, int]], capacity: int) -> int:
 def test_any_plan_is_valid(counts, small_share, n_groups):
     plan = linear_grouping(counts, 50, small_share, n_groups)
     lengths = sorted(Counter(counts).elements(), reverse=True)
-    sequences, offsets = plan.locate(np.arange(len(lengths)))
-    assert count_sequences(list(zip(sequences, offsets, lengths, strict=True)), 50) == plan.n_sequences
+    places = zip(*plan.locate(np.arange(len(lengths))), lengths, strict=True)
+    assert count_sequences(list(places), 50) == plan.n_sequences
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
@@ -57,7 +57,8 @@ def test_common_lengths_repeated_rows_and_unusable_lengths(spark):
     placed = pack_pieces(spark.createDataFrame(rows, fields), 20).collect()
     assert Counter(row[:4] for row in placed) == Counter(row[:4] for row in rows)
     assert {row.length for row in placed if row.sequence_id is None} == {None, 0, 21}
-    count_sequences([(r.sequence_id, r.offset, r.length) for r in placed if r.offset is not None], 20)
+    places = [(row.sequence_id, row.offset, row.length) for row in placed if row.offset is not None]
+    count_sequences(places, 20)
 
 
 @pytest.mark.parametrize("by_word", [False, True])

@@ -7,11 +7,12 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from pairsift.llm import queries
+from pairsift.llm import queries, queries_sql
 from pairsift.llm.vocabularies import read_ranks, tokenizer_file
-from tests.comparing import assert_same_rows, data_folder
+from tests.comparing import assert_matches_sql, assert_same_rows, data_folder
 from tests.llm import brute_force
 from tests.llm.samples import stored, stored_documents
 from tests.llm.test_packing import count_sequences
@@ -25,6 +26,13 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.mark.parametrize("name", ["dedup_passages", "nearest_embeddings", "quality_verdicts"])
+def test_query_equals_its_sql(spark, name):
+    data_dir = data_folder("sf0.01")
+    result = getattr(queries, name)(spark, data_dir)
+    assert_matches_sql(result, getattr(queries_sql, name.upper()), data_dir)
+
+
 def test_pack_documents(spark):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
     for doc_id, text in stored_documents("sf0.01"):

@@ -51,7 +51,7 @@ def test_outline_accounts_for_every_token_of_odd_rows(spark, ranks):
     assert len(rows) == len(docs)
     assert all((r.n_tokens, r.n_unassigned) == (len(encode(r.text or "")), 0) for r in rows)
     (row,) = (row for row in rows if row.doc_id == 20)
-    assert [row.text[s.start : s.end] for s in row.sections] == ["Hi there. ", "More\ntext\n", "Bye"]
+    assert [row.text[a:b] for _, a, b in row.sections] == ["Hi there. ", "More\ntext\n", "Bye"]
 
 
 def test_odd_sections_and_a_huge_run_of_spaces(spark, ranks):

@@ -26,7 +26,8 @@ def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
 
 def search(spark, rows: list[tuple], k: int, block_rows: int = 16) -> list[tuple]:
     table = spark.createDataFrame(rows, FIELDS).withColumns({"score": F.lit(1), "i": F.lit(2)})
-    return sorted(map(tuple, top_k_search(table.where("vec_id % 3 = 0"), table, k, block_rows).collect()))
+    found = top_k_search(table.where("vec_id % 3 = 0"), table, k, block_rows)
+    return sorted(map(tuple, found.collect()))
 
 
 @pytest.mark.parametrize(("magnitude", "k"), [(1, 7), (40, 5), (40, 500), (10**8, 3)])
@@ -50,5 +51,6 @@ def test_no_query_or_no_candidate(spark, rows):
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     given = [0.99, -0.001, 1e300, math.nan, -math.inf, None]
-    row = spark.createDataFrame([(given,)], "v array<double>").select(quantize(F.col("v"), 64)).first()
+    vectors = spark.createDataFrame([(given,)], "v array<double>")
+    row = vectors.select(quantize(F.col("v"), 64)).first()
     assert row[0] == [63, -1, 2**63 - 1, None, None, None]
