@@ -24,10 +24,8 @@ _SPLIT_FIELDS = (
 )
 _FIELDS = "doc_id long, ids array<int>, packed_ids binary"
 
-# The more text a task sees, the fewer of its words are new. Smaller input splits are joined.
-_TEXT_BYTES_PER_TASK = 128 * 2**20
-_SLICE_BYTES = 6 * 2**20
-_MEMO_BYTES = 64 * 2**20
+_SLICE_BYTES = 4 * 2**20
+_MEMO_BYTES = 24 * 2**20
 
 # Spark searches a map entry by entry, so the merges are dealt into a prime number of small maps.
 _N_MAPS = 32_749
@@ -53,11 +51,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     if max(ranks.values()) >= _NO_TOKEN:
         raise ValueError(f"ranks must lie below {_NO_TOKEN}")
     ship_package(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs))
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.coalesce(max(n_bytes // _TEXT_BYTES_PER_TASK, context.defaultParallelism))
     split = texts.mapInArrow(lambda batches: _split(batches, shared.value), _SPLIT_FIELDS)
     merged = split.withColumn("new_words", merge_words("new_words", ranks))
     return merged.mapInArrow(_assemble, _FIELDS)
@@ -113,7 +108,7 @@ def _fold(ids: Column, merges: Column) -> Column:
         merged = _join(rank_field(_id_of(before), token), position, token)
         following = _join(rank_field(token, _id_of(after)), after.bitwiseAND(~_UNMERGEABLE))
         rest = F.slice(parts, place + 2, _FIELD_MASK)
-        return F.concat(F.slice(parts, 1, place - 2), F.array(merged, following), rest)
+        return _chain(F.slice(parts, 1, place - 2), F.array(merged, following), rest)
 
     def merge_once(parts: Column, _: Column) -> Column:
         def at_least(least: Column) -> Column:
@@ -131,7 +126,7 @@ def _fold(ids: Column, merges: Column) -> Column:
 
     # With a part that merges with nothing at either end, every real part has two neighbours.
     end = F.array(F.lit(_UNMERGEABLE | _NO_TOKEN))
-    parts = F.concat(end, F.transform(ids, single), end)
+    parts = _chain(end, F.transform(ids, single), end)
     return F.aggregate(F.slice(ids, 2, _FIELD_MASK), parts, merge_once, ids_of)
 
 
@@ -140,6 +135,11 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, body)
 
 
+def _chain(*arrays: Column) -> Column:
+    """The same as ``concat``, which takes several times as long inside a higher-order function."""
+    return F.flatten(F.array(*arrays))
+
+
 def _raise(value: Column, fields: int = 1) -> Column:
     return F.shiftleft(value, fields * _FIELD_BITS)
 
