@@ -116,14 +116,17 @@ def near_pairs(
         cells = grid.cells_around(points, radius).select("cell", "fingerprint", "steps")
         return cells.toDF("cell", name, f"{name}_steps")
 
+    # Most meetings are of a point with itself. CASE keeps Spark from measuring those first.
+    is_halfway = F.when(
+        F.expr("high > low AND high_steps - low_steps IN (0, 1)"),
+        grid.distance("high_point", "low_point") == F.expr("high_steps + low_steps"),
+    )
     # Spark would judge a broadcast by the size of the fingerprints before they are repeated.
     return (
         side("high", (max_distance + 1) // 2)
         .join(side("low", max_distance // 2).hint("merge"), "cell")
-        .where("high > low AND high_steps - low_steps IN (0, 1)")
         .withColumns({f"{name}_point": grid.point(F.col(name)) for name in ("high", "low")})
-        .where(grid.distance("high_point", "low_point") == F.expr("high_steps + low_steps"))
-        .where(F.expr("bit_count(high ^ low)") <= max_distance)
+        .where(is_halfway & (F.expr("bit_count(high ^ low)") <= max_distance))
         .select("high", "low")
     )
 
