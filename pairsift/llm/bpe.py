@@ -1,8 +1,9 @@
 """Byte-level BPE whose merges and decoding are Spark expressions.
 
-Each partition's texts are split into words, and every distinct word is merged once, by higher-order
-functions over its bytes. The ids of a text are then put together from those of its words. Nothing
-is shuffled, so neither frequent words nor a growing vocabulary weigh on any one task.
+Texts are split into words, and higher-order functions fold the merges over the bytes of each
+distinct word. A bounded list of common words is merged once for the whole corpus, and every other
+word once in each partition that has it. The ids of a text are then put together from those of its
+words. No text is shuffled, so neither frequent words nor a growing vocabulary weigh on any task.
 """
 
 import base64
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import ColumnOrName, constant
-from pairsift.llm.bpe_words import WordSplitter, byte_values, merge_by_heap
+from pairsift.llm.bpe_words import WordSplitter, byte_values, merge_by_heap, strings_of
 from pairsift.llm.documents import text_of
 from pairsift.llm.memo import concatenate_lists, packed_ids
 from pairsift.llm.workers import ship_package, slices
@@ -25,7 +26,10 @@ _SPLIT_FIELDS = (
 _FIELDS = "doc_id long, ids array<int>, packed_ids binary"
 
 _SLICE_BYTES = 4 * 2**20
-_MEMO_BYTES = 24 * 2**20
+_MEMO_BYTES = 32 * 2**20
+
+# Common words are looked for in a sample with this many bytes of text for each.
+_SAMPLED_BYTES_PER_WORD = 80
 
 # Spark searches a map entry by entry, so the merges are dealt into a prime number of small maps.
 _N_MAPS = 32_749
@@ -38,24 +42,40 @@ _NO_TOKEN = _FIELD_MASK
 _UNMERGEABLE = _NO_TOKEN << 2 * _FIELD_BITS
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], max_common_words: int = 500_000) -> DataFrame:
     """``doc_id``, ``ids`` and the same as ``packed_ids`` (little-endian 32-bit) for each row.
 
     The ids are those of the tiktoken library for these ranks and the usual split pattern, without
     special tokens. Null and empty texts have no ids. Texts and words of any length are encoded
     whole. Null and repeated ids keep their rows, other columns are ignored, and an empty table
     gives no rows.
+
+    :param max_common_words: how many words are merged beforehand and broadcast. It saves work and
+        does not change the result.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must have a token for every byte")
     if max(ranks.values()) >= _NO_TOKEN:
         raise ValueError(f"ranks must lie below {_NO_TOKEN}")
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    share = docs.sparkSession.sparkContext.broadcast
+    shared_ranks, merged = share(ranks), merge_words("new_words", ranks)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs))
-    split = texts.mapInArrow(lambda batches: _split(batches, shared.value), _SPLIT_FIELDS)
-    merged = split.withColumn("new_words", merge_words("new_words", ranks))
-    return merged.mapInArrow(_assemble, _FIELDS)
+
+    def split(some_texts: DataFrame, known_words: pa.StringArray) -> DataFrame:
+        known = share(known_words)
+        return some_texts.mapInArrow(
+            lambda batches: _split(batches, shared_ranks.value, known.value), _SPLIT_FIELDS
+        )
+
+    sampled = split(_sample(texts, max_common_words), pa.array([], pa.string()))
+    common = _commonest(sampled, max_common_words).select("word", merged[0].alias("ids")).toArrow()
+    common_ids = share(common["ids"].combine_chunks().cast(pa.list_(pa.int32())))
+    return (
+        split(texts, strings_of(common["word"].combine_chunks()))
+        .withColumn("new_words", merged)
+        .mapInArrow(lambda batches: _assemble(batches, common_ids.value), _FIELDS)
+    )
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -156,13 +176,29 @@ def _base64(token: bytes) -> str:
     return base64.b64encode(token).decode()
 
 
-def _split(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+def _sample(texts: DataFrame, n_words: int) -> DataFrame:
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return texts.sample(min(n_words * _SAMPLED_BYTES_PER_WORD / n_bytes, 1.0), seed=0)
+
+
+def _commonest(split: DataFrame, n_words: int) -> DataFrame:
+    """The words that most partitions have, each as ``word`` and as a list of ``new_words``."""
+    counts = split.select(F.explode("new_words").alias("word")).groupBy("word").count()
+    counts = counts.withColumn("lot", F.xxhash64("word"))
+    words = counts.orderBy(F.desc("count"), "lot").limit(n_words)
+    spread_out = words.repartition(split.sparkSession.sparkContext.defaultParallelism)
+    return spread_out.select("word", F.array("word").alias("new_words"))
+
+
+def _split(
+    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], known_words: pa.StringArray
+) -> Iterator[pa.RecordBatch]:
     """One row for some texts: their words' numbers, and the words numbered from ``n_known`` on."""
-    splitter = WordSplitter(ranks)
+    splitter = WordSplitter(ranks, known_words)
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             if splitter.n_bytes > _MEMO_BYTES:
-                splitter = WordSplitter(ranks)
+                splitter = WordSplitter(ranks, known_words)
             n_known = len(splitter.words)
             texts = splitter.split(batch["text"][part])
             columns = {
@@ -174,9 +210,10 @@ def _split(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterat
             yield pa.record_batch(columns)
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    batches: Iterator[pa.RecordBatch], word_ids: pa.ListArray
+) -> Iterator[pa.RecordBatch]:
     """Reads the rows of :func:`_split` in order, once ids stand in place of their new words."""
-    word_ids = pa.array([], pa.list_(pa.int32()))
     for batch in batches:
         for doc_ids, texts, n_known, new_ids in zip(*batch.columns, strict=True):
             known = word_ids[: n_known.as_py()]

@@ -22,9 +22,10 @@ _MAY_BE_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE
 class WordSplitter:
     """Gives texts as numbers of words. The split pattern runs once on each distinct chunk."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], known_words: pa.StringArray):
         self._ranks = ranks
         self._numbers = StringNumbers()
+        self._numbers.known = known_words
         self._chunks = ListMemo(self._split_chunks)
 
     @property
@@ -58,6 +59,12 @@ def byte_values(strings: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, codes.astype(np.int32))
 
 
+def strings_of(lists: pa.ListArray) -> pa.StringArray:
+    """The inverse of :func:`byte_values`."""
+    bounds, codes = lists.offsets.to_numpy(), lists.values.to_numpy().astype(np.uint8)
+    return pa.StringArray.from_buffers(len(lists), pa.py_buffer(bounds), pa.py_buffer(codes))
+
+
 def _bounds_and_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = strings.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
