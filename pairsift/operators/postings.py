@@ -19,7 +19,7 @@ _OTHER_TOKEN = "\n"
 
 _WORD = ("side", "term")
 _MAX_LISTED_TERMS = 2000
-_MAX_TERM_RANGES = 64
+_MAX_NAMED_TERMS = 64
 
 
 def term_postings(corpus: DataFrame, key: Sequence[str] = PAIR_KEY) -> DataFrame:
@@ -117,19 +117,18 @@ def _words_of(features: DataFrame) -> DataFrame:
 
 
 def _skip_other_terms(postings: DataFrame, words: Staged) -> DataFrame:
-    """Gives the scan a list of the wanted terms, and a few ranges that hold them.
+    """Tells the scan which terms are wanted.
 
-    Parquet skips row groups by the list and pages by the ranges. Very many terms are spread over
-    nearly all pages, and are left to a join.
+    Parquet skips single pages for a few terms that are named one by one, and row groups for a
+    longer list. Very many terms are spread over nearly all of these, and are left to a join.
     """
     if words.n_rows > _MAX_LISTED_TERMS:
         return postings
-    terms = sorted({term.encode() for (term,) in words.rows.select("term").collect()})
-    listed = [f"string(X'{term.hex()}')" for term in terms] or ["NULL"]
-    step = -(-len(listed) // _MAX_TERM_RANGES)
-    runs = (listed[start : start + step] for start in range(0, len(listed), step))
-    ranges = " OR ".join(f"term >= {run[0]} AND term <= {run[-1]}" for run in runs)
-    return postings.where(f"term IN ({', '.join(listed)}) AND ({ranges})")
+    terms = {term for (term,) in words.rows.select("term").collect()}
+    listed = [f"string(X'{term.encode().hex()}')" for term in sorted(terms, key=len)] or ["NULL"]
+    if len(listed) <= _MAX_NAMED_TERMS:
+        return postings.where(" OR ".join(f"term = {term}" for term in listed))
+    return postings.where(f"term IN ({', '.join(listed)})")
 
 
 def _phrase_hits(
@@ -140,15 +139,16 @@ def _phrase_hits(
     Joining phrases to postings word by word would repeat a common word's postings for every
     phrase that has it. Instead these pairs' postings are put back in order and matched as text.
     """
-    n_pairs = postings.groupBy(*_WORD).count()
+    n_pairs = words.derived(postings.groupBy(*_WORD).count())
     rarest = (
-        lookup(_words_of(phrases.rows), stage(n_pairs), _WORD, "left")
+        lookup(_words_of(phrases.rows), n_pairs, _WORD, "left")
         .groupBy("feature_id")
         .agg(F.min(F.struct("count", *_WORD)).alias("rarest"))
         .select("rarest.side", "rarest.term")
-        .distinct()
     )
-    holders = stage(lookup(postings, words.derived(rarest), _WORD).select(*key).distinct())
+    rarest = stage(rarest.distinct())
+    holding = lookup(_skip_other_terms(postings, rarest), rarest, _WORD)
+    holders = stage(holding.select(*key).distinct())
     placed = (
         pick_rows(postings, holders, key)
         .repartition(*key)
