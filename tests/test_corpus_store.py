@@ -135,14 +135,15 @@ def test_nothing_is_kept_from_a_run_over_other_files(spark, files, out):
 
 
 def test_reruns_keep_one_line_count_and_do_not_pile_up(spark, files, out):
-    n_files = []
+    folders, n_rows = [], []
     for n_lines in (9, 8, 7, 6, 5):
         files[0].write_text("word\n" * n_lines)
         prepare_corpus(spark, *files, out)
         counts = {path: path.read_text() for path in out.rglob("NUM_LINES")}
         assert counts == {out / "line_counts/corpus_id=0/NUM_LINES": f"NUM_LINES={n_lines}\n"}
-        n_files.append(len(listing(out)))
-    assert n_files[4] <= n_files[1]
+        folders.append({path.parent for path in listing(out)})
+        n_rows.append(rows_written(out, before={}))
+    assert folders[4] == folders[1] and n_rows[4] == n_rows[1]
 
 
 def test_words_that_fall_to_zero_leave_the_stored_counts(spark, stored, out):
