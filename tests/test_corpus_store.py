@@ -19,7 +19,7 @@ from pairsift.sources.parallel_files import file_pairs
 from pairsift.sources.tables import SCHEMAS
 from pairsift.sources.versions import VersionedTables
 from tests import brute_force
-from tests.comparing import assert_same_rows, listing
+from tests.comparing import assert_same_rows, listing, rows_written
 from tests.faults import Stop, stopping_at
 from tests.samples import CORPUS, TABLES, corpus_frame, frame
 
