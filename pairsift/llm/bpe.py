@@ -42,7 +42,7 @@ _NO_TOKEN = _FIELD_MASK
 _UNMERGEABLE = _NO_TOKEN << 2 * _FIELD_BITS
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], max_common_words: int = 500_000) -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], max_common_words: int = 200_000) -> DataFrame:
     """``doc_id``, ``ids`` and the same as ``packed_ids`` (little-endian 32-bit) for each row.
 
     The ids are those of the tiktoken library for these ranks and the usual split pattern, without
@@ -187,7 +187,7 @@ def _commonest(split: DataFrame, n_words: int) -> DataFrame:
     counts = counts.withColumn("lot", F.xxhash64("word"))
     words = counts.orderBy(F.desc("count"), "lot").limit(n_words)
     spread_out = words.repartition(split.sparkSession.sparkContext.defaultParallelism)
-    return spread_out.select("word", F.array("word").alias("new_words"))
+    return spread_out.selectExpr("CAST(word AS array<smallint>)", "array(word) AS new_words")
 
 
 def _split(
