@@ -19,6 +19,7 @@ from pairsift.llm.bpe_words import WordSplitter, byte_values, merge_by_heap, str
 from pairsift.llm.documents import text_of
 from pairsift.llm.memo import concatenate_lists, packed_ids
 from pairsift.llm.workers import ship_package, slices
+from pairsift.plans.staging import stage
 
 _SPLIT_FIELDS = (
     "doc_ids array<long>, texts array<array<int>>, n_known int, new_words array<array<int>>"
@@ -69,7 +70,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], max_common_words: int = 200
         )
 
     sampled = split(_sample(texts, max_common_words), pa.array([], pa.string()))
-    common = _commonest(sampled, max_common_words).select("word", merged[0].alias("ids")).toArrow()
+    # Staging keeps the large literal out of the plans that Spark revises after each shuffle.
+    words = stage(_commonest(sampled, max_common_words))
+    common = words.rows.select("word", merged[0].alias("ids")).toArrow()
+    words.free()
     common_ids = share(common["ids"].combine_chunks().cast(pa.list_(pa.int32())))
     return (
         split(texts, strings_of(common["word"].combine_chunks()))
@@ -208,6 +212,7 @@ def _split(
                 "new_words": _one_list(byte_values(splitter.words[n_known:])),
             }
             yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
 
 def _assemble(
@@ -221,6 +226,7 @@ def _assemble(
             ids = concatenate_lists(word_ids, texts.values)
             packed = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
             yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids, "packed_ids": packed})
+            pa.default_memory_pool().release_unused()
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
