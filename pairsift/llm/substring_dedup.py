@@ -9,7 +9,6 @@ right. Extensions that equal one of an earlier document chain up to the maximal
 from collections.abc import Iterator
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 
 from pairsift.llm.documents import KeyedDocuments, bytes_of
@@ -23,6 +22,7 @@ from pairsift.llm.windows import (
     opens_group,
     tapes,
     window_hashes,
+    word_hashes,
 )
 from pairsift.llm.workers import add_per_text
 from pairsift.plans.staging import Staged
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
         raise ValueError("min_words must be positive")
     keyed = KeyedDocuments.of(docs)
     hits = probe_blocks(keyed, min_words)
-    repeats = repeated_spans(keyed, hits, _word_hashes, min_words, within_documents=False)
+    repeats = repeated_spans(keyed, hits, word_hashes, min_words, within_documents=False)
     hits.free()
     arguments = [bytes_of(docs), repeats["spans"]]
     return add_per_text(keyed.left_join(repeats), _cut_words, arguments, _FIELDS, columns_of=docs)
@@ -83,7 +83,7 @@ def probe_blocks(docs: KeyedDocuments, min_words: int) -> Staged:
         return merge_ranges(windows)
 
     def send_probes(rows: Iterator[tuple], sender: int) -> Iterator[list[Parcel]]:
-        texts = (Stretch(doc, variant, 0, _word_hashes(text)) for doc, variant, text in rows)
+        texts = (Stretch(doc, variant, 0, word_hashes(text)) for doc, variant, text in rows)
         for tape in tapes(texts, block_words):
             distinct, recurring = _thin_out(_rolling_probes(tape, block_words, key_bits))
             yield index.send(distinct, sender) + ranges.send(extensions(recurring), sender)
@@ -97,11 +97,6 @@ def probe_blocks(docs: KeyedDocuments, min_words: int) -> Staged:
     return gather_ranges(ranges, index.reduce(probes, look_up))
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def _rolling_probes(tape: Tape, block_words: int, key_bits: int) -> np.ndarray:
     starts = np.flatnonzero(tape.is_window())
     probes = tape.records(starts, _PROBE)

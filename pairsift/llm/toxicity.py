@@ -6,27 +6,27 @@ harmless text of that length. A short toxic passage is thus not diluted by a lon
 long document does not become suspect by its length alone.
 """
 
-import math
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.documents import text_of
+from pairsift.llm import lexicon
+from pairsift.llm.documents import bytes_of, text_of
+from pairsift.llm.lexicon import MixturePrior, TermTree, logistic, logit
 from pairsift.llm.segments import ChanceModel, Segment, best_scores, maximal_segments
-from pairsift.llm.workers import add_per_text, rows_of, ship_package, stage_and_release
+from pairsift.llm.windows import window_hashes, word_hashes
+from pairsift.llm.workers import add_per_text, slices, stage_and_release
 
-_TOKEN = re.compile(r"\w+")
-# The terms of a token are its stems of these lengths, and the whole token with a closing mark.
-_STEM_LENGTHS = (7, 6, 5, 4)
-_CLOSE = "$"
-_MIN_DOCUMENTS = 2
+_N_FOLDS = 5
+_COUNTS = [f"{label}_{fold}" for fold in range(_N_FOLDS) for label in ("harmless", "toxic")]
+
+# Examples are near copies if any of these many hash functions picks the same shingle in both.
+_N_MIN_HASHES = 3
+_SHINGLE_WORDS = 5
 
 _FIELDS = (
     "score double, passages array<struct<start: int, end: int, score: double, p_value: double>>"
@@ -38,35 +38,53 @@ class ToxicitySettings:
     """
     :param max_labelled: the most labelled documents to learn from, picked by the hash of their ids.
     :param max_terms: the most words and stems in the model, the commonest first.
-    :param prior_strength: the pseudo-counts of the Dirichlet priors.
     :param token_cost: taken from every weight, so that harmless text drifts downwards.
     :param significance: the p-value up to which a segment is a toxic passage.
     """
 
     max_labelled: int = 50_000
     max_terms: int = 250_000
-    prior_strength: float = 3.0
-    token_cost: float = 1.4
+    prior: MixturePrior = MixturePrior()
+    token_cost: float = 0.3
     significance: float = 0.05
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Token weights. An unknown word weighs what its longest known stem does, or `default`."""
+class Curve:
+    """A logistic curve above a `floor`, the share of toxic texts among those without evidence.
 
-    words: dict[str, float]
-    stems: dict[str, float]
-    default: float
+    Without the floor, a few wrong labels would flatten the curve and make weak evidence count.
+    """
 
-    def weigh(self, text: str) -> np.ndarray:
-        known = self.words.get
-        return np.array([known(token) or self._guess(token) for token in _tokens(text)], float)
+    intercept: float = -np.inf
+    slope: float = 0.0
+    floor: float = 0.0
+
+    @staticmethod
+    def fit(surprises: np.ndarray, is_toxic: np.ndarray) -> "Curve":
+        """Platt scaling. Before each Newton step, toxic labels are shared between curve and floor.
+
+        Evidence that speaks against the labels is given no weight.
+        """
+        if not is_toxic.any():
+            return Curve()
+        low, high = 1 / ((~is_toxic).sum() + 2), 1 - 1 / (is_toxic.sum() + 2)
+        inputs = np.column_stack([np.ones(len(surprises)), np.log1p(surprises)])
+        line, floor = np.zeros(2), 0.01
+        for _ in range(200):
+            predicted = logistic(inputs @ line)
+            explained = is_toxic * predicted / (floor + (1 - floor) * predicted)
+            floor = ((is_toxic - explained).sum() + 0.5) / ((1 - explained).sum() + 1)
+            errors = low + (high - low) * explained - predicted
+            curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
+            line += 0.5 * np.linalg.solve(curvature, inputs.T @ errors)
+        if line[1] <= 0:
+            return Curve(float(logit(np.where(is_toxic, high, low).mean())))
+        return Curve(*line.tolist(), float(floor))
 
-    def _guess(self, token: str) -> float:
-        for length in _STEM_LENGTHS:
-            if token[:length] in self.stems:
-                return self.stems[token[:length]]
-        return self.default
+    def probability(self, surprise: float) -> float:
+        rise = logistic(self.intercept + self.slope * np.log1p(surprise))
+        return float(self.floor + (1 - self.floor) * rise)
 
 
 @dataclass(frozen=True)
@@ -75,8 +93,7 @@ class Calibration:
 
     chance: ChanceModel
     significance: float
-    intercept: float = -np.inf
-    slope: float = 0.0
+    curve: Curve = Curve()
 
     def examine(self, weights: np.ndarray) -> tuple[float, list[Segment]]:
         """The joint surprise of the significant segments, or else the best one's, and these."""
@@ -86,26 +103,25 @@ class Calibration:
         scores = [segment.score for segment in segments] or [peak]
         return sum(self.chance.surprise(length, score) for score in scores if score > 0), segments
 
-    def probability(self, surprise: float) -> float:
-        return float(_logistic(self.intercept + self.slope * np.log1p(surprise)))
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    lexicon: Lexicon
+    """`weights` has an entry for each number of `terms`."""
+
+    terms: TermTree
+    weights: np.ndarray
     calibration: Calibration
 
     def assess(self, text: str) -> tuple[float, list[tuple[int, int, float, float]]]:
         """The probability that a text is toxic, and its passages."""
-        weights = self.lexicon.weigh(text)
-        surprise, segments = self.calibration.examine(weights)
-        spans = [match.span() for match in _TOKEN.finditer(_fold_case(text))] if segments else []
+        surprise, segments = self.calibration.examine(self.weights[self.terms.look_up(text)])
+        spans = lexicon.token_spans(text) if segments else []
         chance = self.calibration.chance
         passages = [
             (spans[start][0], spans[end - 1][1], score, np.exp(-chance.surprise(len(spans), score)))
             for start, end, score in segments
         ]
-        return self.calibration.probability(surprise), passages
+        return self.calibration.curve.probability(surprise), passages
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,33 +140,30 @@ def fit_toxicity(
     """Learns from the documents for which `labels` has ``doc_id`` and ``toxic``, 0 or 1.
 
     Null ids and labels are ignored. Copies of a text count once, and conflicting labels count as
-    toxic. Without a toxic example, the model scores every text 0.
+    toxic. Near copies with the same label are thinned out, so that a much-copied toxic text does
+    not taint its ordinary words. Without a toxic example, the model scores every text 0.
     """
     settings = settings or ToxicitySettings()
-    ship_package(docs.sparkSession)
-    examples = stage_and_release(_examples(docs, labels, settings.max_labelled))
-    counts = _term_counts(examples.rows, settings.max_terms)
-    calibration = _calibrate(examples.rows, counts, settings)
-    examples.free()
-    return ToxicityModel(_lexicon(counts, settings), calibration)
-
-
-def _fold_case(text: str) -> str:
-    """Lower case of the same length. Only the dotted capital I would become two characters."""
-    return text.replace("İ", "i").lower()
-
-
-def _tokens(text: str) -> list[str]:
-    return _TOKEN.findall(_fold_case(text))
+    labelled = stage_and_release(_labelled(docs, labels, settings.max_labelled))
+    originals = stage_and_release(_originals(labelled.rows, settings.max_labelled))
+    examples = labelled.rows.join(F.broadcast(originals.rows), "text_hash", "semi").selectExpr(
+        "text", "toxic", f"pmod(text_hash, {_N_FOLDS}) AS fold"
+    )
+    terms, counts = _term_counts(examples, settings.max_terms)
 
+    def weights(some_counts: np.ndarray) -> np.ndarray:
+        return settings.prior.log_odds(terms, some_counts) - settings.token_cost
 
-def _terms(text: str) -> set[str]:
-    words = set(_tokens(text))
-    stems = {word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length}
-    return stems.union([word + _CLOSE for word in words])
+    totals = counts.sum(axis=0)
+    unseen = [weights(totals - own) for own in counts]
+    calibration = _calibrate(examples, terms, unseen, settings.significance)
+    originals.free()
+    labelled.free()
+    return ToxicityModel(terms, weights(totals), calibration)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """Each distinct ``text`` of a sample, with ``toxic``, ``text_hash`` and ``min_hashes``."""
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
@@ -160,77 +173,75 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     )
     labelled = docs.select("doc_id", text_of(docs)).join(F.broadcast(sample), "doc_id")
     n_tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    return labelled.repartition(n_tasks, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
-
-
-def _term_counts(examples: DataFrame, max_terms: int) -> pd.DataFrame:
-    """In how many ``harmless`` and ``toxic`` examples each term occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            everywhere, in_toxic = Counter(), Counter()
-            for text, is_toxic in rows_of([batch]):
-                terms = _terms(text)
-                everywhere.update(terms)
-                in_toxic.update(terms if is_toxic else ())
-            columns = {
-                "term": pa.array(list(everywhere), pa.string()),
-                "total": pa.array(list(everywhere.values()), pa.int64()),
-                "toxic": pa.array([in_toxic.get(term, 0) for term in everywhere], pa.int64()),
-            }
-            yield pa.record_batch(columns)
-
-    counts = (
-        examples.mapInArrow(count, "term string, total long, toxic long")
+    texts = labelled.repartition(n_tasks, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    return add_per_text(texts, _min_hashes, [bytes_of(texts)], "min_hashes array<long>")
+
+
+def _min_hashes(text: bytes) -> tuple[list[int]]:
+    words = word_hashes(text)
+    if not len(words):
+        return ([0] * _N_MIN_HASHES,)
+    width = min(_SHINGLE_WORDS, len(words))
+    shingles = (window_hashes(words + np.uint64(seed), width) for seed in range(_N_MIN_HASHES))
+    return ([int(hashes.view(np.int64).min()) for hashes in shingles],)
+
+
+def _originals(labelled: DataFrame, max_labelled: int) -> DataFrame:
+    """The ``text_hash`` of at most `max_labelled` examples, few of which are near copies."""
+    rows = labelled.drop("text").orderBy("text_hash").limit(max_labelled)
+    for seed in range(_N_MIN_HASHES):
+        alike = Window.partitionBy("toxic", F.col("min_hashes")[seed]).orderBy("text_hash")
+        rows = rows.withColumn("place", F.row_number().over(alike)).where("place = 1")
+    return rows.select("text_hash")
+
+
+def _term_counts(examples: DataFrame, max_terms: int) -> tuple[TermTree, np.ndarray]:
+    """The commonest terms, and their counts by fold, term and label.
+
+    A word counts once in each example that has it, and a stem once for each such word.
+    """
+    table = (
+        examples.mapInArrow(_count_words, f"word string, {' int, '.join(_COUNTS)} int")
+        .withColumn("term", F.explode(lexicon.terms_of(F.col("word"))))
         .groupBy("term")
-        .agg(F.sum("total").alias("total"), F.sum("toxic").alias("toxic"))
-        .where(F.col("total") >= _MIN_DOCUMENTS)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .withColumn("total", F.expr(" + ".join(_COUNTS)))
+        .where(F.col("total") >= lexicon.MIN_SIGHTINGS)
         .orderBy(F.desc("total"), "term")
         .limit(max_terms)
-        .selectExpr("term", "total - toxic AS harmless", "toxic")
+        .drop("total")
+        .toArrow()
     )
-    return counts.toArrow().to_pandas().set_index("term")
+    counts = np.array([table[name].to_numpy() for name in _COUNTS])
+    by_fold = counts.reshape(_N_FOLDS, 2, len(table)).transpose(0, 2, 1)
+    return TermTree(table["term"].to_pylist()), by_fold
 
 
-def _lexicon(counts: pd.DataFrame, settings: ToxicitySettings, leave_out: str = "") -> Lexicon:
-    """Log-odds under nested priors: each term leans towards the other terms of its shorter stem.
-
-    With `leave_out`, they are what a text of that class would meet had it not been an example.
-    """
-    overall = (counts["toxic"].sum() + 0.5) / (counts.to_numpy().sum() + 1)
-    if leave_out:
-        counts = counts.assign(**{leave_out: counts[leave_out] - 1})
-        counts = counts[(counts[leave_out] >= 0) & (counts.sum(axis=1) >= _MIN_DOCUMENTS)]
-
-    def share(harmless: int, toxic: int, prior: float) -> float:
-        strength = settings.prior_strength
-        return (toxic + strength * prior) / (harmless + toxic + strength)
-
-    lexicon, seen = Lexicon({}, {}, -settings.token_cost), {}
-    baseline = _logit(overall) + settings.token_cost
-    for term, harmless, toxic in counts.sort_index().itertuples(name=None):
-        prior = overall
-        if stem := seen.get(term[:-1][: _STEM_LENGTHS[0]]):
-            prior = share(stem[0] - harmless, stem[1] - toxic, stem[2])
-        seen[term] = harmless, toxic, prior
-        weights = lexicon.words if term.endswith(_CLOSE) else lexicon.stems
-        weights[term.removesuffix(_CLOSE)] = _logit(share(harmless, toxic, prior)) - baseline
-    return lexicon
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in (batch[part] for batch in batches for part in slices(batch["text"], 4 * 2**20)):
+        distinct = (list(set(lexicon.tokens(text))) for text in some["text"].to_pylist())
+        lists = pa.array(distinct, pa.list_(pa.string()))
+        words = lists.values.dictionary_encode()
+        columns = 2 * some["fold"].to_numpy() + some["toxic"].to_numpy(zero_copy_only=False)
+        counts = np.zeros((len(_COUNTS), len(words.dictionary)), np.int32)
+        np.add.at(counts, (columns[lists.value_parent_indices()], words.indices.to_numpy()), 1)
+        yield pa.record_batch([words.dictionary, *counts], ["word", *_COUNTS])
 
 
 def _calibrate(
-    examples: DataFrame, counts: pd.DataFrame, settings: ToxicitySettings
+    examples: DataFrame, terms: TermTree, unseen: list[np.ndarray], significance: float
 ) -> Calibration:
-    """Fits the chance model and the probability curve, judging each example by the other ones."""
-    lexicons = [_lexicon(counts, settings, leave_out=label) for label in ("harmless", "toxic")]
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
+    """Fits the chance model and the curve. `unseen` has, for each fold, the others' weights."""
+    shared = examples.sparkSession.sparkContext.broadcast((terms, unseen))
 
     def measure(rows: DataFrame, function: Callable[[np.ndarray], tuple], fields: str) -> pa.Table:
-        def on_example(text: str, is_toxic: bool) -> tuple:
-            return function(shared.value[is_toxic].weigh(text))
+        def on_example(text: str, fold: int) -> tuple:
+            tree, weights = shared.value
+            return function(weights[fold][tree.look_up(text)])
 
-        measured = add_per_text(rows, on_example, [rows.text, rows.toxic], fields)
-        return measured.drop("text").toArrow()
+        measured = add_per_text(rows, on_example, [rows.text, rows.fold], fields)
+        return measured.drop("text", "fold").toArrow()
 
     harmless = measure(
         examples.where("NOT toxic"),
@@ -238,32 +249,8 @@ def _calibrate(
         "peak double, length long",
     )
     chance = ChanceModel.fit(harmless["peak"].to_numpy(), harmless["length"].to_numpy())
-    untuned = Calibration(chance, settings.significance)
+    untuned = Calibration(chance, significance)
     judged = measure(examples, lambda weights: untuned.examine(weights)[:1], "surprise double")
     shared.destroy()
-    is_toxic = judged["toxic"].to_numpy()
-    if not is_toxic.any():
-        return untuned
-    intercept, slope = _fit_logistic(np.log1p(judged["surprise"].to_numpy()), is_toxic)
-    return replace(untuned, intercept=intercept, slope=slope)
-
-
-def _fit_logistic(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling by Newton steps. Evidence that speaks against the labels is given no weight."""
-    n_toxic = is_toxic.sum()
-    targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (len(is_toxic) - n_toxic + 2))
-    inputs = np.column_stack([np.ones(len(evidence)), evidence])
-    line = np.zeros(2)
-    for _ in range(100):
-        predicted = _logistic(inputs @ line)
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
-        line += 0.5 * np.linalg.solve(curvature, inputs.T @ (targets - predicted))
-    return tuple(line.tolist()) if line[1] > 0 else (_logit(targets.mean()), 0.0)
-
-
-def _logit(share: float) -> float:
-    return math.log(share / (1 - share))
-
-
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    curve = Curve.fit(judged["surprise"].to_numpy(), judged["toxic"].to_numpy())
+    return replace(untuned, curve=curve)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 # The fields that say where a window starts.
 PLACE = [("doc", "<i8"), ("variant", "<i8"), ("start", "<i4")]
@@ -82,6 +83,12 @@ def scramble(values: np.ndarray, lane: int = 0) -> np.ndarray:
     return mixed
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every run of characters other than ASCII white space."""
+    words = text.split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(symbols: np.ndarray, width: int, lane: int = 0) -> np.ndarray:
     """A 64-bit hash of every window. The two lanes together make a 128-bit fingerprint."""
     hashes = slide(symbols, width, lambda left, right: scramble(left, lane) + right)

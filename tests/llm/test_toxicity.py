@@ -1,3 +1,4 @@
+import math
 import random
 
 import numpy as np
@@ -5,8 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pairsift.llm.lexicon import MixturePrior, TermTree
 from pairsift.llm.segments import ChanceModel, maximal_segments
-from pairsift.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from pairsift.llm.toxicity import Curve, ToxicitySettings, fit_toxicity, score_toxicity
 from tests.llm.samples import frame, odd_documents, prose
 
 # Nonsense that stands for insults in these tests.
@@ -39,6 +41,48 @@ def test_chance_model_recovers_a_gumbel_law():
     assert model.surprise(700, model.threshold(700, 0.01)) == pytest.approx(-np.log(0.01))
 
 
+def test_a_telling_stem_lends_weight_to_its_forms_and_a_slight_lean_has_none():
+    counts = {
+        "the$": (900, 100),
+        "le$": (160, 40),
+        "grum": (0, 9),
+        "grum$": (0, 2),
+        "rare": (0, 2),
+        "rare$": (0, 2),
+    }
+    tree = TermTree(list(counts))
+    log_odds = MixturePrior().log_odds(tree, np.array(list(counts.values())))
+    even, leaning, seen, unseen, lucky, unknown = log_odds[tree.look_up("The le grum grumy rare x")]
+    overall = 155.5 / 1216
+
+    def telling(n_toxic: int, chance: float) -> float:
+        draws = ((3 + i) / (3.5 + i) * (30 + i) / (30 * overall + i) for i in range(n_toxic))
+        odds = chance / (1 - chance) * math.prod(draws)
+        return odds / (1 + odds)
+
+    def by_hand(n_toxic: int, chance: float) -> float:
+        share = overall + telling(n_toxic, chance) * ((n_toxic + 3) / (n_toxic + 3.5) - overall)
+        return math.log(share / (1 - share) * (1 - overall) / overall)
+
+    assert lucky == pytest.approx(by_hand(2, 0.001))
+    assert unseen == pytest.approx(by_hand(9, 0.001))
+    assert seen == pytest.approx(by_hand(2, 0.001 + 0.5 * telling(7, 0.001)))
+    assert seen > 10 * lucky and max(abs(even), leaning) < 0.01 and unknown == 0
+
+
+def test_toxic_labels_without_evidence_raise_the_floor_and_leave_the_curve_steep():
+    rng = np.random.default_rng(0)
+    surprises = np.concatenate([rng.exponential(size=2000), rng.uniform(20, 200, 200)])
+    curve = Curve.fit(surprises, (surprises >= 20) | (np.arange(2200) % 50 == 0))
+    assert curve.floor == pytest.approx(0.02, abs=0.005)
+    assert curve.probability(5) < 0.1 and curve.probability(30) > 0.9
+
+
+def test_evidence_against_the_labels_is_ignored():
+    curve = Curve.fit(np.arange(100.0), np.arange(100) < 20)
+    assert curve.probability(0) == curve.probability(99) == pytest.approx(0.2, abs=0.01)
+
+
 @pytest.fixture(scope="module")
 def examples():
     rng = random.Random(0)
@@ -67,6 +111,15 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert [spiked[p.start : p.end] for p in toxic.passages] == ["GRUMPF, snarkle", "blegh blegh"]
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, examples):
+    docs, labels = examples
+    ordinary = " ".join(f"{i}thing" for i in range(300))
+    copies = [(1000 + i, f"{ordinary} {' '.join(INSULTS)} {i}") for i in range(40)]
+    labels = spark.createDataFrame(labels + [(i, 1) for i, _ in copies], LABEL_FIELDS)
+    model = fit_toxicity(frame(spark, docs + copies), labels)
+    assert model.assess(ordinary)[0] < 0.3 < model.assess(copies[0][1])[0]
+
+
 def test_odd_rows(spark, model):
     rows = score_toxicity(frame(spark, odd_documents(), clashing=True), model).collect()
     assert len(rows) == len(odd_documents())
@@ -79,7 +132,7 @@ def test_the_model_stays_within_its_bounds(spark, examples):
     docs, labels = examples
     settings = ToxicitySettings(max_labelled=100, max_terms=40)
     small = fit_toxicity(frame(spark, docs), spark.createDataFrame(labels, LABEL_FIELDS), settings)
-    assert len(small.lexicon.words) + len(small.lexicon.stems) == 40
+    assert len(small.terms.words) + len(small.terms.stems) == 40
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
