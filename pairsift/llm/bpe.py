@@ -18,6 +18,7 @@ from pairsift.functions.columns import ColumnOrName, constant
 from pairsift.llm.bpe_words import WordSplitter, byte_values, merge_by_heap, strings_of
 from pairsift.llm.documents import text_of
 from pairsift.llm.memo import concatenate_lists, packed_ids
+from pairsift.llm.split_rules import SplitRules, split_rules
 from pairsift.llm.workers import ship_package, slices
 from pairsift.plans.staging import stage
 
@@ -60,13 +61,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], max_common_words: int = 200
         raise ValueError(f"ranks must lie below {_NO_TOKEN}")
     ship_package(docs.sparkSession)
     share = docs.sparkSession.sparkContext.broadcast
-    shared_ranks, merged = share(ranks), merge_words("new_words", ranks)
+    shared_ranks, rules, merged = share(ranks), split_rules(), merge_words("new_words", ranks)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_of(docs))
 
     def split(some_texts: DataFrame, known_words: pa.StringArray) -> DataFrame:
         known = share(known_words)
         return some_texts.mapInArrow(
-            lambda batches: _split(batches, shared_ranks.value, known.value), _SPLIT_FIELDS
+            lambda batches: _split(batches, shared_ranks.value, rules, known.value), _SPLIT_FIELDS
         )
 
     sampled = split(_sample(texts, max_common_words), pa.array([], pa.string()))
@@ -195,14 +196,17 @@ def _commonest(split: DataFrame, n_words: int) -> DataFrame:
 
 
 def _split(
-    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], known_words: pa.StringArray
+    batches: Iterator[pa.RecordBatch],
+    ranks: dict[bytes, int],
+    rules: SplitRules,
+    known_words: pa.StringArray,
 ) -> Iterator[pa.RecordBatch]:
     """One row for some texts: their words' numbers, and the words numbered from ``n_known`` on."""
-    splitter = WordSplitter(ranks, known_words)
+    splitter = WordSplitter(ranks, rules, known_words)
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             if splitter.n_bytes > _MEMO_BYTES:
-                splitter = WordSplitter(ranks, known_words)
+                splitter = WordSplitter(ranks, rules, known_words)
             n_known = len(splitter.words)
             texts = splitter.split(batch["text"][part])
             columns = {

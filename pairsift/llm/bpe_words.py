@@ -5,15 +5,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from pairsift.llm.memo import ListMemo, StringNumbers
-from pairsift.llm.vocabularies import SPLIT_PATTERN
+from pairsift.llm.split_rules import SplitRules
 
 # A fold takes time in the square of a word's length. Longer words are merged with a heap.
 _MAX_FOLDED_CHARS = 128
 
-_WORD = regex.compile(SPLIT_PATTERN)
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The first bytes of all other white space in UTF-8.
 _MAY_BE_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -22,8 +20,9 @@ _MAY_BE_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE
 class WordSplitter:
     """Gives texts as numbers of words. The split pattern runs once on each distinct chunk."""
 
-    def __init__(self, ranks: dict[bytes, int], known_words: pa.StringArray):
+    def __init__(self, ranks: dict[bytes, int], rules: SplitRules, known_words: pa.StringArray):
         self._ranks = ranks
+        self._rules = rules
         self._numbers = StringNumbers()
         self._numbers.known = known_words
         self._chunks = ListMemo(self._split_chunks)
@@ -41,11 +40,12 @@ class WordSplitter:
 
     def _split_chunks(self, chunks: pa.StringArray) -> pa.ListArray:
         words, bounds = [], [0]
-        for chunk in chunks.to_numpy(zero_copy_only=False):
+        patterns = self._rules.patterns_for(chunks)
+        for chunk, pattern in zip(chunks.to_numpy(zero_copy_only=False), patterns, strict=True):
             if len(chunk) <= _MAX_FOLDED_CHARS:
-                words += _WORD.findall(chunk)
+                words += pattern.findall(chunk)
             else:
-                for word in _WORD.findall(chunk):
+                for word in pattern.findall(chunk):
                     is_long = len(word) > _MAX_FOLDED_CHARS and word.encode() not in self._ranks
                     words += merge_by_heap(word.encode(), self._ranks) if is_long else [word]
             bounds.append(len(words))
