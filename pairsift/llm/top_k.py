@@ -21,7 +21,14 @@ _BITS_PER_PASS = 8
 _N_BINS = 2**_BITS_PER_PASS
 _MAX_SCORE = 2**62 - 1
 _EXACT_IN_DOUBLES = 2**52
-_QUERIES_PER_PRODUCT = 64
+
+# A tile of any size is worked through in matrix products of a few megabytes.
+_SCORES_PER_PRODUCT = 2**20
+_MAX_QUERIES_PER_PRODUCT = 64
+_MIN_BLOCK_ROWS = 4096
+_MAX_BLOCK_ROWS = 2**16
+_BLOCK_BYTES = 32 * 2**20
+_TILES_PER_CORE = 4
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -35,7 +42,7 @@ def quantize(vector: Column, scale: int) -> Column:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int | None = None
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's `k` best candidates.
 
@@ -45,6 +52,9 @@ def top_k_search(
     Rows with a null id, vector or component take no part. An id counts once, with the least of its
     vectors. Shorter vectors are padded with zeros, and scores stop at plus or minus 2**62 - 1. If
     either table is empty, so is the result.
+
+    :param block_rows: the rows of a block, by default :func:`best_block_rows`. It does not change
+        the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -71,6 +81,15 @@ def top_k_search(
     )
 
 
+def best_block_rows(n_pairs: int, width: int, n_cores: int) -> int:
+    """The largest blocks that fit a task and still leave a few tiles for each core.
+
+    A vector is shuffled once for each block of the other table, so larger blocks move less data.
+    """
+    keeping_busy = max(math.isqrt(n_pairs // (_TILES_PER_CORE * n_cores)), _MIN_BLOCK_ROWS)
+    return min(keeping_busy, _MAX_BLOCK_ROWS, _BLOCK_BYTES // (8 * width + 8) + 1)
+
+
 def _usable(rows: DataFrame) -> Staged:
     vectors = (
         rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
@@ -139,10 +158,13 @@ def _finalists(searches: dict[str, np.ndarray], ids: np.ndarray, scores: np.ndar
 class _Tiles:
     """Every block of queries with every block of candidates. Scores are raised by `offset`."""
 
-    def __init__(self, queries: Staged, candidates: Staged, block_rows: int):
+    def __init__(self, queries: Staged, candidates: Staged, block_rows: int | None):
         bound = 1.001 * queries.facts["norm"] * candidates.facts["norm"]
         self.offset = min(int(bound) + 1, _MAX_SCORE)
         self._width = max(queries.facts["width"], candidates.facts["width"])
+        if block_rows is None:
+            n_cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+            block_rows = best_block_rows(queries.n_rows * candidates.n_rows, self._width, n_cores)
         self._n_query_blocks = queries.n_rows // block_rows + 1
         self._n_candidate_blocks = candidates.n_rows // block_rows + 1
         self._candidates = candidates.rows
@@ -180,10 +202,12 @@ def _products(searches: pa.Table, candidates: pa.Table, width: int, offset: int)
     number_type = np.float64 if offset < _EXACT_IN_DOUBLES else object
     candidates = candidates.sort_by("vec_id")
     ids, matrix = candidates["vec_id"].to_numpy(), _matrix(candidates, width).astype(number_type).T
-    for start in range(0, searches.num_rows, _QUERIES_PER_PRODUCT):
-        some = searches.slice(start, _QUERIES_PER_PRODUCT)
-        columns = {name: some[name].to_numpy() for name in ("query_id", "prefix", "wanted")}
-        products = _matrix(some, width).astype(number_type) @ matrix
+    vectors = _matrix(searches, width)
+    facts = {name: searches[name].to_numpy() for name in ("query_id", "prefix", "wanted")}
+    step = min(_SCORES_PER_PRODUCT // len(ids) + 1, _MAX_QUERIES_PER_PRODUCT)
+    for start in range(0, searches.num_rows, step):
+        columns = {name: values[start : start + step] for name, values in facts.items()}
+        products = vectors[start : start + step].astype(number_type) @ matrix
         scores = products.clip(-offset, offset).astype(np.int64) + offset
         scores[columns["query_id"][:, None] == ids] = -1
         yield columns, ids, scores

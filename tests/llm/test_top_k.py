@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.llm.top_k import quantize, top_k_search
+from pairsift.llm.top_k import best_block_rows, quantize, top_k_search
 
 FIELDS = "vec_id long, vector array<long>"
 
@@ -49,6 +49,13 @@ def test_no_query_or_no_candidate(spark, rows):
     assert search(spark, rows, 3) == []
 
 
+def test_blocks_grow_with_the_tables_until_they_fill_a_task():
+    small, medium, large = (best_block_rows(n, 64, n_cores=100) for n in (10**6, 10**11, 10**18))
+    assert small < medium < large < 2**25 / (8 * 64)
+    assert 10**11 / medium**2 >= 100
+    assert best_block_rows(10**18, 4096, n_cores=100) <= 2**25 / (8 * 4096)
+
+
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     given = [0.99, -0.001, 1e300, math.nan, -math.inf, None]
     vectors = spark.createDataFrame([(given,)], "v array<double>")
