@@ -7,69 +7,98 @@ of its stem are, so a handful of examples is enough to learn a whole family of w
 """
 
 import math
-import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_TOKEN = re.compile(r"\w+")
-# The terms of a token are its stems of these lengths, and the whole token with a closing mark.
-_STEM_LENGTHS = (7, 6, 5, 4)
+# The terms of a word are the whole word with a closing mark, and its stems of these lengths.
 _CLOSE = "$"
+_STEM_LENGTHS = (7, 6, 5, 4)
 
 # A term that was seen less often than this weighs what its stem does.
 MIN_SIGHTINGS = 2
 
 
-def tokens(text: str) -> list[str]:
-    return _TOKEN.findall(_fold_case(text))
+class Tokens:
+    """The lower-cased runs of letters, digits and underscores in some texts, laid end to end.
+
+    `words` has each distinct token once. `word_of` and `text_of` give every token's index in these
+    and in the texts, and `spans` the code points of its text at which it starts and ends.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        # Only the dotted capital I has a lower case of another length.
+        joined = "".join(text.replace("İ", "i").lower() + " " for text in texts)
+        is_word = _word_characters()[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
+        edges = np.flatnonzero(np.diff(is_word, prepend=False))
+        encoded = _between(joined, edges).dictionary_encode()
+        self.words, self.word_of = encoded.dictionary, encoded.indices.to_numpy()
+
+        origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self._bounds = np.searchsorted(edges[::2], origins)
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(self._bounds))
+        self.spans = edges.reshape(-1, 2) - origins[self.text_of, None]
 
+    def by_text(self, values: np.ndarray) -> list[np.ndarray]:
+        """Divides an array that has an entry for every token."""
+        return [values[own] for own in map(slice, self._bounds, self._bounds[1:])]
 
-def token_spans(text: str) -> list[tuple[int, int]]:
-    """The code points at which each of the :func:`tokens` starts and ends."""
-    return [match.span() for match in _TOKEN.finditer(_fold_case(text))]
 
+@cache
+def _word_characters() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    return np.char.isalnum(characters) | (characters == "_")
 
-def terms_of(token: Column) -> Column:
-    stems = (F.when(F.length(token) >= n, F.substring(token, 1, n)) for n in _STEM_LENGTHS)
-    return F.array_compact(F.array(F.concat(token, F.lit(_CLOSE)), *stems))
 
+def _between(text: str, edges: np.ndarray) -> pa.StringArray:
+    """The parts of a text from the first edge to the second, the third to the fourth, and so on."""
+    content = np.frombuffer(text.encode(), np.uint8)
+    offsets = np.append(np.flatnonzero(content >> 6 != 0b10)[edges], len(content)).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(edges), pa.py_buffer(offsets), pa.py_buffer(content))
+    return parts.take(np.arange(0, len(edges), 2))
 
-def _fold_case(text: str) -> str:
-    """Lower case of the same length. Only the dotted capital I would become two characters."""
-    return text.replace("İ", "i").lower()
+
+def terms_of(words: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The terms of all words, whole words first and then ever shorter stems, and whose they are."""
+    lengths = pc.utf8_length(words).to_numpy()
+    terms, owners = [pc.binary_join_element_wise(words, _CLOSE, "")], [np.arange(len(words))]
+    for length in _STEM_LENGTHS:
+        owners.append(np.flatnonzero(lengths >= length))
+        terms.append(pc.utf8_slice_codeunits(words.take(owners[-1]), 0, length))
+    return pa.concat_arrays(terms), np.concatenate(owners)
 
 
 class TermTree:
     """Terms numbered from 1, each below its next shorter stem. The root, 0, stands for any word."""
 
-    def __init__(self, terms: Sequence[str]):
-        self.words: dict[str, int] = {}
-        self.stems: dict[str, int] = {}
-        for number, term in enumerate(terms, start=1):
-            numbers = self.words if term.endswith(_CLOSE) else self.stems
-            numbers[term.removesuffix(_CLOSE)] = number
-        above = [term[:-1][: _STEM_LENGTHS[0]] for term in terms]
-        self.parents = np.array([0, *(self.stems.get(stem, 0) for stem in above)], np.int32)
-        self._depths = np.array([0, *map(len, above)], np.int8)
+    def __init__(self, terms: pa.StringArray):
+        self._terms = terms
+        above = pa.array([term[:-1][: _STEM_LENGTHS[0]] for term in terms.to_pylist()], pa.string())
+        self.parents = np.append(0, self._numbers(above))
+        self._depths = np.append(0, pc.utf8_length(above)).astype(np.int8)
+
+    def __len__(self) -> int:
+        return len(self._terms)
 
     def levels(self) -> list[np.ndarray]:
         """The numbers of all terms, in groups that each come after those of their parents."""
         return [np.flatnonzero(self._depths == depth + 1) for depth in range(_STEM_LENGTHS[0])]
 
-    def look_up(self, text: str) -> np.ndarray:
+    def look_up(self, tokens: Tokens) -> np.ndarray:
         """For each token the number of its word, or else of its longest known stem."""
-        known = self.words.get
-        return np.array([known(token) or self._stem(token) for token in tokens(text)], np.intp)
-
-    def _stem(self, token: str) -> int:
-        for length in _STEM_LENGTHS:
-            if number := self.stems.get(token[:length]):
-                return number
-        return 0
+        terms, owners = terms_of(tokens.words)
+        numbers = np.append(self._numbers(terms), 0)
+        known, first_known = np.flatnonzero(numbers), np.full(len(tokens.words), len(terms))
+        np.minimum.at(first_known, owners[known], known)
+        return numbers[first_known][tokens.word_of]
+
+    def _numbers(self, terms: pa.StringArray) -> np.ndarray:
+        return pc.index_in(terms, self._terms).fill_null(-1).to_numpy() + 1
 
 
 @dataclass(frozen=True)

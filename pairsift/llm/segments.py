@@ -28,7 +28,8 @@ def maximal_segments(weights: np.ndarray, min_score: float) -> list[Segment]:
     heights = best_scores(weights)
     floors = np.flatnonzero(heights <= 0)
     ends = np.append(floors[1:] - 1, len(weights))
-    is_promising = np.maximum.reduceat(heights, floors) >= min_score
+    peaks = np.maximum.reduceat(heights, floors)
+    is_promising = (peaks > 0) & (peaks >= min_score)
     stretches = np.column_stack([floors, ends])[is_promising].tolist()
     return [
         Segment(start + found.start, start + found.end, found.score)

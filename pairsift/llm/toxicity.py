@@ -6,7 +6,7 @@ harmless text of that length. A short toxic passage is thus not diluted by a lon
 long document does not become suspect by its length alone.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,13 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm import lexicon
 from pairsift.llm.documents import bytes_of, text_of
-from pairsift.llm.lexicon import MixturePrior, TermTree, logistic, logit
+from pairsift.llm.lexicon import (
+    MIN_SIGHTINGS,
+    MixturePrior,
+    TermTree,
+    Tokens,
+    logistic,
+    logit,
+    terms_of,
+)
 from pairsift.llm.segments import ChanceModel, Segment, best_scores, maximal_segments
-from pairsift.llm.windows import window_hashes, word_hashes
-from pairsift.llm.workers import add_per_text, slices, stage_and_release
+from pairsift.llm.windows import opens_group, window_hashes, word_hashes
+from pairsift.llm.workers import add_per_slice, add_per_text, slices, stage_and_release
 
+_SLICE_BYTES = 3 * 2**20
 _N_FOLDS = 5
 _COUNTS = [f"{label}_{fold}" for fold in range(_N_FOLDS) for label in ("harmless", "toxic")]
 
@@ -98,10 +106,12 @@ class Calibration:
     def examine(self, weights: np.ndarray) -> tuple[float, list[Segment]]:
         """The joint surprise of the significant segments, or else the best one's, and these."""
         length, peak = len(weights), best_scores(weights).max()
+        if peak <= 0:
+            return 0.0, []
         threshold = self.chance.threshold(length, self.significance)
         segments = maximal_segments(weights, threshold) if peak >= threshold else []
         scores = [segment.score for segment in segments] or [peak]
-        return sum(self.chance.surprise(length, score) for score in scores if score > 0), segments
+        return sum(self.chance.surprise(length, score) for score in scores), segments
 
 
 @dataclass(frozen=True)
@@ -112,16 +122,17 @@ class ToxicityModel:
     weights: np.ndarray
     calibration: Calibration
 
-    def assess(self, text: str) -> tuple[float, list[tuple[int, int, float, float]]]:
-        """The probability that a text is toxic, and its passages."""
-        surprise, segments = self.calibration.examine(self.weights[self.terms.look_up(text)])
-        spans = lexicon.token_spans(text) if segments else []
-        chance = self.calibration.chance
-        passages = [
-            (spans[start][0], spans[end - 1][1], score, np.exp(-chance.surprise(len(spans), score)))
-            for start, end, score in segments
-        ]
-        return self.calibration.curve.probability(surprise), passages
+    def assess(self, texts: Sequence[str]) -> Iterator[tuple[float, list[tuple]]]:
+        """For each text the probability that it is toxic, and its passages."""
+        tokens, calibration = Tokens(texts), self.calibration
+        weights = tokens.by_text(self.weights[self.terms.look_up(tokens)])
+        for own, spans in zip(weights, tokens.by_text(tokens.spans), strict=True):
+            surprise, segments = calibration.examine(own)
+            passages = []
+            for start, end, score in segments:
+                p_value = np.exp(-calibration.chance.surprise(len(own), score))
+                passages.append((spans[start, 0], spans[end - 1, 1], score, p_value))
+            yield calibration.curve.probability(surprise), passages
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,7 +142,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     be null. Null and empty texts get the model's lowest score. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_per_text(docs, lambda text: shared.value.assess(text), [text_of(docs)], _FIELDS)
+    texts = [text_of(docs)]
+    return add_per_slice(
+        docs, lambda some: shared.value.assess(some), texts, _FIELDS, n_bytes=_SLICE_BYTES
+    )
 
 
 def fit_toxicity(
@@ -202,12 +216,11 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[TermTree, np.ndar
     A word counts once in each example that has it, and a stem once for each such word.
     """
     table = (
-        examples.mapInArrow(_count_words, f"word string, {' int, '.join(_COUNTS)} int")
-        .withColumn("term", F.explode(lexicon.terms_of(F.col("word"))))
+        examples.mapInArrow(_count_terms, f"term string, {' int, '.join(_COUNTS)} int")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .withColumn("total", F.expr(" + ".join(_COUNTS)))
-        .where(F.col("total") >= lexicon.MIN_SIGHTINGS)
+        .where(F.col("total") >= MIN_SIGHTINGS)
         .orderBy(F.desc("total"), "term")
         .limit(max_terms)
         .drop("total")
@@ -215,18 +228,22 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[TermTree, np.ndar
     )
     counts = np.array([table[name].to_numpy() for name in _COUNTS])
     by_fold = counts.reshape(_N_FOLDS, 2, len(table)).transpose(0, 2, 1)
-    return TermTree(table["term"].to_pylist()), by_fold
+    return TermTree(table["term"].combine_chunks().cast(pa.string())), by_fold
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in (batch[part] for batch in batches for part in slices(batch["text"], 4 * 2**20)):
-        distinct = (list(set(lexicon.tokens(text))) for text in some["text"].to_pylist())
-        lists = pa.array(distinct, pa.list_(pa.string()))
-        words = lists.values.dictionary_encode()
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in (batch[part] for batch in batches for part in slices(batch["text"], _SLICE_BYTES)):
+        tokens = Tokens(some["text"].to_pylist())
+        pairs = np.sort(tokens.word_of.astype(np.int64) * len(some) + tokens.text_of)
+        words, texts = np.divmod(pairs[opens_group(pairs)], len(some))
         columns = 2 * some["fold"].to_numpy() + some["toxic"].to_numpy(zero_copy_only=False)
-        counts = np.zeros((len(_COUNTS), len(words.dictionary)), np.int32)
-        np.add.at(counts, (columns[lists.value_parent_indices()], words.indices.to_numpy()), 1)
-        yield pa.record_batch([words.dictionary, *counts], ["word", *_COUNTS])
+        by_word = np.zeros((len(_COUNTS), len(tokens.words)))
+        np.add.at(by_word, (columns[texts], words), 1.0)
+
+        terms, owners = terms_of(tokens.words)
+        terms = terms.dictionary_encode()
+        sums = (np.bincount(terms.indices, counts[owners]).astype(np.int32) for counts in by_word)
+        yield pa.record_batch([terms.dictionary, *sums], ["term", *_COUNTS])
 
 
 def _calibrate(
@@ -236,11 +253,13 @@ def _calibrate(
     shared = examples.sparkSession.sparkContext.broadcast((terms, unseen))
 
     def measure(rows: DataFrame, function: Callable[[np.ndarray], tuple], fields: str) -> pa.Table:
-        def on_example(text: str, fold: int) -> tuple:
-            tree, weights = shared.value
-            return function(weights[fold][tree.look_up(text)])
+        def on_examples(texts: list[str], folds: list[int]) -> Iterator[tuple]:
+            tokens, (tree, weights) = Tokens(texts), shared.value
+            for fold, numbers in zip(folds, tokens.by_text(tree.look_up(tokens)), strict=True):
+                yield function(weights[fold][numbers])
 
-        measured = add_per_text(rows, on_example, [rows.text, rows.fold], fields)
+        arguments = [rows.text, rows.fold]
+        measured = add_per_slice(rows, on_examples, arguments, fields, n_bytes=_SLICE_BYTES)
         return measured.drop("text", "fold").toArrow()
 
     harmless = measure(

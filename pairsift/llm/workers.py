@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -78,14 +79,26 @@ def add_per_text(
     Only the arguments travel to Python, in Arrow batches. If `rows` is a join, `columns_of` names
     the side whose columns are kept.
     """
+    return add_per_slice(rows, partial(map, function), arguments, fields, columns_of)
+
+
+def add_per_slice(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    arguments: list[Column],
+    fields: str,
+    columns_of: DataFrame | None = None,
+    n_bytes: int = 2**20,
+) -> DataFrame:
+    """As :func:`add_per_text`, for a `function` of lists that hold about `n_bytes` of text."""
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = (
-            pa.array(list(map(function, *(c[part].to_pylist() for c in columns))), arrow_type)
-            for part in slices(columns[0])
+            pa.array(list(function(*(c[part].to_pylist() for c in columns))), arrow_type)
+            for part in slices(columns[0], n_bytes)
         )
         return pa.concat_arrays(list(parts))
 

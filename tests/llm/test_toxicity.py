@@ -1,12 +1,14 @@
 import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairsift.llm.lexicon import MixturePrior, TermTree
+from pairsift.llm.lexicon import MixturePrior, TermTree, Tokens
 from pairsift.llm.segments import ChanceModel, maximal_segments
 from pairsift.llm.toxicity import Curve, ToxicitySettings, fit_toxicity, score_toxicity
 from tests.llm.samples import frame, odd_documents, prose
@@ -26,7 +28,7 @@ def segments_by_definition(weights: list[int], start: int, end: int) -> list[tup
     return [*left, (a, b, sum(weights[a:b])), *right]
 
 
-@given(st.lists(st.integers(-5, 5), max_size=25), st.integers(1, 6))
+@given(st.lists(st.integers(-5, 5), max_size=25), st.integers(-2, 6))
 def test_scan_finds_all_maximal_segments(weights, min_score):
     expected = [s for s in segments_by_definition(weights, 0, len(weights)) if s[2] >= min_score]
     assert maximal_segments(np.array(weights, float), min_score) == expected
@@ -41,6 +43,16 @@ def test_chance_model_recovers_a_gumbel_law():
     assert model.surprise(700, model.threshold(700, 0.01)) == pytest.approx(-np.log(0.01))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aB İΣ_1½é漢😀.\x00"), max_size=4))
+def test_tokens_are_the_runs_of_word_characters(texts):
+    tokens = Tokens(texts)
+    runs = [list(re.finditer(r"\w+", text.replace("İ", "i").lower())) for text in texts]
+    assert tokens.words.take(tokens.word_of).to_pylist() == [run[0] for own in runs for run in own]
+    spans = [own.tolist() for own in tokens.by_text(tokens.spans)]
+    assert spans == [[list(run.span()) for run in own] for own in runs]
+
+
 def test_a_telling_stem_lends_weight_to_its_forms_and_a_slight_lean_has_none():
     counts = {
         "the$": (900, 100),
@@ -50,9 +62,10 @@ def test_a_telling_stem_lends_weight_to_its_forms_and_a_slight_lean_has_none():
         "rare": (0, 2),
         "rare$": (0, 2),
     }
-    tree = TermTree(list(counts))
+    tree = TermTree(pa.array(list(counts)))
     log_odds = MixturePrior().log_odds(tree, np.array(list(counts.values())))
-    even, leaning, seen, unseen, lucky, unknown = log_odds[tree.look_up("The le grum grumy rare x")]
+    numbers = tree.look_up(Tokens(["The le grum grumy rare x"]))
+    even, leaning, seen, unseen, lucky, unknown = log_odds[numbers]
     overall = 155.5 / 1216
 
     def telling(n_toxic: int, chance: float) -> float:
@@ -117,7 +130,8 @@ def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark, examples
     copies = [(1000 + i, f"{ordinary} {' '.join(INSULTS)} {i}") for i in range(40)]
     labels = spark.createDataFrame(labels + [(i, 1) for i, _ in copies], LABEL_FIELDS)
     model = fit_toxicity(frame(spark, docs + copies), labels)
-    assert model.assess(ordinary)[0] < 0.3 < model.assess(copies[0][1])[0]
+    (without_insults, _), (with_insults, _) = model.assess([ordinary, copies[0][1]])
+    assert without_insults < 0.3 < with_insults
 
 
 def test_odd_rows(spark, model):
@@ -132,7 +146,7 @@ def test_the_model_stays_within_its_bounds(spark, examples):
     docs, labels = examples
     settings = ToxicitySettings(max_labelled=100, max_terms=40)
     small = fit_toxicity(frame(spark, docs), spark.createDataFrame(labels, LABEL_FIELDS), settings)
-    assert len(small.terms.words) + len(small.terms.stems) == 40
+    assert len(small.terms) == 40
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
