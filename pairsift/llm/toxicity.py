@@ -186,8 +186,7 @@ def _labelled(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
         .limit(max_labelled)
     )
     labelled = docs.select("doc_id", text_of(docs)).join(F.broadcast(sample), "doc_id")
-    n_tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    texts = labelled.repartition(n_tasks, "text").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     return add_per_text(texts, _min_hashes, [bytes_of(texts)], "min_hashes array<long>")
 
