@@ -5,8 +5,9 @@ symbol to an older one, which changes where words end and so which ids a text ge
 """
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pairsift.llm.vocabularies import SPLIT_PATTERN
 
 _PLAIN = regex.compile(SPLIT_PATTERN)
 _CLASSES = (r"\p{L}", r"\p{N}")
-_SURROGATES = slice(0xD800, 0xE000)
+_SURROGATES = range(0xD800, 0xE000)
 
 
 @dataclass(frozen=True)
@@ -41,27 +42,30 @@ class SplitRules:
 @cache
 def split_rules() -> SplitRules:
     """Asks both engines for the members of each class."""
-    code_points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
-    everything = code_points.tobytes().decode("utf-32-le")
     spelt_out, disputed = SPLIT_PATTERN, ""
     for name in _CLASSES:
-        wanted = _members(_matched_by_tiktoken(name, everything))
-        own = _members("".join(regex.findall(f"{name}+", everything)))
+        wanted = _members(_tiktoken_filter(name))
+        own = _members(partial(regex.sub, f"[^{name}]+", ""))
         spelt_out = spelt_out.replace(name, f"[{_ranges(wanted)}]")
         disputed += _ranges(wanted != own)
     return SplitRules(spelt_out, disputed)
 
 
-def _matched_by_tiktoken(pattern: str, text: str) -> str:
-    """An encoding skips what its pattern does not match. Here the ids of the rest are its bytes."""
+def _tiktoken_filter(pattern: str) -> Callable[[str], str]:
+    """An encoding skips what its pattern does not match, so a round trip leaves the matches."""
     ranks = {bytes([byte]): byte for byte in range(256)}
     encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return bytes(encoding.encode_ordinary(text)).decode()
+    return lambda text: encoding.decode(encoding.encode_ordinary(text))
 
 
-def _members(characters: str) -> np.ndarray:
+def _members(keep: Callable[[str], str]) -> np.ndarray:
+    """For each code point, whether the filter `keep` lets it through."""
     is_member = np.zeros(sys.maxunicode + 1, bool)
-    is_member[np.frombuffer(characters.encode("utf-32-le"), "<u4")] = True
+    for start in range(0, len(is_member), len(_SURROGATES)):
+        if start not in _SURROGATES:
+            block = np.arange(start, start + len(_SURROGATES), dtype="<u4")
+            kept = keep(block.tobytes().decode("utf-32-le"))
+            is_member[np.frombuffer(kept.encode("utf-32-le"), "<u4")] = True
     return is_member
 
 
