@@ -23,10 +23,10 @@ def get_session(name: str = "pairsift", settings: dict[str, str] | None = None)
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "4g") -> SparkSession:
-    """A session on this machine, for trying things out and for tests."""
+def local_session(cores: int, memory: str = "4g", attempts: int = 1) -> SparkSession:
+    """A session on this machine, in which a failing task is tried `attempts` times."""
     settings = {
-        "spark.master": f"local[{cores}]",
+        "spark.master": f"local[{cores},{attempts}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

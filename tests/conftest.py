@@ -10,7 +10,7 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(cores=2)
+    session = local_session(cores=2, attempts=2)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
