@@ -74,6 +74,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, n_batches: in
         index.add(keyed.texts().where(F.pmod(F.xxhash64("doc"), F.lit(n_batches)) == batch))
     hits = index.matches()
     index.free()
+    return cut_matches(keyed, hits, min_bytes)
+
+
+def cut_matches(keyed: KeyedDocuments, hits: Staged, min_bytes: int) -> DataFrame:
+    """Settles the `hits` of :meth:`SuffixIndex.matches`, frees them, and cuts the repeats out."""
+    docs = keyed.rows
     repeats = repeated_spans(keyed, hits, _byte_symbols, min_bytes, within_documents=True)
     hits.free()
     arguments = [bytes_of(docs), repeats["spans"]]
@@ -85,7 +91,17 @@ class Level:
     """A stored suffix array over `n_batches` batches, with the matches found on adding them."""
 
     n_batches: int
-    table: Staged
+    rows: DataFrame
+    scratch: Staged | None = None
+
+    @staticmethod
+    def staged(n_batches: int, parcels: DataFrame) -> "Level":
+        table = stage_and_release(parcels)
+        return Level(n_batches, table.rows, table)
+
+    def free(self) -> None:
+        if self.scratch:
+            self.scratch.free()
 
 
 class SuffixIndex:
@@ -122,7 +138,7 @@ class SuffixIndex:
 
         batch = suffixes.deliver(map_texts(texts, sort_in_partition))
         scanned = suffixes.map_shards(union_all([batch, *self._stored(_LEVEL)]), scan_shard)
-        self.levels.append(Level(1, stage_and_release(scanned)))
+        self.levels.append(Level.staged(1, scanned))
 
     def matches(self) -> Staged:
         """The ranges of windows that do or may repeat, by document, over all batches so far."""
@@ -130,10 +146,10 @@ class SuffixIndex:
 
     def free(self) -> None:
         while self.levels:
-            self.levels.pop().table.free()
+            self.levels.pop().free()
 
     def _stored(self, kind: str) -> list[DataFrame]:
-        return [level.table.rows.where(F.col("kind") == kind) for level in self.levels]
+        return [level.rows.where(F.col("kind") == kind) for level in self.levels]
 
     def _merge_equal_levels(self) -> None:
         """Carries the newest level as far as it goes. This waits until another batch needs it."""
@@ -143,12 +159,12 @@ class SuffixIndex:
                 merging.append(level)
         if len(merging) < 2:
             return
-        parcels = union_all([level.table.rows for level in merging])
+        parcels = union_all([level.rows for level in merging])
         merged = self._suffixes.map_shards(parcels, _merge_shard)
         n_batches = sum(level.n_batches for level in merging)
-        self.levels[-len(merging) :] = [Level(n_batches, stage_and_release(merged))]
+        self.levels[-len(merging) :] = [Level.staged(n_batches, merged)]
         for level in merging:
-            level.table.free()
+            level.free()
 
 
 def _merge_shard(shard: int, parcels: list[Parcel]) -> list[Parcel]:
