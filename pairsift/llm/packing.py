@@ -72,7 +72,9 @@ def _rank_by_length(rows: DataFrame, counts: dict[int, int], capacity: int) -> D
     for share in range(n_shares):
         starts.append(starts[-1] + sizes.get(share, 0))
     # Pieces with equal ids are told apart by their content, so that a retried task numbers alike.
-    number = F.row_number().over(Window.partitionBy("share").orderBy("lot", "row"))
+    # Maps have no order, so a row that holds one is compared as text.
+    content = rows.row.cast("string") if "map<" in dict(rows.dtypes)["row"] else rows.row
+    number = F.row_number().over(Window.partitionBy("share").orderBy("lot", content))
     return rows.withColumn("rank", F.get(constant(starts, "array<long>"), "share") + number - 1)
 
 

@@ -50,6 +50,14 @@ def test_a_plan_does_not_grow_with_the_corpus():
     assert plan.n_sequences < 1.002 * sum(length * n for length, n in counts.items()) / 4096
 
 
+def test_further_columns_may_hold_maps(spark):
+    rows = [(1, 0, 5, {"copy": copy}) for copy in range(4)]
+    fields = "doc_id long, piece int, length long, tags map<string, int>"
+    placed = pack_pieces(spark.createDataFrame(rows, fields), 10).collect()
+    assert sorted(row.tags["copy"] for row in placed) == [0, 1, 2, 3]
+    assert count_sequences([(row.sequence_id, row.offset, row.length) for row in placed], 10) == 2
+
+
 def test_common_lengths_repeated_rows_and_unusable_lengths(spark):
     rows = [(i, 0, 7 if i % 3 else i % 20 + 1, "own", "old") for i in range(300)]
     rows += [(None, None, 5, "own", "old")] * 3 + [(1, 0, n, "own", "old") for n in (None, 0, 21)]
