@@ -27,7 +27,8 @@ _SPLIT_FIELDS = (
 )
 _FIELDS = "doc_id long, ids array<int>, packed_ids binary"
 
-_SLICE_BYTES = 4 * 2**20
+# Each slice costs a pass over the known words, so one of `small_batches` is left in one piece.
+_SLICE_BYTES = 5 * 2**20
 _MEMO_BYTES = 32 * 2**20
 
 # Common words are looked for in a sample with this many bytes of text for each.

@@ -18,7 +18,8 @@ from pairsift.llm.token_counts import count_section_tokens, outline
 from pairsift.llm.top_k import quantize, top_k_search
 from pairsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pairsift.llm.vocabularies import read_ranks, tokenizer_file
-from pairsift.plans.staging import spread
+from pairsift.llm.workers import small_batches
+from pairsift.plans.staging import spread, stage
 from pairsift.sources.text import literal_path
 
 SEQUENCE_TOKENS = 4096
@@ -117,12 +118,14 @@ def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with a multilingual byte-level vocabulary, and decoded again."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return bpe.encode(_documents(spark, data_dir), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    with small_batches(spark):
+        digests = bpe.encode(_documents(spark, data_dir), ranks).select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2("packed_ids", 256).alias("ids_sha256"),
+            F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        )
+        return stage(digests).rows
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
