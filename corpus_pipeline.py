@@ -41,12 +41,16 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts out the passages of earlier documents, and drops documents that had nothing else."""
-    cut = remove_repeated_passages(_wrapped(docs), queries.PASSAGE_WORDS)
+    # Rows are shuffled here, so they leave out their copy of the text.
+    blank = F.lit(None).cast(docs.schema["text"].dataType)
+    slim = _wrapped(docs).withColumn("row", F.col("row").withField("text", blank))
+    cut = remove_repeated_passages(slim, queries.PASSAGE_WORDS)
+    whole = F.col("row").withField("text", F.col("text"))
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", n_chars)
-    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
+    row = F.when(F.col("n_removed") > 0, shortened).otherwise(whole)
     return cut.where("n_removed = 0 OR n_removed < n_words").withColumn("row", row).select("row.*")
 
 

@@ -18,6 +18,7 @@ from pairsift.llm.windows import (
     PLACE,
     Stretch,
     group_leaders,
+    may_recur,
     opens_group,
     scramble,
     tapes,
@@ -86,7 +87,7 @@ def gather_ranges(route: Route, parcels: DataFrame, lengthen_by: int = 0) -> Sta
 def repeated_spans(
     docs: KeyedDocuments,
     hits: Staged,
-    symbols_of: Callable[[bytes], np.ndarray],
+    in_symbols: Callable[[Iterator[tuple]], Iterator[tuple]],
     width: int,
     within_documents: bool,
 ) -> DataFrame:
@@ -94,6 +95,7 @@ def repeated_spans(
 
     :param hits: from :func:`gather_ranges`. Every repeated window must be in a sure range, or
         else both it and its first occurrence must be in other ranges.
+    :param in_symbols: replaces the text, the third field of each row, by its symbols.
     :param within_documents: whether an earlier window of the same document counts.
     """
     spark, n_records = hits.rows.sparkSession, hits.facts["n_records"]
@@ -101,9 +103,10 @@ def repeated_spans(
     ranges = range_route(spark, n_records)
 
     def compare_in_partition(rows: Iterator[tuple], sender: int) -> Iterator[list[Parcel]]:
+        rows = in_symbols(rows)
         while True:
             sure: list[tuple] = []
-            for tape in tapes(_unsure_stretches(rows, symbols_of, width, sure), width):
+            for tape in tapes(_unsure_stretches(rows, width, sure), width):
                 starts = np.flatnonzero(tape.is_window())
                 records = tape.records(starts, _WINDOW)
                 records["high"] = window_hashes(tape.symbols, width, lane=0)[starts]
@@ -125,12 +128,9 @@ def repeated_spans(
     return covered.rows.select("doc", "variant", spans)
 
 
-def _unsure_stretches(
-    rows: Iterator[tuple], symbols_of: Callable[[bytes], np.ndarray], width: int, sure: list[tuple]
-) -> Iterator[Stretch]:
+def _unsure_stretches(rows: Iterator[tuple], width: int, sure: list[tuple]) -> Iterator[Stretch]:
     """The symbols under unsure ranges. Sure ones go to `sure`, and a full batch of them ends it."""
-    for doc, variant, text, ranges in rows:
-        symbols = symbols_of(text)
+    for doc, variant, symbols, ranges in rows:
         for start, end, is_sure in map(dict.values, ranges):
             if is_sure:
                 sure.append((doc, variant, start, end - start, True))
@@ -144,13 +144,16 @@ def _split_off_repeats(
     windows: np.ndarray, within_documents: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The windows that none of the others precedes, and sure ranges for the rest."""
-    order = np.lexsort([windows[name] for name in ("start", "variant", "doc", "low", "high")])
+    rivals = may_recur(windows["low"])
+    keys = [windows[name][rivals] for name in ("start", "variant", "doc", "low", "high")]
+    order = rivals[np.lexsort(keys)]
     ordered = windows.take(order)
     new_content = opens_group(ordered["high"], ordered["low"])
     new_document = new_content | opens_group(ordered["doc"], ordered["variant"])
     new_place = new_document | opens_group(ordered["start"])
     new_origin = new_place if within_documents else new_document
     is_repeat = group_leaders(new_origin) > group_leaders(new_content)
-    earliest = windows.take(np.sort(order[new_place & ~is_repeat]))
+    is_earliest = np.ones(len(windows), bool)
+    is_earliest[order] = new_place & ~is_repeat
     repeats = windows.take(np.sort(order[is_repeat]))
-    return earliest, merge_ranges(ranges_at(repeats, 1, sure=True))
+    return windows.compress(is_earliest), merge_ranges(ranges_at(repeats, 1, sure=True))

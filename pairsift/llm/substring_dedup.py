@@ -19,10 +19,11 @@ from pairsift.llm.windows import (
     Stretch,
     Tape,
     has_company,
+    in_words,
+    may_recur,
     opens_group,
     tapes,
     window_hashes,
-    word_hashes,
 )
 from pairsift.llm.workers import add_per_text
 from pairsift.plans.staging import Staged
@@ -57,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
         raise ValueError("min_words must be positive")
     keyed = KeyedDocuments.of(docs)
     hits = probe_blocks(keyed, min_words)
-    repeats = repeated_spans(keyed, hits, word_hashes, min_words, within_documents=False)
+    repeats = repeated_spans(keyed, hits, in_words, min_words, within_documents=False)
     hits.free()
     arguments = [bytes_of(docs), repeats["spans"]]
     return add_per_text(keyed.left_join(repeats), _cut_words, arguments, _FIELDS, columns_of=docs)
@@ -83,12 +84,13 @@ def probe_blocks(docs: KeyedDocuments, min_words: int) -> Staged:
         return merge_ranges(windows)
 
     def send_probes(rows: Iterator[tuple], sender: int) -> Iterator[list[Parcel]]:
-        texts = (Stretch(doc, variant, 0, word_hashes(text)) for doc, variant, text in rows)
+        texts = (Stretch(doc, variant, 0, words) for doc, variant, words in in_words(rows))
         for tape in tapes(texts, block_words):
             distinct, recurring = _thin_out(_rolling_probes(tape, block_words, key_bits))
             yield index.send(distinct, sender) + ranges.send(extensions(recurring), sender)
 
     def look_up(probes: np.ndarray, shard: int) -> list[Parcel]:
+        probes = probes.take(may_recur(probes["key"]))
         order, opens, has_block = _group_by_key(probes)
         is_hit = has_company(opens) & has_block[np.cumsum(opens) - 1]
         return ranges.send(extensions(probes.take(np.sort(order[is_hit]))), shard)
@@ -114,9 +116,13 @@ def _group_by_key(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _thin_out(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One probe for each key, a block if any of them is; and all probes whose key recurs."""
-    order, opens, has_block = _group_by_key(probes)
+    rivals = may_recur(probes["key"])
+    order, opens, has_block = _group_by_key(probes.take(rivals))
+    order = rivals[order]
     probes["is_block"][order[opens]] = has_block
-    return probes.take(np.sort(order[opens])), probes.take(np.sort(order[has_company(opens)]))
+    is_sent = np.ones(len(probes), bool)
+    is_sent[order] = opens
+    return probes.compress(is_sent), probes.take(np.sort(order[has_company(opens)]))
 
 
 def _cut_words(text: bytes, spans: list[dict] | None) -> tuple[int, int, list[dict], str]:

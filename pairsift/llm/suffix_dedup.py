@@ -80,7 +80,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 100, n_batches: in
 def cut_matches(keyed: KeyedDocuments, hits: Staged, min_bytes: int) -> DataFrame:
     """Settles the `hits` of :meth:`SuffixIndex.matches`, frees them, and cuts the repeats out."""
     docs = keyed.rows
-    repeats = repeated_spans(keyed, hits, _byte_symbols, min_bytes, within_documents=True)
+    repeats = repeated_spans(keyed, hits, _in_bytes, min_bytes, within_documents=True)
     hits.free()
     arguments = [bytes_of(docs), repeats["spans"]]
     return add_per_text(keyed.left_join(repeats), _cut_bytes, arguments, _FIELDS, columns_of=docs)
@@ -172,8 +172,8 @@ def _merge_shard(shard: int, parcels: list[Parcel]) -> list[Parcel]:
     return [Parcel(shard, _LEVEL, pack(array)), *(p for p in parcels if p.kind != _LEVEL)]
 
 
-def _byte_symbols(text: bytes) -> np.ndarray:
-    return np.frombuffer(text, np.uint8)
+def _in_bytes(rows: Iterator[tuple]) -> Iterator[tuple]:
+    return ((*row[:2], np.frombuffer(row[2], np.uint8), *row[3:]) for row in rows)
 
 
 def _head_hash(suffixes: np.ndarray) -> np.ndarray:
@@ -185,7 +185,7 @@ def _head_hash(suffixes: np.ndarray) -> np.ndarray:
 
 def _nominated_suffixes(rows: Iterator[tuple], min_bytes: int) -> Iterator[np.ndarray]:
     """The entries for some texts, in portions that are sorted at once."""
-    texts = (Stretch(doc, variant, 0, _byte_symbols(text)) for doc, variant, text in rows)
+    texts = (Stretch(doc, variant, 0, codes) for doc, variant, codes in _in_bytes(rows))
     waiting = []
     for tape in tapes(texts, min_bytes, _TAPE_BYTES):
         waiting.append(_nominate(tape, min_bytes))

@@ -12,6 +12,9 @@ PLACE = [("doc", "<i8"), ("variant", "<i8"), ("start", "<i4")]
 # Odd multipliers with well-mixed bits, one for each of two independent hashes.
 _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
+_LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+_HASHED_AT_ONCE = 2**17
+
 
 class Stretch(NamedTuple):
     """Consecutive symbols of a document, from its place `start` on."""
@@ -89,12 +92,68 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def in_words(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Replaces the text, which is the third field of each row, by a 64-bit hash of each word."""
+
+    def hashed(batch: list[tuple]) -> Iterator[tuple]:
+        for row, words in zip(batch, _hash_words([row[2] for row in batch]), strict=True):
+            yield *row[:2], words, *row[3:]
+
+    waiting, n_bytes = [], 0
+    for row in rows:
+        waiting.append(row)
+        n_bytes += len(row[2]) + 1
+        if n_bytes >= _HASHED_AT_ONCE:
+            yield from hashed(waiting)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield from hashed(waiting)
+
+
+def _hash_words(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of every run of characters other than ASCII white space.
+
+    A word of up to 16 bytes is read as two numbers, so only longer ones cost a call of their own.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8])
+    codes = np.frombuffer(joined, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    numbers = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    hashes = scramble(scramble(numbers[starts] & _LOW_BYTES.take(lengths, mode="clip")), lane=1)
+    longer = np.flatnonzero(lengths > 8)
+    rest = _LOW_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] += numbers[starts[longer] + 8] & rest
+    longest = longer[lengths[longer] > 16]
+    spans = map(slice, starts[longest].tolist(), (starts[longest] + lengths[longest]).tolist())
+    words = map(joined.__getitem__, spans)
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    hashes = scramble(scramble(hashes) + lengths.astype(np.uint64), lane=1)
+
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])).tolist()
+    return list(map(hashes.__getitem__, map(slice, [0, *ends], ends)))
+
+
 def window_hashes(symbols: np.ndarray, width: int, lane: int = 0) -> np.ndarray:
     """A 64-bit hash of every window. The two lanes together make a 128-bit fingerprint."""
     hashes = slide(symbols, width, lambda left, right: scramble(left, lane) + right)
     return scramble(hashes, lane)
 
 
+def may_recur(hashes: np.ndarray) -> np.ndarray:
+    """The rising indexes of all hashes that occur more than once, and of very few others.
+
+    Each index takes the place of its hash's highest bits, since sorting plain numbers is several
+    times faster than finding their order.
+    """
+    n_bits = np.uint64(len(hashes).bit_length())
+    numbered = np.sort((hashes << n_bits) | np.arange(len(hashes), dtype=np.uint64))
+    shared = numbered[has_company(opens_group(numbered >> n_bits))]
+    return np.sort(shared - (shared >> n_bits << n_bits)).astype(np.int64)
+
+
 def opens_group(*columns: np.ndarray) -> np.ndarray:
     """For sorted rows, whether each differs from the one before in any of the columns."""
     opens = np.zeros(len(columns[0]), bool)

@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
+import xxhash
 
 from pairsift.llm.documents import KeyedDocuments
 from pairsift.llm.parcels import Parcel, Route, pack, unpack
 from pairsift.llm.repeats import RANGE, merge_ranges
 from pairsift.llm.substring_dedup import remove_repeated_passages
 from pairsift.llm.suffix_dedup import SuffixIndex, remove_repeated_strings
-from pairsift.llm.windows import PLACE, Stretch, tapes
+from pairsift.llm.windows import PLACE, Stretch, in_words, may_recur, tapes
 from tests.llm import brute_force
 from tests.llm.samples import frame, odd_documents, plagiarised
 
@@ -96,6 +97,26 @@ def test_tapes_hold_every_window_once():
     assert places == [(s.doc, 5 + i) for s in stretches for i in range(len(s.symbols) - 2)]
 
 
+def test_equal_words_alone_hash_alike_and_only_long_ones_cost_a_call(monkeypatch):
+    calls, digest = [], xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(xxhash, "xxh3_64_intdigest", lambda w: calls.append(w) or digest(w))
+    # Made up for this test: words that differ in a single byte, which may be NUL or not UTF-8.
+    odd = (b"", b"b", b"\0", b"\xff")
+    words = [b"a" * i + byte + b"a" * j for i in range(19) for j in range(19) for byte in odd]
+    texts = [b"", b" ".join(words), b" \t", b"a", b"\r\n\x0b\x0c".join(words * 5), b"", b"b "]
+    hashed = list(in_words((doc, 0, text, "more") for doc, text in enumerate(texts)))
+    assert [(row[0], row[3]) for row in hashed] == [(doc, "more") for doc in range(len(texts))]
+    pairs = {p for row in hashed for p in zip(texts[row[0]].split(), row[2].tolist(), strict=True)}
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+    assert min(map(len, calls)) == 17
+
+
+def test_only_hashes_that_may_recur_are_left_to_be_ordered():
+    hashes = np.array([7, 2**64 - 1, 3, 7, 0, 2**64 - 1, 7], np.uint64)
+    assert may_recur(hashes).tolist() == [0, 1, 3, 5, 6]
+    assert may_recur(hashes[:3]).tolist() == may_recur(hashes[:0]).tolist() == []
+
+
 def test_ranges_merge_within_a_document_and_certainty():
     given = [(1, 0, 4, 2, True), (1, 0, 0, 4, True), (1, 0, 1, 1, True), (1, 0, 7, 1, True)]
     others = [(1, 0, 2, 9, False), (2, 0, 8, 1, True)]
