@@ -6,6 +6,8 @@ Equal windows meet in a shard and are held against the earliest of them, never p
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ from pairsift.llm.windows import (
     tapes,
     window_hashes,
 )
-from pairsift.llm.workers import stage_and_release
+from pairsift.llm.workers import rows_of, stage_and_release
+from pairsift.plans.joins import union_all
+from pairsift.plans.limits import task_bytes
 from pairsift.plans.staging import Staged
 
 RANGE = np.dtype([*PLACE, ("length", "<i4"), ("sure", "?")])
@@ -33,6 +37,13 @@ _WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), *PLACE])
 _BY_DOCUMENT = "doc long, variant long, ranges array<struct<start: int, end: int, sure: boolean>>"
 _RANGES_PER_BATCH = 100_000
 
+# An excerpt is a range with the symbols under it, which a sure range does not need.
+_EXCERPT = "doc long, variant long, start long, length long, sure boolean, text binary"
+_EXCERPT_BATCH_BYTES = 2**22
+
+# What a window takes in a parcel. Its fingerprint cannot be compressed.
+_PACKED_WINDOW_BYTES = 20
+
 
 def range_route(spark: SparkSession, n_ranges: int) -> Route:
     """The route that brings the ranges of a document together."""
@@ -93,23 +104,29 @@ def repeated_spans(
 ) -> DataFrame:
     """``doc``, ``variant`` and the maximal ``spans`` of symbols that repeated windows cover.
 
+    Fingerprints can outweigh their texts many times. They are then compared in several passes,
+    each of which takes its share of the values and drops its shuffle files before the next.
+
     :param hits: from :func:`gather_ranges`. Every repeated window must be in a sure range, or
         else both it and its first occurrence must be in other ranges.
     :param in_symbols: replaces the text, the third field of each row, by its symbols.
     :param within_documents: whether an earlier window of the same document counts.
     """
     spark, n_records = hits.rows.sparkSession, hits.facts["n_records"]
-    windows = Route.sized(spark, "window", _WINDOW, lambda rows: rows["low"], n_records)
+    n_passes, windows = _plan_passes(spark, n_records, max(docs.n_bytes, task_bytes(spark)))
     ranges = range_route(spark, n_records)
 
-    def compare_in_partition(rows: Iterator[tuple], sender: int) -> Iterator[list[Parcel]]:
-        rows = in_symbols(rows)
+    def compare_in_partition(
+        excerpts: Iterator[tuple], sender: int, turn: int = 0
+    ) -> Iterator[list[Parcel]]:
         while True:
             sure: list[tuple] = []
-            for tape in tapes(_unsure_stretches(rows, width, sure), width):
-                starts = np.flatnonzero(tape.is_window())
+            for tape in tapes(_unsure_stretches(excerpts, width, sure), width):
+                high = window_hashes(tape.symbols, width, lane=0)
+                is_due = (high >> np.uint64(32)) % np.uint64(n_passes) == turn
+                starts = np.flatnonzero(tape.is_window() & is_due)
                 records = tape.records(starts, _WINDOW)
-                records["high"] = window_hashes(tape.symbols, width, lane=0)[starts]
+                records["high"] = high[starts]
                 records["low"] = window_hashes(tape.symbols, width, lane=1)[starts]
                 earliest, repeats = _split_off_repeats(records, within_documents)
                 yield windows.send(earliest, sender) + ranges.send(repeats, sender)
@@ -120,24 +137,75 @@ def repeated_spans(
     def compare_in_shard(records: np.ndarray, shard: int) -> list[Parcel]:
         return ranges.send(_split_off_repeats(records, within_documents)[1], shard)
 
+    def compare(rows: DataFrame, send: Callable[..., Iterator[list[Parcel]]]) -> DataFrame:
+        return windows.reduce(windows.deliver(map_texts(rows, send)), compare_in_shard)
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return _excerpts(in_symbols(rows), width)
+
     texts = docs.texts().join(hits.rows.hint("merge"), ["doc", "variant"])
-    parcels = map_texts(texts, compare_in_partition)
-    parcels = windows.reduce(windows.deliver(parcels), compare_in_shard)
+    passes = []
+    if n_passes == 1:
+        parcels = compare(texts, lambda rows, sender: compare_in_partition(cut(rows), sender))
+    else:
+        cut_out = texts.mapInArrow(lambda batches: _batches(cut(rows_of(batches))), _EXCERPT)
+        excerpts = stage_and_release(cut_out)
+        for turn in range(n_passes):
+            due = excerpts.rows.where("NOT sure") if turn else excerpts.rows
+            passes.append(stage_and_release(compare(due, partial(compare_in_partition, turn=turn))))
+        excerpts.free()
+        parcels = union_all([found.rows for found in passes])
     covered = gather_ranges(ranges, parcels, lengthen_by=width - 1)
+    for found in passes:
+        found.free()
     spans = F.expr("transform(ranges, r -> struct(r.start AS start, r.end AS end)) AS spans")
     return covered.rows.select("doc", "variant", spans)
 
 
-def _unsure_stretches(rows: Iterator[tuple], width: int, sure: list[tuple]) -> Iterator[Stretch]:
-    """The symbols under unsure ranges. Sure ones go to `sure`, and a full batch of them ends it."""
+def _plan_passes(spark: SparkSession, n_records: int, room: int) -> tuple[int, Route]:
+    """The fewest passes that each shuffle at most `room` bytes of windows, and a route for them."""
+    for n_passes in count(1):
+        share = n_records // n_passes
+        route = Route.sized(spark, "window", _WINDOW, lambda rows: rows["low"], share)
+        if route.n_steps * share * _PACKED_WINDOW_BYTES <= room:
+            return n_passes, route
+
+
+def _excerpts(rows: Iterator[tuple], width: int) -> Iterator[tuple]:
     for doc, variant, symbols, ranges in rows:
         for start, end, is_sure in map(dict.values, ranges):
             if is_sure:
-                sure.append((doc, variant, start, end - start, True))
-            else:
-                yield Stretch(doc, variant, start, symbols[start : end + width - 1].copy())
-        if len(sure) >= _RANGES_PER_BATCH:
+                yield doc, variant, start, end - start, True, b""
+            elif len(under := symbols[start : end + width - 1]) >= width:
+                yield doc, variant, start, len(under) - width + 1, False, under.tobytes()
+
+
+def _batches(excerpts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    names = [field.split()[0] for field in _EXCERPT.split(",")]
+    while True:
+        waiting, n_bytes = [], 0
+        for excerpt in excerpts:
+            waiting.append(excerpt)
+            n_bytes += len(excerpt[-1])
+            if n_bytes >= _EXCERPT_BATCH_BYTES or len(waiting) >= _RANGES_PER_BATCH:
+                break
+        if not waiting:
             return
+        yield pa.record_batch(list(map(pa.array, zip(*waiting, strict=True))), names)
+
+
+def _unsure_stretches(
+    excerpts: Iterator[tuple], width: int, sure: list[tuple]
+) -> Iterator[Stretch]:
+    """The symbols under unsure ranges. Sure ones go to `sure`, and a full batch of them ends it."""
+    for doc, variant, start, length, is_sure, under in excerpts:
+        if is_sure:
+            sure.append((doc, variant, start, length, True))
+            if len(sure) >= _RANGES_PER_BATCH:
+                return
+        else:
+            symbol_bytes = len(under) // (length + width - 1)
+            yield Stretch(doc, variant, start, np.frombuffer(under, f"u{symbol_bytes}"))
 
 
 def _split_off_repeats(

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pairsift.broadcastBytes"
 ROWS_PER_TASK = "spark.pairsift.rowsPerTask"
+TASK_BYTES = "spark.pairsift.taskBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,3 +18,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows beyond which one key's rows are split among tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """About how many bytes of rows one task should sort or group."""
+    return int(spark.conf.get(TASK_BYTES, str(256 * 1024 * 1024)))

@@ -2,12 +2,14 @@ import numpy as np
 import pytest
 import xxhash
 
+from pairsift.llm import repeats
 from pairsift.llm.documents import KeyedDocuments
 from pairsift.llm.parcels import Parcel, Route, pack, unpack
 from pairsift.llm.repeats import RANGE, merge_ranges
 from pairsift.llm.substring_dedup import remove_repeated_passages
 from pairsift.llm.suffix_dedup import SuffixIndex, remove_repeated_strings
 from pairsift.llm.windows import PLACE, Stretch, in_words, may_recur, tapes
+from pairsift.plans.limits import TASK_BYTES
 from tests.llm import brute_force
 from tests.llm.samples import frame, odd_documents, plagiarised
 
@@ -74,6 +76,22 @@ class TestBothOperators:
         footer = " ".join(f"footer{i}" for i in range(20))
         check(spark, [(i, f"{text} {footer} {i}") for i, text in plagiarised(7, n_docs=30)], width)
 
+    def test_windows_that_outweigh_the_texts_take_several_passes(
+        self, spark, configure, monkeypatch, check, width
+    ):
+        plans, plan_passes = [], repeats._plan_passes
+
+        def with_room_for_half(spark, n_records, room):
+            plans.append((room, plan_passes(spark, n_records, 10 * n_records)))
+            return plans[-1][1]
+
+        configure(TASK_BYTES, 1)
+        monkeypatch.setattr(repeats, "_plan_passes", with_room_for_half)
+        docs = plagiarised(5, n_docs=30)
+        check(spark, docs, width)
+        n_bytes = sum(len(text.encode()) for _, text in docs)
+        assert [(room, n_passes) for room, (n_passes, _) in plans] == [(n_bytes, 2)]
+
     def test_empty_table(self, spark, check, width):
         assert check(spark, [], width) == []
 
