@@ -18,7 +18,7 @@ from pairsift.llm.quality import judge_quality
 from pairsift.llm.simhash import drop_near_duplicates
 from pairsift.llm.substring_dedup import remove_repeated_passages
 from pairsift.llm.toxicity import score_toxicity
-from pairsift.llm.workers import stage_and_release
+from pairsift.plans.staging import stage_and_release
 from pairsift.session import get_session
 from pairsift.sources.tables import write_table
 

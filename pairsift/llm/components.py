@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.llm.workers import stage_and_release
+from pairsift.plans.staging import stage_and_release
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:

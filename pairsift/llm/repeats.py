@@ -26,10 +26,10 @@ from pairsift.llm.windows import (
     tapes,
     window_hashes,
 )
-from pairsift.llm.workers import rows_of, stage_and_release
+from pairsift.llm.workers import rows_of
 from pairsift.plans.joins import union_all
 from pairsift.plans.limits import task_bytes
-from pairsift.plans.staging import Staged
+from pairsift.plans.staging import Staged, stage_and_release
 
 RANGE = np.dtype([*PLACE, ("length", "<i4"), ("sure", "?")])
 

@@ -35,9 +35,9 @@ from pairsift.llm.windows import (
     tapes,
     window_hashes,
 )
-from pairsift.llm.workers import add_per_text, stage_and_release
+from pairsift.llm.workers import add_per_text
 from pairsift.plans.joins import union_all
-from pairsift.plans.staging import Staged
+from pairsift.plans.staging import Staged, stage_and_release
 
 _HEAD_BYTES = 32
 # The place is that of the first nominating window. An entry without windows stands for a head that

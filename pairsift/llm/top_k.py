@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.workers import ship_package, stage_and_release
-from pairsift.plans.staging import Staged
+from pairsift.llm.workers import ship_package
+from pairsift.plans.staging import Staged, stage_and_release
 
 _BITS_PER_PASS = 8
 _N_BINS = 2**_BITS_PER_PASS

@@ -26,7 +26,8 @@ from pairsift.llm.lexicon import (
 )
 from pairsift.llm.segments import ChanceModel, Segment, best_scores, maximal_segments
 from pairsift.llm.windows import opens_group, window_hashes, word_hashes
-from pairsift.llm.workers import add_per_slice, add_per_text, slices, stage_and_release
+from pairsift.llm.workers import add_per_slice, add_per_text, slices
+from pairsift.plans.staging import stage_and_release
 
 _SLICE_BYTES = 3 * 2**20
 _N_FOLDS = 5

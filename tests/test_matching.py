@@ -7,6 +7,7 @@ from pairsift.operators.longest import longest_matches
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.postings import search_postings, term_postings
 from pairsift.operators.relevance import rank_by_relevance
+from pairsift.plans.limits import BROADCAST_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_scanned
 from tests.samples import CORPUS, NGRAM_LINES, PHRASE_LINES, corpus_frame, lines_frame
@@ -116,3 +117,28 @@ def test_a_small_feature_set_is_matched_without_shuffling_the_corpus(spark, corp
     assert "BroadcastHashJoin" in plan
     for unwanted in ("hashpartitioning", "NestedLoop", "Cartesian", "Python"):
         assert unwanted not in plan
+
+
+def test_common_phrases_are_broadcast_when_all_features_cannot_be(
+    corpus, features, configure, monkeypatch
+):
+    broadcast, commonest = [], matching._commonest
+
+    def recording(*arguments):
+        broadcast.append(commonest(*arguments))
+        return broadcast[-1]
+
+    monkeypatch.setattr(matching, "_commonest", recording)
+    configure(BROADCAST_BYTES, 2500)
+    found = occurrences(tokenise(corpus), FeatureSet.of(features))
+    expected = [(*hit, i) for hit in HITS for i in brute_force.starts(CORPUS[hit[2]][0], hit[0])]
+    assert_same_rows(found.select(*FEATURE, "pair_id", "start").collect(), expected)
+    common, held = {row.src_phrase for row in broadcast[0].collect()}, {hit[0] for hit in HITS}
+    assert held & common and held - common
+
+
+def test_many_features_are_found_in_texts_whose_keys_repeat_or_are_null(spark, configure):
+    configure(BROADCAST_BYTES, 1)
+    corpus = spark.range(3).selectExpr("if(id < 2, 7, NULL) AS pair_id", "'b a' src", "'' trg")
+    found = occurrences(tokenise(corpus), FeatureSet.of(line_features(lines_frame(spark, ["a"]))))
+    assert_same_rows(found.select("pair_id", "start").collect(), [(7, 1), (7, 1), (None, 1)])

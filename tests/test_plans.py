@@ -168,3 +168,14 @@ def test_an_outcome_outlives_the_tables_it_was_made_from_until_it_is_freed(spark
     assert outcome.rows.count() == 3 and not steps[0].folder.exists()
     outcome.free()
     assert not outcome.folder.exists()
+
+
+def test_rows_are_not_shuffled_to_look_up_very_many_groups_that_are_cut(spark, configure, capsys):
+    configure(ROWS_PER_TASK, 1000)
+    configure(BROADCAST_BYTES, 5000)
+    table = stage(spark.range(10_000).selectExpr("id", "int(sqrt(id)) AS team"))
+    ranked = rank_rows(table, [F.col("id") % 7, "id"], by=["team"], limit=1)
+    ranked.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    firsts = [min(range(n * n, (n + 1) ** 2), key=lambda i: i % 7) for n in range(100)]
+    assert sorted(row.id for row in ranked.collect()) == firsts
