@@ -6,7 +6,7 @@ from pairsift.operators.features import FEATURE, line_features
 from pairsift.operators.longest import longest_matches
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.postings import search_postings, term_postings
-from pairsift.operators.relevance import rank_by_relevance
+from pairsift.operators.relevance import hits_by_tf_idf, rank_by_relevance
 from pairsift.plans.limits import BROADCAST_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_scanned
@@ -142,3 +142,14 @@ def test_many_features_are_found_in_texts_whose_keys_repeat_or_are_null(spark, c
     corpus = spark.range(3).selectExpr("if(id < 2, 7, NULL) AS pair_id", "'b a' src", "'' trg")
     found = occurrences(tokenise(corpus), FeatureSet.of(line_features(lines_frame(spark, ["a"]))))
     assert_same_rows(found.select("pair_id", "start").collect(), [(7, 1), (7, 1), (None, 1)])
+
+
+def test_target_phrases_are_counted_in_place_with_their_overlaps(spark, capsys):
+    pairs = {1: ("a", "x x x y"), 2: ("a", "x x y y"), 3: ("a", r"\E( \E( . y"), 4: ("b", "x x")}
+    features = FeatureSet.of(line_features(lines_frame(spark, ["a ||| x x", r"a ||| \E("])))
+    hits = features.describe(hits_by_tf_idf(corpus_frame(spark, pairs), features, ["pair_id"]))
+    hits.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    score, targets = brute_force.tf_idf(pairs), {1: "x x", 2: "x x", 3: r"\E("}
+    expected = {pair_id: score(pairs[pair_id], ("a", trg)) for pair_id, trg in targets.items()}
+    assert {row.pair_id: row.relevance for row in hits.collect()} == expected
