@@ -6,12 +6,12 @@ and of hits rather than texts times features.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import constant
+from pairsift.functions.columns import ColumnOrName, constant
 from pairsift.functions.phrases import padded
 from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES
@@ -91,9 +91,9 @@ def occurrences(
     columns = [*key, *keep, "start", "feature_id", *features.by, *FEATURE]
     texts = texts.select(*key, *keep, "src_tokens", "trg_tokens")
     listed, crowded = _split_crowded(features.table)
+    if crowded is None or crowded.is_small:
+        return _match_target_by_target(texts, listed, key, crowded).select(*columns)
     found = _match_target_by_target(texts, listed, key).select(*columns)
-    if crowded is None:
-        return found
     return union_all([found, _match_from_both_sides(texts, crowded, key).select(*columns)])
 
 
@@ -165,16 +165,62 @@ def _split_crowded(features: Staged) -> tuple[Staged, Staged | None]:
     marked = lookup(features.rows, crowded_sources, ["src_phrase"], "left")
     is_crowded = F.col("count").isNotNull() & (F.col("trg_phrase") != "")
     listed, crowded = (marked.where(part).drop("count") for part in (~is_crowded, is_crowded))
-    return features.derived(listed), features.derived(crowded)
+    return features.derived(listed), stage(crowded)
 
 
-def _match_target_by_target(texts: DataFrame, features: Staged, key: Sequence[str]) -> DataFrame:
-    """Joins on the source phrase, then looks for each of its translations in the target text."""
+def _match_target_by_target(
+    texts: DataFrame, features: Staged, key: Sequence[str], crowded: Staged | None = None
+) -> DataFrame:
+    """Joins on the source phrase, then looks for each of its translations in the target text.
+
+    A few bits for each word rule most translations out before any text is compared. Those of a
+    `crowded` source are listed under their longest word, and reached from the target's words.
+    """
     if not features.facts["n_bilingual"]:
         return _join_source_phrases(texts, features, key)
-    target = padded(F.array_join("trg_tokens", " "))
-    found = _join_source_phrases(texts, features, key, _target=target)
-    return found.where((F.col("trg_phrase") == "") | F.contains("_target", padded("trg_phrase")))
+    wide = {"_target": padded(F.array_join("trg_tokens", " ")), "_held": _word_bits("trg_tokens")}
+    sources = _target_lists(features.rows, "src_phrase")
+    if crowded:
+        wide["_words"] = F.array_distinct("trg_tokens")
+        unlisted = crowded.rows.select("src_phrase").distinct()
+        sources = union_all([sources, unlisted.selectExpr("*", "NULL _entries", "NULL _wanted")])
+    found = _join_source_phrases(texts, replace(stage(sources), facts=features.facts), key, **wide)
+    if crowded:
+        longest = "array_max(transform(split(trg_phrase, ' '), w -> (length(w) AS n, w AS w))).w"
+        filed = crowded.rows.withColumn("_word", F.expr(longest))
+        lists = _target_lists(filed, "src_phrase", "_word")
+        lists = lists.selectExpr("src_phrase", "_word", "struct(_entries, _wanted) AS _list")
+        found = (
+            found.withColumn("_word", F.explode_outer(F.expr("if(_wanted IS NULL, _words, NULL)")))
+            .join(F.broadcast(lists), ["src_phrase", "_word"], "left")
+            .withColumns({c: F.coalesce(c, f"_list.{c}") for c in ("_entries", "_wanted")})
+        )
+    entry = F.expr("_entries[_entry]")
+    return (
+        found.selectExpr("*", "posexplode_outer(_wanted) AS (_entry, _needed)")
+        .where("(_needed & ~_held) = 0")
+        .withColumns({name: entry[name] for name in features.rows.drop("src_phrase").columns})
+        .where((F.col("trg_phrase") == "") | F.contains("_target", padded("trg_phrase")))
+    )
+
+
+def _target_lists(features: DataFrame, *by: str) -> DataFrame:
+    """Each group's features as ``_entries``, and the bits of their targets as ``_wanted``."""
+    entries = F.collect_list(F.struct(*features.drop(*by).columns)).alias("_entries")
+    wanted = F.transform("_entries.trg_phrase", lambda trg: _word_bits(F.split(trg, " ")))
+    return features.groupBy(*by).agg(entries).withColumn("_wanted", wanted)
+
+
+def _word_bits(words: ColumnOrName) -> Column:
+    """A number with two bits set for each word. A text has all bits of a phrase that it holds."""
+
+    def with_word(bits: Column, word: Column) -> Column:
+        for place in (F.hash(word), F.shiftright(F.hash(word), 6)):
+            bit = F.call_function("shiftleft", F.expr("1L"), place.bitwiseAND(63))
+            bits = bits.bitwiseOR(bit)
+        return bits
+
+    return F.aggregate(F.array_remove(words, ""), F.expr("0L"), with_word)
 
 
 def _match_from_both_sides(texts: DataFrame, features: Staged, key: Sequence[str]) -> DataFrame:
@@ -275,32 +321,32 @@ def _commonest(texts: DataFrame, n_texts: int, hashed: Staged) -> DataFrame:
 def _runs_to_try(texts: DataFrame, features: Staged, further: Column | None = None) -> DataFrame:
     """The ``start`` and ``_length`` of all short runs, and of long ones that open like a feature.
 
-    Openings are hashed into a fixed number of buckets, so the table of lengths per bucket has a
-    bounded size however many features there are. A collision only costs a needless try.
+    Each opening sets one bit for each of its lengths in a bitmap, which has a bounded size however
+    many features there are. A collision only costs a needless try.
 
     :param further: an array of further lengths for each start, or null.
     """
     lengths = sorted(features.facts["lengths"])
     to_try = constant([n for n in lengths if n <= _SHORT_PHRASE], "array<int>")
     starts = token_starts(texts, F.col("src_tokens"))
+    may_match = "start + _length <= size(_tokens)"
     if lengths and lengths[-1] > _SHORT_PHRASE:
-        n_buckets = max(1, _MAX_OPENINGS // len(lengths))
-
-        def opening(first: str) -> Column:
-            return F.expr(f"pmod({_hash_of(first, _SHORT_PHRASE + 1)}, {n_buckets}) AS _opening")
-
+        bucket = F.expr(f"pmod(shiftright(_opening, 6), {_MAX_OPENINGS}) AS _bucket")
+        bit = "shiftleft(1L, (int(_opening & 63) + _length) & 63)"
         openings = (
             features.rows.selectExpr("split(src_phrase, ' ') AS _tokens")
-            .where(f"size(_tokens) > {_SHORT_PHRASE}")
-            .groupBy(opening("0"))
-            .agg(F.concat(to_try, F.collect_set(F.size("_tokens"))).alias("_lengths"))
+            .selectExpr(f"{_hash_of('0', _SHORT_PHRASE + 1)} _opening", "size(_tokens) _length")
+            .where(f"_length > {_SHORT_PHRASE}")
+            .groupBy(bucket)
+            .agg(F.expr(f"bit_or({bit}) AS _lengths"))
         )
-        starts = starts.select("*", opening("start"))
-        starts = starts.join(F.broadcast(openings), "_opening", "left")
-        to_try = F.coalesce("_lengths", to_try)
+        starts = starts.withColumn("_opening", F.expr(_hash_of("start", _SHORT_PHRASE + 1)))
+        starts = starts.select("*", bucket).join(F.broadcast(openings), "_bucket", "left")
+        to_try = F.when(F.isnull("_lengths"), to_try).otherwise(constant(lengths, "array<int>"))
+        may_match += f" AND (_length <= {_SHORT_PHRASE} OR (_lengths & {bit}) <> 0)"
     if further is not None:
         to_try = F.when(further.isNull(), to_try).otherwise(F.concat(to_try, further))
-    return starts.withColumn("_length", F.explode(to_try)).where("start + _length <= size(_tokens)")
+    return starts.withColumn("_length", F.explode(to_try)).where(may_match)
 
 
 def _run_hash() -> str:

@@ -153,3 +153,14 @@ def test_target_phrases_are_counted_in_place_with_their_overlaps(spark, capsys):
     score, targets = brute_force.tf_idf(pairs), {1: "x x", 2: "x x", 3: r"\E("}
     expected = {pair_id: score(pairs[pair_id], ("a", trg)) for pair_id, trg in targets.items()}
     assert {row.pair_id: row.relevance for row in hits.collect()} == expected
+
+
+def test_a_phrase_with_very_many_translations_is_matched_without_a_merge_join(spark, capsys):
+    lines = [f"a ||| the t{i}" for i in range(400)] + ["a", "b ||| t7"]
+    corpus = corpus_frame(spark, {1: ("a b a", "the t7 the t7 t8"), 2: ("a", None), 3: ("c", "t7")})
+    found = occurrences(tokenise(corpus), FeatureSet.of(line_features(lines_frame(spark, lines))))
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    expected = [("a", target, 1, start) for target in ("", "the t7") for start in (0, 2)]
+    expected += [("b", "t7", 1, 1), ("a", "", 2, 0)]
+    assert_same_rows(found.select(*FEATURE, "pair_id", "start").collect(), expected)
