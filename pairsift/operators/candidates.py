@@ -43,6 +43,13 @@ class Candidates:
         """A bound on the number of pairs, each counted once for every run that it is in."""
         return round(self.table.facts["n_pairs"] or 0)
 
+    def n_matches(self, cap: int | str | None = None) -> int:
+        """A bound on the number of matches, if each feature keeps `cap` of them in each run."""
+        n_matches = self.table.facts["n_matches"] or 0
+        if isinstance(cap, int) and self.by == self.features.by:
+            return min(n_matches, cap * self.features.table.n_rows)
+        return n_matches
+
     def restricted_to(self, rows: DataFrame) -> "Candidates":
         """The same candidates, cut down to some of their rows."""
         return replace(self, table=self.table.derived(rows))
@@ -109,6 +116,7 @@ def _facts(runs: Sequence[str]) -> dict[str, Column]:
         "max_norm_len": F.max("norm_len"),
         "max_weight": F.expr("max(n_features / norm_len)"),
         "n_pairs": F.expr("sum(size(feature_ids) / n_features)"),
+        "n_matches": F.expr("sum(size(feature_ids))"),
         "n_runs": F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
     }
 

@@ -22,7 +22,7 @@ from pairsift.operators.scoring import (
     with_best_position,
 )
 from pairsift.plans.joins import lookup
-from pairsift.plans.staging import Staged, stage, stage_and_release
+from pairsift.plans.staging import Staged, bring_together, stage, stage_and_release
 
 # The relative precision of a double. A smaller share of a sum cannot show in it.
 EXACT = 2.0**-53
@@ -207,6 +207,7 @@ def _scores_to_depth(
     if supplied:
         ranked = lookup(ranked, supplied, ["feature_id"], "left")
         ranked = ranked.withColumn("pos", F.expr("own_pos + coalesce(count, 0)"))
+    ranked = bring_together(ranked, candidates.n_matches(depth), *candidates.pair)
     matches = with_best_position(ranked, candidates.pair).select("*", each_setting)
     runs = [*candidates.pair, "budget", "decay", "cap"]
     return stage_and_release(sum_contributions(matches.where("own_pos < cap"), runs, "decay"))

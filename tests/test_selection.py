@@ -10,6 +10,7 @@ from pairsift.operators.candidates import find_candidates
 from pairsift.operators.greedy import select_greedily
 from pairsift.operators.matching import FeatureSet
 from pairsift.operators.selection import Setting, best_pairs, sweep
+from pairsift.plans.limits import TASK_BYTES
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import CORPUS, PHRASE_LINES, SEED, corpus_frame, frame, lines_frame
@@ -154,3 +155,24 @@ def test_budgets_keep_doubling_while_better_pairs_crowd_out_a_feature(spark):
     tries = covering_budgets(find_candidates(corpus_frame(spark, corpus), features), seed)
     expected = [("s", 10, 2, 1, False), ("s", 20, 2, 2, True), ("none", 10, 0, 0, True)]
     assert_same_rows(tries.collect(), expected)
+
+
+@pytest.fixture
+def score_files(configure, monkeypatch):
+    """The number of files, one for each task, of every table of scores when tasks are small."""
+    counts, top_scores = [], selection.top_scores
+
+    def recording(scores, *arguments):
+        counts.append(len(scores.rows.inputFiles()))
+        return top_scores(scores, *arguments)
+
+    configure(TASK_BYTES, 2000)
+    monkeypatch.setattr(selection, "top_scores", recording)
+    return counts
+
+
+def test_more_matches_are_summed_by_more_tasks(spark, score_files):
+    copies = candidates_for(spark, dict.fromkeys(range(150), ("a", "x")), ["a"])
+    expected = [(i, -(i + 1) * math.log(2), i) for i in range(150)]
+    assert_same_rows(best_pairs(copies, Setting(150)).rows.collect(), expected)
+    assert score_files == [7]
