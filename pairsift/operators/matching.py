@@ -98,12 +98,19 @@ def occurrences(
 
 
 def hit_details(
-    texts: DataFrame, features: FeatureSet, key: Sequence[str] = PAIR_KEY, keep: Sequence[str] = ()
+    texts: DataFrame,
+    features: FeatureSet,
+    key: Sequence[str] = PAIR_KEY,
+    keep: Sequence[str] = (),
+    with_phrases: bool = False,
 ) -> DataFrame:
-    """One row per ``feature_id`` and matching pair, with ``first_start`` and ``n_occurrences``."""
+    """One row per ``feature_id`` and matching pair, with ``first_start`` and ``n_occurrences``.
+
+    :param with_phrases: keep the feature's two phrases, which spares joining them to every hit.
+    """
     return (
         occurrences(texts, features, key, keep)
-        .groupBy(*key, "feature_id", *features.by, *keep)
+        .groupBy(*key, "feature_id", *features.by, *keep, *(FEATURE if with_phrases else ()))
         .agg(F.min("start").alias("first_start"), F.expr("int(count(1)) AS n_occurrences"))
     )
 
@@ -112,9 +119,8 @@ def match_phrase_pairs(
     corpus: DataFrame, features: DataFrame, key: Sequence[str] = PAIR_KEY
 ) -> DataFrame:
     """One row per feature and pair that holds its source phrase and any target phrase."""
-    feature_set = FeatureSet.of(features)
-    hits = hit_details(tokenise(corpus, key), feature_set, key)
-    return feature_set.describe(hits).select(*FEATURE, *key)
+    hits = hit_details(tokenise(corpus, key), FeatureSet.of(features), key, with_phrases=True)
+    return hits.select(*FEATURE, *key)
 
 
 def match_phrases(

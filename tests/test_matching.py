@@ -164,3 +164,8 @@ def test_a_phrase_with_very_many_translations_is_matched_without_a_merge_join(sp
     expected = [("a", target, 1, start) for target in ("", "the t7") for start in (0, 2)]
     expected += [("b", "t7", 1, 1), ("a", "", 2, 0)]
     assert_same_rows(found.select(*FEATURE, "pair_id", "start").collect(), expected)
+
+
+def test_hits_are_not_joined_to_their_phrases_again(spark, corpus, capsys):
+    matching.match_phrase_pairs(corpus, line_features(lines_frame(spark, ["a ||| x"]))).explain()
+    assert capsys.readouterr().out.count("Join ") == 1
