@@ -169,3 +169,14 @@ def test_a_phrase_with_very_many_translations_is_matched_without_a_merge_join(sp
 def test_hits_are_not_joined_to_their_phrases_again(spark, corpus, capsys):
     matching.match_phrase_pairs(corpus, line_features(lines_frame(spark, ["a ||| x"]))).explain()
     assert capsys.readouterr().out.count("Join ") == 1
+
+
+def test_few_single_words_among_many_phrases_shuffle_no_postings(spark, configure, capsys):
+    configure(BROADCAST_BYTES, 2000)
+    stored = term_postings(corpus_frame(spark, {1: ("a b a", "")}))
+    lines = ["a", *(" ".join(f"{i:b}").replace("1", "a").replace("0", "b") for i in range(4, 64))]
+    found = search_postings(stored, line_features(lines_frame(spark, lines)))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [term" not in plan and "Join [feature_id" not in plan
+    assert_same_rows(found.collect(), [("a", "", 1, 0, 2), ("a b a", "", 1, 0, 1)])
