@@ -69,10 +69,11 @@ def top_per_seed_line(
 
 def with_bilingual_count(chosen: Staged, candidates: Candidates) -> Staged:
     """Adds ``n_bilingual``, the number of a pair's features that ask for a target phrase."""
-    pair = candidates.pair
+    pair, chosen = candidates.pair, stage(chosen.rows)
     bilingual = candidates.features.table.where("trg_phrase <> ''").select("feature_id")
+    matches = explode_features(candidates.among(chosen.select(*pair)))
     counts = (
-        lookup(explode_features(candidates.rows), bilingual, ["feature_id"])
+        lookup(matches, bilingual, ["feature_id"])
         .groupBy(*pair)
         .agg(F.count("*").alias("n_bilingual"))
     )

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from pairsift import line_features, seed_features, select
-from pairsift.operators import selection
+from pairsift.operators import explanation, selection
 from pairsift.operators.budgets import covering_budgets
 from pairsift.operators.candidates import find_candidates
 from pairsift.operators.greedy import select_greedily
@@ -176,3 +176,13 @@ def test_more_matches_are_summed_by_more_tasks(spark, score_files):
     expected = [(i, -(i + 1) * math.log(2), i) for i in range(150)]
     assert_same_rows(best_pairs(copies, Setting(150)).rows.collect(), expected)
     assert score_files == [7]
+
+
+def test_bilingual_features_are_counted_for_the_chosen_pairs_only(spark, monkeypatch):
+    looked_up, lookup = [], explanation.lookup
+    monkeypatch.setattr(explanation, "lookup", lambda *a: looked_up.append(a[0]) or lookup(*a))
+    features = FeatureSet.of(line_features(lines_frame(spark, ["red ||| rojo"])))
+    candidates = find_candidates(corpus_frame(spark, FOXES), features)
+    chosen = explanation.with_bilingual_count(best_pairs(candidates, Setting(1)), candidates)
+    assert chosen.rows.select("pair_id", "n_bilingual").collect() == [(0, 1)]
+    assert looked_up[0].count() == 1
