@@ -7,7 +7,8 @@ from pairsift.operators.longest import longest_matches
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.postings import search_postings, term_postings
 from pairsift.operators.relevance import hits_by_tf_idf, rank_by_relevance
-from pairsift.plans.limits import BROADCAST_BYTES
+from pairsift.plans.limits import BROADCAST_BYTES, TASK_BYTES
+from pairsift.plans.staging import stage
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_scanned
 from tests.samples import CORPUS, NGRAM_LINES, PHRASE_LINES, corpus_frame, lines_frame
@@ -180,3 +181,10 @@ def test_few_single_words_among_many_phrases_shuffle_no_postings(spark, configur
     plan = capsys.readouterr().out
     assert "SortMergeJoin [term" not in plan and "Join [feature_id" not in plan
     assert_same_rows(found.collect(), [("a", "", 1, 0, 2), ("a b a", "", 1, 0, 1)])
+
+
+def test_the_postings_of_a_larger_corpus_are_sorted_by_more_tasks(corpus, configure):
+    found = term_postings(stage(corpus).rows)
+    configure(TASK_BYTES, 50_000)
+    ordered = stage(postings.by_term(found))
+    assert len(ordered.rows.inputFiles()) > 2 and ordered.n_rows == found.count()
