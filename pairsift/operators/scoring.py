@@ -35,6 +35,7 @@ def rank_in_feature(candidates: Candidates, cap: int | str | None = None) -> Dat
         name="pos",
         expand=explode_features,
         largest_group=candidates.n_pairs,
+        n_kept=candidates.n_matches(cap),
     )
 
 

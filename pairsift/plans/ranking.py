@@ -15,7 +15,15 @@ from pairsift.functions.columns import ColumnOrName, as_column, constant
 from pairsift.plans.joins import lookup
 from pairsift.plans.limits import broadcast_bytes, rows_per_task
 from pairsift.plans.slicing import with_slices
-from pairsift.plans.staging import Staged, cutoff, evaluate_once, measure, stage, stage_and_release
+from pairsift.plans.staging import (
+    Staged,
+    bring_together,
+    cutoff,
+    evaluate_once,
+    measure,
+    stage,
+    stage_and_release,
+)
 
 _NO_LIMIT = 2**63 - 1
 
@@ -29,6 +37,7 @@ def rank_rows(
     name: str = "rank",
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     largest_group: int | None = None,
+    n_kept: int | None = None,
 ) -> DataFrame:
     """Numbers the rows of each group from 0.
 
@@ -38,8 +47,9 @@ def rank_rows(
     :param expand: turns a row of `table` into rows of several groups, at most one in each.
         The longer table is then never stored.
     :param largest_group: a bound on the rows of one group, if a better one than `table`'s is known.
+    :param n_kept: a bound on the rows that all groups keep, if `expand` makes more of them.
     """
-    counter = _Accumulator(order, by, limit, weight=None)
+    counter = _Accumulator(order, by, limit, weight=None, n_rows=n_kept or table.n_rows)
     if (largest_group or table.n_rows) <= rows_per_task(table.rows.sparkSession):
         counted = counter.whole(expand(table.rows))
     else:
@@ -57,7 +67,7 @@ def running_total(
     name: str = "running_total",
 ) -> DataFrame:
     """Sums a positive column up to and including each row, as long as that is within `limit`."""
-    adder = _Accumulator(order, by, limit, weight)
+    adder = _Accumulator(order, by, limit, weight, table.n_rows)
     if table.n_rows <= rows_per_task(table.rows.sparkSession):
         summed = adder.whole(table.rows)
     else:
@@ -74,7 +84,9 @@ class _Accumulator:
         by: Sequence[str],
         limit: int | str | None,
         weight: str | None,
+        n_rows: int,
     ):
+        self.n_rows = n_rows
         self.order = order
         self.by = by
         self.limit = as_column(_NO_LIMIT if limit is None else limit)
@@ -84,14 +96,16 @@ class _Accumulator:
     def whole(self, rows: DataFrame) -> DataFrame:
         """For groups that each fit a task. A table without groups is a single slice."""
         if self.by:
-            return self._within(rows, self.by)
+            return self._within(bring_together(rows, self.n_rows, *self.by), self.by)
         return self._within(evaluate_once(rows, _slice=F.lit(0)), ["_slice"]).drop("_slice")
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """For groups of any size, whose rows have a ``_slice`` and a ``_band``."""
         rows = self._offsets_in_groups(rows) if self.by else self._offsets_in_table(rows)
+        parts = [*self.by, "_slice"]
+        rows = bring_together(rows.where(F.col("_offset") < self.limit), self.n_rows, *parts)
         return (
-            self._within(rows.where(F.col("_offset") < self.limit), [*self.by, "_slice"])
+            self._within(rows, parts)
             .withColumn("_total", F.expr("_offset + _total"))
             .where(F.col("_total") <= self.limit)
             .drop("_slice", "_band", "_offset")

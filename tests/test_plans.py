@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsift.plans.joins import lookup, pick_rows
-from pairsift.plans.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from pairsift.plans.limits import BROADCAST_BYTES, ROWS_PER_TASK, TASK_BYTES
 from pairsift.plans.ranking import rank_rows, running_total
 from pairsift.plans.scratch import scratch_path, scratch_scope, shared_folder
 from pairsift.plans.staging import stage, stage_outcome
@@ -179,3 +179,9 @@ def test_rows_are_not_shuffled_to_look_up_very_many_groups_that_are_cut(spark, c
     assert "SortMergeJoin" not in capsys.readouterr().out
     firsts = [min(range(n * n, (n + 1) ** 2), key=lambda i: i % 7) for n in range(100)]
     assert sorted(row.id for row in ranked.collect()) == firsts
+
+
+def test_more_rows_are_ranked_by_more_tasks(spark, configure):
+    configure(TASK_BYTES, 200_000)
+    table = stage(spark.range(30_000).selectExpr("id", "id % 1000 AS team"))
+    assert largest_task(rank_rows(table, ["id"], by=["team"])) < 30_000 / 5
