@@ -186,3 +186,10 @@ def test_bilingual_features_are_counted_for_the_chosen_pairs_only(spark, monkeyp
     chosen = explanation.with_bilingual_count(best_pairs(candidates, Setting(1)), candidates)
     assert chosen.rows.select("pair_id", "n_bilingual").collect() == [(0, 1)]
     assert looked_up[0].count() == 1
+
+
+def test_more_matches_within_groups_are_summed_by_more_tasks(spark, score_files):
+    corpus = spark.range(150).selectExpr("id AS pair_id", "id % 2 AS site", "'a' src", "'x' trg")
+    chosen = selection.select_per_group(corpus, line_features(lines_frame(spark, ["a"])), "site", 2)
+    assert sorted(row.pair_id for row in chosen.collect()) == list(range(76))
+    assert score_files == [7]
