@@ -193,3 +193,28 @@ def test_more_matches_within_groups_are_summed_by_more_tasks(spark, score_files)
     chosen = selection.select_per_group(corpus, line_features(lines_frame(spark, ["a"])), "site", 2)
     assert sorted(row.pair_id for row in chosen.collect()) == list(range(76))
     assert score_files == [7]
+
+
+def zipf_corpus():
+    """Pairs of three words, a few of them common and most rare, and a seed of single words."""
+    chance = random.Random(5)
+    words = [f"w{i}" for i in range(900)]
+    weights = [1 / (i + 1) for i in range(900)]
+    corpus = {i: (" ".join(chance.choices(words, weights, k=3)), "x") for i in range(1800)}
+    return corpus, words[:300]
+
+
+def test_budgets_beyond_the_ranked_depth_are_scored_once(spark, monkeypatch):
+    scored, top_scores = [], selection.top_scores
+    monkeypatch.setattr(selection, "top_scores", lambda *a: scored.append(a[0]) or top_scores(*a))
+    corpus, seed = zipf_corpus()
+    budgets = (5, 120, 160, 200)
+    chosen = sweep(candidates_for(spark, corpus, seed), [Setting(n) for n in budgets])
+    wanted = brute_force.seed_features(seed)
+    expected = [
+        (n, 0.5, pair_id, score, rank)
+        for n in budgets
+        for rank, pair_id, _, _, score in brute_force.select(corpus, wanted, n)
+    ]
+    assert_same_rows(chosen.rows.collect(), expected)
+    assert {row.budget for row in scored[0].rows.collect()} == {5, 200}
