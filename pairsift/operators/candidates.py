@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import norm_len
 from pairsift.operators.corpus import PAIR_KEY, pair_size
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
+from pairsift.operators.pooling import FeaturePool
 from pairsift.operators.postings import posting_hits
 from pairsift.plans.joins import pick_rows
 from pairsift.plans.staging import Staged, evaluate_once, measure, stage, stage_and_release
 
+_MATCH_COLUMNS = ("size", "feature_ids", "n_features", "norm_len")
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -62,12 +65,20 @@ class Candidates:
 def find_candidates(
     corpus: DataFrame, features: FeatureSet, key: Sequence[str] = PAIR_KEY, by: Sequence[str] = ()
 ) -> Candidates:
-    """Matches a corpus against features.
+    """Matches a corpus against features. The ids are those of the result's own `features`.
 
     :param by: columns that divide the corpus into parts which are selected from separately.
     """
-    found = occurrences(attach_size(tokenise(corpus, key)), features, key, keep=[*by, "size"])
-    return stage_candidates(features_per_pair(found, [*key, *by, *features.by]), features, key, by)
+    texts = attach_size(tokenise(corpus, key))
+    pool = FeaturePool.of(features)
+    searched = pool.phrases if pool else features
+    found = occurrences(texts, searched, key, keep=[*by, "size"])
+    pairs = features_per_pair(found, [*key, *by, *searched.by])
+    if pool:
+        pairs = _with_norm_len(pool.by_run(pairs))
+        pairs = pairs.select(*key, *by, *features.by, *_MATCH_COLUMNS)
+        features = pool.renumbered(features)
+    return stage_candidates(pairs, features, key, by)
 
 
 def candidates_from_postings(
@@ -83,9 +94,12 @@ def candidates_from_postings(
     feature_ids = F.collect_list("feature_id").alias("feature_ids")
     found = stage(hits.groupBy(*pair, *features.by).agg(feature_ids))
     sized = pick_rows(attach_size(corpus).select(*pair, "size"), found, pair)
+    return stage_candidates(_with_norm_len(sized), features, key, by)
+
+
+def _with_norm_len(pairs: DataFrame) -> DataFrame:
     n_features = F.size("feature_ids").cast("long")
-    rows = sized.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})
-    return stage_candidates(rows, features, key, by)
+    return pairs.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})
 
 
 def stage_candidates(
@@ -105,7 +119,7 @@ def stored_candidates(
     rows: DataFrame, features: FeatureSet, key: Sequence[str] = PAIR_KEY
 ) -> Candidates:
     """The candidates whose rows an earlier match against the same features has stored."""
-    columns = [*key, *features.by, "size", "feature_ids", "n_features", "norm_len"]
+    columns = [*key, *features.by, *_MATCH_COLUMNS]
     table = measure(rows.select(*columns), **_facts(features.by))
     return Candidates(table, features, tuple(key), features.by)
 

@@ -6,9 +6,9 @@ import pytest
 from pairsift import line_features, seed_features, select
 from pairsift.operators import explanation, selection
 from pairsift.operators.budgets import covering_budgets
-from pairsift.operators.candidates import find_candidates
+from pairsift.operators.candidates import explode_features, find_candidates
 from pairsift.operators.greedy import select_greedily
-from pairsift.operators.matching import FeatureSet
+from pairsift.operators.matching import FeatureSet, occurrences
 from pairsift.operators.selection import Setting, best_pairs, sweep
 from pairsift.plans.limits import TASK_BYTES
 from tests import brute_force
@@ -218,3 +218,25 @@ def test_budgets_beyond_the_ranked_depth_are_scored_once(spark, monkeypatch):
     ]
     assert_same_rows(chosen.rows.collect(), expected)
     assert {row.budget for row in scored[0].rows.collect()} == {5, 200}
+
+
+@pytest.mark.parametrize(("n_sets", "n_hits"), [(3, 3), (16, 3), (17, 35)])
+def test_a_phrase_of_several_test_sets_is_searched_once(spark, monkeypatch, n_sets, n_hits):
+    found = []
+
+    def recording(*arguments, **options):
+        found.append(occurrences(*arguments, **options))
+        return found[-1]
+
+    monkeypatch.setattr("pairsift.operators.candidates.occurrences", recording)
+    names = [None, *(f"set{i}" for i in range(1, n_sets))]
+    lines = [(None, "b"), *((name, "a") for name in names)]
+    seed = frame(spark, lines, "test_set string, text string")
+    corpus = corpus_frame(spark, {1: ("a b", "x x"), 2: ("a", "x"), 3: ("c", "x")})
+    candidates = find_candidates(corpus, FeatureSet.of(seed_features(seed), by=["test_set"]))
+    matches = candidates.features.describe(explode_features(candidates.rows))
+    expected = [(None, 1, "b", 2.0), *((name, 2, "a", 2.0) for name in names)]
+    expected += [(name, 1, "a", 4.0 if name else 2.0) for name in names]
+    rows = matches.select("test_set", "pair_id", "src_phrase", "norm_len").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
+    assert found[0].count() == n_hits
