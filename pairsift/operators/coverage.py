@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.corpus import PAIR_KEY, SIDES, swap_sides
-from pairsift.operators.features import FEATURE, as_features
+from pairsift.operators.features import FEATURE, as_features, distinct_features
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
 from pairsift.operators.ngrams import DEFAULT_MAX_ORDER, explode_ngrams
 from pairsift.operators.scoring import fetch_pairs
 from pairsift.plans.joins import lookup, union_all
-from pairsift.plans.staging import Staged, stage
+from pairsift.plans.staging import Staged, spread, stage, stage_and_release
 
 
 def token_ngrams(lines: DataFrame, column: str, max_order: int = DEFAULT_MAX_ORDER) -> DataFrame:
@@ -39,13 +39,20 @@ def coverage_curve(
     """
     ranks = F.map_from_entries(F.collect_list(F.struct("test_set", "rank"))).alias("ranks")
     # A pair that several test sets selected is searched once for all of them.
-    selected = fetch_pairs(stage(chosen.rows.groupBy(*key).agg(ranks)), corpus, key)
+    merged = stage(chosen.rows.groupBy(*key).agg(ranks))
+    selected = stage_and_release(fetch_pairs(merged, corpus, key)).rows
 
     def first_ranks(side: str, pairs: DataFrame, column: str) -> DataFrame:
-        wanted = FeatureSet.of(token_ngrams(test_lines, column, max_order), by=["test_set", "n"])
-        found = occurrences(tokenise(pairs, key), wanted, key, keep=["ranks"])
-        first = found.groupBy("feature_id").agg(F.expr("min(ranks[test_set]) AS first_rank"))
-        return wanted.rows.join(first, "feature_id", "left").withColumn("side", F.lit(side))
+        ngrams = token_ngrams(spread(test_lines), column, max_order)
+        wanted = stage(distinct_features(ngrams, by=["test_set", "n"])).rows
+        first = (
+            occurrences(tokenise(pairs, key), FeatureSet.of(wanted), key, keep=["ranks"])
+            .selectExpr("src_phrase", "explode_outer(ranks) AS (test_set, rank)")
+            .groupBy("src_phrase", "test_set")
+            .agg(F.min("rank").alias("first_rank"))
+        )
+        ranked = wanted.join(first, ["src_phrase", "test_set"], "left")
+        return ranked.withColumn("side", F.lit(side))
 
     each_size = F.explode(F.lit(list(sizes)))
     point = ["test_set", "top_k", "side", "n"]

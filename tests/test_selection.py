@@ -4,13 +4,14 @@ import random
 import pytest
 
 from pairsift import line_features, seed_features, select
-from pairsift.operators import explanation, selection
+from pairsift.operators import coverage, explanation, selection
 from pairsift.operators.budgets import covering_budgets
 from pairsift.operators.candidates import explode_features, find_candidates
 from pairsift.operators.greedy import select_greedily
 from pairsift.operators.matching import FeatureSet, occurrences
 from pairsift.operators.selection import Setting, best_pairs, sweep
 from pairsift.plans.limits import TASK_BYTES
+from pairsift.plans.staging import stage
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import CORPUS, PHRASE_LINES, SEED, corpus_frame, frame, lines_frame
@@ -240,3 +241,22 @@ def test_a_phrase_of_several_test_sets_is_searched_once(spark, monkeypatch, n_se
     rows = matches.select("test_set", "pair_id", "src_phrase", "norm_len").collect()
     assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
     assert found[0].count() == n_hits
+
+
+def test_coverage_searches_once_for_an_ngram_of_several_test_sets(spark, monkeypatch):
+    found = []
+
+    def recording(*arguments, **options):
+        found.append(occurrences(*arguments, **options))
+        return found[-1]
+
+    monkeypatch.setattr(coverage, "occurrences", recording)
+    lines = [(name, "a", "x") for name in "pqr"]
+    seed = frame(spark, lines, "test_set string, text string, ref_text string")
+    ranks = frame(spark, [("p", 1, 0), ("q", 1, 1)], "test_set string, pair_id long, rank long")
+    corpus = corpus_frame(spark, {1: ("a", "x"), 2: ("a", "x")})
+    curve = coverage.coverage_curve(stage(ranks), corpus, seed, sizes=(1, 2), max_order=1)
+    covered = curve.where("n_covered = 1").select("test_set", "top_k", "side").collect()
+    points = [("p", 1), ("p", 2), ("q", 2)]
+    assert_same_rows(covered, [(*point, side) for point in points for side in ("src", "trg")])
+    assert [hits.count() for hits in found] == [1, 1]
