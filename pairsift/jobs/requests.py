@@ -3,6 +3,7 @@
 A request has ``request_id``, ``test_set``, ``lang_from``, ``lang_to`` and ``num_selected``.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,18 +11,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairsift.filesystem import Location
-from pairsift.functions.decay import DEFAULT_DECAY
 from pairsift.operators.candidates import find_candidates
 from pairsift.operators.corpus import swap_sides
 from pairsift.operators.features import seed_features
 from pairsift.operators.matching import FeatureSet
-from pairsift.operators.scoring import (
-    fetch_pairs,
-    rank_in_feature,
-    sum_contributions,
-    top_scores,
-    with_best_position,
-)
+from pairsift.operators.scoring import fetch_pairs
+from pairsift.operators.selection import Setting, sweep
 from pairsift.plans.joins import lookup, union_all
 from pairsift.plans.scratch import scratch_scope
 from pairsift.plans.staging import Staged, fingerprint, literal_table, stage
@@ -127,17 +122,15 @@ class RequestRunner:
         if lang_from != self.languages[0]:
             corpus, seed = swap_sides(corpus), seed.withColumn("text", F.col("ref_text"))
         wanted = self._request_table(requests)
-        run = ["test_set", "num_selected"]
-        sizes = wanted.derived(wanted.rows.select(*run).distinct())
-        caps = wanted.derived(wanted.rows.groupBy("test_set").agg(F.max(run[1]).alias("cap")))
-
-        features = seed_features(lookup(seed, caps, ["test_set"]))
-        candidates = find_candidates(corpus, FeatureSet.of(features, by=["test_set", "cap"]))
-        ranked = with_best_position(rank_in_feature(candidates, "cap"), candidates.pair)
-        kept = lookup(ranked, sizes, ["test_set"]).where("pos < num_selected")
-        scores = stage(sum_contributions(kept, [*candidates.pair, "num_selected"], DEFAULT_DECAY))
-        pairs = fetch_pairs(top_scores(scores, "num_selected", by=run), corpus)
-        served = lookup(pairs, wanted, run)
+        settings = defaultdict(list)
+        for test_set, n in sorted({(r.test_set, r.num_selected) for r in requests}):
+            settings[test_set].append(Setting(n))
+
+        features = seed_features(seed.where(F.col("test_set").isin(list(settings))))
+        candidates = find_candidates(corpus, FeatureSet.of(features, by=["test_set"]))
+        pairs = fetch_pairs(sweep(candidates, settings), corpus)
+        pairs = pairs.withColumnRenamed("budget", "num_selected")
+        served = lookup(pairs, wanted, ["test_set", "num_selected"])
         return served.select("request_id", "status", "pair_id", "src", "trg", "score", "rank")
 
     def _request_table(self, requests: Sequence[Row]) -> Staged:

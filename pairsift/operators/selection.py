@@ -2,8 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ class Setting:
         return self.budget if self.cap is None else self.cap
 
 
+# The settings of all runs alike, or of each value of the one column that tells the runs apart.
+Settings = Sequence[Setting] | Mapping[str | int, Sequence[Setting]]
+
+
 @dataclass(frozen=True)
 class Rankings:
     """Ranked pairs, of which each setting of a sweep selects the first few.
@@ -135,17 +139,17 @@ def best_pairs(
     return top_scores(scores, setting.budget, candidates.key, candidates.by)
 
 
-def sweep(candidates: Candidates, settings: Sequence[Setting]) -> Staged:
+def sweep(candidates: Candidates, settings: Settings) -> Staged:
     """As :func:`best_pairs` for each ``budget`` and ``decay``, ranking the matches only once."""
     rankings = shared_rankings(candidates, settings)
-    if rankings.served.n_rows == len(settings):
+    if rankings.served.n_rows == sum(map(len, _lists_of(settings))):
         return rankings.pairs
     return stage(rankings.for_each_budget(rankings.pairs.rows))
 
 
-def shared_rankings(candidates: Candidates, settings: Sequence[Setting]) -> Rankings:
+def shared_rankings(candidates: Candidates, settings: Settings) -> Rankings:
     """The selections of a :func:`sweep`, without repeating those that start a larger one."""
-    if len({(setting.budget, setting.decay) for setting in settings}) < len(settings):
+    if any(len({(s.budget, s.decay) for s in own}) < len(own) for own in _lists_of(settings)):
         raise ValueError("the settings of a sweep must differ in budget or decay")
     runs = [*candidates.by, "budget", "decay"]
     scores, depth = _leading_scores(candidates, settings, EXACT)
@@ -179,7 +183,7 @@ def select_per_group(
 
 def _leading_scores(
     candidates: Candidates,
-    settings: Sequence[Setting],
+    settings: Settings,
     tolerance: float,
     supplied: Staged | None = None,
 ) -> tuple[Staged, int]:
@@ -191,9 +195,10 @@ def _leading_scores(
     dwarfs this bound is *settled*. If a run has too few settled pairs to fill its budget, the
     depth grows, up to the cap.
     """
-    full_depth = max(setting.kept_matches for setting in settings)
+    every = [setting for own in _lists_of(settings) for setting in own]
+    full_depth = max(setting.kept_matches for setting in every)
     margin = _margin(candidates.table.facts["max_weight"], tolerance)
-    depth = max(_first_depth(candidates, setting, tolerance) for setting in settings)
+    depth = max(_first_depth(candidates, setting, tolerance) for setting in every)
     while True:
         scores = _scores_to_depth(candidates, settings, depth, supplied)
         is_settled = f"cap <= {depth} OR score >= {margin} + {depth} * ln(decay)"
@@ -235,24 +240,55 @@ def _first_depth(candidates: Candidates, setting: Setting, tolerance: float) ->
 
 
 def _scores_to_depth(
-    candidates: Candidates, settings: Sequence[Setting], depth: int, supplied: Staged | None
+    candidates: Candidates, settings: Settings, depth: int, supplied: Staged | None
 ) -> Staged:
     """Each pair's score in each ranking, from the first `depth` matches of each feature."""
-    records = _distinct_rankings(settings, depth)
-    each_setting = F.inline(constant(records, f"array<struct<{_RANKING_FIELDS}>>"))
-    ranked = rank_in_feature(candidates, depth).selectExpr("*", "pos AS own_pos")
+    ranked = _rank_to_depth(candidates, settings, depth).selectExpr("*", "pos AS own_pos")
     if supplied:
         ranked = lookup(ranked, supplied, ["feature_id"], "left")
         ranked = ranked.withColumn("pos", F.expr("own_pos + coalesce(count, 0)"))
     ranked = bring_together(ranked, candidates.n_matches(depth), *candidates.pair)
-    matches = with_best_position(ranked, candidates.pair).select("*", each_setting)
+    matches = with_best_position(ranked, candidates.pair)
+    if isinstance(settings, Mapping):
+        rankings = _ranking_table(candidates, settings, depth).rows
+        matches = matches.join(F.broadcast(rankings), list(candidates.by))
+    else:
+        listed = constant(_distinct_rankings(settings, depth), f"array<struct<{_RANKING_FIELDS}>>")
+        matches = matches.select("*", F.inline(listed))
     runs = [*candidates.pair, "budget", "decay", "cap"]
     return stage_and_release(sum_contributions(matches.where("own_pos < cap"), runs, "decay"))
 
 
-def _ranking_table(candidates: Candidates, settings: Sequence[Setting], depth: int) -> Staged:
+def _rank_to_depth(candidates: Candidates, settings: Settings, depth: int) -> DataFrame:
+    """If one run needs its whole cap, the others still stop at their own."""
+    caps = [max(setting.kept_matches for setting in own) for own in _lists_of(settings)]
+    if not min(caps) < depth == max(caps):
+        return rank_in_feature(candidates, depth)
+    (run,) = candidates.by
+    records = [{run: value, "_cap": cap} for value, cap in zip(settings, caps, strict=True)]
+    fields = f"{candidates.rows.schema[run].simpleString()}, _cap: long"
+    own_caps = literal_table(candidates.rows.sparkSession, records, fields)
+    rows = lookup(candidates.rows, own_caps, [run])
+    capped = replace(candidates.restricted_to(rows), by=(run, "_cap"))
+    return rank_in_feature(capped, "_cap").drop("_cap")
+
+
+def _lists_of(settings: Settings) -> list[Sequence[Setting]]:
+    return list(settings.values()) if isinstance(settings, Mapping) else [settings]
+
+
+def _ranking_table(candidates: Candidates, settings: Settings, depth: int) -> Staged:
     spark = candidates.rows.sparkSession
-    return literal_table(spark, _distinct_rankings(settings, depth), _RANKING_FIELDS)
+    if not isinstance(settings, Mapping):
+        return literal_table(spark, _distinct_rankings(settings, depth), _RANKING_FIELDS)
+    (run,) = candidates.by
+    records = [
+        {run: value, **ranking}
+        for value, own in settings.items()
+        for ranking in _distinct_rankings(own, depth)
+    ]
+    run_field = candidates.rows.schema[run].simpleString()
+    return literal_table(spark, records, f"{run_field}, {_RANKING_FIELDS}")
 
 
 def _distinct_rankings(settings: Sequence[Setting], depth: int) -> list[dict]:

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from pairsift import line_features, seed_features, select
+from pairsift.jobs.requests import RequestRunner
 from pairsift.operators import coverage, explanation, selection
 from pairsift.operators.budgets import covering_budgets
 from pairsift.operators.candidates import explode_features, find_candidates
@@ -12,6 +13,7 @@ from pairsift.operators.matching import FeatureSet, occurrences
 from pairsift.operators.selection import Setting, best_pairs, sweep
 from pairsift.plans.limits import TASK_BYTES
 from pairsift.plans.staging import stage
+from pairsift.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.samples import CORPUS, PHRASE_LINES, SEED, corpus_frame, frame, lines_frame
@@ -260,3 +262,21 @@ def test_coverage_searches_once_for_an_ngram_of_several_test_sets(spark, monkeyp
     points = [("p", 1), ("p", 2), ("q", 2)]
     assert_same_rows(covered, [(*point, side) for point in points for side in ("src", "trg")])
     assert [hits.count() for hits in found] == [1, 1]
+
+
+def test_requests_rank_only_as_deep_as_their_scores_need(spark, depths, tmp_path):
+    corpus, words = zipf_corpus()
+    seeds = {"wide": words, "narrow": words[:200]}
+    texts = [(name, word) for name, seed in seeds.items() for word in seed]
+    lines = frame(spark, [(i, *t, None) for i, t in enumerate(texts)], SCHEMAS["testset_lines"])
+    asked = [(1, "wide", 200), (2, "wide", 150), (3, "narrow", 3)]
+    rows = [(request_id, name, "qaa", "qab", n) for request_id, name, n in asked]
+    runner = RequestRunner(corpus_frame(spark, corpus), lines, ("qaa", "qab"))
+    served = runner.run(frame(spark, rows, SCHEMAS["selection_requests"]), str(tmp_path))
+    expected = [
+        (request_id, "ok", *pair)
+        for request_id, name, n in asked
+        for _, *pair in brute_force.select(corpus, brute_force.seed_features(seeds[name]), n)
+    ]
+    assert_same_rows(served.collect(), expected)
+    assert len(depths) == 1 and depths[0] < 100
