@@ -4,6 +4,8 @@ Listing all phrases of a line would take cubic space. But a phrase is held only
 phrase at the same start is, so each line keeps a bracket around its answer and the starts that
 are still in the running. A pass over the corpus tries a few lengths inside every open bracket,
 and the next pass reads only the pairs that can still matter.
+
+Short phrases have by far the most hits, so they are sought only for lines that have no longer one.
 """
 
 from collections.abc import Sequence
@@ -20,8 +22,8 @@ from pairsift.operators.matching import FeatureSet
 from pairsift.plans.joins import lookup, pick_rows, union_all
 from pairsift.plans.staging import evaluate_once, spread, stage, stage_outcome
 
-# The first pass tries every length up to 8, which settles most lines.
-_FIRST_LENGTHS = "filter(sequence(1, 8), n -> n <= at_most)"
+# The shortest and longest phrase of each pass over the whole corpus. They settle most lines.
+_FIRST_LENGTHS = ((5, 8), (3, 4), (1, 2))
 
 # Later passes try up to 16 evenly spaced lengths.
 _LATER_LENGTHS = """array_distinct(transform(
@@ -33,7 +35,6 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
 
     A line that shares no token with the corpus has no phrase and no start.
     """
-    spark = corpus.sparkSession
     lines = evaluate_once(spread(seed, "line_no"), tokens=whitespace_tokens("text")).selectExpr(
         "line_no",
         "tokens",
@@ -42,21 +43,13 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
         "transform(tokens, (token, i) -> i) AS starts",
         "0L AS n_hits",
     )
-    lengths, settled, searched = _FIRST_LENGTHS, [], None
-    while True:
-        lines = lines.withColumn("lengths", F.expr(lengths))
-        probes = _phrases(lines)
-        holders = find_candidates(corpus, FeatureSet.of(as_features(probes, "src_phrase")), key)
-        n_open = F.expr("count_if(at_most > n_tokens)")
-        narrowed = stage_outcome(spark, partial(_narrow, lines, probes, holders), n_open=n_open)
-        settled.append(narrowed.rows.where("at_most <= n_tokens"))
-        if not narrowed.facts["n_open"]:
+    settled = []
+    for shortest, longest in _FIRST_LENGTHS:
+        lengths = f"filter(sequence({shortest}, {longest}), n -> n <= at_most)"
+        found, lines = _search(corpus, lines, lengths, key)
+        settled += found
+        if lines.isEmpty():
             break
-        lines, lengths = narrowed.rows.where("at_most > n_tokens"), _LATER_LENGTHS
-        remaining = stage_outcome(spark, partial(_pairs_in_the_running, corpus, holders, lines))
-        for table in filter(None, (holders.table, holders.features.table, searched)):
-            table.free()
-        corpus, searched = remaining.rows, remaining
     return union_all(settled).selectExpr(
         "line_no",
         "n_tokens",
@@ -66,6 +59,32 @@ def longest_matches(corpus: DataFrame, seed: DataFrame, key: Sequence[str] = PAI
     )
 
 
+def _search(
+    corpus: DataFrame, lines: DataFrame, lengths: str, key: Sequence[str]
+) -> tuple[list[DataFrame], DataFrame]:
+    """The lines that trying `lengths` leads to an answer for, and those that need shorter ones."""
+    spark = corpus.sparkSession
+    may_grow = "n_tokens > 0 AND at_most > n_tokens"
+    passes, searched = [], None
+    while True:
+        lines = lines.withColumn("lengths", F.expr(lengths))
+        probes = _phrases(lines)
+        holders = find_candidates(corpus, FeatureSet.of(as_features(probes, "src_phrase")), key)
+        n_open = F.expr(f"count_if({may_grow})")
+        narrowed = stage_outcome(spark, partial(_narrow, lines, probes, holders), n_open=n_open)
+        passes.append(narrowed.rows)
+        spent = holders.table, holders.features.table, searched
+        if narrowed.facts["n_open"]:
+            lines, lengths = narrowed.rows.where(may_grow), _LATER_LENGTHS
+            searched = stage_outcome(spark, partial(_pairs_in_the_running, corpus, holders, lines))
+            corpus = searched.rows
+        for table in filter(None, spent):
+            table.free()
+        if not narrowed.facts["n_open"]:
+            settled = [rows.where("at_most <= n_tokens") for rows in passes]
+            return settled, passes[0].where("n_tokens = 0 AND at_most > 0")
+
+
 def _phrases(lines: DataFrame) -> DataFrame:
     """The phrases of each line that have one of its ``lengths`` and one of its ``starts``."""
     phrase = F.expr("concat_ws(' ', slice(tokens, start + 1, n)) AS src_phrase")
@@ -100,7 +119,7 @@ def _narrow(lines: DataFrame, probes: DataFrame, holders: Candidates) -> DataFra
     )
     # A phrase that is k tokens longer contains k + 1 held phrases of the present length.
     at_most = """least(at_most, array_min(filter(lengths, n -> n > n_tokens)) - 1,
-                       n_tokens + size(starts) - 1)"""
+                       if(n_tokens > 0, n_tokens + size(starts) - 1, NULL))"""
     return raised.withColumn("at_most", F.expr(at_most)).drop("found", "lengths")
 
 

@@ -188,3 +188,19 @@ def test_the_postings_of_a_larger_corpus_are_sorted_by_more_tasks(corpus, config
     configure(TASK_BYTES, 50_000)
     ordered = stage(postings.by_term(found))
     assert len(ordered.rows.inputFiles()) > 2 and ordered.n_rows == found.count()
+
+
+def test_short_phrases_are_sought_only_for_lines_without_a_longer_one(spark, monkeypatch):
+    sought, of = set(), FeatureSet.of
+
+    def recording(features):
+        sought.update(row.src_phrase for row in features.collect())
+        return of(features)
+
+    monkeypatch.setattr(FeatureSet, "of", recording)
+    corpus = corpus_frame(spark, {1: ("a b c d e", ""), 2: ("p q r", ""), 3: ("y", "")})
+    seed = lines_frame(spark, ["z a b c d e", "p q r s", "x y", "b c d e", "y"])
+    expected = [(0, 5, 1, "a b c d e", 1), (1, 3, 0, "p q r", 1), (2, 1, 1, "y", 1)]
+    expected += [(3, 4, 0, "b c d e", 1), (4, 1, 0, "y", 1)]
+    assert_same_rows(longest_matches(corpus, seed).collect(), expected)
+    assert not sought & {"a", "a b c", "p", "p q"}
