@@ -154,4 +154,6 @@ def features_per_pair(found: DataFrame, key: Sequence[str]) -> DataFrame:
 def explode_features(rows: DataFrame) -> DataFrame:
     """Turns candidate rows into one row per matched ``feature_id``, each with ``norm_len``."""
     # No list is empty, so the outer form changes nothing but spares Spark a filter.
-    return rows.withColumn("feature_id", F.explode_outer("feature_ids")).drop("feature_ids")
+    matches = rows.withColumn("feature_id", F.explode_outer("feature_ids")).drop("feature_ids")
+    # No id is null either. Joins are faster if the schema says so.
+    return matches.withColumn("feature_id", F.coalesce("feature_id", F.lit(-1)))

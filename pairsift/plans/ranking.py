@@ -131,11 +131,13 @@ class _Accumulator:
         a dropped row is never sorted.
         """
         groups = self._large_groups(rows)
+        # A null-safe join has two keys for each column, which rules out Spark's table for numbers.
+        null_safe = any(rows.schema[column].nullable for column in self.by)
         rows = (
-            lookup(rows, groups, self.by, "left", null_safe=True)
+            lookup(rows, groups, self.by, "left", null_safe)
             .where("_last_band IS NULL OR _band <= _last_band")
             .withColumn("_slice", F.expr("if(_is_hot, _slice, -1)"))
-            .drop("_last_band", "_is_hot")
+            .select(*rows.columns)
         )
         if not groups.facts["any_hot"]:
             return rows.withColumn("_offset", F.lit(0))

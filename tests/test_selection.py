@@ -11,7 +11,7 @@ from pairsift.operators.candidates import explode_features, find_candidates
 from pairsift.operators.greedy import select_greedily
 from pairsift.operators.matching import FeatureSet, occurrences
 from pairsift.operators.selection import Setting, best_pairs, sweep
-from pairsift.plans.limits import TASK_BYTES
+from pairsift.plans.limits import ROWS_PER_TASK, TASK_BYTES
 from pairsift.plans.staging import stage
 from pairsift.sources.tables import SCHEMAS
 from tests import brute_force
@@ -280,3 +280,13 @@ def test_requests_rank_only_as_deep_as_their_scores_need(spark, depths, tmp_path
     ]
     assert_same_rows(served.collect(), expected)
     assert len(depths) == 1 and depths[0] < 100
+
+
+def test_long_lists_are_cut_by_a_join_on_the_plain_feature_id(spark, configure, capsys):
+    copies = candidates_for(spark, dict.fromkeys(range(150), ("a", "x")), ["a"])
+    configure(ROWS_PER_TASK, 100)
+    ranked = selection.rank_in_feature(copies, 3)
+    ranked.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not any("isnull(" in join for join in joins)
+    assert_same_rows(ranked.select("pair_id", "pos").collect(), [(0, 0), (1, 1), (2, 2)])
