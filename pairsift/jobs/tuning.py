@@ -1,6 +1,7 @@
 """Choosing the n-gram order and the decay from test sets that have translations."""
 
 import json
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
@@ -75,7 +76,9 @@ def rate(
     """
     features = seed_features_by_order(test_lines, [tuning.max_order for tuning in grid])
     candidates = find_candidates(corpus, FeatureSet.of(features, by=["max_order"]))
-    settings = [Setting(n, decay) for decay in sorted({tuning.decay for tuning in grid})]
+    settings = defaultdict(list)
+    for tuning in sorted(set(grid)):
+        settings[tuning.max_order].append(Setting(n, tuning.decay))
     chosen = stage(sweep(candidates, settings).rows)
     rated = translation_coverage(chosen, corpus, test_lines, by=["max_order", "decay"]).collect()
     coverage = {Tuning(row.max_order, row.decay): row.coverage for row in rated}

@@ -4,6 +4,7 @@ import random
 import pytest
 
 from pairsift import line_features, seed_features, select
+from pairsift.jobs import tuning
 from pairsift.jobs.requests import RequestRunner
 from pairsift.operators import coverage, explanation, selection
 from pairsift.operators.budgets import covering_budgets
@@ -290,3 +291,12 @@ def test_long_lists_are_cut_by_a_join_on_the_plain_feature_id(spark, configure,
     joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
     assert joins and not any("isnull(" in join for join in joins)
     assert_same_rows(ranked.select("pair_id", "pos").collect(), [(0, 0), (1, 1), (2, 2)])
+
+
+def test_rating_selects_only_for_the_combinations_asked_for(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(tuning, "sweep", lambda *a: chosen.append(sweep(*a)) or chosen[-1])
+    lines = frame(spark, [(0, "s", "the red fox", "el zorro gris")], SCHEMAS["testset_lines"])
+    grid = [tuning.Tuning(1, 0.25), tuning.Tuning(3, 0.5)]
+    assert tuning.rate(corpus_frame(spark, FOXES), lines, 2, grid) == dict.fromkeys(grid, 0.5)
+    assert {(row.max_order, row.decay) for row in chosen[0].rows.collect()} == {(1, 0.25), (3, 0.5)}
