@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from pairsift.operators.candidates import Candidates, explode_features
 from pairsift.operators.features import FEATURE
-from pairsift.operators.selection import Setting, best_pairs
+from pairsift.operators.selection import ListHeads, Setting, best_pairs
 from pairsift.plans.scratch import scratch_scope
-from pairsift.plans.staging import Staged, fingerprint
+from pairsift.plans.staging import Staged, fingerprint, measure
 from pairsift.sources.versions import VersionedTables
 
 _SELECTION = "selection"
@@ -21,27 +21,40 @@ def grow_selection(candidates: Candidates, setting: Setting, n_steps: int, out:
     """
     spark, key = candidates.rows.sparkSession, candidates.key
     store = VersionedTables(spark, out)
-    matches = candidates.features.describe(explode_features(candidates.rows))
-    origin = f"{setting} and matches {fingerprint(matches.select(*key, 'size', *FEATURE))}"
+    origin = f"{setting} and matches {_checksum(candidates)}"
     if store.notes.get("origin", origin) != origin:
         raise ValueError(f"{out} was started with {store.notes['origin']}, not {origin}")
-    for step in range(store.notes.get("steps", 0), n_steps):
+    steps = range(store.notes.get("steps", 0), n_steps)
+    heads = ListHeads.of(candidates, setting, n_steps) if len(steps) > 1 else None
+    for step in steps:
         with scratch_scope(spark):
-            if step == 0:
-                chosen = best_pairs(candidates, setting)
-            else:
-                keys = store.read(_SELECTION).select(*key)
-                taken = candidates.table.derived(keys, at_most=step * setting.budget)
-                chosen = _next_pairs(candidates, taken, setting)
+            taken = measure(store.read(_SELECTION).select(*key)) if step else None
+            chosen = _next_pairs(candidates, taken, setting, heads)
             step_no = F.lit(step + 1).alias("round_no")
             store.merge(_SELECTION, chosen.rows.select(step_no, *key, "score"))
         store.commit(origin=origin, steps=step + 1)
+    if heads:
+        heads.matches.free()
     return store.read(_SELECTION).where(F.col("round_no") <= n_steps)
 
 
-def _next_pairs(candidates: Candidates, taken: Staged, setting: Setting) -> Staged:
+def _checksum(candidates: Candidates) -> str:
+    """Recognises the same matches under other feature ids. No single match meets its phrases."""
+    pairs = F.bit_xor(F.xxhash64(*candidates.key, "size")).alias("pairs")
+    sums = explode_features(candidates.rows).groupBy("feature_id").agg(pairs)
+    described = sums.join(candidates.features.table.join_side(), "feature_id")
+    return fingerprint(described.select(*FEATURE, "pairs"))
+
+
+def _next_pairs(
+    candidates: Candidates, taken: Staged | None, setting: Setting, heads: ListHeads | None
+) -> Staged:
     """The best remaining pairs, when every taken pair stands first in its features' lists."""
-    key = list(candidates.key)
-    supplied = explode_features(candidates.among(taken)).groupBy("feature_id").count()
-    remaining = candidates.restricted_to(candidates.rows.join(taken.join_side(), key, "left_anti"))
-    return best_pairs(remaining, setting, supplied=candidates.features.table.derived(supplied))
+    remaining, supplied = candidates, None
+    if taken:
+        counts = explode_features(candidates.among(taken)).groupBy("feature_id").count()
+        supplied = candidates.features.table.derived(counts)
+        left = candidates.rows.join(taken.join_side(), list(candidates.key), "left_anti")
+        remaining = candidates.restricted_to(left)
+    chosen = heads.best_pairs(taken, supplied) if heads else None
+    return chosen or best_pairs(remaining, setting, supplied=supplied)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import constant
@@ -80,6 +80,51 @@ class Rankings:
         )
 
 
+@dataclass(frozen=True)
+class ListHeads:
+    """The first `depth` matches of each feature, ranked once for several selections in a row.
+
+    A selected pair moves to the front of its features' lists, so the others only ever move back.
+    Matches beyond the heads therefore stay as negligible as they were.
+    """
+
+    candidates: Candidates
+    setting: Setting
+    depth: int
+    matches: Staged
+
+    @classmethod
+    def of(cls, candidates: Candidates, setting: Setting, n_steps: int) -> "ListHeads | None":
+        """None for several runs, and where the heads would not be shorter than the cap."""
+        total = Setting(n_steps * setting.budget, setting.decay, setting.kept_matches)
+        depth = _first_depth(candidates, total, EXACT)
+        if candidates.by or depth >= setting.kept_matches:
+            return None
+        columns = ["feature_id", *candidates.key, "norm_len", "pos"]
+        matches = stage_and_release(rank_in_feature(candidates, depth).select(*columns))
+        return cls(candidates, setting, depth, matches)
+
+    def best_pairs(self, taken: Staged | None, supplied: Staged | None) -> Staged | None:
+        """As :func:`best_pairs` without the pairs `taken`. None if the heads settle too few."""
+        key, setting, ranked = list(self.candidates.key), self.setting, self.matches.rows
+        if taken:
+            place = F.row_number().over(Window.partitionBy("feature_id").orderBy("pos"))
+            left = ranked.join(taken.join_side(), key, "left_anti")
+            ranked = (
+                bring_together(left, self.matches.n_rows, "feature_id")
+                .join(supplied.join_side(), "feature_id", "left")
+                .fillna(0, ["count"])
+                .where(F.col("count") < self.depth)
+                .withColumn("pos", F.col("count") + place - 1)
+                .where(F.col("pos") < self.depth)
+            )
+        ranked = bring_together(ranked, self.matches.n_rows, *key)
+        margin = _margin(self.candidates.table.facts["max_weight"], EXACT)
+        is_settled = F.col("score") >= margin + self.depth * math.log(setting.decay)
+        scores = stage_and_release(score_pairs(ranked, key, setting.decay).where(is_settled))
+        return top_scores(scores, setting.budget, key) if scores.n_rows >= setting.budget else None
+
+
 def select(
     corpus: DataFrame,
     features: DataFrame,

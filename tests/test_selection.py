@@ -5,6 +5,7 @@ import pytest
 
 from pairsift import line_features, seed_features, select
 from pairsift.jobs import tuning
+from pairsift.jobs.growth import grow_selection
 from pairsift.jobs.requests import RequestRunner
 from pairsift.operators import coverage, explanation, selection
 from pairsift.operators.budgets import covering_budgets
@@ -300,3 +301,19 @@ def test_rating_selects_only_for_the_combinations_asked_for(spark, monkeypatch):
     grid = [tuning.Tuning(1, 0.25), tuning.Tuning(3, 0.5)]
     assert tuning.rate(corpus_frame(spark, FOXES), lines, 2, grid) == dict.fromkeys(grid, 0.5)
     assert {(row.max_order, row.decay) for row in chosen[0].rows.collect()} == {(1, 0.25), (3, 0.5)}
+
+
+def test_a_growing_selection_ranks_its_matches_once(spark, depths, tmp_path):
+    candidates = candidates_for(spark, *zipf_corpus())
+    at_once = grow_selection(candidates, Setting(120), 3, str(tmp_path / "at once")).collect()
+    assert len(depths) == 1
+    for n_steps in (1, 2, 3):
+        singly = grow_selection(candidates, Setting(120), n_steps, str(tmp_path / "singly"))
+    assert len(at_once) == 360 and sorted(at_once) == sorted(singly.collect())
+
+
+def test_a_growing_selection_ranks_again_when_the_heads_run_out(spark, tmp_path):
+    seed = ["a", *(f"unmatched{i}" for i in range(1000))]
+    copies = candidates_for(spark, dict.fromkeys(range(1000), ("a", "x")), seed)
+    grown = grow_selection(copies, Setting(100), 2, str(tmp_path)).collect()
+    assert_same_rows(grown, [(i // 100 + 1, i, -(i + 1) * math.log(2)) for i in range(200)])
