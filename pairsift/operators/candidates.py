@@ -69,7 +69,8 @@ def find_candidates(
 
     :param by: columns that divide the corpus into parts which are selected from separately.
     """
-    texts = attach_size(tokenise(corpus, key))
+    # Sizes come first, so that a pass that needs one side alone does not shuffle both.
+    texts = tokenise(attach_size(corpus), key)
     pool = FeaturePool.of(features)
     searched = pool.phrases if pool else features
     found = occurrences(texts, searched, key, keep=[*by, "size"])

@@ -1,5 +1,7 @@
+import io
 import math
 import random
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -317,3 +319,23 @@ def test_a_growing_selection_ranks_again_when_the_heads_run_out(spark, tmp_path)
     copies = candidates_for(spark, dict.fromkeys(range(1000), ("a", "x")), seed)
     grown = grow_selection(copies, Setting(100), 2, str(tmp_path)).collect()
     assert_same_rows(grown, [(i // 100 + 1, i, -(i + 1) * math.log(2)) for i in range(200)])
+
+
+def test_a_pass_over_the_sources_shuffles_no_target_text(spark, configure, monkeypatch, tmp_path):
+    searched = []
+
+    def recording(texts, *arguments, **options):
+        searched.append(texts)
+        return occurrences(texts, *arguments, **options)
+
+    monkeypatch.setattr("pairsift.operators.candidates.occurrences", recording)
+    corpus_frame(spark, FOXES).coalesce(1).write.parquet(str(tmp_path / "pairs"))
+    configure(TASK_BYTES, 20_000)
+    features = FeatureSet.of(line_features(lines_frame(spark, ["red ||| rojo"])))
+    candidates = find_candidates(spark.read.parquet(str(tmp_path / "pairs")), features)
+    sizes = candidates.rows.select("pair_id", "size").collect()
+    assert_same_rows(sizes, [(0, 6), (1, 8), (2, 6), (5, 6)])
+    with redirect_stdout(io.StringIO()) as plan:
+        searched[0].select("src_tokens").explain()
+    shuffled = plan.getvalue().split("Exchange")[1].splitlines()[1]
+    assert "src#" in shuffled and "trg#" not in shuffled
