@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.decay import norm_len
 from pairsift.operators.corpus import PAIR_KEY, pair_size
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
-from pairsift.operators.pooling import FeaturePool
+from pairsift.operators.pooling import POOLED_IDS, FeaturePool, explode_own_ids, own_ids
 from pairsift.operators.postings import posting_hits
 from pairsift.plans.joins import pick_rows
 from pairsift.plans.staging import Staged, evaluate_once, measure, stage, stage_and_release
@@ -76,12 +76,30 @@ def find_candidates(
     found = occurrences(texts, searched, key, keep=[*by, "size"])
     pairs = features_per_pair(found, [*key, *by, *searched.by])
     if pool:
-        pairs = _with_norm_len(pool.by_run(pairs))
-        pairs = pairs.select(*key, *by, *features.by, *_MATCH_COLUMNS)
-        features = pool.renumbered(features)
+        return _pooled_candidates(pairs, pool, pool.renumbered(features), key, by)
     return stage_candidates(pairs, features, key, by)
 
 
+def _pooled_candidates(
+    pairs: DataFrame, pool: FeaturePool, features: FeatureSet, key: Sequence[str], by: Sequence[str]
+) -> Candidates:
+    """Stores each pair once for all runs. The rows of the runs are made as they are read."""
+    stored = stage_and_release(
+        pairs.sortWithinPartitions("norm_len", *key)
+        .select(*key, *by, "size", F.col("feature_ids").alias(POOLED_IDS))
+        .withColumn("_counts", pool.run_counts())
+    )
+    runs = (*by, *features.by)
+    rows = pool.by_run(stored.rows, "_counts")
+    rows = rows.withColumn("norm_len", norm_len("size", "n_features"))
+    table = measure(rows, **_facts(runs, n_listed="n_features"))
+    # A run's own ids take at most as much room again as the pooled ones.
+    bounds = {"n_bytes": 2 * table.n_bytes, "widest_row": 2 * table.widest_row}
+    rows = rows.withColumn("feature_ids", own_ids())
+    table = replace(table, rows=rows, folder=stored.folder, **bounds)
+    return Candidates(table, features, tuple(key), runs)
+
+
 def candidates_from_postings(
     corpus: DataFrame,
     postings: DataFrame,
@@ -95,12 +113,9 @@ def candidates_from_postings(
     feature_ids = F.collect_list("feature_id").alias("feature_ids")
     found = stage(hits.groupBy(*pair, *features.by).agg(feature_ids))
     sized = pick_rows(attach_size(corpus).select(*pair, "size"), found, pair)
-    return stage_candidates(_with_norm_len(sized), features, key, by)
-
-
-def _with_norm_len(pairs: DataFrame) -> DataFrame:
     n_features = F.size("feature_ids").cast("long")
-    return pairs.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})
+    rows = sized.withColumns({"n_features": n_features, "norm_len": norm_len("size", n_features)})
+    return stage_candidates(rows, features, key, by)
 
 
 def stage_candidates(
@@ -125,13 +140,13 @@ def stored_candidates(
     return Candidates(table, features, tuple(key), features.by)
 
 
-def _facts(runs: Sequence[str]) -> dict[str, Column]:
+def _facts(runs: Sequence[str], n_listed: str = "size(feature_ids)") -> dict[str, Column]:
     """What a selection needs to know about its candidates to plan how deep to rank them."""
     return {
         "max_norm_len": F.max("norm_len"),
         "max_weight": F.expr("max(n_features / norm_len)"),
-        "n_pairs": F.expr("sum(size(feature_ids) / n_features)"),
-        "n_matches": F.expr("sum(size(feature_ids))"),
+        "n_pairs": F.expr(f"sum({n_listed} / n_features)"),
+        "n_matches": F.expr(f"sum({n_listed})"),
         "n_runs": F.approx_count_distinct(F.xxhash64(F.lit(0), *runs)),
     }
 
@@ -154,7 +169,10 @@ def features_per_pair(found: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def explode_features(rows: DataFrame) -> DataFrame:
     """Turns candidate rows into one row per matched ``feature_id``, each with ``norm_len``."""
-    # No list is empty, so the outer form changes nothing but spares Spark a filter.
-    matches = rows.withColumn("feature_id", F.explode_outer("feature_ids")).drop("feature_ids")
-    # No id is null either. Joins are faster if the schema says so.
+    if POOLED_IDS in rows.columns:
+        matches = explode_own_ids(rows.drop("feature_ids"))
+    else:
+        # No list is empty, so the outer form changes nothing but spares Spark a filter.
+        matches = rows.withColumn("feature_id", F.explode_outer("feature_ids")).drop("feature_ids")
+    # No id is null, and joins are faster if the schema says so.
     return matches.withColumn("feature_id", F.coalesce("feature_id", F.lit(-1)))

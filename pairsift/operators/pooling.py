@@ -5,6 +5,7 @@ under an id whose low bits say which runs want it, so that a hit is one row howe
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from pairsift.operators.features import FEATURE
 from pairsift.operators.matching import FeatureSet
 from pairsift.plans.joins import null_safe_join
-from pairsift.plans.staging import Staged, evaluate_once, stage
+from pairsift.plans.staging import Staged, stage
+
+POOLED_IDS = "_pooled"
 
 # An id has 63 bits. A phrase's number takes 33 within its task, and 14 for the task.
 _MAX_RUNS = 16
@@ -36,7 +39,7 @@ class FeaturePool:
             return None
         place = F.monotonically_increasing_id().cast("int")
         runs = stage(runs.rows.coalesce(1).withColumn("_run", place))
-        number = F.shiftleft(F.monotonically_increasing_id(), runs.n_rows)
+        number = F.shiftleft(F.monotonically_increasing_id(), _MAX_RUNS)
         phrases = (
             null_safe_join(features.rows, F.broadcast(runs.rows), features.by)
             .groupBy(*FEATURE)
@@ -47,27 +50,46 @@ class FeaturePool:
         return cls(FeatureSet.of_numbered(phrases), runs)
 
     def renumbered(self, features: FeatureSet) -> FeatureSet:
-        """The pooled `features` under the ids that :meth:`by_run` gives them."""
-        rows = (
-            self._in_each_run(self.phrases.rows)
-            .where(self._is_wanted(F.col("feature_id")))
-            .withColumn("feature_id", self._own_id(F.col("feature_id")))
-            .select(*features.rows.columns)
-        )
-        return FeatureSet(features.table.derived(rows), features.by)
+        """The pooled `features` under the ids that they have in their runs."""
+        rows = self._in_each_run(self.phrases.rows)
+        own = _in_own_run(rows).select(*features.rows.columns)
+        return FeatureSet(features.table.derived(own), features.by)
+
+    def run_counts(self) -> Column:
+        """For each run, how many of a row's ``_pooled`` ids it wants."""
+        tests = (partial(_is_wanted, F.lit(run)) for run in range(self.runs.n_rows))
+        return F.array(*(F.size(F.filter(POOLED_IDS, is_wanted)) for is_wanted in tests))
 
-    def by_run(self, pairs: DataFrame) -> DataFrame:
-        """Splits each row's pooled ``feature_ids`` into a row for every run that wants any."""
-        own = F.transform(F.filter("_pooled", self._is_wanted), self._own_id)
-        repeated = self._in_each_run(pairs.withColumnRenamed("feature_ids", "_pooled"))
-        split = evaluate_once(repeated, feature_ids=own)
-        return split.where("size(feature_ids) > 0").drop("_pooled", "_run")
+    def by_run(self, pairs: DataFrame, counts: str) -> DataFrame:
+        """Repeats a row for each run that wants some of its ids: ``n_features`` of them."""
+        n_features = F.get(counts, "_run").cast("long")
+        repeated = self._in_each_run(pairs).withColumn("n_features", n_features)
+        return repeated.where("n_features > 0").drop(counts)
 
     def _in_each_run(self, rows: DataFrame) -> DataFrame:
         return rows.crossJoin(F.broadcast(self.runs.rows))
 
-    def _is_wanted(self, pooled_id: Column) -> Column:
-        return F.getbit(pooled_id, "_run").cast("boolean")
 
-    def _own_id(self, pooled_id: Column) -> Column:
-        return F.shiftright(pooled_id, self.runs.n_rows) * self.runs.n_rows + F.col("_run")
+def own_ids() -> Column:
+    """The feature ids of a row of :meth:`FeaturePool.by_run`."""
+    return F.transform(F.filter(POOLED_IDS, partial(_is_wanted, F.col("_run"))), _own_id)
+
+
+def explode_own_ids(rows: DataFrame) -> DataFrame:
+    """A row for each ``feature_id`` in :func:`own_ids`, without building that list."""
+    pooled = rows.withColumn("feature_id", F.explode_outer(POOLED_IDS))
+    return _in_own_run(pooled).drop(POOLED_IDS, "_run")
+
+
+def _in_own_run(rows: DataFrame) -> DataFrame:
+    pooled_id = F.col("feature_id")
+    wanted = rows.where(_is_wanted(F.col("_run"), pooled_id))
+    return wanted.withColumn("feature_id", _own_id(pooled_id))
+
+
+def _is_wanted(run: Column, pooled_id: Column) -> Column:
+    return F.getbit(pooled_id, run).cast("boolean")
+
+
+def _own_id(pooled_id: Column) -> Column:
+    return F.shiftright(pooled_id, _MAX_RUNS) * _MAX_RUNS + F.col("_run")

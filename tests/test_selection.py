@@ -339,3 +339,17 @@ def test_a_pass_over_the_sources_shuffles_no_target_text(spark, configure, monke
         searched[0].select("src_tokens").explain()
     shuffled = plan.getvalue().split("Exchange")[1].splitlines()[1]
     assert "src#" in shuffled and "trg#" not in shuffled
+
+
+def test_a_pair_is_stored_once_for_all_test_sets(spark):
+    lines = [("p", "a b"), ("q", "a"), ("r", "z")]
+    seed = frame(spark, lines, "test_set string, text string")
+    features = FeatureSet.of(seed_features(seed), by=["test_set"])
+    candidates = find_candidates(corpus_frame(spark, {1: ("a b", "x")}), features)
+    assert spark.read.parquet(f"{candidates.table.folder.path}/rows").count() == 1
+    phrases = {row.feature_id: row.src_phrase for row in candidates.features.rows.collect()}
+    listed = {
+        (row.test_set, row.norm_len): sorted(map(phrases.get, row.feature_ids))
+        for row in candidates.rows.collect()
+    }
+    assert listed == {("p", 1.0): ["a", "a b", "b"], ("q", 3.0): ["a"]}
