@@ -17,7 +17,7 @@ from pairsift.functions.tokens import whitespace_tokens
 from pairsift.operators.corpus import PAIR_KEY, SIDES
 from pairsift.operators.features import FEATURE, as_features, distinct_features
 from pairsift.operators.ngrams import token_starts
-from pairsift.plans.joins import lookup, pick_rows, union_all
+from pairsift.plans.joins import drop_sure_misses, lookup, union_all
 from pairsift.plans.limits import broadcast_bytes
 from pairsift.plans.staging import Staged, cutoff, deal_texts, evaluate_once, stage, text_tasks
 
@@ -284,15 +284,18 @@ def _join_many_phrases(
     hashed = features.select("*", F.expr(f"{_PHRASE_HASH} AS _hash"))
     common = _commonest(texts, n_texts, hashed)
     hit = ["start", "_length", *features.rows.drop("src_phrase").columns]
+    common_hashes = F.broadcast(common.select("_hash").distinct())
+    others = hashed.derived(hashed.rows.join(common_hashes, "_hash", "left_anti"))
+    runs = _runs_to_try(texts, features).withColumn("_hash", F.expr(_run_hash()))
+    # Few runs may be a rare phrase. Only those are probed again and spelt out.
     other_runs = (
-        _runs_to_try(texts, features)
-        .withColumn("_hash", F.expr(_run_hash()))
-        .join(F.broadcast(common.select("_hash").distinct()), "_hash", "left_anti")
+        drop_sure_misses(runs, others, ["_hash"])
+        .join(common_hashes, "_hash", "left_anti")
         .select(*key, "start", "_length", "_hash", F.expr(f"{_RUN} AS _run"))
     )
     n_tasks = max(text_tasks(texts), texts.sparkSession.sparkContext.defaultParallelism)
     rare = (
-        pick_rows(other_runs, hashed, ["_hash"])
+        other_runs.join(hashed.join_side(), "_hash")
         .where("(_run = src_phrase) IS TRUE")
         .select(*key, *hit)
         .repartition(n_tasks, *key)

@@ -46,7 +46,7 @@ def pick_rows(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
     If the table is too large to broadcast, most unwanted rows are still kept out of the shuffle.
     """
     if not table.is_small:
-        rows = _drop_sure_misses(rows, table, keys)
+        rows = drop_sure_misses(rows, table, keys)
     return rows.join(table.join_side(), list(keys))
 
 
@@ -66,7 +66,7 @@ def lookup(
     key_hash = _key_hash(rows, keys)
     hot_keys = None if rows.isStreaming else _hot_keys(rows, key_hash)
     if how == "inner":
-        rows = _drop_sure_misses(rows, table, keys)
+        rows = drop_sure_misses(rows, table, keys)
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         if hot_keys is None:
@@ -107,7 +107,7 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     ).rows
 
 
-def _drop_sure_misses(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
+def drop_sure_misses(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
     """Filters by a bitmap of bounded size that has one bit set for each key of the table."""
     if table.n_rows > 64 * _MAX_BITMAP_WORDS:
         return rows

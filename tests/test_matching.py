@@ -204,3 +204,18 @@ def test_short_phrases_are_sought_only_for_lines_without_a_longer_one(spark, mon
     expected += [(3, 4, 0, "b c d e", 1), (4, 1, 0, "y", 1)]
     assert_same_rows(longest_matches(corpus, seed).collect(), expected)
     assert not sought & {"a", "a b c", "p", "p q"}
+
+
+def test_runs_are_spelt_out_only_if_they_may_be_a_rare_phrase(spark, configure, monkeypatch):
+    kept, drop_sure_misses = [], matching.drop_sure_misses
+
+    def recording(*arguments):
+        kept.append(drop_sure_misses(*arguments))
+        return kept[-1]
+
+    monkeypatch.setattr(matching, "drop_sure_misses", recording)
+    configure(BROADCAST_BYTES, 1)
+    corpus = corpus_frame(spark, {1: (" ".join(f"w{i}" for i in range(100)), "")})
+    features = FeatureSet.of(line_features(lines_frame(spark, ["w7 w8"])))
+    assert occurrences(tokenise(corpus), features).select("pair_id", "start").collect() == [(1, 7)]
+    assert "_run" not in kept[0].columns and kept[0].count() < 10
