@@ -30,6 +30,10 @@ _MAX_OPENINGS = 2_000_000
 # A source phrase with more translations than this is not checked against them one by one.
 MAX_LISTED_TARGETS = 256
 
+# A target text with more tokens than this has most of its word bits set, and gets an index.
+_LONG_TEXT = 24
+_TOKENS_PER_BUCKET = 16
+
 # The sample that tells common phrases from rare ones. It chooses a plan, and changes no result.
 _SAMPLED_TEXTS = 300_000
 _MIN_SAMPLED_SHARE = 0.001
@@ -179,12 +183,14 @@ def _match_target_by_target(
 ) -> DataFrame:
     """Joins on the source phrase, then looks for each of its translations in the target text.
 
-    A few bits for each word rule most translations out before any text is compared. Those of a
+    A few bits for each word rule most translations out before any text is compared. A long text
+    has nearly all bits, so an index of its runs does that instead. The translations of a
     `crowded` source are listed under their longest word, and reached from the target's words.
     """
     if not features.facts["n_bilingual"]:
         return _join_source_phrases(texts, features, key)
     wide = {"_target": padded(F.array_join("trg_tokens", " ")), "_held": _word_bits("trg_tokens")}
+    wide["_index"] = F.when(F.size("trg_tokens") > _LONG_TEXT, _run_index("trg_tokens"))
     sources = _target_lists(features.rows, "src_phrase")
     if crowded:
         wide["_words"] = F.array_distinct("trg_tokens")
@@ -202,17 +208,23 @@ def _match_target_by_target(
             .withColumns({c: F.coalesce(c, f"_list.{c}") for c in ("_entries", "_wanted")})
         )
     entry = F.expr("_entries[_entry]")
+    bucket = F.get("_index", entry["_head"].bitwiseAND(F.size("_index") - 1))
     return (
         found.selectExpr("*", "posexplode_outer(_wanted) AS (_entry, _needed)")
         .where("(_needed & ~_held) = 0")
+        .where(F.isnull("_index") | F.array_contains(bucket, entry["_head"]))
         .withColumns({name: entry[name] for name in features.rows.drop("src_phrase").columns})
         .where((F.col("trg_phrase") == "") | F.contains("_target", padded("trg_phrase")))
     )
 
 
 def _target_lists(features: DataFrame, *by: str) -> DataFrame:
-    """Each group's features as ``_entries``, and the bits of their targets as ``_wanted``."""
-    entries = F.collect_list(F.struct(*features.drop(*by).columns)).alias("_entries")
+    """Each group's features as ``_entries``, and the bits of their targets as ``_wanted``.
+
+    An entry's ``_head`` is the hash of its target's first words.
+    """
+    head = F.hash(F.slice(F.split("trg_phrase", " "), 1, _SHORT_PHRASE)).alias("_head")
+    entries = F.collect_list(F.struct(*features.drop(*by).columns, head)).alias("_entries")
     wanted = F.transform("_entries.trg_phrase", lambda trg: _word_bits(F.split(trg, " ")))
     return features.groupBy(*by).agg(entries).withColumn("_wanted", wanted)
 
@@ -229,6 +241,22 @@ def _word_bits(words: ColumnOrName) -> Column:
     return F.aggregate(F.array_remove(words, ""), F.expr("0L"), with_word)
 
 
+def _run_index(tokens: str) -> Column:
+    """The hashes of the empty phrase and of all short runs, in buckets by their lowest bits.
+
+    The buckets are halved by one bit after another, until they are short however long the text is.
+    """
+    words = [f"get({tokens}, i + {offset})" for offset in range(_SHORT_PHRASE)]
+    runs = (
+        f"transform({tokens}, (word, i) -> hash({', '.join(words[:n])}))"
+        for n in range(1, _SHORT_PHRASE + 1)
+    )
+    whole = f"array(array_distinct(concat(array(hash('')), {', '.join(runs)})))"
+    places = f"sequence(0, length(bin((size({tokens}) - 1) DIV {_TOKENS_PER_BUCKET})) - 1)"
+    halves = (f"transform(parts, p -> filter(p, h -> getbit(h, place) = {bit}Y))" for bit in (0, 1))
+    return F.expr(f"aggregate({places}, {whole}, (parts, place) -> concat({', '.join(halves)}))")
+
+
 def _match_from_both_sides(texts: DataFrame, features: Staged, key: Sequence[str]) -> DataFrame:
     """Finds source and target phrases separately, then looks up those that meet in a pair.
 

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pairsift import store_pairs
 from pairsift.operators import matching, postings
+from pairsift.operators.estimates import feature_hit_estimates
 from pairsift.operators.features import FEATURE, line_features
 from pairsift.operators.longest import longest_matches
 from pairsift.operators.matching import FeatureSet, occurrences, tokenise
@@ -219,3 +221,31 @@ def test_runs_are_spelt_out_only_if_they_may_be_a_rare_phrase(spark, configure,
     features = FeatureSet.of(line_features(lines_frame(spark, ["w7 w8"])))
     assert occurrences(tokenise(corpus), features).select("pair_id", "start").collect() == [(1, 7)]
     assert "_run" not in kept[0].columns and kept[0].count() < 10
+
+
+def test_a_long_target_text_is_read_for_few_of_the_translations_that_it_lacks(spark, monkeypatch):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counting(text, phrase):
+        n_reads.add(1)
+        return phrase in text
+
+    monkeypatch.setattr(F, "contains", F.udf(counting, "boolean"))
+    corpus = corpus_frame(spark, {1: ("a", " ".join(f"t{i}" for i in range(1000)))})
+    lacking = [f"u{i}" for i in range(100)] + [f"t{i + 1} t{i}" for i in range(100)]
+    exact = {"t998 t999": 1, **dict.fromkeys(lacking, 0)}
+    features = line_features(lines_frame(spark, [f"a ||| {target}" for target in exact]))
+    assert dict(feature_hit_estimates(corpus, features).drop("src_phrase").collect()) == exact
+    assert 0 < n_reads.value < 20
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_target_phrases_are_found_in_texts_of_every_length(spark):
+    words = [f"t{i}" for i in range(300)]
+    pairs = {n: ("a", " ".join(words[300 - n :])) for n in (*range(35), 64, 65, 300)}
+    targets = ["", "t299 t298", "t296 t297 t298 t0", *brute_force.ngrams(words[-40:], 5)]
+    lines = [f"a ||| {target}" for target in targets]
+    held = brute_force.matches(pairs, brute_force.line_features(lines))
+    features = line_features(lines_frame(spark, lines))
+    found = matching.match_phrase_pairs(corpus_frame(spark, pairs), features)
+    assert_same_rows(found.collect(), [(*feature, n) for n in held for feature in held[n]])
